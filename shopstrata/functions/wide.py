@@ -1,10 +1,13 @@
-"""Expressions over many numeric columns at once, spelled in SQL so that each is built in one call."""
+"""Expressions over many numeric columns or a whole vector, mostly spelled in SQL so that each is built in one call."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopstrata.functions.arrays import as_matrix, matrix_column
 from shopstrata.schema import quoted
 
 
@@ -47,3 +50,13 @@ def is_finite_vector(vector: str, dimensions: int) -> Column:
     """True if the array column holds exactly that many finite numbers."""
     elements = " AND ".join(f"abs(get({quoted(vector)}, {place})) < double('inf')" for place in range(dimensions))
     return F.expr(f"size({quoted(vector)}) = {dimensions} AND {elements}")
+
+
+def map_vectors(function: Callable[[np.ndarray], np.ndarray], vector: Column | str) -> Column:
+    """Apply a function on matrices to an array column, a batch at a time."""
+
+    @F.arrow_udf("array<double>")
+    def mapped(vectors: pa.Array) -> pa.Array:
+        return matrix_column(function(as_matrix(vectors)))
+
+    return mapped(vector)

@@ -163,3 +163,6 @@ class DensityClustering:
         basins = find_basins(index, self.neighbor_rank, self.slack)
         points = basins.points.table.select("point", "block", "vector", "shops", "keys", "scoring_core", "basin", "core")
         return condense(find_anchors(points, span_basins(basins), self.min_cluster_size), self.budget.graph_rows)
+
+
+DEFAULT_CLUSTERING = DensityClustering()

@@ -1,6 +1,6 @@
 """Joining a large, possibly skewed table to a table with one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ SALTS = 1024
 
 _FIELD_BYTES = 16
 
+Restriction = Callable[[DataFrame], DataFrame]
+"""Keeps the rows of a table that have one of some keys."""
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
@@ -20,27 +23,33 @@ def lookup_join(
     """Join without ever sending all facts of one key to one task.
 
     A lookup of at most ``BROADCAST_BYTES`` is broadcast. Beyond that, the frequent keys of the facts are salted.
-    ``size`` is a known upper bound on the lookup's bytes, see ``table_size``. Without it the lookup, which must
-    then hold only numbers, dates and text, is checkpointed and measured.
+    ``size`` is a known upper bound on the lookup's bytes, see ``table_size``. Without it the lookup is ``measured``.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if size is None:
-        lookup, size = _measured(lookup)
+        lookup, size = measured(lookup)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, keys, how)
 
 
+def restriction_to(keys: DataFrame) -> Restriction:
+    """A semi join with distinct keys, which are computed once however many tables it is applied to."""
+    stored, size = measured(keys)
+    return lambda table: lookup_join(table, stored, keys.columns, "left_semi", size)
+
+
 def table_size(rows: int, numbers_per_row: int) -> int:
     """Upper bound on the bytes of a table of numbers."""
     return rows * numbers_per_row * _FIELD_BYTES
 
 
-def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+def measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table of numbers, times and text, and bound its bytes."""
     texts = [name for name, kind in lookup.dtypes if kind == "string"]
     text_bytes = F.sum(F.octet_length(F.concat_ws("", *texts)))
-    stored, measured = checkpoint_measured(lookup, count=F.count("*"), text_bytes=text_bytes)
-    return stored, table_size(measured["count"], len(lookup.columns)) + (measured["text_bytes"] or 0)
+    stored, found = checkpoint_measured(lookup, count=F.count("*"), text_bytes=text_bytes)
+    return stored, table_size(found["count"], len(lookup.columns)) + (found["text_bytes"] or 0)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

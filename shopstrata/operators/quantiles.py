@@ -8,12 +8,13 @@ aggregation reduce them to two counts. Only the bracket, a five-hundredth of a l
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.scalars import is_finite
 from shopstrata.functions.wide import as_vector
 from shopstrata.operators.joins import lookup_join
+from shopstrata.runtime import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -31,6 +32,11 @@ def feature_values(table: DataFrame, names: Sequence[str], *kept: str) -> DataFr
     return table.select(*kept, F.posexplode(as_vector(names)).alias("place", "value")).where(is_finite(F.col("value")))
 
 
+def feature_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """``place, feature`` for every name, so that a report also lists the features without values."""
+    return small_table(spark, enumerate(names), {"place": "int", "feature": "string"})
+
+
 def interpolated(upto: Column, total: Column, share: Column | float) -> Column:
     """Aggregate over rows with a ``value`` and the count of values up to it: the quantile at ``share``."""
     position = (total - 1) * share

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.scalars import spread_or_one
 from shopstrata.functions.wide import finite_sql
 from shopstrata.operators.quality import usable_shops
-from shopstrata.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles, feature_values
-from shopstrata.runtime import collect_bounded
+from shopstrata.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles, feature_list, feature_values
+from shopstrata.runtime import collect_bounded, small_table
 from shopstrata.schema import FEATURES, SHOP_ID, Schema, ddl, quoted, require_columns
 from shopstrata.sources.tables import read_parquet, write_parquet
 
@@ -27,10 +26,7 @@ def scaler_statistics(features: DataFrame, names: Sequence[str] = FEATURES, exac
     """``feature, feature_no, value_count, q1, center, q3, scale``. Each feature skips its own non-finite values."""
     require_columns(features.columns, names, "the feature table")
     quartiles = (exact_quantiles if exact else approx_quantiles)(feature_values(features, names), ["place"], QUARTILES)
-    listed = features.sparkSession.createDataFrame(
-        pa.table({"place": pa.array(range(len(names)), pa.int32()), "feature": list(names)})
-    )
-    return listed.join(F.broadcast(quartiles), "place", "left").select(
+    return feature_list(features.sparkSession, names).join(F.broadcast(quartiles), "place", "left").select(
         "feature",
         (F.col("place") + 1).alias("feature_no"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
@@ -63,9 +59,8 @@ class RobustScaler:
         return cls.from_table(read_parquet(spark, path, SCALER_SCHEMA))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        columns = [self.features, range(1, len(self.features) + 1), self.centers, self.scales]
-        table = pa.table([pa.array(column) for column in columns], names=list(SCALER_SCHEMA))
-        write_parquet(spark.createDataFrame(table, ddl(SCALER_SCHEMA)).coalesce(1), path)
+        rows = zip(self.features, range(1, len(self.features) + 1), self.centers, self.scales, strict=True)
+        write_parquet(small_table(spark, rows, SCALER_SCHEMA).coalesce(1), path)
 
     def _formulas(self) -> dict[str, str]:
         return {

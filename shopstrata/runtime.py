@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 from typing import TypeVar
@@ -11,6 +11,10 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shopstrata.schema import Schema, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -96,8 +100,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow keeps them in the plan, so that reading them starts no task."""
+    layout = to_arrow_schema(StructType.fromDDL(ddl(schema)))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], layout), ddl(schema))
+
+
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent chains of Spark jobs side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [outcome.result() for outcome in pending]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, TimestampType
 
 from shopstrata.schema import Schema, SchemaError, ddl, quoted, require_columns
 from shopstrata.sources import files
@@ -12,16 +12,26 @@ from shopstrata.sources import files
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _NUMERIC_TYPES = ("int", "bigint", "double")
+_CLOCK_TYPES = ("date", "timestamp_ntz")
 
 
 def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
-    """The declared columns in their declared types. Fails, naming it, on a missing or non-numeric column."""
+    """The declared columns in their declared types. Fails, naming it, on a missing or non-numeric column.
+
+    Instants become dates and clock times in UTC, whatever the session's time zone.
+    """
     stored = table.schema
     require_columns(stored.names, schema, name)
-    for column, kind in schema.items():
-        if kind in _NUMERIC_TYPES and not isinstance(stored[column].dataType, NumericType):
-            raise SchemaError(f"column {column} of {name} is {stored[column].dataType.simpleString()}, not numeric")
-    return table.selectExpr(*(f"cast({quoted(column)} AS {kind}) AS {quoted(column)}" for column, kind in schema.items()))
+
+    def converted(column: str, kind: str) -> str:
+        found, value = stored[column].dataType, quoted(column)
+        if kind in _NUMERIC_TYPES and not isinstance(found, NumericType):
+            raise SchemaError(f"column {column} of {name} is {found.simpleString()}, not numeric")
+        if kind in _CLOCK_TYPES and isinstance(found, TimestampType):
+            value = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
+        return f"cast({value} AS {kind}) AS {quoted(column)}"
+
+    return table.selectExpr(*(converted(column, kind) for column, kind in schema.items()))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

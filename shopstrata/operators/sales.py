@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shopstrata.functions.scalars import finite_or_null, finite_sum, growth_rate, guarded_ratio
 from shopstrata.schema import SHOP_ID, SHOP_MONTH, Schema, quoted, require_columns
 
-# A sketch of 2^14 buckets takes at most 16 kB and has a standard error under 1%.
-ASSORTMENT_SKETCH_BITS = 14
+# A sketch of 2^13 hashes takes at most 128 kB and has a standard error of about 1%.
+ASSORTMENT_SKETCH_BITS = 13
 
 
 @dataclass(frozen=True)
@@ -83,15 +83,16 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 def approx_monthly_sales(sales: DataFrame) -> DataFrame:
     """Exact quantity and estimated number of products per shop and month, in one shuffle of bounded sketches.
 
-    The sketches start as short lists, so a month with three products costs a few bytes and is counted exactly.
+    Theta sketches start as short lists, so a month with three products costs a few bytes and is counted exactly.
+    Unlike that of ``hll_sketch_agg``, their estimate does not depend on the order or partitioning of the rows.
     """
-    sketch = F.hll_sketch_agg("product_id", ASSORTMENT_SKETCH_BITS)
+    sketch = F.theta_sketch_agg("product_id", ASSORTMENT_SKETCH_BITS)
     return (
         dated(sales)
         .groupBy(*SHOP_MONTH)
         .agg(
             finite_sum(F.col("sales_qty")).alias("monthly_sales_qty"),
-            F.hll_sketch_estimate(sketch).alias("approx_unique_products"),
+            F.theta_sketch_estimate(sketch).alias("approx_unique_products"),
         )
     )
 

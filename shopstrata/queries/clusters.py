@@ -7,6 +7,7 @@ from shopstrata.operators.density.model import DEFAULT_CLUSTERING, DensityCluste
 from shopstrata.operators.mixture import fit_mixture
 from shopstrata.plans import clustering, scoring, stability
 from shopstrata.plans.segmentation import SegmentationRun
+from shopstrata.plans.serving import LatentAssignments
 from shopstrata.queries.tables import SCORING_FEATURES, TRAINING_FEATURES, Tables
 from shopstrata.runtime import work_folder
 from shopstrata.schema import ASSIGNMENT, RAW, SHOP_ID
@@ -66,6 +67,13 @@ def run_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions().select(SHOP_ID, *ASSIGNMENT)
 
 
+def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is new, dropped or moved when the updated sales are scored into the segments of the earlier sales."""
+    tables, assignments = Tables(spark, data_dir), LatentAssignments(spark, work_folder(spark, "assignments"))
+    assignments.train(tables.sales(), tables.representation())
+    return assignments.rescore(tables.sales(), tables.updates())
+
+
 def learn_latent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's newly learned embedding, its reconstruction error and its latent segment."""
     features_path = Tables(spark, data_dir).path(TRAINING_FEATURES)

@@ -1,4 +1,7 @@
-"""DuckDB statements of the analyses in ``embeddings``. A layer is a table of ``shop_id, unit, value``."""
+"""DuckDB statements of the analyses in ``embeddings``.
+
+A layer is a table of ``shop_id, unit, value``. Sums are ordered, so that shops with equal features tie exactly.
+"""
 
 from shopstrata.queries.features_sql import as_feature_columns, scaled_values_of
 from shopstrata.schema import FEATURES
@@ -11,7 +14,7 @@ def _per_unit(tensor: str) -> str:
 
 
 def _mapped(layer: str, value: str) -> str:
-    return f"SELECT shop_id, unit, {value} AS value FROM ({layer}) WINDOW shop AS (PARTITION BY shop_id)"
+    return f"SELECT shop_id, unit, {value} AS value FROM ({layer})"
 
 
 def _batch_norm(layer: str, norm: str) -> str:
@@ -21,7 +24,7 @@ def _batch_norm(layer: str, norm: str) -> str:
 
 def _dense(layer: str, matrix: str) -> str:
     return f"""
-        SELECT shop_id, place % outputs + 1 AS unit, sum(value * weight) AS value
+        SELECT shop_id, place % outputs + 1 AS unit, sum(value * weight ORDER BY place) AS value
         FROM ({layer}) AS layer
         JOIN (
             SELECT dims[2] AS outputs, unnest(range(len(weights))) AS place, unnest(weights) AS weight
@@ -35,8 +38,11 @@ def _inputs(table: str) -> str:
 
 def _embeddings(table: str) -> str:
     hidden = _mapped(_dense(_batch_norm(_inputs(table), "bn1"), "w1"), "greatest(value, 0)")
-    normal = "(value - avg(value) OVER shop) / sqrt(var_pop(value) OVER shop + 0.001)"
-    return _mapped(_dense(_batch_norm(hidden, "bn2"), "w2"), f"{normal} * {_per_unit('ln_gamma')} + {_per_unit('ln_beta')}")
+    units = f"""
+        SELECT shop_id, list(value ORDER BY unit) AS units, unnest(list(unit)) AS unit
+        FROM ({_dense(_batch_norm(hidden, "bn2"), "w2")}) GROUP BY shop_id"""
+    normal = "(units[unit] - list_avg(units)) / sqrt(list_var_pop(units) + 0.001)"
+    return _mapped(units, f"{normal} * {_per_unit('ln_gamma')} + {_per_unit('ln_beta')}")
 
 
 def _outputs(table: str) -> str:
@@ -79,7 +85,8 @@ RECONSTRUCTION_ERRORS = " UNION ALL ".join(
 WORST_RECONSTRUCTED_SHOPS = f"""
     SELECT shop_id, (row_number() OVER (ORDER BY mse DESC, shop_id))::INTEGER AS error_rank, * EXCLUDE (shop_id)
     FROM (
-        SELECT shop_id, avg(gap * gap) AS mse, first(feature ORDER BY abs(gap) DESC, unit) AS worst_feature,
+        SELECT shop_id, avg(gap * gap ORDER BY unit) AS mse,
+            first(feature ORDER BY abs(gap) DESC, unit) AS worst_feature,
             first(gap ORDER BY abs(gap) DESC, unit) AS worst_error
         FROM ({_errors("scoring_features")}) GROUP BY shop_id)
     QUALIFY error_rank <= 100"""

@@ -48,6 +48,11 @@ def finite_values_of(table: str) -> str:
     return f"SELECT * REPLACE (if(isfinite(value), value, NULL) AS value) FROM ({values_of(table)})"
 
 
+def _every_feature_of(table: str) -> str:
+    """A row of nulls keeps each feature in a report even if the table is empty."""
+    return finite_values_of(f"(FROM {table} UNION ALL BY NAME SELECT NULL AS shop_id)")
+
+
 def as_feature_columns(values: str) -> str:
     columns = (f"max(value) FILTER (feature = '{name}') AS {name}" for name in FEATURES)
     return f"SELECT shop_id, {', '.join(columns)} FROM ({values}) GROUP BY shop_id"
@@ -98,7 +103,7 @@ FEATURE_PROBLEMS = " UNION ALL ".join(
 
 SCALER_STATISTICS = f"""
     SELECT feature, feature_no, count(value) AS value_count, median(value) AS center, {INTERQUARTILE_RANGE} AS scale
-    FROM ({finite_values_of("shop_features")}) GROUP BY ALL"""
+    FROM ({_every_feature_of("shop_features")}) GROUP BY ALL"""
 
 
 def scaled_values_of(table: str) -> str:
@@ -110,7 +115,7 @@ def scaled_values_of(table: str) -> str:
 SCALED_FEATURES = as_feature_columns(scaled_values_of("scoring_features"))
 
 FEATURE_DRIFT = f"""
-    WITH train AS ({finite_values_of("shop_features")}), score AS ({finite_values_of("scoring_features")}),
+    WITH train AS ({_every_feature_of("shop_features")}), score AS ({_every_feature_of("scoring_features")}),
     earlier AS (
         SELECT feature, count(value) AS train_count, median(value) AS train_median, {INTERQUARTILE_RANGE} AS spread
         FROM train GROUP BY ALL),

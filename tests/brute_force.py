@@ -47,6 +47,16 @@ def prim_walk(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(order), np.array(paid)
 
 
+def adjusted_rand(first, second) -> float:
+    """From all pairs of shops."""
+    pairs = np.triu_indices(len(first), 1)
+    one, other = (np.equal.outer(labels, labels)[pairs] for labels in (first, second))
+    if np.array_equal(one, other):
+        return 1.0
+    chance = one.mean() * other.mean()
+    return ((one & other).mean() - chance) / ((one.mean() + other.mean()) / 2 - chance)
+
+
 @dataclass(eq=False)
 class Cluster:
     members: np.ndarray

@@ -1,11 +1,14 @@
-"""Comparing tables regardless of row order."""
+"""Helpers for comparing tables regardless of row order, and for moving small ones in and out of Spark."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(table: DataFrame) -> list[tuple]:
@@ -38,3 +41,35 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(result, run_sql(sql, data_dir))
+
+
+@contextmanager
+def computed_ahead(compute: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """Start all cases side by side. On small tables one query at a time would leave most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(compute, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def as_arrays(vectors: DataFrame) -> tuple[list, np.ndarray]:
+    """The ascending ids of ``shop_id, vector`` and the matrix of their vectors."""
+    rows = sorted(vectors.collect())
+    return [row.shop_id for row in rows], np.array([row.vector for row in rows])
+
+
+def as_vectors(spark: SparkSession, ids: list, points: np.ndarray) -> DataFrame:
+    """``shop_id, vector`` in a shuffled order."""
+    order = np.random.default_rng(0).permutation(len(ids))
+    table = pa.table({"shop_id": ids or pa.array([], pa.int64()), "vector": pa.array(points.tolist(), pa.list_(pa.float64()))})
+    return spark.createDataFrame(table.take(order))
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

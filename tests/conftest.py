@@ -3,6 +3,7 @@ import os
 import pytest
 
 from shopstrata.runtime import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,13 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)

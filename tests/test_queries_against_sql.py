@@ -3,7 +3,7 @@
 import pytest
 
 from shopstrata.queries import embeddings, embeddings_sql, features, features_sql, reports, reports_sql, sales, sales_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, computed_ahead, run_sql
 
 STATED = [
     (sales.ingest_sales_csv, sales_sql.LOADED_EXPORT_LINES),
@@ -56,6 +56,17 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    with computed_ahead(lambda query: query(spark, data_dir).toArrow(), [query for query, _ in STATED]) as pending:
+        yield pending
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__name__ for query, _ in STATED])
-def test_query_matches_its_sql(spark, medium_data, query, sql):
-    assert_matches_sql(query(spark, medium_data), sql, medium_data)
+def test_query_matches_its_sql(results, data_dir, query, sql):
+    assert_same_table(results[query].result(), run_sql(sql, data_dir))

@@ -26,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sales compress to three bytes a row, so a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Clustering runs the same few hundred generated classes again for every model.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

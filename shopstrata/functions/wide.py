@@ -21,18 +21,18 @@ def all_finite(names: Sequence[str]) -> Column:
     return F.expr(f"coalesce({' AND '.join(map(finite_sql, names))}, false)")
 
 
-def finite_columns(names: Sequence[str]) -> list[Column]:
-    """The columns under their own names, with null for NaN and the infinities."""
-    return [F.expr(f"if({finite_sql(name)}, {quoted(name)}, NULL) AS {quoted(name)}") for name in names]
+def finite_columns(names: Sequence[str]) -> list[str]:
+    """SQL for the columns under their own names, with null for NaN and the infinities."""
+    return [f"if({finite_sql(name)}, {quoted(name)}, NULL) AS {quoted(name)}" for name in names]
 
 
 def as_vector(names: Sequence[str]) -> Column:
     return F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<double>)")
 
 
-def vector_columns(vector: str, names: Sequence[str]) -> list[Column]:
-    """The elements of an array column as named columns."""
-    return [F.expr(f"{quoted(vector)}[{place}] AS {quoted(name)}") for place, name in enumerate(names)]
+def vector_columns(vector: str, names: Sequence[str]) -> list[str]:
+    """SQL for the elements of an array column as named columns."""
+    return [f"{quoted(vector)}[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
 
 
 def name_at(names: Sequence[str], place: Column) -> Column:

@@ -46,8 +46,8 @@ class Representation:
         """``shop_id`` and its embedding as ``vector``."""
         return self.scaler.vectors(features).withColumn("vector", map_vectors(self.network.encode, "vector"))
 
-    def latent_columns(self, vector: str = "vector") -> list[Column]:
-        """An embedding as the columns ``z1, z2, ...``."""
+    def latent_columns(self, vector: str = "vector") -> list[str]:
+        """SQL for an embedding as the columns ``z1, z2, ...``."""
         return vector_columns(vector, [f"z{number}" for number in range(1, self.network.latent_size + 1)])
 
     def embed_with_error(self, features: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class Representation:
     def reconstruct(self, features: DataFrame) -> DataFrame:
         """Each shop's features as the decoder restores them, in scaled units."""
         restored = self.scaler.vectors(features).withColumn("vector", map_vectors(self.network.reconstruct, "vector"))
-        return restored.select(SHOP_ID, *vector_columns("vector", self.scaler.features))
+        return restored.selectExpr(SHOP_ID, *vector_columns("vector", self.scaler.features))
 
     def _with_errors(self, features: DataFrame) -> DataFrame:
         return self.scaler.vectors(features).withColumn("errors", map_vectors(self.network.errors, "vector"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.functions.months import SHOP_YEAR, SLOT_MASK, in_slots
 from shopstrata.functions.scalars import finite_sum
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.sales import STANDARD_COLUMNS, SalesColumns, dated, with_finite_quantity
@@ -23,10 +24,10 @@ class EligibilityRule:
     min_avg_active_months: float = 6.0
 
     def tenured(self) -> Column:
-        return F.col("total_active_months") >= 12 * self.min_tenure_years
+        return F.expr(f"total_active_months >= 12 * double({self.min_tenure_years})")
 
     def regular(self) -> Column:
-        return F.try_divide("total_active_months", "active_years") >= self.min_avg_active_months
+        return F.expr(f"try_divide(total_active_months, active_years) >= double({self.min_avg_active_months})")
 
     def met(self) -> Column:
         return self.tenured() & self.regular()
@@ -35,26 +36,35 @@ class EligibilityRule:
 DEFAULT_RULE = EligibilityRule()
 
 
-def active_periods(sales: DataFrame, columns: SalesColumns = STANDARD_COLUMNS) -> DataFrame:
-    """The distinct ``shop_id, year, month`` with any sales row, whatever its product or quantity."""
-    return dated(columns.periods(sales)).distinct()
+def active_periods(sales: DataFrame, **summed: Column) -> DataFrame:
+    """The months in which a shop has any row, whatever its product or quantity, as a ``mask`` of slots per year.
+
+    Each ``summed`` aggregate is evaluated over the same rows.
+    """
+    sums = (value.alias(name) for name, value in summed.items())
+    return in_slots(sales).groupBy(*SHOP_YEAR).agg(F.expr(f"{SLOT_MASK} AS mask"), *sums)
 
 
-def yearly_activity(periods: DataFrame, *summed: str) -> DataFrame:
-    """``active_months`` per shop and year, partitioned by shop so that per-shop totals need no further shuffle."""
+def _per_year(periods: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Partitioned by shop, so that per-shop totals need no further shuffle. A null year or month is never active."""
+    months = F.expr("sum(bit_count(mask)) FILTER (WHERE year IS NOT NULL AND first_month IS NOT NULL) AS active_months")
     sums = (F.sum(name).alias(name) for name in summed)
-    return periods.repartition(SHOP_ID).groupBy(SHOP_ID, "year").agg(F.count("month").alias("active_months"), *sums)
+    return periods.repartition(SHOP_ID).groupBy(SHOP_ID, "year").agg(months, *sums)
+
+
+def yearly_activity(sales: DataFrame, columns: SalesColumns = STANDARD_COLUMNS) -> DataFrame:
+    """``active_months`` per shop and observed year."""
+    return _per_year(active_periods(dated(columns.periods(sales))))
 
 
-def _activity(periods: DataFrame, *summed: str) -> DataFrame:
-    """Active years and months per shop. Periods without a year or month add only to the ``summed`` columns."""
-    active = F.col("year").isNotNull() & (F.col("active_months") > 0)
+def _activity(sales: DataFrame, **summed: Column) -> DataFrame:
+    """``active_years``, ``total_active_months`` and the ``summed`` aggregates per shop."""
     return (
-        yearly_activity(periods, *summed)
+        _per_year(active_periods(sales, **summed), list(summed))
         .groupBy(SHOP_ID)
         .agg(
-            F.count_if(active).alias("active_years"),
-            F.sum(F.when(active, F.col("active_months"))).alias("total_active_months"),
+            F.count("active_months").alias("active_years"),
+            F.sum("active_months").alias("total_active_months"),
             *(F.sum(name).alias(name) for name in summed),
         )
     )
@@ -64,7 +74,7 @@ def shop_activity(
     sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE, columns: SalesColumns = STANDARD_COLUMNS
 ) -> DataFrame:
     """Each shop's tenure and regularity, and whether they make it eligible."""
-    return _activity(active_periods(sales, columns)).withColumns(
+    return _activity(dated(columns.periods(sales))).withColumns(
         {"avg_active_months_per_year": F.try_divide("total_active_months", "active_years"), "eligible": rule.met()}
     )
 
@@ -84,11 +94,9 @@ def eligible_sales(sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -> Da
 def eligibility_funnel(sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:
     """One row that counts what the rule keeps and why it loses the rest, from one scan of the sales."""
     has_null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in SHOP_MONTH))
-    periods = sales.groupBy(*SHOP_MONTH).agg(F.count("*").alias("rows"))
-    periods = periods.withColumn("null_key_rows", F.when(has_null_key, F.col("rows")))
     is_shop = F.col(SHOP_ID).isNotNull() & (F.col("active_years") > 0)
     tenured, regular = rule.tenured(), rule.regular()
-    funnel = _activity(periods, "rows", "null_key_rows").agg(
+    funnel = _activity(sales, rows=F.count("*"), null_key_rows=F.count_if(has_null_key)).agg(
         F.sum("rows").alias("input_rows"),
         F.sum("null_key_rows").alias("null_key_rows"),
         F.count_if(is_shop).alias("shops"),
@@ -103,34 +111,41 @@ def eligibility_funnel(sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -
 
 def threshold_sweep(sales: DataFrame, rules: Sequence[EligibilityRule]) -> DataFrame:
     """The shops and volume that each rule would keep. All rules are evaluated in one aggregation."""
-    periods = dated(sales).groupBy(*SHOP_MONTH).agg(finite_sum(F.col("sales_qty")).alias("quantity"))
-
-    def outcome(rule: EligibilityRule) -> Column:
-        met = rule.met()
-        return F.struct(
-            F.lit(float(rule.min_tenure_years)).alias("min_tenure_years"),
-            F.lit(float(rule.min_avg_active_months)).alias("min_avg_active_months"),
-            F.count_if(met).alias("eligible_shops"),
-            F.try_divide(F.count_if(met), F.count("*")).alias("shop_share"),
-            F.coalesce(F.sum(F.when(met, F.col("quantity"))), F.lit(0.0)).alias("eligible_qty"),
-        )
+    verdicts = {f"met_{number}": rule.met() for number, rule in enumerate(rules)}
+    outcomes = (
+        f"""struct(
+            double({rule.min_tenure_years}) AS min_tenure_years,
+            double({rule.min_avg_active_months}) AS min_avg_active_months,
+            count_if({met}) AS eligible_shops,
+            try_divide(count_if({met}), count(*)) AS shop_share,
+            coalesce(sum(quantity) FILTER (WHERE {met}), 0D) AS eligible_qty)"""
+        for met, rule in zip(verdicts, rules, strict=True)
+    )
+    shops = _activity(dated(sales), quantity=finite_sum(F.col("sales_qty"))).withColumns(verdicts)
+    return shops.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
+
 
-    outcomes = _activity(periods, "quantity").agg(F.array(*map(outcome, rules)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+def new_periods(sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``shop_id, year, month`` is not among the ``known`` result of ``active_periods``."""
+    compared = in_slots(sightings).join(known, list(SHOP_YEAR), "left")
+    return compared.where("mask IS NULL OR getbit(mask, slot) = 0").select(*sightings.columns)
 
 
-def eligibility_changes(periods: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:
+def eligibility_changes(known: DataFrame, added: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:
     """The moments at which shops gained or lost eligibility.
 
-    ``periods`` has one row per ``shop_id, year, month`` and the time it became known, ``received_at``.
-    Periods with a null time make up the starting state, which is no change.
+    The ``known`` result of ``active_periods`` is the starting state, which is no change. ``added`` has one row for
+    each further ``shop_id, year, month``, with the time at which it became known, ``received_at``.
     """
-    opens_year = F.row_number().over(Window.partitionBy(SHOP_ID, "year").orderBy("received_at", "month")) == 1
+    at_start = known.selectExpr(SHOP_ID, "year", "bit_count(mask) AS months")
+    later = added.selectExpr(SHOP_ID, "year", "1 AS months", "received_at")
+    opens_year = F.row_number().over(Window.partitionBy(SHOP_ID, "year").orderBy("received_at")) == 1
     moments = (
-        periods.repartition(SHOP_ID)
+        at_start.unionByName(later, allowMissingColumns=True)
+        .repartition(SHOP_ID)
         .withColumn("opens_year", opens_year)
         .groupBy(SHOP_ID, "received_at")
-        .agg(F.count("*").alias("months"), F.count_if("opens_year").alias("years"))
+        .agg(F.sum("months").alias("months"), F.count_if("opens_year").alias("years"))
     )
     in_time = Window.partitionBy(SHOP_ID).orderBy("received_at")
     return (

@@ -1,118 +1,108 @@
 """The 29 behavioural features of a shop: seasonality, variation, entropy and growth.
 
-The monthly series is shuffled by shop once. Months are then folded into years and years into shops within that
-partitioning, and eligibility falls out of the same aggregation, so the sales are scanned once and never joined.
+The monthly series is shuffled by shop once, a year to a row, and spread out into months only afterwards. Eligibility
+falls out of the same aggregation as the features, so the sales are scanned once and never joined.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.scalars import entropy_term, finite_or_zero, guarded_ratio, round_scaled
+from shopstrata.functions.wide import vector_columns
 from shopstrata.operators.eligibility import DEFAULT_RULE, EligibilityRule
-from shopstrata.operators.sales import monthly_sales, with_growth, yearly_sales
-from shopstrata.schema import CALENDAR_MONTHS, FEATURES, SEASONALITY, SHOP_ID
+from shopstrata.operators.sales import monthly_rows, monthly_series, with_growth
+from shopstrata.schema import CALENDAR_MONTHS, ENTROPY, FEATURES, GROWTH, SEASONALITY, SHOP_ID, VARIATION
 
 SEASONAL_DECIMALS = 2
 
-_MEASURES = ("sales_qty", "unique_products")
+_MEASURES = ("monthly_sales_qty", "monthly_unique_products")
+_ACTIVITY = ("active_years", "total_active_months", "total_sales_rows")
 
+# Figures that are taken over a shop's years and handed to each of its months.
+_LIFETIME = {
+    "active_years": "max(year_position)",
+    "total_sales_qty": "sum(sales_qty)",
+    "total_sales_rows": "sum(sales_rows)",
+    "extra_months": "collect_set(nullif(first_month, 1))",
+    "median_yoy_sales_growth": "median(yoy_sales_growth)",
+    "median_yoy_spread_growth": "median(yoy_spread_growth)",
+}
 
-def _with_lifetime_figures(monthly: DataFrame, shop: Sequence[str]) -> DataFrame:
-    """Add to each month what it is measured against. The sort also fixes the order of all later sums."""
-    by_month = Window.partitionBy(*shop).orderBy("month", "year")
-    lifetime = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return monthly.withColumns(
-        {
-            "total_sales_qty": F.sum("monthly_sales_qty").over(lifetime),
-            **{f"mean_{measure}": F.avg(f"monthly_{measure}").over(lifetime) for measure in _MEASURES},
-            "opens_month_number": ~F.col("month").eqNullSafe(F.lag("month").over(by_month)),
-        }
-    )
 
+def _months_with_lifetime(series: DataFrame, shop: Sequence[str]) -> DataFrame:
+    """The sort fixes the order of all later sums, so equal histories give features that are equal to the last bit."""
+    in_order = series.sortWithinPartitions(*shop, "year", "first_month")
+    lifetime = (f"{value} OVER (PARTITION BY {', '.join(shop)}) AS {name}" for name, value in _LIFETIME.items())
+    return monthly_rows(with_growth(in_order, shop).selectExpr("*", *lifetime), *shop[1:], *_LIFETIME)
 
-def _yearly_parts() -> list[Column]:
-    """What each year contributes to the features."""
-    share = guarded_ratio(F.col("monthly_sales_qty"), F.col("total_sales_qty"))
-    parts = [
-        F.count("*").alias("active_months"),
-        F.sum("sales_rows").alias("sales_rows"),
-        F.count_if("opens_month_number").alias("month_numbers"),
-        F.sum(entropy_term(share)).alias("entropy"),
-    ]
-    for measure in _MEASURES:
-        deviation = F.col(f"monthly_{measure}") - F.col(f"mean_{measure}")
-        parts.append(F.sum(deviation * deviation).alias(f"scatter_{measure}"))
-        parts.append(F.max(f"mean_{measure}").alias(f"mean_{measure}"))
-        parts.extend(
-            F.expr(f"sum(monthly_{measure}) FILTER (WHERE month = {month}) AS avg_{measure}_month_{month}")
-            for month in CALENDAR_MONTHS
-        )
-    return parts
 
-
-def _seasonality() -> list[Column]:
-    """Mean of a calendar month over the years that have it, 0 if none has."""
-    zero = F.lit(0.0)
-    return [F.coalesce(round_scaled(F.avg(name), SEASONAL_DECIMALS), zero).alias(name) for name in SEASONALITY]
+def _seasonality() -> Column:
+    """Array of each calendar month's mean over the years that have it, 0 if none has."""
+    means = (f"avg({measure}) FILTER (WHERE month = {month})" for measure in _MEASURES for month in CALENDAR_MONTHS)
+    filled = F.expr(f"array({', '.join(f'coalesce({mean}, 0D)' for mean in means)})")
+    return F.transform(filled, lambda mean: round_scaled(mean, SEASONAL_DECIMALS)).alias("seasonality")
 
 
 def _variation(measure: str) -> Column:
     """Sample standard deviation over mean: 0 unless the mean is positive, else null for a single month."""
-    deviation = F.sqrt(F.try_divide(F.sum(f"scatter_{measure}"), F.sum("active_months") - 1))
-    return guarded_ratio(deviation, F.max(f"mean_{measure}")).alias(f"cv_monthly_{measure}")
+    return guarded_ratio(F.stddev_samp(measure), F.avg(measure)).alias(f"cv_{measure}")
 
 
 def _entropy() -> Column:
     """Entropy over all observed months, normalised by the distinct month numbers only, so it can exceed 1."""
-    return guarded_ratio(F.sum("entropy"), F.log(F.sum("month_numbers"))).alias("monthly_sales_entropy")
-
-
-def _median_growth(growth: str) -> Column:
-    """Infinite growth takes part in the median; only an infinite or missing median becomes 0."""
-    return finite_or_zero(F.median(growth)).alias(f"median_{growth}")
+    share = guarded_ratio(F.col("monthly_sales_qty"), F.col("total_sales_qty"))
+    calendar_months = "bit_count(bit_or(if(month BETWEEN 1 AND 12, shiftleft(1, month), 0)))"
+    greatest = F.expr(f"ln({calendar_months} + max(size(extra_months)))")
+    return guarded_ratio(F.sum(entropy_term(share)), greatest).alias("monthly_sales_entropy")
 
 
-def shop_profiles(monthly: DataFrame, shop: Sequence[str] = (SHOP_ID,)) -> DataFrame:
-    """One row per ``shop`` key: the 29 features, ``active_years``, ``total_active_months`` and ``sales_rows``."""
-    yearly = yearly_sales(_with_lifetime_figures(monthly, shop), shop, _yearly_parts())
-    return (
-        with_growth(yearly, shop)
+def _profiles(series: DataFrame, shop: Sequence[str]) -> DataFrame:
+    """``series`` is partitioned by shop id, the first column of the key ``shop``."""
+    profiles = (
+        _months_with_lifetime(series, shop)
         .groupBy(*shop)
         .agg(
-            *_seasonality(),
+            _seasonality(),
             *map(_variation, _MEASURES),
             _entropy(),
-            _median_growth("yoy_sales_growth"),
-            _median_growth("yoy_spread_growth"),
-            F.count("*").alias("active_years"),
-            F.sum("active_months").alias("total_active_months"),
-            F.sum("sales_rows").alias("sales_rows"),
+            # Infinite growth takes part in the median; only an infinite or missing median becomes 0.
+            *(finite_or_zero(F.max(name)).alias(name) for name in GROWTH),
+            F.expr("max(active_years) AS active_years"),
+            F.expr("count(*) AS total_active_months"),
+            F.expr("max(total_sales_rows) AS total_sales_rows"),
         )
     )
+    seasonality = vector_columns("seasonality", SEASONALITY)
+    return profiles.selectExpr(*shop, *seasonality, *VARIATION, *ENTROPY, *GROWTH, *_ACTIVITY)
+
+
+def shop_profiles(series: DataFrame) -> DataFrame:
+    """One row per shop: the 29 features, ``active_years``, ``total_active_months`` and ``total_sales_rows``."""
+    return _profiles(series.repartition(SHOP_ID), [SHOP_ID])
 
 
 def build_features(sales: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """The named features of every shop, however short its history. Features left out are not computed."""
-    return shop_profiles(monthly_sales(sales)).select(SHOP_ID, *names)
+    return shop_profiles(monthly_series(sales)).selectExpr(SHOP_ID, *names)
 
 
 def eligible_features(sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:
     """The 29 features of the eligible shops."""
-    return shop_profiles(monthly_sales(sales)).where(rule.met()).select(SHOP_ID, *FEATURES)
+    return shop_profiles(monthly_series(sales)).where(rule.met()).selectExpr(SHOP_ID, *FEATURES)
 
 
 def year_end_features(sales: DataFrame, years: Sequence[int], rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:
     """The eligible shops' features as they stood at the end of each given year, keyed by ``as_of_year``.
 
-    Months are repeated for their snapshots after the shuffle, so all years together move no more data than one.
+    Years are repeated for their snapshots after the shuffle, so all snapshots together move no more data than one.
     """
     snapshots = (
-        monthly_sales(sales.where(F.col("year") <= max(years, default=None)))
+        monthly_series(sales.where(F.col("year") <= max(years, default=None)))
         .repartition(SHOP_ID)
         .withColumn("as_of_year", F.explode(F.lit(list(years)).cast("array<int>")))
         .where("year <= as_of_year")
     )
-    profiles = shop_profiles(snapshots, (SHOP_ID, "as_of_year"))
-    return profiles.where(rule.met()).select("as_of_year", SHOP_ID, *FEATURES)
+    profiles = _profiles(snapshots, [SHOP_ID, "as_of_year"])
+    return profiles.where(rule.met()).selectExpr("as_of_year", SHOP_ID, *FEATURES)

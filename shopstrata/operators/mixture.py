@@ -55,8 +55,8 @@ class Mixture:
     def assign(self, vectors: DataFrame) -> DataFrame:
         """``shop_id``, the most probable ``cluster``, and the probabilities ``p0, p1, ...``."""
         scored = vectors.select(SHOP_ID, map_vectors(lambda batch: self.posteriors(batch)[0], "vector").alias("p"))
-        cluster = F.expr("int(array_position(p, array_max(p)) - 1) AS cluster")
-        return scored.select(SHOP_ID, cluster, *vector_columns("p", [f"p{part}" for part in range(len(self.weights))]))
+        cluster = "int(array_position(p, array_max(p)) - 1) AS cluster"
+        return scored.selectExpr(SHOP_ID, cluster, *vector_columns("p", [f"p{part}" for part in range(len(self.weights))]))
 
 
 def _step(shards: Shards, mixture: Mixture, before: Mixture) -> tuple[Mixture, float, float]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.scalars import cluster_label, finite_sum, guarded_ratio
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.ordering import top_per_group
-from shopstrata.operators.sales import monthly_sales
+from shopstrata.operators.sales import monthly_rows, monthly_series
 from shopstrata.schema import LATENT, SHOP_ID
 
 
@@ -18,14 +18,15 @@ def sales_trend(sales: DataFrame, labels: DataFrame, strategy: str = LATENT) ->
     name = F.coalesce(cluster_label(F.col(strategy)), F.lit("UNSCORED")).alias("cluster_label")
     month_total = F.sum("sales_qty").over(Window.partitionBy("year", "month"))
     return (
-        lookup_join(monthly_sales(sales), labels, [SHOP_ID], "left")
-        .groupBy(name, "year", "month")
+        monthly_rows(lookup_join(monthly_series(sales), labels, [SHOP_ID], "left"), strategy)
+        .groupBy(strategy, "year", "month")
         .agg(
             F.count("*").alias("active_shops"),
             F.sum("monthly_sales_qty").alias("sales_qty"),
             F.avg("monthly_unique_products").alias("avg_unique_products"),
         )
-        .withColumn("qty_share", guarded_ratio(F.col("sales_qty"), month_total))
+        .select(name, "*", guarded_ratio(F.col("sales_qty"), month_total).alias("qty_share"))
+        .drop(strategy)
     )
 
 

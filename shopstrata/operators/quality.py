@@ -5,36 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.functions.months import SHOP_YEAR, SLOT_MASK, in_slots, one_row_per_month, per_slot
 from shopstrata.functions.scalars import finite_or_null
 from shopstrata.functions.wide import all_finite, as_vector, is_finite_vector, name_at
-from shopstrata.schema import FEATURES, SALES_KEY, SHOP_ID, SHOP_MONTH, require_columns
+from shopstrata.operators.sales import with_finite_quantity
+from shopstrata.schema import FEATURES, SHOP_ID, require_columns
 
 
-def sales_quality(sales: DataFrame) -> DataFrame:
-    """Missing values, free goods, returns and repeated keys per year and month, null being a period of its own.
+def _distinct_keys(sales: DataFrame) -> DataFrame:
+    """``shops`` and distinct ``keys`` per year and month, rolled up in steps so that no task sees a month's rows."""
+    per_year = (
+        in_slots(sales)
+        .groupBy(*SHOP_YEAR, "product_id")
+        .agg(F.expr(f"{SLOT_MASK} AS mask"))
+        .groupBy(*SHOP_YEAR)
+        .agg(per_slot("sum(getbit(mask, {slot}))", "products"))
+        .groupBy("year", "first_month")
+        .agg(
+            per_slot("nullif(sum(products[{slot}]), 0)", "pairs"),
+            per_slot("count(shop_id) FILTER (WHERE products[{slot}] > 0)", "shops"),
+        )
+    )
+    return one_row_per_month(per_year, "pairs", "keys").selectExpr("year", "month", "shops[slot] AS shops", "keys")
+
 
-    Counts are rolled up from keys to shops to months, so no task sees a month's rows.
-    """
-    quantity = finite_or_null(F.col("sales_qty"))
+def sales_quality(sales: DataFrame) -> DataFrame:
+    """Missing values, free goods, returns and repeated keys per year and month, null being a period of its own."""
     findings = {
-        "null_shop_rows": F.count_if(F.col(SHOP_ID).isNull()),
-        "null_product_rows": F.count_if(F.col("product_id").isNull()),
-        "missing_qty_rows": F.count_if(quantity.isNull()),
-        "zero_qty_rows": F.count_if(quantity == 0),
-        "negative_qty_rows": F.count_if(quantity < 0),
-        "surplus_key_rows": F.count("*") - 1,
+        "null_shop_rows": "shop_id IS NULL",
+        "null_product_rows": "product_id IS NULL",
+        "missing_qty_rows": "sales_qty IS NULL",
+        "zero_qty_rows": "sales_qty = 0",
+        "negative_qty_rows": "sales_qty < 0",
     }
-    sums = [F.sum(name).alias(name) for name in ("row_count", *findings)]
-    per_month = (
-        sales.groupBy(*SALES_KEY)
-        .agg(F.count("*").alias("row_count"), *(count.alias(name) for name, count in findings.items()))
-        .groupBy(*SHOP_MONTH)
-        .agg(*sums)
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in findings.items())
+    rows = with_finite_quantity(sales).groupBy("year", "month").agg(F.count("*").alias("row_count"), *counts)
+    return (
+        rows.unionByName(_distinct_keys(sales), allowMissingColumns=True)
         .groupBy("year", "month")
-        .agg(F.count(SHOP_ID).alias("shops"), *sums)
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "shops", "keys", *findings)))
+        .selectExpr(
+            "year",
+            "month",
+            "year IS NOT NULL AND month IS NOT NULL AND month BETWEEN 1 AND 12 AS valid_period",
+            "row_count",
+            "shops",
+            *findings,
+            "row_count - keys AS surplus_key_rows",
+        )
     )
-    valid_period = F.expr("year IS NOT NULL AND month IS NOT NULL AND month BETWEEN 1 AND 12 AS valid_period")
-    return per_month.select("year", "month", valid_period, "row_count", "shops", *findings)
 
 
 def usable_shops(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:

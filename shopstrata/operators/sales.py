@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.scalars import finite_or_null, finite_sum, growth_rate, guarded_ratio
+from shopstrata.functions.months import SHOP_YEAR, SLOTS, in_slots, one_row_per_month, per_slot, slot_total
+from shopstrata.functions.scalars import finite_or_null, finite_or_zero, finite_sum, growth_rate, guarded_ratio
 from shopstrata.schema import SHOP_ID, SHOP_MONTH, Schema, quoted, require_columns
 
 # A sketch of 2^13 hashes takes at most 128 kB and has a standard error of about 1%.
@@ -63,21 +64,44 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(" AND ".join(f"{name} IS NOT NULL" for name in SHOP_MONTH))
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
-    """Quantity, exact number of products and number of sales rows per observed shop and month.
+def monthly_series(sales: DataFrame) -> DataFrame:
+    """Each shop's months, a year to a row as ``functions.months`` describes.
+
+    The arrays ``quantities`` and ``products`` hold a month's total and its exact number of distinct products; a month
+    without sales has a null quantity. ``active_months, sales_qty, unique_products`` are their sums over the row, and
+    ``sales_rows`` counts what went into it.
 
-    Spark counts distinct products by first grouping on them, which spreads even the largest account over all tasks.
-    Months without sales get no row.
+    Grouping by product first spreads even the largest account over all tasks.
     """
-    return (
-        dated(sales)
-        .groupBy(*SHOP_MONTH)
+    per_product = (
+        in_slots(dated(sales))
+        .withColumn("quantity", finite_or_zero(F.col("sales_qty")))
+        .groupBy(*SHOP_YEAR, "product_id")
         .agg(
-            finite_sum(F.col("sales_qty")).alias("monthly_sales_qty"),
-            F.countDistinct("product_id").alias("monthly_unique_products"),
+            *(F.expr(f"sum(quantity) FILTER (WHERE slot = {slot}) AS quantity_{slot}") for slot in SLOTS),
             F.count("*").alias("sales_rows"),
         )
     )
+    quantity, products = "sum(quantity_{slot})", "count(quantity_{slot}, product_id)"
+    return per_product.groupBy(*SHOP_YEAR).agg(
+        per_slot(quantity, "quantities"),
+        per_slot(products, "products"),
+        slot_total(f"int({quantity} IS NOT NULL)", "active_months"),
+        slot_total(f"coalesce({quantity}, 0D)", "sales_qty"),
+        slot_total(products, "unique_products"),
+        F.expr("sum(sales_rows) AS sales_rows"),
+    )
+
+
+def monthly_rows(series: DataFrame, *kept: str) -> DataFrame:
+    """One row per observed shop and month of a ``monthly_series``, with any ``kept`` columns. Gaps are not filled."""
+    months = one_row_per_month(series, "quantities", "monthly_sales_qty")
+    return months.selectExpr(*SHOP_MONTH, "monthly_sales_qty", "products[slot] AS monthly_unique_products", *kept)
+
+
+def monthly_sales(sales: DataFrame) -> DataFrame:
+    """Quantity and exact number of products per observed shop and month."""
+    return monthly_rows(monthly_series(sales))
 
 
 def approx_monthly_sales(sales: DataFrame) -> DataFrame:
@@ -97,29 +121,34 @@ def approx_monthly_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def with_sales_share(monthly: DataFrame, shop: Sequence[str] = (SHOP_ID,)) -> DataFrame:
-    """Add the shop's lifetime ``total_sales_qty`` and the month's share of it, ``sales_probability``."""
-    totals = monthly.withColumn("total_sales_qty", F.sum("monthly_sales_qty").over(Window.partitionBy(*shop)))
-    return totals.withColumn("sales_probability", guarded_ratio(F.col("monthly_sales_qty"), F.col("total_sales_qty")))
+def sales_shares(series: DataFrame) -> DataFrame:
+    """Every month with the shop's lifetime ``total_sales_qty`` and its share of that, ``sales_probability``."""
+    totals = series.withColumn("total_sales_qty", F.sum("sales_qty").over(Window.partitionBy(SHOP_ID)))
+    share = guarded_ratio(F.col("monthly_sales_qty"), F.col("total_sales_qty"))
+    return monthly_rows(totals, "total_sales_qty").withColumn("sales_probability", share)
 
 
-def yearly_sales(monthly: DataFrame, shop: Sequence[str] = (SHOP_ID,), more: Sequence = ()) -> DataFrame:
-    """Total quantity and mean monthly assortment per observed shop and year, with any ``more`` aggregates."""
-    return monthly.groupBy(*shop, "year").agg(
-        F.sum("monthly_sales_qty").alias("yearly_sales_qty"),
-        F.avg("monthly_unique_products").alias("yearly_avg_unique_products"),
-        *more,
+def with_growth(series: DataFrame, shop: Sequence[str] = (SHOP_ID,)) -> DataFrame:
+    """Add each row's ``year_position`` and its year's total quantity and mean monthly assortment.
+
+    The row that ``opens_year`` also gets their growth over the shop's previous observed year, however far back that is.
+    """
+    by_year = f"PARTITION BY {', '.join(shop)} ORDER BY year"
+    this_year = f"OVER ({by_year} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    yearly = series.selectExpr(
+        "*",
+        f"dense_rank() OVER ({by_year}) AS year_position",
+        f"NOT year <=> lag(year) OVER ({by_year}) AS opens_year",
+        f"sum(sales_qty) {this_year} AS yearly_sales_qty",
+        f"sum(unique_products) {this_year} / sum(active_months) {this_year} AS yearly_avg_unique_products",
     )
+    measures = {"yoy_sales_growth": "yearly_sales_qty", "yoy_spread_growth": "yearly_avg_unique_products"}
+    previous = (f"if(opens_year, lag({name}) OVER ({by_year}), NULL) AS previous_{name}" for name in measures.values())
+    rates = {growth: growth_rate(F.col(name), F.col(f"previous_{name}")) for growth, name in measures.items()}
+    return yearly.selectExpr("*", *previous).withColumns(rates)
 
 
-def with_growth(yearly: DataFrame, shop: Sequence[str] = (SHOP_ID,)) -> DataFrame:
-    """Number each shop's years and add growth against its previous observed year, however far back that is."""
-    by_year = Window.partitionBy(*shop).orderBy("year")
-    quantity, products = F.col("yearly_sales_qty"), F.col("yearly_avg_unique_products")
-    return yearly.withColumns(
-        {
-            "year_position": F.row_number().over(by_year),
-            "yoy_sales_growth": growth_rate(quantity, F.lag(quantity).over(by_year)),
-            "yoy_spread_growth": growth_rate(products, F.lag(products).over(by_year)),
-        }
-    )
+def yearly_growth(series: DataFrame) -> DataFrame:
+    """One row per observed shop and year, with the figures of ``with_growth``."""
+    figures = ("yearly_sales_qty", "yearly_avg_unique_products", "yoy_sales_growth", "yoy_spread_growth")
+    return with_growth(series).where("opens_year").select(SHOP_ID, "year", "year_position", *figures)

@@ -20,7 +20,7 @@ from shopstrata.sources.tables import write_csv
 
 def publish_predictions(features: DataFrame, history: DataFrame, predictions_path: str) -> DataFrame:
     """Replace the predictions file: every shop's finite features with its assignment in the latest run, if it has one."""
-    shops = features.select(SHOP_ID, *finite_columns(FEATURES))
+    shops = features.selectExpr(SHOP_ID, *finite_columns(FEATURES))
     return write_csv(shops.join(latest_run(history, *ASSIGNMENT), SHOP_ID, "left"), predictions_path)
 
 

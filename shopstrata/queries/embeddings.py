@@ -46,7 +46,7 @@ def encode_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable shop's embedding under the stored scaler and network."""
     tables = Tables(spark, data_dir)
     stored = tables.representation()
-    return stored.embed(tables.training_features()).select(SHOP_ID, *stored.latent_columns())
+    return stored.embed(tables.training_features()).selectExpr(SHOP_ID, *stored.latent_columns())
 
 
 def reconstruct_features(spark: SparkSession, data_dir: str) -> DataFrame:

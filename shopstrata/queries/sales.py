@@ -8,7 +8,6 @@ from shopstrata.operators import eligibility, quality, sales
 from shopstrata.plans.sales import SalesStore, ingest_export
 from shopstrata.queries.tables import Tables
 from shopstrata.runtime import work_folder
-from shopstrata.schema import SHOP_ID
 from shopstrata.sources.exports import Export
 from shopstrata.sources.tables import write_parquet
 
@@ -46,7 +45,7 @@ def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many months of each year a shop bought anything."""
-    return eligibility.yearly_activity(eligibility.active_periods(Tables(spark, data_dir).sales()))
+    return eligibility.yearly_activity(Tables(spark, data_dir).sales())
 
 
 def shop_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def eligibility_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_shop_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's monthly quantity and assortment, with the month's share of its lifetime volume."""
-    return sales.with_sales_share(sales.monthly_sales(Tables(spark, data_dir).sales()).drop("sales_rows"))
+    return sales.sales_shares(sales.monthly_series(Tables(spark, data_dir).sales()))
 
 
 def approx_monthly_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +86,4 @@ def approx_monthly_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's years in order, with the growth of volume and assortment over its previous observed year."""
-    yearly = sales.with_growth(sales.yearly_sales(sales.monthly_sales(Tables(spark, data_dir).sales()).repartition(SHOP_ID)))
-    leading = [SHOP_ID, "year", "year_position"]
-    return yearly.select(*leading, *yearly.drop(*leading).columns)
+    return sales.yearly_growth(sales.monthly_series(Tables(spark, data_dir).sales()))

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.operators.eligibility import DEFAULT_RULE, EligibilityRule, active_periods, eligibility_changes
+from shopstrata.functions.months import SHOP_YEAR
+from shopstrata.operators.eligibility import (
+    DEFAULT_RULE,
+    EligibilityRule,
+    active_periods,
+    eligibility_changes,
+    new_periods,
+)
 from shopstrata.operators.joins import restriction_to
+from shopstrata.operators.sales import dated
 from shopstrata.operators.updates import keyed, touched_shops
 from shopstrata.plans.feature_store import FeatureStore
 from shopstrata.plans.sales import SalesStore
@@ -17,38 +25,40 @@ from shopstrata.streaming.jobs import Sink, StreamJob
 class EligibilityLog(StreamJob):
     """Logs when shops gain or lose eligibility, in the order in which messages were received.
 
-    It stores when each active month first became known. A late message can move that time back, so the log of every
-    shop in a batch is derived again from its months.
+    It stores the months ``known`` from the start, and when each ``added`` month was first received. A late message can
+    move that time back, so the log of every shop with such news is derived again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EligibilityRule = DEFAULT_RULE, id_type: str = "bigint"):
         super().__init__(spark, folder)
         self.rule = rule
-        periods = {SHOP_ID: id_type, "year": "int", "month": "int", "received_at": "timestamp_ntz"}
+        known = {SHOP_ID: id_type, "year": "int", "first_month": "int", "mask": "int"}
+        added = {SHOP_ID: id_type, "year": "int", "month": "int", "received_at": "timestamp_ntz"}
         state = {"eligible": "boolean", "total_active_months": "bigint", "active_years": "bigint"}
         changes = {SHOP_ID: id_type, "change_no": "int", "received_at": "timestamp_ntz", **state}
-        self.periods = KeyedTable(spark, f"{folder}/periods", periods, SHOP_MONTH)
+        self.known = KeyedTable(spark, f"{folder}/known", known, SHOP_YEAR)
+        self.added = KeyedTable(spark, f"{folder}/added", added, SHOP_MONTH)
         self.changes = KeyedTable(spark, f"{folder}/changes", changes, [SHOP_ID])
 
     def begin_with(self, sales: DataFrame) -> None:
         """Take the months of these sales as known from the start, unless the job has begun already."""
-        if not self.periods.exists():
-            self.periods.replace(active_periods(sales).withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+        if not self.known.exists():
+            self.known.replace(active_periods(dated(sales)))
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
-        return {"updates": Sink(keyed(stream).select(*SHOP_MONTH, "received_at"), self._revise)}
-
-    def _revise(self, arrived: DataFrame, _: int) -> None:
-        touched = restriction_to(arrived.select(SHOP_ID).distinct())
-        sightings = self.periods.read(touched).withColumn("is_news", F.lit(False))
-        sightings = sightings.unionByName(arrived.withColumn("is_news", F.lit(True)))
-        earliest = sightings.groupBy(*SHOP_MONTH).agg(F.min(F.struct("received_at", "is_news")).alias("first"))
-        periods = checkpoint(earliest.select(*SHOP_MONTH, "first.*"))
-        run_concurrently(
-            self.spark,
-            lambda: self.periods.upsert(periods.where("is_news")),
-            lambda: self.changes.upsert(eligibility_changes(periods, self.rule), removed=self.changes.read(touched)),
+        return {"updates": Sink(keyed(stream).select(*self.added.schema), self._revise)}
+
+    def _revise(self, arrived: DataFrame, batch: int) -> None:
+        news = checkpoint(new_periods(_first_sightings(arrived), self.known.read()))
+        _, touched = run_concurrently(
+            self.spark, lambda: self.added.append(news, batch), lambda: restriction_to(news.select(SHOP_ID).distinct())
         )
+        changes = eligibility_changes(self.known.read(touched), _first_sightings(self.added.read(touched)), self.rule)
+        self.changes.upsert(changes, removed=news.select(SHOP_ID).distinct())
+
+
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*SHOP_MONTH).agg(F.min("received_at").alias("received_at"))
 
 
 class FeatureRefresh(StreamJob):

@@ -1,16 +1,25 @@
-"""Conversions between Arrow and NumPy, and the few array idioms that task code shares."""
+"""Conversions between Arrow and NumPy, and the few array idioms that task code shares.
+
+Spark converts an array to and from Arrow element by element, but copies a binary value in one piece. Arrays that only
+travel from one Python task to the next are therefore *packed* as binary.
+"""
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def as_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
 def as_ragged(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A list column as all its elements in a row and the length of each list."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lists = _contiguous(column)
     return as_values(lists.flatten()), np.diff(as_values(lists.offsets))
 
 
@@ -19,14 +28,46 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return as_ragged(column)[0].reshape(len(column), -1)
 
 
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
 def ragged_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+    return pa.ListArray.from_arrays(pa.array(_offsets(lengths), pa.int32()), values)
 
 
 def matrix_column(matrix: np.ndarray) -> pa.ListArray:
     return ragged_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like ``ragged_column``, but with each list's raw bytes as one binary value."""
+    buffers = [None, pa.py_buffer(_offsets(lengths) * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that ``pack`` was given."""
+    packed = _contiguous(column.cast(pa.large_binary()))
+    _, offset_bytes, data = packed.buffers()
+    offsets = np.frombuffer(offset_bytes, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
+    values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    return pack(matrix, np.full(len(matrix), matrix.shape[1]))
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.float64) -> np.ndarray:
+    """The non-empty matrix that ``pack_rows`` was given."""
+    return unpack(column, dtype)[0].reshape(len(column), -1)
+
+
+def with_columns(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table({**dict(zip(table.column_names, table.columns, strict=True)), **columns})
+
+
 def ordered_product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``rows @ weights`` summed in a fixed order.
 

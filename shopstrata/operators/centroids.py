@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.arrays import as_matrix, as_values
 from shopstrata.operators.shards import SHARD_ROWS
-from shopstrata.operators.spatial.index import checked_vectors
-from shopstrata.runtime import map_concurrently
+from shopstrata.runtime import checkpoint_measured, map_concurrently
 from shopstrata.schema import SHOP_ID
 from shopstrata.sources.tensors import read_tensors, write_tensors
 
@@ -69,7 +68,8 @@ def fit_kmeans(
 
     MLlib draws its starting centres partition by partition, so the shops are first laid out by their ids alone.
     """
-    shops, count, dimensions = checked_vectors(vectors.select(SHOP_ID, "vector"))
+    shops, found = checkpoint_measured(vectors.select(SHOP_ID, "vector"), count="count(*)", size="max(size(vector))")
+    count, dimensions = found["count"], found["size"] or 1
     if not count:
         return KMeansFit(Centres(np.zeros((0, dimensions))), np.zeros(0), shops.withColumn("cluster", F.lit(0)))
     partitions = max(math.isqrt(count) // 32, math.ceil(count / SHARD_ROWS))

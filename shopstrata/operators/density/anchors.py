@@ -46,20 +46,19 @@ class Anchors:
 
 def find_anchors(points: DataFrame, forest: Forest, min_cluster_size: int) -> Anchors:
     """``points`` has ``basin, core, shops`` and at least ``min_cluster_size`` shops; ``forest`` spans its basins."""
-    paths = forest.paths.withColumnRenamed("vertex", "basin")
+    stays = forest.paths.withColumnRenamed("vertex", "basin").selectExpr("basin", _STAYS)
     own_level = F.greatest("core", F.lit(MIN_WEIGHT))
     gathered = (
-        lookup_join(points, paths, ["basin"], size=forest.paths_size)
-        .selectExpr("shops", "core", _STAYS)
+        lookup_join(points, stays, ["basin"], size=table_size(forest.vertex_count * forest.steps, 4))
         .where(own_level < F.col("hook"))
         .groupBy("vertex")
         .agg(F.sum("shops").alias("shops"))
         .where(F.col("shops") >= min_cluster_size)
     )
-    numbered, count = checkpoint_counted(gathered.select("vertex", (2 * F.monotonically_increasing_id()).alias("node")))
+    numbered, count = checkpoint_counted(gathered.selectExpr("vertex", "2 * monotonically_increasing_id() AS node"))
 
     routes = checkpoint(
-        lookup_join(paths.selectExpr("basin", _STAYS), numbered, ["vertex"], size=table_size(count, 2))
+        lookup_join(stays, numbered, ["vertex"], size=table_size(count, 2))
         .groupBy("basin")
         .agg(F.sort_array(F.collect_list(F.struct("reached", "vertex", "node"))).alias("route"))
         .selectExpr(

@@ -12,31 +12,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.arrays import as_matrix, as_values, follow_to_roots, least_per_group, ragged_column
+from shopstrata.functions.arrays import as_values, follow_to_roots, least_per_group, unpack_rows
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget
 from shopstrata.operators.spatial.index import ShopIndex
-from shopstrata.operators.spatial.neighbors import Neighbors, Summarize, join_nearest
+from shopstrata.operators.spatial.neighbors import NearestJoin, Neighbors
 from shopstrata.operators.spatial.tiles import Tile, distances
-from shopstrata.runtime import checkpoint_measured
+from shopstrata.runtime import checkpoint, checkpoint_measured
 
 PEAKS_PER_TILE = 32
 
 _BASIN_COLUMNS = (
     "core double, scoring_core double, uphill bigint, basin bigint, basin_points bigint, "
-    "contacts array<bigint>, contact_reach array<double>"
+    "contact bigint, contact_reach double"
 )
 
 
-def _search_self(index: ShopIndex, min_samples: int, summarize: Summarize, added: str, slack: float = 0.0) -> DataFrame:
-    """A point's list starts with its own shops, so the last of ``min_samples + 1`` is its ``min_samples``-th other."""
-    queries = index.points.table.select("point", "block", "vector", "shops", "keys")
-    return join_nearest(index.points, queries, index.point_count, min_samples + 1, summarize, added, slack=slack)
+def _cores(_: pa.Table, neighbors: Neighbors) -> dict[str, np.ndarray]:
+    """A point's list starts with one of its own shops, so the last of ``min_samples + 1`` gives the core distance."""
+    return {"core": neighbors["distance"][:, -1].copy()}
 
 
 def core_distances(vectors: DataFrame, min_samples: int, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
     """Each shop's distance to its ``min_samples``-th nearest other shop, or the farthest; null for a lone shop."""
     index = ShopIndex.build(vectors, min_samples + 1, budget)
-    points = _search_self(index, min_samples, lambda _, near: {"core": near["distance"][:, -1].copy()}, "core double")
+    points = checkpoint(NearestJoin(index.points, min_samples + 1).of_points(index.point_count, _cores, "core double"))
     cores = points.withColumn("core_distance", F.when(F.lit(index.shop_count > 1), F.col("core")))
     return index.with_ids(index.per_shop(cores, "core_distance"))
 
@@ -53,7 +52,7 @@ def _nearest_denser(vectors: np.ndarray, density_rank: np.ndarray, peaks: np.nda
 
 
 def _form_basins(points: pa.Table, neighbors: Neighbors) -> dict[str, pa.Array | np.ndarray]:
-    """Climb to the peaks, and list per basin the outside points it touches with the least reach to each."""
+    """Climb to the peaks, and let some points name a ``contact`` outside their basin with the reach it takes."""
     ids, near, distance = as_values(points["point"]), neighbors["key"], neighbors["distance"]
     rows, core = np.arange(len(ids)), distance[:, -1].copy()
     by_density = np.argsort(core, kind="stable")
@@ -64,24 +63,27 @@ def _form_basins(points: pa.Table, neighbors: Neighbors) -> dict[str, pa.Array |
     uphill = by_density[np.minimum(np.where(is_local, density_rank[near_row], len(ids)).min(axis=1), density_rank)]
     peak = follow_to_roots(uphill)
 
-    touching, place = np.nonzero(~is_local | (peak[near_row] != peak[:, None]))
-    lower_peaks = np.flatnonzero((peak == rows) & (density_rank > 0))
-    vectors = as_matrix(points["vector"])
+    # Only the first key at a distance is sure to name a point. The farthest one reaches deepest into another basin.
+    outside = (~is_local | (peak[near_row] != peak[:, None])) & (np.diff(distance, prepend=-1.0) > 0)
+    farthest = rows, -1 - outside[:, ::-1].argmax(axis=1)
+    contact, contact_row, known, offers = (values[farthest] for values in (near, near_row, is_local, outside))
+    reach = np.where(known, np.maximum(core, core[contact_row]), core)
+    offering = np.flatnonzero(offers)
+    destination = np.where(known, ids[peak[contact_row]], contact)
+    kept = offering[least_per_group(reach[offering], destination[offering], peak[offering])]
+
+    vectors, lower_peaks = unpack_rows(points["vector"]), np.flatnonzero((peak == rows) & (density_rank > 0))
     denser = _nearest_denser(vectors, density_rank, lower_peaks)
-    source = np.concatenate([touching, lower_peaks])
-    contact = np.concatenate([near[touching, place], ids[denser]])
-    reach = np.concatenate([core[touching], np.maximum(core[lower_peaks], distances(vectors, lower_peaks, vectors, denser))])
-    kept = least_per_group(reach, contact, peak[source])
-    kept = kept[np.argsort(source[kept], kind="stable")]
-    lengths = np.bincount(source[kept], minlength=len(ids))
+    contact[lower_peaks] = ids[denser]
+    reach[lower_peaks] = np.maximum(core[lower_peaks], distances(vectors, lower_peaks, vectors, denser))
     return {
         "core": core,
         "scoring_core": distance[:, max(distance.shape[1] - 2, 0)].copy(),
         "uphill": ids[uphill],
         "basin": ids[peak],
         "basin_points": np.bincount(peak, minlength=len(ids)),
-        "contacts": ragged_column(contact[kept], lengths),
-        "contact_reach": ragged_column(reach[kept], lengths),
+        "contact": pa.array(contact, mask=~np.isin(rows, np.concatenate([kept, lower_peaks]))),
+        "contact_reach": reach,
     }
 
 
@@ -101,13 +103,14 @@ class Basins:
 
     def known_edges(self) -> DataFrame:
         """Edges between basins that the neighbour search came across: ``left, right, src, dst, weight``."""
-        table = self.points.table
-        touches = table.selectExpr("basin AS left", "point AS src", "inline(arrays_zip(contacts, contact_reach)) AS (dst, reach)")
-        targets = table.selectExpr("point AS dst", "basin AS right", "core")
-        return touches.join(targets, "dst").selectExpr("left", "right", "src", "dst", "greatest(reach, core) AS weight")
+        sources = self.points.table.selectExpr("basin AS left", "point AS src", "contact AS dst", "contact_reach")
+        targets = self.points.table.selectExpr("point AS dst", "basin AS right", "core")
+        weight = "greatest(contact_reach, core) AS weight"
+        return sources.join(targets, "dst").selectExpr("left", "right", "src", "dst", weight)
 
 
 def find_basins(index: ShopIndex, min_samples: int, slack: float = 0.0) -> Basins:
-    searched = _search_self(index, min_samples, _form_basins, _BASIN_COLUMNS, slack)
-    table, found = checkpoint_measured(searched, basins=F.count_if(F.expr("point = basin")))
+    join = NearestJoin(index.points, min_samples + 1, slack)
+    searched = join.of_points(index.point_count, _form_basins, _BASIN_COLUMNS)
+    table, found = checkpoint_measured(searched, basins="count_if(point = basin)")
     return Basins(replace(index.points, table=table), index.point_count, found["basins"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.arrays import as_values, follow_to_roots, matrix_column
 from shopstrata.operators.joins import lookup_join, table_size
-from shopstrata.runtime import checkpoint_counted, written
+from shopstrata.runtime import checkpoint_counted, run_concurrently, written
 
 EDGE_SCHEMA = "left bigint, right bigint, src bigint, dst bigint, weight double"
 
@@ -25,13 +25,14 @@ class Forest:
     """The chosen ``edges``, and in ``paths`` how each ``vertex`` was contracted.
 
     ``groups[i]`` is the root that stood for the vertex before pass ``i``. ``hooks[i]`` is the weight at which that root
-    hooked on, 0 if it stayed a root, and infinity at the last of the ``steps``, when no edge was left. The heaviest edge
-    on the forest's path between two vertices is the greatest hook of either before their groups become equal.
+    hooked on, 0 if it stayed a root, and infinity at the last of the ``steps``, when no edge was left. The heaviest
+    edge on the forest's path between two vertices is the greatest hook of either before their groups become equal.
     """
 
     edges: DataFrame
     paths: DataFrame
     vertex_count: int
+    trees: int
     steps: int
 
     @property
@@ -55,14 +56,15 @@ def _contract(vertices: DataFrame, vertex_count: int, edges: DataFrame, max_rows
     edges, edge_count = checkpoint_counted(lightest)
     if edge_count == 0:
         paths = vertices.selectExpr("vertex", "array(vertex) AS groups", "array(double('inf')) AS hooks")
-        return Forest(edges.select("edge.*"), paths, vertex_count, 1)
+        return Forest(edges.select("edge.*"), paths, vertex_count, vertex_count, 1)
     if max(vertex_count, edge_count) <= max_rows:
         return _finish_in_memory(vertices, edges)
 
     hooks = _hooks(vertices, vertex_count, edges)
     for side in ("left", "right"):
         roots = hooks.selectExpr(f"vertex AS {side}", "root")
-        edges = lookup_join(edges, roots, [side], size=table_size(vertex_count, 2)).drop(side).withColumnRenamed("root", side)
+        edges = lookup_join(edges, roots, [side], size=table_size(vertex_count, 2))
+        edges = edges.drop(side).withColumnRenamed("root", side)
     merged = written(hooks.groupBy(F.col("root").alias("vertex")).agg(F.sum("mass").alias("mass")))
     rest = _contract(merged, merged.count(), edges, max_rows)
     paths = lookup_join(hooks, rest.paths.withColumnRenamed("vertex", "root"), ["root"], size=rest.paths_size).selectExpr(
@@ -71,7 +73,7 @@ def _contract(vertices: DataFrame, vertex_count: int, edges: DataFrame, max_rows
         "array_prepend(hooks, coalesce(edge.weight, 0D)) AS hooks",
     )
     chosen = hooks.where("edge IS NOT NULL").select("edge.*")
-    return Forest(chosen.unionByName(rest.edges), written(paths), vertex_count, rest.steps + 1)
+    return Forest(chosen.unionByName(rest.edges), written(paths), vertex_count, rest.trees, rest.steps + 1)
 
 
 def _hooks(vertices: DataFrame, count: int, edges: DataFrame) -> DataFrame:
@@ -97,9 +99,9 @@ def _hooks(vertices: DataFrame, count: int, edges: DataFrame) -> DataFrame:
 def _finish_in_memory(vertices: DataFrame, edges: DataFrame) -> Forest:
     """The remaining passes on arrays. The caller has checked both row counts."""
     spark = vertices.sparkSession
-    listed = vertices.toArrow().sort_by("vertex")
-    table = edges.selectExpr("left AS low", "right AS high", "edge.*").toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("weight", "src", "dst")])
+    unboxed = edges.selectExpr("left AS low", "right AS high", "edge.*")
+    listed, table = run_concurrently(spark, vertices.toArrow, unboxed.toArrow)
+    listed, table = listed.sort_by("vertex"), table.sort_by([(name, "ascending") for name in ("weight", "src", "dst")])
     ids, mass, weight = as_values(listed["vertex"]), as_values(listed["mass"]), as_values(table["weight"])
     ends = np.searchsorted(ids, [as_values(table["low"]), as_values(table["high"])])
 
@@ -125,4 +127,5 @@ def _finish_in_memory(vertices: DataFrame, edges: DataFrame) -> Forest:
         "hooks": matrix_column(np.column_stack([*hooks, np.full(len(ids), np.inf)])),
     }
     tree = table.drop_columns(["low", "high"]).take(np.concatenate(chosen))
-    return Forest(spark.createDataFrame(tree), spark.createDataFrame(pa.table(paths)), len(ids), len(groups) + 1)
+    trees, steps = len(np.unique(group)), len(groups) + 1
+    return Forest(spark.createDataFrame(tree), spark.createDataFrame(pa.table(paths)), len(ids), trees, steps)

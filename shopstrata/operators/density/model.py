@@ -15,8 +15,8 @@ from shopstrata.operators.density.reachability import span_basins
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.ordering import with_position
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget, Grid
-from shopstrata.operators.spatial.index import ShopIndex, checked_vectors
-from shopstrata.operators.spatial.neighbors import Neighbors, join_nearest
+from shopstrata.operators.spatial.index import ShopIndex
+from shopstrata.operators.spatial.neighbors import NearestJoin, Neighbors
 from shopstrata.runtime import map_concurrently
 from shopstrata.schema import NOISE, SHOP_ID, Schema, ddl
 from shopstrata.sources.tables import write_parquet
@@ -25,7 +25,7 @@ from shopstrata.sources.tensors import read_tensors, write_tensors
 POINTS_SCHEMA: Schema = {
     "block": "bigint",
     "point": "bigint",
-    "vector": "array<double>",
+    "vector": "binary",
     "keys": "array<bigint>",
     "scoring_core": "double",
     "cluster": "int",
@@ -67,7 +67,7 @@ class DensityModel:
         """
         if not self.segment_count:
             return vectors.select(SHOP_ID, F.lit(NOISE).alias("cluster"), F.lit(0.0).alias("strength"))
-        grid, min_samples = self.points.grid, self.min_samples
+        min_samples = self.min_samples
 
         def attach(_: pa.Table, near: Neighbors) -> dict[str, np.ndarray]:
             core = near["distance"].take([min_samples], axis=1, mode="clip")
@@ -75,16 +75,8 @@ class DensityModel:
             chosen = np.arange(len(reach)), reach.argmin(axis=1)
             return {"cluster": near["cluster"][chosen], "lambda": 1 / reach[chosen]}
 
-        queries, count, _ = checked_vectors(vectors.select(SHOP_ID, "vector"), grid.dimensions)
-        attached = join_nearest(
-            self.points,
-            queries.withColumn("block", grid.block_of("vector", SHOP_ID)),
-            count,
-            2 * min_samples,
-            attach,
-            "cluster int, lambda double",
-            carried=("scoring_core", "cluster"),
-        )
+        join = NearestJoin(self.points, 2 * min_samples, carried={"scoring_core": np.float64, "cluster": np.int32})
+        attached = join.of_shops(vectors, attach, "cluster int, lambda double")
         size = table_size(self.segment_count, len(SEGMENTS_SCHEMA))
         return lookup_join(attached, self.segments, ["cluster"], "left", size).selectExpr(
             SHOP_ID,

@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,26 +21,28 @@ from shopstrata.functions.arrays import (
     as_values,
     group_rows,
     least_per_group,
-    matrix_column,
+    pack_rows,
     ragged_column,
-    run_starts,
+    unpack_rows,
+    with_columns,
 )
 from shopstrata.operators.density.basins import Basins, find_basins
 from shopstrata.operators.density.forest import EDGE_SCHEMA, Forest, spanning_forest
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.ordering import with_position
-from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget
+from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget, Grid
 from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.splits import Boxes
 from shopstrata.operators.spatial.tiles import Tile, TiledBlock, distances, in_slices, screened_as
-from shopstrata.runtime import checkpoint_counted
-from shopstrata.schema import extended
 
 # With this many blocks, one point in SCOUT_RATIO searches first, so that the rest start from nearly final bounds.
 SCOUTING_BLOCKS = 128
 SCOUT_RATIO = 128
 
 _KEY_RANGE = np.iinfo(np.int64)
+_PROBE_SCHEMA = (
+    "point bigint, vector binary, core double, basin bigint, groups binary, limits binary, blocks array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,9 @@ class _Seekers:
     limits: np.ndarray
 
     @classmethod
-    def of(cls, points: pa.Table | pa.RecordBatch, slack: float) -> Self:
-        heaviest = np.maximum.accumulate(as_matrix(points["hooks"]), axis=1) / (1 + slack)
-        limits = np.pad(heaviest, [(0, 0), (1, 0)])
-        return cls(as_matrix(points["vector"]), as_values(points["core"]), as_matrix(points["groups"]), limits)
+    def of(cls, probes: pa.Table) -> Self:
+        groups, limits = unpack_rows(probes["groups"], np.int64), unpack_rows(probes["limits"])
+        return cls(unpack_rows(probes["vector"]), as_values(probes["core"]), groups, limits)
 
 
 @dataclass(frozen=True)
@@ -90,79 +91,54 @@ class _Directory:
         return self.boxes.within(seekers.vectors, radius)
 
 
-def _cell_directory(points: BlockedPoints, steps: int) -> _Directory:
-    """Summarise the grid's cells. The result has one row per cell, so the grid's budget bounds it."""
-    grid = points.grid
+def _cell_directory(grid: Grid, peaks: DataFrame, steps: int) -> _Directory:
+    """Summarise the grid's cells from the peaks of their basins. Only one row per block is collected."""
 
-    def extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("block")
-            starts = run_starts(as_values(batch["block"]))
-            coords, groups = grid.tree.project(as_matrix(batch["vector"])), as_matrix(batch["groups"])
-            yield pa.record_batch(
-                {
-                    "cell": grid.cell_of(as_values(batch["block"])[starts]),
-                    "core": np.minimum.reduceat(as_values(batch["core"]), starts),
-                    "low": matrix_column(np.minimum.reduceat(coords, starts)),
-                    "high": matrix_column(np.maximum.reduceat(coords, starts)),
-                    "least": matrix_column(np.minimum.reduceat(groups, starts)),
-                    "greatest": matrix_column(np.maximum.reduceat(groups, starts)),
-                }
-            )
+    def over_groups(function: str) -> Column:
+        return F.expr(f"array({', '.join(f'{function}(groups[{step}])' for step in range(steps))}) AS {function}")
 
-    def elementwise(function: str, name: str, length: int):
-        return F.expr(f"array({', '.join(f'{function}(`{name}`[{place}])' for place in range(length))}) AS `{name}`")
-
-    axes = grid.tree.basis.shape[1]
-    schema = "cell bigint, core double, low array<double>, high array<double>, least array<bigint>, greatest array<bigint>"
-    cells = (
-        points.table.select("block", "vector", "core", "groups")
-        .mapInArrow(extents, schema)
-        .groupBy("cell")
-        .agg(
-            F.min("core").alias("core"),
-            elementwise("min", "low", axes),
-            elementwise("max", "high", axes),
-            elementwise("min", "least", steps),
-            elementwise("max", "greatest", steps),
-        )
-        .toArrow()
-    )
-    leaves = as_values(cells["cell"])
-    boxes = grid.tree.enclosing(leaves, as_matrix(cells["low"]), as_matrix(cells["high"]))
-    return _Directory.of(boxes, leaves, as_values(cells["core"]), as_matrix(cells["least"]), as_matrix(cells["greatest"]))
+    blocks = peaks.groupBy("block").agg(F.min("core").alias("core"), over_groups("min"), over_groups("max")).toArrow()
+    cells, core = grid.cell_of(as_values(blocks["block"])), as_values(blocks["core"])
+    return _Directory.of(grid.regions, cells, core, as_matrix(blocks["min"]), as_matrix(blocks["max"]))
 
 
 def _closest_in_basin(
     seekers: _Seekers, rows: np.ndarray, limit: np.ndarray, piece: Tile, core: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeker rows, point rows and limits of the pairs that may be a seeker's lightest edge into a piece of a basin."""
-    upper, error = piece.screen(seekers.vectors[rows])
-    np.maximum(upper, core[piece.rows] ** 2, out=upper)
-    best = np.fmin(upper.min(axis=1), limit**2)
-    seeker, point = np.nonzero(~(upper > screened_as(best, error)[:, None]))
-    return rows[seeker], piece.rows[point], limit[seeker]
+    upper, error = piece.screen(seekers.vectors.take(rows, axis=0))
+    close = np.flatnonzero(~(upper.min(axis=1) > screened_as(limit**2, error)))
+    weight = np.maximum(upper.take(close, axis=0), core[piece.rows] ** 2)
+    best = np.fmin(weight.min(axis=1), limit[close] ** 2)
+    seeker, point = np.divmod(np.flatnonzero(~(weight > screened_as(best, error[close])[:, None])), len(piece.rows))
+    return rows[close[seeker]], piece.rows[point], limit[close[seeker]]
 
 
-def _lighter_edges_in_block(points: pa.Table, probes: pa.Table, slack: float) -> pa.Table:
+def _candidate_pairs(points: pa.Table, seekers: _Seekers) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Apply ``_closest_in_basin`` wherever a tile of the block holds a piece of a basin that a seeker cares about."""
+    vectors, groups = unpack_rows(points["vector"]), as_matrix(points["groups"])
+    core, basin = as_values(points["core"]), as_values(points["basin"])
+    block = TiledBlock(vectors)
+    directory = _Directory.of(block.boxes, block.leaf, core, groups, groups)
+    for tile, visitors in block.visits(*directory.promising(seekers)):
+        visiting_groups, visiting_core = seekers.groups[visitors], seekers.core[visitors]
+        for members in (tile.rows[places] for places in group_rows(basin[tile.rows]).values()):
+            limit = seekers.limits[visitors, (visiting_groups != groups[members[0]]).sum(axis=1)]
+            hopeful = np.flatnonzero(np.maximum(visiting_core, core[members].min()) < limit)
+            if len(hopeful):
+                piece = Tile(vectors, members[core[members] < limit[hopeful].max()])
+                for some in in_slices(hopeful):
+                    yield _closest_in_basin(seekers, visitors[some], limit[some], piece, core)
+
+
+def _lighter_edges_in_block(points: pa.Table, probes: pa.Table) -> pa.Table:
     """For each pair of basins, the lightest edge from a probe to a point of this block, if it beats the draft."""
-    seekers = _Seekers.of(probes, slack)
+    seekers = _Seekers.of(probes)
     core, basin = as_values(points["core"]), as_values(points["basin"])
-    vectors = as_matrix(points["vector"]) if points.num_rows else seekers.vectors[:0]
-    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+    vectors, found = seekers.vectors[:0], [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
     if points.num_rows:
-        block, groups = TiledBlock(vectors), as_matrix(points["groups"])
-        directory = _Directory.of(block.boxes, block.leaf, core, groups, groups)
-        for tile, visitors in block.visits(*directory.promising(seekers)):
-            visiting_groups, visiting_core = seekers.groups[visitors], seekers.core[visitors]
-            for members in group_rows(basin[tile.rows]).values():
-                members = tile.rows[members]
-                limit = seekers.limits[visitors, (visiting_groups != groups[members[0]]).sum(axis=1)]
-                hopeful = np.flatnonzero(np.maximum(visiting_core, core[members].min()) < limit)
-                if len(hopeful):
-                    piece = Tile(vectors, members[core[members] < limit[hopeful].max()])
-                    found += [_closest_in_basin(seekers, visitors[some], limit[some], piece, core) for some in in_slices(hopeful)]
-
+        vectors = unpack_rows(points["vector"])
+        found += _candidate_pairs(points, seekers)
     seeker, point, limit = map(np.concatenate, zip(*found, strict=True))
     weight = np.maximum.reduce([distances(seekers.vectors, seeker, vectors, point), seekers.core[seeker], core[point]])
     kept = least_per_group(weight, as_values(probes["basin"])[seeker], basin[point])
@@ -178,41 +154,53 @@ def _lighter_edges_in_block(points: pa.Table, probes: pa.Table, slack: float) ->
     )
 
 
-def _lighter_edges(basins: Basins, draft: Forest, slack: float, one_in: int) -> DataFrame:
-    """Edges that beat the draft, looked for from one in so many points."""
-    paths = draft.paths.withColumnRenamed("vertex", "basin")
+def _lighter_edges(basins: Basins, draft: Forest, slack: float, seeking: str) -> DataFrame:
+    """Edges that beat the draft, looked for from the points that meet the SQL condition ``seeking``."""
+    paths, grid = draft.paths.withColumnRenamed("vertex", "basin"), basins.points.grid
     table = lookup_join(basins.points.table, paths, ["basin"], size=draft.paths_size)
-    points = replace(basins.points, table=table.select("point", "block", "vector", "core", "basin", "groups", "hooks"))
-    grid, directory = points.grid, _cell_directory(points, draft.steps)
+    directory = _cell_directory(grid, table.where("point = basin"), draft.steps)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, blocks = grid.blocks_of(*directory.promising(_Seekers.of(batch, slack)))
+            heaviest = np.maximum.accumulate(as_matrix(batch["hooks"]), axis=1) / (1 + slack)
+            probes = with_columns(
+                batch.drop_columns("hooks"),
+                groups=pack_rows(as_matrix(batch["groups"])),
+                limits=pack_rows(np.pad(heaviest, [(0, 0), (1, 0)])),
+            )
+            rows, blocks = grid.blocks_of(*directory.promising(_Seekers.of(probes)))
             travelling, lengths = np.unique(rows, return_counts=True)
-            yield batch.take(travelling).append_column("blocks", ragged_column(blocks, lengths))
-
-    seekers = points.table.drop("block").where(F.pmod(F.hash("point"), F.lit(one_in)) == 0)
-    return replace(points, table=points.table.drop("hooks")).meet(
-        seekers.mapInArrow(route, extended(seekers.schema, "blocks array<bigint>")),
-        basins.point_count,
-        lambda block_points, block_probes: _lighter_edges_in_block(block_points, block_probes, slack),
-        StructType.fromDDL(EDGE_SCHEMA),
-    )
+            yield from with_columns(probes.take(travelling), blocks=ragged_column(blocks, lengths)).to_batches()
+
+    # Within one tree the last hook is never used, and no edge of a point is lighter than its core distance.
+    can_improve = f"core * {1 + slack}D < array_max(slice(hooks, 1, {draft.steps - (draft.trees == 1)}))"
+    seekers = table.where(can_improve).where(seeking).select("point", "vector", "core", "basin", "groups", "hooks")
+    targets = replace(basins.points, table=table).select("core", "basin", "groups")
+    probes = seekers.mapInArrow(route, _PROBE_SCHEMA)
+    return targets.meet(probes, basins.point_count, _lighter_edges_in_block, StructType.fromDDL(EDGE_SCHEMA))
 
 
 def span_basins(basins: Basins, slack: float = 0.0) -> Forest:
-    """A spanning tree of the basins whose i-th lightest edge is within ``1 + slack`` times that of a minimum tree."""
+    """A spanning tree of the basins whose i-th lightest edge is within ``1 + slack`` times that of a minimum tree.
+
+    A search costs the less, the better the draft. So the roots of a draft that fell apart search first, then a few
+    scouts, and only then all points.
+    """
 
     def span(edges: DataFrame) -> Forest:
         return spanning_forest(basins.vertices(), basins.count, edges, basins.points.budget.graph_rows)
 
+    def improved(draft: Forest, seeking: str) -> Forest:
+        return span(draft.edges.unionByName(_lighter_edges(basins, draft, slack, seeking)))
+
     forest = span(basins.known_edges())
-    if basins.count > 1:
-        for one_in in (SCOUT_RATIO, 1) if basins.points.grid.blocks >= SCOUTING_BLOCKS else (1,):
-            lighter, count = checkpoint_counted(_lighter_edges(basins, forest, slack, one_in))
-            if count:
-                forest = span(forest.edges.unionByName(lighter))
-    return forest
+    if basins.count <= 1:
+        return forest
+    if forest.trees > 1:
+        forest = improved(forest, "point = element_at(groups, -1)")
+    if basins.points.grid.blocks >= SCOUTING_BLOCKS:
+        forest = improved(forest, f"pmod(hash(point), {SCOUT_RATIO}) = 0")
+    return improved(forest, "true")
 
 
 def reachability_tree(

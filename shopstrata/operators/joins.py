@@ -1,4 +1,4 @@
-"""Joining a large, possibly skewed table to a table with one row per key."""
+"""Joining a large, possibly skewed table to a table with one row, or a few, per key."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.runtime import checkpoint_measured
+from shopstrata.schema import quoted
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
@@ -46,9 +47,8 @@ def table_size(rows: int, numbers_per_row: int) -> int:
 
 def measured(lookup: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a table of numbers, times and text, and bound its bytes."""
-    texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    text_bytes = F.sum(F.octet_length(F.concat_ws("", *texts)))
-    stored, found = checkpoint_measured(lookup, count=F.count("*"), text_bytes=text_bytes)
+    lengths = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in lookup.dtypes if kind == "string")
+    stored, found = checkpoint_measured(lookup, count="count(*)", text_bytes=f"sum({' + '.join(['0L', *lengths])})")
     return stored, table_size(found["count"], len(lookup.columns)) + (found["text_bytes"] or 0)
 
 

@@ -2,26 +2,29 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopstrata.functions.arrays import as_matrix, as_values, count_up
+from shopstrata.functions.arrays import as_values, count_up, unpack_rows
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.spatial.splits import Boxes, SplitTree
-from shopstrata.runtime import checkpoint, checkpoint_measured
+from shopstrata.runtime import checkpoint_measured
 from shopstrata.sources.tensors import Tensors
 
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 1 << 20
 
+# Up to this many, blocks are so small that starting a task for each would cost more than it balances.
+FEW_BLOCKS = 32
+
 _HASH_RANGE = 1 << 40
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -33,7 +36,7 @@ class Budget:
     """Bounds on what one task or one collect may hold. They change how work is divided, never an exact result."""
 
     block_points: int = 1 << 16
-    task_probes: int = 1 << 17
+    task_probes: int = 1 << 18
     grid_cells: int = 1 << 16
     graph_rows: int = 1 << 18
 
@@ -64,7 +67,7 @@ class Grid:
         rate = wanted / max(count, wanted)
         drawn = F.pmod(F.xxhash64("key"), F.lit(_HASH_RANGE)) < rate * _HASH_RANGE
         sample = shops.where(drawn).select("vector").toArrow()["vector"]
-        vectors = np.unique(as_matrix(sample), axis=0) if len(sample) else np.zeros((1, dimensions))
+        vectors = np.unique(unpack_rows(sample), axis=0) if len(sample) else np.zeros((1, dimensions))
         tree = SplitTree.grow(vectors, depth)
         estimate = np.bincount(tree.locate(tree.project(vectors)), minlength=tree.leaves) / rate
         blocks = np.maximum(np.rint(estimate / budget.block_points), 1).astype(np.int64)
@@ -95,7 +98,7 @@ class Grid:
 
         @F.arrow_udf("bigint")
         def block(vectors: pa.Array, hashes: pa.Array) -> pa.Array:
-            cell = self.tree.locate(self.tree.project(as_matrix(vectors)))
+            cell = self.tree.locate(self.tree.project(unpack_rows(vectors)))
             return pa.array(self.first_block[cell] + as_values(hashes) % np.diff(self.first_block)[cell])
 
         return block(vector, F.xxhash64(spread_by))
@@ -111,55 +114,60 @@ class Grid:
 
 @dataclass(frozen=True)
 class BlockedPoints:
-    """Distinct points with the columns ``block, point, vector`` and any others."""
+    """Distinct points with the columns ``block, point``, the packed ``vector``, and any others."""
 
     grid: Grid
     table: DataFrame
     budget: Budget = DEFAULT_BUDGET
 
+    def select(self, *columns: str) -> Self:
+        return replace(self, table=self.table.select("point", "block", "vector", *columns))
+
+    def meet_themselves(self, kernel: Kernel, schema: StructType) -> DataFrame:
+        """Run the kernel on each block with its own points as the probes."""
+        blocks = by_task(self.table.withColumn("task", F.col("block")), self.grid.blocks)
+        return blocks.applyInArrow(lambda points: kernel(points.sort_by("point"), points), schema)
+
     def meet(self, probes: DataFrame, count: int, kernel: Kernel, schema: StructType) -> DataFrame:
         """Send each of ``count`` probes to all blocks in its array ``blocks``, and run the kernel where they meet.
 
-        The kernel gets the points sorted by ``point``, and the probes with their ``block`` and a number for the ``task``.
+        The kernel gets the points sorted by ``point``, and the probes with their ``block`` and the number of the ``task``.
+        If there are more probes than one task may take, they are read twice.
         """
+        visits = probes.withColumn("block", F.explode("blocks")).drop("blocks")
+        points, visits = (rows.withColumn("task", F.col("block")) for rows in (self.table, visits))
+        tasks = self.grid.blocks
         if count > self.budget.task_probes:
-            points, visits, tasks = self._with_lanes(_visits(checkpoint(probes)))
-        else:
-            points, visits = (rows.withColumn("task", F.col("block")) for rows in (self.table, _visits(probes)))
-            tasks = self.grid.blocks
+            points, visits, tasks = self._with_lanes(points, visits)
         nothing = to_arrow_schema(schema).empty_table()
 
         def run(block_points: pa.Table, block_probes: pa.Table) -> pa.Table:
             return kernel(block_points.sort_by("point"), block_probes) if block_probes.num_rows else nothing
 
-        def by_task(rows: DataFrame):
-            numbered = rows.toDF(*rows.columns).withColumn("task", F.col("task").cast("int"))
-            return numbered.repartitionById(tasks, "task").groupBy("task")
+        return by_task(points, tasks).cogroup(by_task(visits, tasks)).applyInArrow(run, schema)
 
-        return by_task(points).cogroup(by_task(visits)).applyInArrow(run, schema)
-
-    def _with_lanes(self, visits: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    def _with_lanes(self, points: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """Share the visitors of a popular block among several tasks, each with its own copy of the block."""
-        extra = F.floor((F.col("count") - 1) / self.budget.task_probes)
-        popular, measured = checkpoint_measured(
-            visits.groupBy("block").count().select("block", extra.alias("_extra")).where("_extra > 0"),
-            blocks=F.count("*"),
-            extra=F.coalesce(F.sum("_extra"), F.lit(0)),
-        )
+        extra = visits.groupBy("block").agg(F.expr(f"(count(*) - 1) div {self.budget.task_probes} AS _extra"))
+        popular, found = checkpoint_measured(extra.where("_extra > 0"), blocks="count(*)", lanes="sum(_extra)")
+        if not found["blocks"]:
+            return points, visits, self.grid.blocks
 
         def assigned(rows: DataFrame, lane: Column) -> DataFrame:
-            joined = lookup_join(rows, popular, ["block"], "left", table_size(measured["blocks"], 2))
+            joined = lookup_join(rows, popular, ["block"], "left", table_size(found["blocks"], 2))
             laned = joined.fillna(0, "_extra").withColumn("_lane", lane)
-            return laned.select(*rows.columns, (F.col("block") + F.col("_lane") * (self.grid.blocks | 1)).alias("task"))
+            return laned.withColumn("task", F.expr(f"block + _lane * {self.grid.blocks | 1}")).select(*rows.columns)
 
         # An odd stride through a power of two never brings two lanes of one block to the same partition.
-        tasks = 1 << (self.grid.blocks + measured["extra"] - 1).bit_length()
         return (
-            assigned(self.table, F.explode(F.sequence(F.lit(0), "_extra"))),
+            assigned(points, F.explode(F.sequence(F.lit(0), "_extra"))),
             assigned(visits, F.pmod(F.xxhash64(*visits.columns), F.col("_extra") + 1)),
-            tasks,
+            1 << (self.grid.blocks + found["lanes"] - 1).bit_length(),
         )
 
 
-def _visits(probes: DataFrame) -> DataFrame:
-    return probes.withColumn("block", F.explode("blocks")).drop("blocks")
+def by_task(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group rows by their ``task``, of which there are about so many. Tasks are dealt to the partitions in turn."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    numbered = rows.selectExpr(*("int(task) AS task" if name == "task" else f"{name} AS {name}" for name in rows.columns))
+    return numbered.repartitionById(tasks if tasks > FEW_BLOCKS else min(tasks, cores), "task").groupBy("task")

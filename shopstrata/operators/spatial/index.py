@@ -4,29 +4,41 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from shopstrata.functions.arrays import as_ragged, pack
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.ordering import with_position
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget, Grid
 from shopstrata.runtime import checkpoint_measured
-from shopstrata.schema import SHOP_ID, require_columns
+from shopstrata.schema import SHOP_ID, id_type_of, require_columns
 
 
-def checked_vectors(rows: DataFrame, dimensions: int | None = None) -> tuple[DataFrame, int, int]:
-    """Checkpoint rows with a ``vector``; return them with their count and the vectors' length.
+def packed_vectors(rows: DataFrame, dimensions: int | None = None) -> tuple[DataFrame, int, int]:
+    """Checkpoint rows with their array ``vector`` packed; return them with their count and the vectors' length.
 
     Fails unless all vectors are finite and equally long, of ``dimensions`` numbers if that is given.
     """
-    finite = F.expr("coalesce(size(vector) > 0 AND forall(vector, x -> abs(x) < double('inf')), false)")
+
+    @F.arrow_udf("binary")
+    def packed_or_empty(vectors: pa.Array) -> pa.Array:
+        values, lengths = as_ragged(vectors)
+        owner = np.arange(len(lengths)).repeat(lengths)
+        sound = np.bincount(owner[~np.isfinite(values)], minlength=len(lengths)) == 0
+        # Adding 0 turns -0 into 0, so that equal vectors have equal bytes.
+        return pack(values[sound[owner]] + 0.0, lengths * sound)
+
+    length = "octet_length(vector) div 8"
     stored, found = checkpoint_measured(
-        rows.withColumn("vector", F.col("vector").cast("array<double>")),
-        count=F.count("*"),
-        broken=F.count_if(~finite),
-        shortest=F.min(F.size("vector")),
-        longest=F.max(F.size("vector")),
+        rows.withColumn("vector", packed_or_empty(F.col("vector").cast("array<double>"))),
+        count="count(*)",
+        broken=f"count_if({length} = 0)",
+        shortest=f"min({length})",
+        longest=f"max({length})",
     )
     if found["broken"]:
         raise ValueError(f"{found['broken']} vectors are missing or hold something other than finite numbers")
@@ -43,15 +55,15 @@ def _has_numeric_ids(shops: DataFrame) -> bool:
 def _distinct_points(shops: DataFrame, count: int, kept_keys: int, budget: Budget) -> DataFrame:
     """``vector``, the number of ``shops`` there, and their ``kept_keys`` smallest ``keys``.
 
-    If one point could hold more shops than a block, they are first thinned under a salt, with as many salts as make
-    the lists of both steps about equally long.
+    If one point could hold more shops than a task should, they are first thinned under a salt, with as many salts as
+    make the lists of both steps about equally long.
     """
 
     def smallest(keys: Column) -> Column:
         return F.slice(F.sort_array(keys), 1, kept_keys).alias("keys")
 
     gathered = (F.count("*").alias("shops"), smallest(F.collect_list("key")))
-    if count <= budget.block_points:
+    if count <= budget.task_probes:
         return shops.groupBy("vector").agg(*gathered)
     salt = F.pmod(F.hash("key"), F.lit(math.isqrt(count // kept_keys) + 1))
     thinned = shops.groupBy("vector", salt).agg(*gathered)
@@ -62,8 +74,8 @@ def _distinct_points(shops: DataFrame, count: int, kept_keys: int, budget: Budge
 class ShopIndex:
     """Shops with equal vectors are searched as one point, so even a third of all shops at one spot cost one row.
 
-    ``shops`` has ``shop_id, vector`` and a ``key``, an integer that sorts like the id. A point is named by its smallest
-    key and lists the first ``kept_keys`` of them: no further shop at that point can be among that many neighbours.
+    ``shops`` has ``shop_id``, the packed ``vector`` and a ``key``, an integer that sorts like the id. A point is named by
+    its smallest key and lists the first ``kept_keys`` of them: no further shop there can be among so many neighbours.
     """
 
     shops: DataFrame
@@ -82,20 +94,21 @@ class ShopIndex:
             keyed = keyed.withColumn("key", F.col(SHOP_ID).cast("bigint"))
         else:
             keyed = with_position(keyed, [SHOP_ID], "key")
-        shops, count, dimensions = checked_vectors(keyed)
+        shops, count, dimensions = packed_vectors(keyed)
         grid = Grid.fit(shops, count, dimensions, budget)
         distinct = _distinct_points(shops, count, kept_keys, budget).withColumn("point", F.col("keys")[0])
         points, found = checkpoint_measured(
             distinct.withColumn("block", grid.block_of("vector", "point")),
-            points=F.count("*"),
-            crowded=F.count_if(F.col("shops") > kept_keys),
+            points="count(*)",
+            crowded=f"count_if(shops > {kept_keys})",
         )
         return cls(shops, BlockedPoints(grid, points, budget), count, found["points"], found["crowded"], kept_keys)
 
     def per_shop(self, points: DataFrame, *columns: str, numbers: int = 0) -> DataFrame:
         """Repeat ``columns`` of the points for each of their shops, under its ``key``.
 
-        Only points with more shops than they list need a join. ``numbers`` bounds the elements of array columns.
+        Points with more shops than they list need a join, for which ``points`` is read a second time.
+        ``numbers`` bounds the elements of array columns.
         """
         listed = points.where(F.col("shops") <= self.kept_keys).select(F.explode("keys").alias("key"), *columns)
         if not self.crowded_points:
@@ -107,7 +120,7 @@ class ShopIndex:
     def with_ids(self, rows: DataFrame, key: str = "key", name: str = SHOP_ID) -> DataFrame:
         """Replace a column of keys by the shop ids that they stand for."""
         if _has_numeric_ids(self.shops):
-            return rows.withColumn(key, F.col(key).cast(self.shops.schema[SHOP_ID].dataType)).withColumnRenamed(key, name)
+            return rows.withColumn(key, F.col(key).cast(id_type_of(self.shops))).withColumnRenamed(key, name)
         ids = self.shops.select(F.col("key").alias(key), F.col(SHOP_ID).alias("_id"))
         columns = (F.col("_id").alias(name) if column == key else column for column in rows.columns)
         return lookup_join(rows, ids, [key]).select(*columns)

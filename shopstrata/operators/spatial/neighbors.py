@@ -1,41 +1,49 @@
-"""The k-nearest-neighbour join, in three shuffles and without comparing all pairs.
+"""The k-nearest-neighbour join (after Lu, Shen, Chen and Ooi, 2012), in three shuffles and without forming all pairs.
 
-1. A query goes to the block it falls in. Its ``k``-th nearest point there bounds how far it has to look.
-2. It then visits the blocks within that distance, and each returns a shortlist.
-3. The shortlists are merged in the query's first task, which hands them to the caller's code.
+1. A query goes to the block it falls in. Its shortlist there bounds how far it has to look.
+2. It then visits the other blocks within that distance, and each returns a shortlist of what is nearer.
+3. The shortlists are merged among the queries of the first step, which are handed to the caller's code.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.arrays import (
-    as_matrix,
     as_ragged,
     as_values,
     count_up,
     matrix_column,
+    pack,
     ragged_column,
     run_heads,
+    unpack,
+    unpack_rows,
+    with_columns,
 )
-from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget, Grid
-from shopstrata.operators.spatial.index import ShopIndex, checked_vectors
+from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget, Grid, by_task
+from shopstrata.operators.spatial.index import ShopIndex, packed_vectors
 from shopstrata.operators.spatial.tiles import TILE_POINTS, NearestScan, TiledBlock
+from shopstrata.runtime import checkpoint
 from shopstrata.schema import SHOP_ID, extended
 
 SCAN_QUERIES = 8192
 MERGE_PAIRS = 1 << 22
 
-Neighbors = dict[str, np.ndarray]
-"""``key``, ``distance`` and any carried columns, each a matrix with a row per query and the nearest shop first."""
+Neighbors = np.ndarray
+"""Records of ``key``, ``distance`` and any carried columns, with a row per query and the nearest shop first."""
 
 Summarize = Callable[[pa.Table, Neighbors], dict[str, pa.Array | np.ndarray]]
 """Task code that turns a group of queries and their neighbours into new columns for those queries."""
 
+_REPLY = "home int, slot bigint, shortlist binary"
+_STARTED = f"{_REPLY}, radius double, blocks array<bigint>"
+
 
 def _nearest_first(query: np.ndarray, distance: np.ndarray, tiebreak: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's first ``k`` pairs, ordered by query, distance and tiebreak."""
@@ -48,154 +56,154 @@ def _nearest_first(query: np.ndarray, distance: np.ndarray, tiebreak: np.ndarray
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The task code of the three steps."""
+class _Steps:
+    """The task code of the three steps. A query's address is its first task, ``home``, and its ``slot`` there."""
 
+    grid: Grid
     k: int
     slack: float
-    query_columns: tuple[str, ...]
-    carried: tuple[str, ...]
-
-    def _scans(self, points: pa.Table, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, NearestScan]]:
-        if points.num_rows:
-            block = TiledBlock(as_matrix(points["vector"]), max(TILE_POINTS, 2 * self.k))
-            for start in range(0, len(queries), SCAN_QUERIES):
-                rows = slice(start, start + SCAN_QUERIES)
-                yield start, NearestScan(block, queries[rows], radius[rows], self.k, self.slack)
-
-    def bound(self, grid: Grid, points: pa.Table, probes: pa.Table) -> pa.Table:
-        """Give each query a ``radius``, the ``blocks`` to visit, and the address ``home, slot`` to report back to."""
-        probes = probes.sort_by(self.query_columns[0])
-        queries, own = as_matrix(probes["vector"]), probes["block"][0].as_py()
-        radius = np.full(len(queries), np.inf)
-        for start, scan in self._scans(points, queries, radius.copy()):
-            radius[start : start + SCAN_QUERIES] = scan.radius()
-        reach = radius / (1 + self.slack)
-        rows, blocks = grid.blocks_of(*grid.regions.within(queries, lambda rows, _: reach[rows]))
-        return _appended(
-            probes.select(self.query_columns),
-            home=probes["task"],
-            slot=np.arange(len(queries)),
-            own_block=np.full(len(queries), own),
-            radius=radius,
-            blocks=ragged_column(blocks, np.bincount(rows, minlength=len(queries))),
-        )
-
-    def shortlist(self, points: pa.Table, probes: pa.Table) -> pa.Table:
-        """List this block's nearest shops for each visitor. A query's own columns return only from its own block."""
-        at_home = as_values(probes["block"]) == as_values(probes["own_block"])
-        radius = np.where(at_home, np.inf, as_values(probes["radius"]))
+    record: np.dtype
+    query_columns: Sequence[str]
+
+    def _shortlists(self, points: pa.Table, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The records of each query's nearest shops in this block, by distance, and how many each query has."""
+        if not points.num_rows:
+            return np.zeros(0, self.record), np.zeros(len(queries), dtype=np.int64)
+        block = TiledBlock(unpack_rows(points["vector"]), max(TILE_POINTS, 2 * self.k))
         keys, listed = as_ragged(points["keys"])
-        found = [(np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0),)]
-        for start, scan in self._scans(points, as_matrix(probes["vector"]), radius):
-            query, point, distance = scan.pairs()
+        found = []
+        for start in range(0, len(queries), SCAN_QUERIES):
+            rows = slice(start, start + SCAN_QUERIES)
+            query, point, distance = NearestScan(block, queries[rows], radius[rows], self.k, self.slack).pairs()
             kept = _nearest_first(query, distance, point, self.k)
             query, point, distance = query[kept], point[kept], distance[kept]
+            # A point adds as many of its shops as can still matter after those that are strictly nearer.
             ahead = np.cumsum(listed[point]) - listed[point]
             nearer = ahead[run_heads(query, distance)] - ahead[run_heads(query)]
             taken = np.clip(self.k - nearer, 0, listed[point])
             found.append((start + query.repeat(taken), point.repeat(taken), count_up(taken), distance.repeat(taken)))
         query, point, copy, distance = map(np.concatenate, zip(*found, strict=True))
-        lengths = np.bincount(query, minlength=probes.num_rows)
-        replying = np.flatnonzero(at_home | (lengths > 0))
-        values = {"key": keys[(np.cumsum(listed) - listed)[point] + copy], "distance": distance}
-        values |= {name: as_values(points[name])[point] for name in self.carried}
-        return _appended(
-            probes.select(self.query_columns).take(pa.array(replying, mask=~at_home[replying])),
-            home=probes["home"].take(replying),
-            slot=probes["slot"].take(replying),
-            **{f"near_{name}": ragged_column(flat, lengths[replying]) for name, flat in values.items()},
+        records = np.empty(len(query), self.record)
+        records["key"], records["distance"] = keys[(np.cumsum(listed) - listed)[point] + copy], distance
+        for name in self.record.names[2:]:
+            records[name] = as_values(points[name])[point]
+        return records, np.bincount(query, minlength=len(queries))
+
+    def start(self, points: pa.Table, probes: pa.Table) -> pa.Table:
+        """Give each query its address, its own block's ``shortlist``, a ``radius`` and the other ``blocks`` within it."""
+        probes = probes.sort_by(self.query_columns[0])
+        queries, radius = unpack_rows(probes["vector"]), np.full(probes.num_rows, np.inf)
+        records, lengths = self._shortlists(points, queries, radius)
+        full = lengths >= self.k
+        radius[full] = records["distance"][(np.cumsum(lengths) - lengths)[full] + self.k - 1]
+        reach = radius / (1 + self.slack)
+        rows, blocks = self.grid.blocks_of(*self.grid.regions.within(queries, lambda rows, _: reach[rows]))
+        abroad = blocks != probes["block"][0].as_py()
+        return with_columns(
+            probes.select(self.query_columns),
+            home=probes["task"],
+            slot=np.arange(len(queries)),
+            shortlist=pack(records, lengths),
+            radius=radius,
+            blocks=ragged_column(blocks[abroad], np.bincount(rows[abroad], minlength=len(queries))),
         )
 
-    def merge(self, shortlists: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Neighbors]:
-        """Fold shortlists into the nearest ``k``, trimming on the way so that memory does not depend on their number."""
-        names = ("key", "distance", *self.carried)
+    def visit(self, points: pa.Table, probes: pa.Table) -> pa.Table:
+        """Reply to the visitors that have a shop of this block within their radius."""
+        records, lengths = self._shortlists(points, unpack_rows(probes["vector"]), as_values(probes["radius"]))
+        return with_columns(probes.select(["home", "slot"]), shortlist=pack(records, lengths)).filter(lengths > 0)
+
+    def merge(self, replies: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Neighbors]:
+        """Fold shortlists into the nearest ``k``, trimming on the way so that memory does not grow with their number."""
 
-        def trimmed(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-            slot, key, distance, *others = map(np.concatenate, zip(*parts, strict=True))
-            kept = _nearest_first(slot, distance, key, self.k)
-            return [column[kept] for column in (slot, key, distance, *others)]
+        def trimmed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+            slots, records = map(np.concatenate, zip(*parts, strict=True))
+            kept = _nearest_first(slots, records["distance"].copy(), records["key"], self.k)
+            return slots[kept], records.take(kept)
 
         owners, parts, untrimmed = [], [], 0
-        for batch in shortlists:
+        for batch in replies:
             owners.append(batch.select([*self.query_columns, "slot"]).filter(batch["vector"].is_valid()))
-            lists = [as_ragged(batch[f"near_{name}"]) for name in names]
-            parts.append([as_values(batch["slot"]).repeat(lists[0][1]), *(values for values, _ in lists)])
-            untrimmed += len(parts[-1][0])
+            records, lengths = unpack(batch["shortlist"], self.record)
+            parts.append((as_values(batch["slot"]).repeat(lengths), records))
+            untrimmed += len(records)
             if untrimmed > max(MERGE_PAIRS, len(parts[0][0])):
                 parts, untrimmed = [trimmed(parts)], 0
         queries = pa.Table.from_batches(owners).sort_by("slot").drop_columns("slot")
-        matrices = (column.reshape(queries.num_rows, -1) for column in trimmed(parts)[1:])
-        return queries, dict(zip(names, matrices, strict=True))
-
-
-def _appended(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
-    return pa.table({**dict(zip(table.column_names, table.columns, strict=True)), **columns})
-
-
-def join_nearest(
-    points: BlockedPoints,
-    queries: DataFrame,
-    count: int,
-    k: int,
-    summarize: Summarize,
-    added: str,
-    carried: Sequence[str] = (),
-    slack: float = 0.0,
-) -> DataFrame:
-    """Find the ``k`` nearest shops of ``count`` queries, ties going to the smaller key, and add what is made of them.
-
-    ``queries`` starts with a column that identifies a row and has a ``vector`` and its ``block``. ``summarize`` gets
-    queries of one block at a time and returns the columns that ``added`` declares. ``carried`` names numeric columns
-    of the points that it needs for each neighbour. The search is exact unless ``slack`` is positive; then the i-th
-    neighbour found is at most ``1 + slack`` times as far away as the true one.
+        return queries, trimmed(parts)[1].reshape(queries.num_rows, -1)
+
+
+@dataclass(frozen=True)
+class NearestJoin:
+    """Finds the ``k`` nearest shops among the points, ties going to the smaller key.
+
+    Its methods add to each query what ``summarize`` makes of the neighbours, in the columns that ``added`` declares.
+    ``carried`` names further columns of the points that it needs. The search is exact unless ``slack`` is positive;
+    then the i-th neighbour found is at most ``1 + slack`` times as far away as the true one.
     """
-    grid, kinds = points.grid, dict(points.table.dtypes)
-    search = _Search(k, slack, tuple(queries.columns), tuple(carried))
-    lists = {"key": "bigint", "distance": "double", **{name: kinds[name] for name in carried}}
-
-    def holding(*columns: str) -> BlockedPoints:
-        return replace(points, table=points.table.select("block", "point", "vector", *columns))
-
-    def merge(shortlists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged, neighbors = search.merge(shortlists)
-        yield from _appended(merged, **summarize(merged, neighbors)).to_batches()
-
-    probes = holding().meet(
-        queries.withColumn("blocks", F.array("block")),
-        count,
-        lambda block_points, block_probes: search.bound(grid, block_points, block_probes),
-        extended(queries.schema, "home int, slot bigint, own_block bigint, radius double, blocks array<bigint>"),
-    )
-    replies = ", ".join(["home int", "slot bigint", *(f"near_{name} array<{kind}>" for name, kind in lists.items())])
-    shortlists = holding("keys", *carried).meet(probes, count, search.shortlist, extended(queries.schema, replies))
-    merging_tasks = max(grid.blocks, 1 << (2 * count // points.budget.task_probes).bit_length())
-    return shortlists.repartitionById(merging_tasks, "home").groupBy("home").applyInArrow(merge, extended(queries.schema, added))
+
+    points: BlockedPoints
+    k: int
+    slack: float = 0.0
+    carried: Mapping[str, DTypeLike] = field(default_factory=dict)
+
+    def of_points(self, count: int, summarize: Summarize, added: str) -> DataFrame:
+        """Ask for the ``count`` points themselves, a block at a time. A point's list starts with its own shops."""
+        queries = self.points.select("shops", "keys", *self.carried)
+        steps = self._steps(queries.table)
+        started = queries.meet_themselves(steps.start, extended(queries.table.schema, _STARTED))
+        return self._finish(steps, started, count, summarize, added)
+
+    def of_shops(self, vectors: DataFrame, summarize: Summarize, added: str) -> DataFrame:
+        """Ask for other shops, given as ``shop_id`` and the array ``vector``."""
+        grid = self.points.grid
+        queries, count, _ = packed_vectors(vectors.select(SHOP_ID, "vector"), grid.dimensions)
+        steps, probes = self._steps(queries), queries.withColumn("blocks", F.array(grid.block_of("vector", SHOP_ID)))
+        started = self._searched.meet(probes, count, steps.start, extended(queries.schema, _STARTED))
+        return self._finish(steps, started, count, summarize, added)
+
+    @property
+    def _searched(self) -> BlockedPoints:
+        return self.points.select("keys", *self.carried)
+
+    def _steps(self, queries: DataFrame) -> _Steps:
+        record = np.dtype([("key", np.int64), ("distance", np.float64), *self.carried.items()])
+        return _Steps(self.points.grid, self.k, self.slack, record, queries.columns)
+
+    def _finish(self, steps: _Steps, started: DataFrame, count: int, summarize: Summarize, added: str) -> DataFrame:
+        def merge(replies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, neighbors = steps.merge(replies)
+            yield from with_columns(queries, **summarize(queries, neighbors)).to_batches()
+
+        started = checkpoint(started)
+        probes = started.select("home", "slot", "vector", "radius", "blocks")
+        replies = self._searched.meet(probes, count, steps.visit, extended([], _REPLY))
+        if "keys" in started.columns:
+            # Converting a run of null arrays to Arrow takes quadratic time; empty ones cost nothing.
+            replies = replies.selectExpr("*", "cast(array() AS array<bigint>) AS keys")
+        shortlists = started.drop("radius", "blocks").unionByName(replies, allowMissingColumns=True)
+        tasks = max(self.points.grid.blocks, 1 << (2 * count // self.points.budget.task_probes).bit_length())
+        schema = extended(shortlists.schema[: len(steps.query_columns)], added)
+        return by_task(shortlists.withColumnRenamed("home", "task"), tasks).applyInArrow(merge, schema)
 
 
 _LISTS = "neighbor_keys array<bigint>, distances array<double>"
+_NEIGHBOR_ROWS = "posexplode(neighbor_keys) AS (place, neighbor)"
 
 
 def _as_lists(_: pa.Table, neighbors: Neighbors) -> dict[str, pa.Array]:
     return {"neighbor_keys": matrix_column(neighbors["key"]), "distances": matrix_column(neighbors["distance"])}
 
 
-def _ranked(lists: DataFrame, owner: str) -> DataFrame:
-    """One row per listed neighbour, with its ``place`` from 0."""
-    exploded = lists.select("*", F.posexplode("neighbor_keys").alias("place", "neighbor"))
-    return exploded.select(owner, "place", "neighbor", F.expr("distances[place] AS distance"), *lists.columns[3:])
-
-
 def similar_shops(vectors: DataFrame, k: int, slack: float = 0.0, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
     """``shop_id, neighbor_rank, neighbor_id, distance`` for each shop's ``k`` nearest other shops."""
     index = ShopIndex.build(vectors, k + 1, budget)
-    queries = index.points.table.select("point", "block", "vector", "shops", "keys")
-    found = join_nearest(index.points, queries, index.point_count, k + 1, _as_lists, _LISTS, slack=slack)
-    lists = index.per_shop(found, "neighbor_keys", "distances", numbers=2 * (k + 1))
-    rank = F.expr("if(own_rank BETWEEN 1 AND place, place, place + 1) AS neighbor_rank")
+    found = checkpoint(NearestJoin(index.points, k + 1, slack).of_points(index.point_count, _as_lists, _LISTS))
+    rank = "if(own_rank BETWEEN 1 AND place, place, place + 1) AS neighbor_rank"
     pairs = (
-        _ranked(lists.withColumn("own_rank", F.expr("array_position(neighbor_keys, key)")), "key")
-        .select("key", rank, "neighbor", "distance")
+        index.per_shop(found, "neighbor_keys", "distances", numbers=2 * (k + 1))
+        .selectExpr("key", "distances", "array_position(neighbor_keys, key) AS own_rank", _NEIGHBOR_ROWS)
+        .selectExpr("key", rank, "neighbor", "distances[place] AS distance")
         .where(f"neighbor != key AND neighbor_rank <= {k}")
     )
     return index.with_ids(index.with_ids(pairs), "neighbor", "neighbor_id")
@@ -204,10 +212,10 @@ def similar_shops(vectors: DataFrame, k: int, slack: float = 0.0, budget: Budget
 def nearest_shops(queries: DataFrame, known: DataFrame, k: int, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
     """``shop_id, neighbor_rank, neighbor_id, distance`` for each query shop's ``k`` nearest known shops."""
     index = ShopIndex.build(known, k, budget)
-    grid = index.points.grid
-    asked = queries.select(SHOP_ID, "vector").where(F.lit(index.shop_count > 0))
-    asked, count, _ = checked_vectors(asked, grid.dimensions)
-    found = join_nearest(index.points, asked.withColumn("block", grid.block_of("vector", SHOP_ID)), count, k, _as_lists, _LISTS)
-    pairs = _ranked(found.select(SHOP_ID, "neighbor_keys", "distances"), SHOP_ID)
-    ranked = pairs.selectExpr(SHOP_ID, "place + 1 AS neighbor_rank", "neighbor", "distance")
-    return index.with_ids(ranked, "neighbor", "neighbor_id")
+    pairs = (
+        NearestJoin(index.points, k)
+        .of_shops(queries.where(F.lit(index.shop_count > 0)), _as_lists, _LISTS)
+        .selectExpr(SHOP_ID, "distances", _NEIGHBOR_ROWS)
+        .selectExpr(SHOP_ID, "place + 1 AS neighbor_rank", "neighbor", "distances[place] AS distance")
+    )
+    return index.with_ids(pairs, "neighbor", "neighbor_id")

@@ -14,7 +14,7 @@ SPLIT_AXES = 8
 # Generous bound on the relative rounding error of a projection or a squared distance.
 ROUNDING = 1e-12
 
-MAX_FRONTIER = 1 << 18
+MAX_FRONTIER = 1 << 13
 
 Radius = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Given pairs of query rows and tree nodes, how far each query has to look into that node."""
@@ -118,15 +118,21 @@ class Boxes:
         rows, nodes = map(np.concatenate, zip(*self._descend(vectors, radius), strict=True))
         return rows, nodes - len(self.tree.cuts)
 
+    def _gaps(self, coords: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The distance from each projected point to its node's box; infinite for an empty box."""
+        offset = self.low.take(nodes, axis=0)
+        np.maximum(offset, coords, out=offset)
+        np.minimum(offset, self.high.take(nodes, axis=0), out=offset)
+        offset -= coords
+        return np.sqrt(np.einsum("ij,ij->i", offset, offset))
+
     def _descend(self, vectors: np.ndarray, radius: Radius) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         coords = np.ascontiguousarray(self.tree.project(vectors))
         fuzz = ROUNDING * np.abs(vectors - self.tree.origin).max(axis=1)
         pending = [(0, np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64))]
         while pending:
             level, rows, nodes = pending.pop()
-            at, limit = coords[rows], radius(rows, nodes)
-            outside = np.maximum(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0.0)
-            gap = np.sqrt(np.einsum("ij,ij->i", outside, outside))
+            limit, gap = radius(rows, nodes), self._gaps(coords.take(rows, axis=0), nodes)
             near = (limit >= 0) & (gap <= limit * (1 + ROUNDING) + fuzz[rows])
             rows, nodes = rows[near], nodes[near]
             if level == self.tree.depth:

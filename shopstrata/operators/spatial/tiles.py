@@ -94,10 +94,10 @@ class NearestScan:
         k = self._best.shape[1]
         for tile, visitors in self._block.visits(query_rows, leaves):
             for rows in in_slices(visitors):
-                upper, error = tile.screen(self._queries[rows])
+                upper, error = tile.screen(self._queries.take(rows, axis=0))
                 hopeful = np.flatnonzero(~(upper.min(axis=1) > screened_as(self._best[rows, -1], error)))
-                rows, upper, error = rows[hopeful], upper[hopeful], error[hopeful]
-                merged = np.hstack([self._best[rows], upper])
+                rows, upper, error = rows[hopeful], upper.take(hopeful, axis=0), error[hopeful]
+                merged = np.hstack([self._best.take(rows, axis=0), upper])
                 merged.partition(k - 1, axis=1)
                 self._best[rows] = merged[:, :k]
                 passed = np.flatnonzero(~(upper > screened_as(merged[:, k - 1], error)[:, None]))

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,15 +73,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and evaluate aggregates over them in the same pass."""
+def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = checkpoint(rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
     return stored, observation.get
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = checkpoint_measured(rows, count=F.count("*"))
+    stored, measured = checkpoint_measured(rows, count="count(*)")
     return stored, measured["count"]
 
 
@@ -105,8 +105,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow keeps them in the plan, so that reading them starts no task."""
-    layout = to_arrow_schema(StructType.fromDDL(ddl(schema)))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], layout), ddl(schema))
+    layout = StructType.fromDDL(ddl(schema))
+    table = pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], to_arrow_schema(layout))
+    return spark.createDataFrame(table, layout)
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -86,7 +86,7 @@ def id_type_of(table: DataFrame) -> str:
     return dict(table.dtypes)[SHOP_ID]
 
 
-def extended(fields: StructType, more: str) -> StructType:
+def extended(fields: Iterable[StructField], more: str) -> StructType:
     """The fields, all nullable, followed by more given as DDL."""
     nullable = [StructField(field.name, field.dataType) for field in fields]
     return StructType(nullable + StructType.fromDDL(more).fields)

@@ -30,6 +30,11 @@ def as_vector(names: Sequence[str]) -> Column:
     return F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<double>)")
 
 
+def per_column(template: str, names: Sequence[str], alias: str) -> Column:
+    """The array of an SQL expression, evaluated with each column in place of ``{name}``."""
+    return F.expr(f"array({', '.join(template.format(name=quoted(name)) for name in names)}) AS {alias}")
+
+
 def vector_columns(vector: str, names: Sequence[str]) -> list[str]:
     """SQL for the elements of an array column as named columns."""
     return [f"{quoted(vector)}[{place}] AS {quoted(name)}" for place, name in enumerate(names)]

@@ -22,10 +22,12 @@ def feature_drift(training: DataFrame, scoring: DataFrame, names: Sequence[str]
     """
     values = feature_values(training, names).withColumn("trains", F.lit(True))
     values = values.unionByName(feature_values(scoring, names).withColumn("trains", F.lit(False)))
-    counts = values.groupBy("place", "value").agg(F.expr("count_if(trains) AS train"), F.expr("count_if(NOT trains) AS score"))
+    counts = values.groupBy("place", "value").agg(
+        F.expr("count_if(trains) AS train"), F.expr("count_if(NOT trains) AS score")
+    )
 
     def quantile(side: str, share: float) -> Column:
-        return interpolated(F.col(f"{side}_upto"), F.col(f"{side}_total"), share)
+        return interpolated(f"{side}_upto", f"{side}_total", share)
 
     drift = (
         with_running_totals(counts, ["place"], "value", ["train", "score"])

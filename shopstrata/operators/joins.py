@@ -11,6 +11,7 @@ from shopstrata.schema import quoted
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
 SALTS = 1024
+FEW_KEYS = 200
 
 _FIELD_BYTES = 16
 
@@ -35,9 +36,15 @@ def lookup_join(
 
 
 def restriction_to(keys: DataFrame) -> Restriction:
-    """A semi join with distinct keys, which are computed once however many tables it is applied to."""
-    stored, size = measured(keys)
-    return lambda table: lookup_join(table, stored, keys.columns, "left_semi", size)
+    """A semi join with one column of distinct keys, which are computed once however many tables it is applied to.
+
+    A few keys become a filter instead, so that Parquet statistics can rule out most of a large table unread.
+    """
+    [column], (stored, size) = keys.columns, measured(keys)
+    if size <= table_size(FEW_KEYS, 1):
+        is_wanted = F.col(column).isin([key for (key,) in stored.collect()])
+        return lambda table: table.where(is_wanted)
+    return lambda table: lookup_join(table, stored, [column], "left_semi", size)
 
 
 def table_size(rows: int, numbers_per_row: int) -> int:

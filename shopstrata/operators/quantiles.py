@@ -1,35 +1,36 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds a group's distinct values in one task's memory. Here a sketch first brackets the wanted
-rank. Values outside the bracket are moved to its ends, which keeps the order statistics inside it and lets partial
-aggregation reduce them to two counts. Only the bracket, a five-hundredth of a large group, is shuffled and sorted.
+Spark's ``percentile`` holds a group's distinct values in one task's memory. Here a sketch first brackets each wanted
+rank. Values outside the brackets are moved to their ends, which keeps the order statistics inside and lets partial
+aggregation reduce the rest to a few counts. Only the brackets, each a 250th of a large group, are shuffled and sorted.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.scalars import is_finite
-from shopstrata.functions.wide import as_vector
-from shopstrata.operators.joins import lookup_join
-from shopstrata.runtime import small_table
+from shopstrata.functions.wide import as_vector, finite_columns, finite_sql, per_column
+from shopstrata.operators.joins import lookup_join, table_size
+from shopstrata.runtime import checkpoint_counted, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 
-# The sketch errs by at most 1 / SKETCH_ACCURACY of the ranks, a fifth of the bracket's margin.
+# ``percentile_approx`` errs by at most 1 / SKETCH_ACCURACY of the ranks.
 SKETCH_ACCURACY = 5_000
-BRACKET_MARGIN = 0.001
+
+# The margin of ranks around a quantile is over ten standard errors of a KLL sketch of this size.
+BRACKET_SKETCH_SIZE = 8192
+BRACKET_MARGIN = 0.002
 
 # Under this size the margin is less than a few ranks, so the whole group is sorted instead.
-SMALL_GROUP = 5_000
+SMALL_GROUP = 2_500
 
 
 def feature_values(table: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
     """One row per finite value of the named columns: the ``kept`` columns, ``place`` among the names, ``value``."""
-    return table.select(*kept, F.posexplode(as_vector(names)).alias("place", "value")).where(is_finite(F.col("value")))
+    return table.select(*kept, F.posexplode(as_vector(names)).alias("place", "value")).where(finite_sql("value"))
 
 
 def feature_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -37,54 +38,67 @@ def feature_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return small_table(spark, enumerate(names), {"place": "int", "feature": "string"})
 
 
-def interpolated(upto: Column, total: Column, share: Column | float) -> Column:
-    """Aggregate over rows with a ``value`` and the count of values up to it: the quantile at ``share``."""
-    position = (total - 1) * share
-    below = F.min(F.when(upto > F.floor(position), F.col("value")))
-    above = F.min(F.when(upto > F.ceil(position), F.col("value")))
-    return F.when(F.max(total) > 0, below + (above - below) * F.max(position - F.floor(position)))
+def interpolated(upto: str, total: str, share: float) -> Column:
+    """Aggregate over rows with a ``value`` and the count ``upto`` it among ``total``: the quantile at ``share``."""
+    position = f"({total} - 1) * {share}D"
+    below, above = (f"min(value) FILTER (WHERE {upto} > {rank}({position}))" for rank in ("floor", "ceil"))
+    return F.expr(f"if(max({total}) > 0, {below} + ({above} - {below}) * max({position} % 1), NULL)")
 
 
-def _brackets(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """``value_count`` per group, and ``<name>_low`` and ``<name>_high`` that enclose each quantile."""
-    ends = [(name, side, sign) for name in shares for side, sign in (("low", -1), ("high", 1))]
-    ranks = [min(max(shares[name] + sign * BRACKET_MARGIN, 0.0), 1.0) for name, _, sign in ends]
-    sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), F.percentile_approx("value", ranks, SKETCH_ACCURACY).alias("ends")
+def _brackets(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per group the array ``ends``: for each column in turn, a low and a high end around each of its quantiles."""
+    margins = [(share + sign * BRACKET_MARGIN, f"{sign} * double('inf')") for share in shares for sign in (-1, 1)]
+    ranks = ", ".join(f"{min(max(rank, 0), 1)}D" for rank, _ in margins)
+    sketch = f"kll_sketch_agg_double(double({{name}}), {BRACKET_SKETCH_SIZE})"
+    estimates = f"if(count({{name}}) < {SMALL_GROUP}, NULL, kll_sketch_get_quantile_double({sketch}, array({ranks})))"
+    ends = ", ".join(
+        f"coalesce(found[{place}], {open_end})" if 0 < rank < 1 else open_end
+        for place, (rank, open_end) in enumerate(margins)
     )
-    is_small = F.col("value_count") < SMALL_GROUP
-    bounds = {
-        f"{name}_{side}": F.when(is_small, sign * math.inf).otherwise(F.col("ends")[place])
-        for place, (name, side, sign) in enumerate(ends)
-    }
-    return sketched.withColumns(bounds).drop("ends")
-
-
-def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per group of non-null ``keys``: ``value_count`` and one column per named share of the finite column ``value``."""
-    clamped = F.array(*(F.least(F.greatest("value", f"{name}_low"), f"{name}_high") for name in shares))
-    ascending = Window.partitionBy(*keys, "quantile").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    sketched = rows.selectExpr(*keys, *finite_columns(names)).groupBy(*keys).agg(per_column(estimates, names, "ends"))
+    return sketched.withColumn("ends", F.expr(f"flatten(transform(ends, found -> array({ends})))"))
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """``value_count`` and one column per named share, for each group of non-null ``keys`` and ``place`` among ``names``.
+
+    Each named column skips its own null and non-finite values. The rows are read twice.
+    """
+    ascending, width = sorted(shares.values()), 2 * len(shares)
+    brackets, groups = checkpoint_counted(_brackets(rows, keys, names, ascending))
+    if keys:
+        bracketed = lookup_join(rows, brackets, keys, size=table_size(groups, len(keys) + width * len(names)))
+    else:
+        bracketed = rows.withColumn("ends", brackets.select("ends").scalar())
+
+    ends = [f"ends[{width} * place + {end}]" for end in range(width)]
+    pieces = (f"if(value >= {low}, least(value, {high}), NULL)" for low, high in zip(ends[::2], ends[1::2], strict=True))
+    moved = f"greatest({ends[0]}, {', '.join(pieces)}) AS moved"
+    column = Window.partitionBy(*keys, "place").orderBy("value", "side")
     counted = (
-        lookup_join(values, _brackets(values, keys, shares), keys)
-        .select(*keys, "value_count", F.posexplode(clamped).alias("quantile", "value"))
-        .groupBy(*keys, "value_count", "quantile", "value")
+        feature_values(bracketed, names, *keys, "ends")
+        .selectExpr(*keys, "place", "value", moved)
+        .groupBy(*keys, "place", F.expr("moved AS value"), F.expr("signum(value - moved) AS side"))
         .count()
-        .repartition(*keys)
-        .withColumn("upto", F.sum("count").over(ascending))
+        .withColumn("upto", F.sum("count").over(column.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("total", F.sum("count").over(column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
+    holds_a_rank = " OR ".join(
+        f"upto > floor((total - 1) * {share}D) AND upto - count <= ceil((total - 1) * {share}D)" for share in ascending
     )
-    total = F.col("value_count")
-    return counted.groupBy(*keys).agg(
-        F.max(total).alias("value_count"),
-        *(
-            interpolated(F.when(F.col("quantile") == number, F.col("upto")), total, share).alias(name)
-            for number, (name, share) in enumerate(shares.items())
-        ),
+    return (
+        counted.where(holds_a_rank)
+        .withColumn("value", F.expr("if(side = 0, value, raise_error('a quantile lies outside its bracket'))"))
+        .groupBy(*keys, "place")
+        .agg(
+            F.max("total").alias("value_count"),
+            *(interpolated("upto", "total", share).alias(name) for name, share in shares.items()),
+        )
     )
 
 
-def approx_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def approx_quantiles(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Like ``exact_quantiles`` in a single pass, with a rank error of at most ``1 / SKETCH_ACCURACY``."""
     estimates = F.percentile_approx("value", list(shares.values()), SKETCH_ACCURACY)
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), *(estimates[place].alias(name) for place, name in enumerate(shares))
-    )
+    named = (estimates[place].alias(name) for place, name in enumerate(shares))
+    return feature_values(rows, names, *keys).groupBy(*keys, "place").agg(F.count("*").alias("value_count"), *named)

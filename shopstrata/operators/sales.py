@@ -64,16 +64,13 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(" AND ".join(f"{name} IS NOT NULL" for name in SHOP_MONTH))
 
 
-def monthly_series(sales: DataFrame) -> DataFrame:
-    """Each shop's months, a year to a row as ``functions.months`` describes.
-
-    The arrays ``quantities`` and ``products`` hold a month's total and its exact number of distinct products; a month
-    without sales has a null quantity. ``active_months, sales_qty, unique_products`` are their sums over the row, and
-    ``sales_rows`` counts what went into it.
+def product_years(sales: DataFrame) -> DataFrame:
+    """Each product's months at a shop, a year to a row as ``functions.months`` describes.
 
-    Grouping by product first spreads even the largest account over all tasks.
+    ``quantity_<slot>`` is null for a month in which the product has no row, and ``sales_rows`` counts the rows.
+    Grouping by product spreads even the largest account over all tasks.
     """
-    per_product = (
+    return (
         in_slots(dated(sales))
         .withColumn("quantity", finite_or_zero(F.col("sales_qty")))
         .groupBy(*SHOP_YEAR, "product_id")
@@ -82,14 +79,26 @@ def monthly_series(sales: DataFrame) -> DataFrame:
             F.count("*").alias("sales_rows"),
         )
     )
+
+
+def monthly_series(sales: DataFrame) -> DataFrame:
+    """Each shop's months, a year to a row.
+
+    The arrays ``quantities`` and ``products`` hold a month's total and its exact number of distinct products; a month
+    without sales has a null quantity. ``active_months, sales_qty, unique_products, sales_rows`` sum up the row.
+    """
     quantity, products = "sum(quantity_{slot})", "count(quantity_{slot}, product_id)"
-    return per_product.groupBy(*SHOP_YEAR).agg(
-        per_slot(quantity, "quantities"),
-        per_slot(products, "products"),
-        slot_total(f"int({quantity} IS NOT NULL)", "active_months"),
-        slot_total(f"coalesce({quantity}, 0D)", "sales_qty"),
-        slot_total(products, "unique_products"),
-        F.expr("sum(sales_rows) AS sales_rows"),
+    return (
+        product_years(sales)
+        .groupBy(*SHOP_YEAR)
+        .agg(
+            per_slot(quantity, "quantities"),
+            per_slot(products, "products"),
+            slot_total(f"int({quantity} IS NOT NULL)", "active_months"),
+            slot_total(f"coalesce({quantity}, 0D)", "sales_qty"),
+            slot_total(products, "unique_products"),
+            F.expr("sum(sales_rows) AS sales_rows"),
+        )
     )
 
 

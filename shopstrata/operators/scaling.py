@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shopstrata.functions.scalars import spread_or_one
 from shopstrata.functions.wide import finite_sql
 from shopstrata.operators.quality import usable_shops
-from shopstrata.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles, feature_list, feature_values
+from shopstrata.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles, feature_list
 from shopstrata.runtime import collect_bounded, small_table
-from shopstrata.schema import FEATURES, SHOP_ID, Schema, ddl, quoted, require_columns
+from shopstrata.schema import FEATURES, SHOP_ID, Schema, quoted, require_columns
 from shopstrata.sources.tables import read_parquet, write_parquet
 
 SCALER_SCHEMA: Schema = {"feature": "string", "feature_no": "int", "center": "double", "scale": "double"}
@@ -25,7 +25,7 @@ MAX_FEATURES = 10_000
 def scaler_statistics(features: DataFrame, names: Sequence[str] = FEATURES, exact: bool = True) -> DataFrame:
     """``feature, feature_no, value_count, q1, center, q3, scale``. Each feature skips its own non-finite values."""
     require_columns(features.columns, names, "the feature table")
-    quartiles = (exact_quantiles if exact else approx_quantiles)(feature_values(features, names), ["place"], QUARTILES)
+    quartiles = (exact_quantiles if exact else approx_quantiles)(features, [], names, QUARTILES)
     return feature_list(features.sparkSession, names).join(F.broadcast(quartiles), "place", "left").select(
         "feature",
         (F.col("place") + 1).alias("feature_no"),

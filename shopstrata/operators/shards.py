@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.arrays import as_matrix, matrix_column
+from shopstrata.runtime import dealt
 from shopstrata.schema import SHOP_ID
 
 SHARD_ROWS = 150_000
@@ -59,13 +60,8 @@ def _pack(rows: pa.Table) -> pa.Table:
 @contextmanager
 def sharded(vectors: DataFrame, shard: Column, count: int) -> Iterator[Shards]:
     """Cache ``shop_id, vector`` in ``count`` shards. ``shard`` must give none of them much over ``SHARD_ROWS`` rows."""
-    table = (
-        vectors.select(SHOP_ID, "vector", shard.cast("int").alias("shard"))
-        .repartitionById(count, "shard")
-        .groupBy("shard")
-        .applyInArrow(_pack, "shard int, dimensions bigint, matrix binary")
-        .persist()
-    )
+    numbered = vectors.select(SHOP_ID, "vector", shard.cast("int").alias("shard"))
+    table = dealt(numbered, "shard", count).applyInArrow(_pack, "shard int, dimensions bigint, matrix binary").persist()
     try:
         yield Shards(table, count)
     finally:

@@ -16,15 +16,12 @@ from pyspark.sql.types import StructType
 from shopstrata.functions.arrays import as_values, count_up, unpack_rows
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.spatial.splits import Boxes, SplitTree
-from shopstrata.runtime import checkpoint_measured
+from shopstrata.runtime import checkpoint_measured, dealt
 from shopstrata.sources.tensors import Tensors
 
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 1 << 20
 
-# Up to this many, blocks are so small that starting a task for each would cost more than it balances.
-FEW_BLOCKS = 32
-
 _HASH_RANGE = 1 << 40
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -167,7 +164,6 @@ class BlockedPoints:
 
 
 def by_task(rows: DataFrame, tasks: int) -> GroupedData:
-    """Group rows by their ``task``, of which there are about so many. Tasks are dealt to the partitions in turn."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    numbered = rows.selectExpr(*("int(task) AS task" if name == "task" else f"{name} AS {name}" for name in rows.columns))
-    return numbered.repartitionById(tasks if tasks > FEW_BLOCKS else min(tasks, cores), "task").groupBy("task")
+    """Group rows by their ``task``. All columns are named anew, so that a table can be cogrouped with itself."""
+    renamed = (f"int({name}) AS {name}" if name == "task" else f"{name} AS {name}" for name in rows.columns)
+    return dealt(rows.selectExpr(*renamed), "task", tasks)

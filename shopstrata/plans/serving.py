@@ -1,5 +1,7 @@
 """Tables that tell other systems which segment a shop is in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,8 @@ from shopstrata.functions.wide import finite_columns
 from shopstrata.operators.autoencoder.representation import Representation
 from shopstrata.operators.density.model import DEFAULT_CLUSTERING, DensityClustering
 from shopstrata.operators.eligibility import DEFAULT_RULE, EligibilityRule
-from shopstrata.operators.features import eligible_features
 from shopstrata.operators.history import latest_run, run_dates
-from shopstrata.operators.updates import merge_updates
+from shopstrata.plans.feature_store import FeatureStore
 from shopstrata.plans.folders import ModelFolder
 from shopstrata.plans.scoring import LatentScorer
 from shopstrata.runtime import checkpoint, run_concurrently
@@ -19,13 +20,13 @@ from shopstrata.sources.tables import write_csv
 
 
 def publish_predictions(features: DataFrame, history: DataFrame, predictions_path: str) -> DataFrame:
-    """Replace the predictions file: every shop's finite features with its assignment in the latest run, if it has one."""
+    """Replace the predictions file: every shop's finite features with its assignment in the latest run, if any."""
     shops = features.selectExpr(SHOP_ID, *finite_columns(FEATURES))
     return write_csv(shops.join(latest_run(history, *ASSIGNMENT), SHOP_ID, "left"), predictions_path)
 
 
 class CurrentSegments:
-    """Each shop's most recent assignment. It also stores the shop's run dates, so runs may come twice or out of order."""
+    """Each shop's most recent assignment. Its run dates are stored too, so runs may come twice or out of order."""
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint"):
         self._columns = list(history_schema(id_type))
@@ -34,20 +35,19 @@ class CurrentSegments:
     def load_history(self, history: DataFrame) -> None:
         """Load every run, each in a commit of its own."""
         for run_date in run_dates(history):
-            self.load(history.where(F.col("run_date") == run_date))
-
-    def load(self, assignments: DataFrame) -> None:
-        """Upsert rows of the run history. A run covers nearly all shops, so the result is stored as a new snapshot."""
-        both = self.table.read().unionByName(assignments.select(*self._columns, F.array("run_date").alias("run_dates")))
-        merged = (
-            both.distinct()
-            .groupBy(SHOP_ID)
-            .agg(
-                F.max_by(F.struct(*self._columns[1:]), "run_date").alias("latest"),
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list("run_dates")))).alias("run_dates"),
-            )
+            self.load(history, run_date)
+
+    def load(self, history: DataFrame, run_date: date) -> None:
+        """Upsert one run of the history. A run covers nearly all shops, so the result is stored as a new snapshot."""
+        assignment = f"struct({', '.join(self._columns[1:])})"
+        run = history.where(F.col("run_date") == run_date).select(*self._columns).repartition(SHOP_ID).distinct()
+        stored = self.table.read().selectExpr(SHOP_ID, f"{assignment} AS old", "run_dates")
+        merged = stored.join(run.selectExpr(SHOP_ID, f"{assignment} AS new"), SHOP_ID, "full").selectExpr(
+            SHOP_ID,
+            "if(old IS NULL OR new.run_date > old.run_date, new, old) AS latest",
+            "if(new IS NULL, run_dates, array_union(coalesce(run_dates, array()), array(new.run_date))) AS run_dates",
         )
-        self.table.replace(merged.select(SHOP_ID, "latest.*", "run_dates"))
+        self.table.replace(merged.selectExpr(SHOP_ID, "latest.*", "sort_array(run_dates) AS run_dates"))
 
     def read(self) -> DataFrame:
         shops = self.table.read()
@@ -63,13 +63,17 @@ class LatentAssignments:
     """Shops' places in one frozen latent model, for periodic rescoring as new months and new shops come in."""
 
     def __init__(self, spark: SparkSession, path: str, rule: EligibilityRule = DEFAULT_RULE, id_type: str = "bigint"):
-        self.spark, self.rule, self.model = spark, rule, ModelFolder(f"{path}/model")
+        self.spark, self.model = spark, ModelFolder(f"{path}/model")
+        self.features = FeatureStore(spark, f"{path}/features", rule, id_type)
         schema = {SHOP_ID: id_type, "cluster": "int", "strength": "double"}
         self.table = KeyedTable(spark, f"{path}/assignments", schema, [SHOP_ID])
 
-    def train(self, sales: DataFrame, representation: Representation, clustering: DensityClustering = DEFAULT_CLUSTERING) -> None:
+    def train(
+        self, sales: DataFrame, representation: Representation, clustering: DensityClustering = DEFAULT_CLUSTERING
+    ) -> None:
         """Cluster the eligible shops, save the model and store their labels. Strengths come with the first rescoring."""
-        fit = clustering.fit(representation.embed(eligible_features(sales, self.rule)))
+        self.features.rebuild(sales)
+        fit = clustering.fit(representation.embed(self.features.table.read()))
         run_concurrently(
             self.spark,
             lambda: self.model.save_representation(self.spark, representation),
@@ -78,12 +82,16 @@ class LatentAssignments:
         )
 
     def rescore(self, sales: DataFrame, updates: DataFrame) -> DataFrame:
-        """Score the updated sales with the saved model, store what changed, and report every shop's move.
+        """Rebuild the touched shops' features, score with the saved model, store what changed, and report every move.
 
         ``status`` is ``new`` or ``dropped`` for a shop that gained or lost eligibility, else ``same`` or ``moved``.
         """
-        features = eligible_features(merge_updates(sales, updates), self.rule)
-        after = LatentScorer.load(self.spark, self.model.root).assign(features)
+        _, scorer = run_concurrently(
+            self.spark,
+            lambda: self.features.apply_updates(sales, updates),
+            lambda: LatentScorer.load(self.spark, self.model.root),
+        )
+        after = scorer.assign(self.features.table.read())
         before = self.table.read().toDF(SHOP_ID, "old_cluster", "old_strength")
         status = """CASE WHEN old_cluster IS NULL THEN 'new' WHEN cluster IS NULL THEN 'dropped'
             WHEN cluster = old_cluster THEN 'same' ELSE 'moved' END"""

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# Operators make their groups larger as they make more of them. Up to this many are too small to get a task each.
+FEW_GROUPS = 32
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -95,6 +98,12 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by an integer column with about so many values, which are dealt to the partitions in turn."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(groups if groups > FEW_GROUPS else min(groups, cores), number).groupBy(number)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect a table that is expected to be small, failing instead of truncating if it is not."""
     table = rows.limit(limit + 1).toArrow()

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.scalars import finite_sum
-from shopstrata.operators.sales import dated
+from shopstrata.functions.months import SHOP_YEAR, SLOT_MASK, in_slots, per_slot
+from shopstrata.functions.scalars import finite_or_zero
+from shopstrata.operators.joins import restriction_to
+from shopstrata.operators.sales import dated, monthly_rows
 from shopstrata.operators.updates import latest_updates, unkeyed
 from shopstrata.plans.sales import update_quarantine
-from shopstrata.runtime import run_concurrently
-from shopstrata.schema import SALES_KEY, SHOP_ID, SHOP_MONTH, sales_schema
+from shopstrata.runtime import checkpoint, run_concurrently
+from shopstrata.schema import SALES_KEY, SHOP_ID, sales_schema
 from shopstrata.sources.exports import EXPORT_SCHEMA, Export
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.streaming.jobs import Sink, StreamJob
@@ -61,26 +63,48 @@ class LatestFigures(StreamJob):
 class MonthlySales(StreamJob):
     """Keeps every shop's monthly quantity and exact number of products.
 
-    No state row holds a set of products. A second branch of the stream passes each product of a month only the first
-    time it is seen, and the monthly aggregate counts those rows.
+    Because no month ever closes, its products must be remembered for good. That is too much for a state store, so they
+    are kept in the table ``seen``, as a mask of months per shop, year and product. A batch reads only its own years.
     """
 
+    PRODUCT_YEAR = (*SHOP_YEAR, "product_id")
+
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         super().__init__(spark, folder)
-        measures = {"monthly_sales_qty": "double", "monthly_unique_products": "bigint"}
-        schema = {SHOP_ID: id_type, "year": "int", "month": "int", **measures}
-        self.monthly = KeyedTable(spark, f"{folder}/monthly", schema, SHOP_MONTH)
+        key = {SHOP_ID: id_type, "year": "int", "first_month": "int"}
+        months = {"quantities": "array<double>", "products": "array<bigint>"}
+        self.series = KeyedTable(spark, f"{folder}/monthly", key | months, SHOP_YEAR)
+        self.seen = KeyedTable(spark, f"{folder}/seen", key | {"product_id": id_type, "mask": "int"}, self.PRODUCT_YEAR)
+
+    def monthly(self) -> DataFrame:
+        """``monthly_sales_qty`` and ``monthly_unique_products`` of every observed shop and month."""
+        return monthly_rows(self.series.read())
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
-        sales = dated(stream)
-        new_products = sales.select(*SALES_KEY).where("product_id IS NOT NULL").dropDuplicates()
-        monthly = (
-            sales.drop("product_id")
-            .unionByName(new_products, allowMissingColumns=True)
-            .groupBy(*SHOP_MONTH)
+        return {"monthly": Sink(dated(stream), self._add)}
+
+    def _add(self, sales: DataFrame, batch: int) -> None:
+        its_years = restriction_to(sales.select("year").distinct())
+        arrived = in_slots(sales).withColumn("quantity", finite_or_zero(F.col("sales_qty")))
+        additions = checkpoint(
+            arrived.unionByName(self.seen.read(its_years), allowMissingColumns=True)
+            .groupBy(*self.PRODUCT_YEAR)
+            .agg(
+                per_slot("sum(quantity) FILTER (WHERE slot = {slot})", "quantities"),
+                F.expr(f"{SLOT_MASK} & if(product_id IS NULL, 0, ~coalesce(bit_or(mask), 0)) AS mask"),
+            )
+            .where("mask IS NOT NULL")
+        )
+        totals = (
+            additions.select("*", per_slot("bigint(getbit(mask, {slot}))", "products"))
+            .unionByName(self.series.read(its_years), allowMissingColumns=True)
+            .groupBy(*SHOP_YEAR)
             .agg(
-                finite_sum(F.col("sales_qty")).alias("monthly_sales_qty"),
-                F.count("product_id").alias("monthly_unique_products"),
+                per_slot("sum(quantities[{slot}])", "quantities"),
+                per_slot("sum(products[{slot}])", "products"),
+                F.expr("count(mask) > 0 AS touched"),
             )
         )
-        return {"monthly": Sink(monthly, lambda changed, _: self.monthly.upsert(changed))}
+        # The totals are committed first. If the batch is then repeated, they are skipped and only the masks follow.
+        self.series.upsert(totals.where("touched"), batch=batch)
+        self.seen.append(additions.where("mask != 0"), batch)

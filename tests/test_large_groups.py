@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from shopstrata.operators import joins
+from shopstrata.operators import joins, quantiles
 from shopstrata.operators.ordering import top_per_group, with_position, with_running_totals
-from shopstrata.operators.quantiles import exact_quantiles
+from shopstrata.operators.quantiles import SMALL_GROUP, exact_quantiles
 from shopstrata.runtime import collect_bounded, shared_folder
 from tests.comparing import assert_same_table, physical_plan, rows_of
 
@@ -70,6 +71,8 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark):
         np.array([1.0, 2.0]),
         random.normal(size=4999),
         random.normal(size=5000),
+        random.normal(size=SMALL_GROUP - 1),
+        random.normal(size=SMALL_GROUP),
         random.standard_cauchy(150_002),
         np.arange(70_000.0),
         np.repeat([0.0, 1.0], 10_000),
@@ -77,11 +80,17 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark):
     ]
     table = pa.table({"key": np.repeat(range(len(groups)), list(map(len, groups))), "value": np.concatenate(groups)})
     shares = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "greatest": 1.0}
-    found = rows_of(exact_quantiles(spark.createDataFrame(table), ["key"], shares))
+    found = rows_of(exact_quantiles(spark.createDataFrame(table), ["key"], ["value"], shares).drop("place"))
     expected = [(key, len(values), *np.quantile(values, list(shares.values()))) for key, values in enumerate(groups)]
     assert found == [pytest.approx(row, rel=1e-12) for row in expected]
 
 
+def test_a_bracket_that_misses_its_quantile_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "BRACKET_MARGIN", -0.1)
+    with pytest.raises(SparkRuntimeException, match="outside its bracket"):
+        exact_quantiles(spark.range(10_000), [], ["id"], quantiles.MEDIAN).collect()
+
+
 def test_a_bounded_collect_fails_instead_of_truncating(spark):
     with pytest.raises(ValueError, match="more than 3 things"):
         collect_bounded(spark.range(4), 3, "things")

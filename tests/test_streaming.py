@@ -92,7 +92,7 @@ def test_latest_figures(spark, odd_data, feed):
 
 
 def test_monthly_sales(odd_data, feed):
-    assert_matches_sql(feed(MonthlySales, sales_rows(), sales_schema()).monthly.read(), MONTHLY_SALES, odd_data)
+    assert_matches_sql(feed(MonthlySales, sales_rows(), sales_schema()).monthly(), MONTHLY_SALES, odd_data)
 
 
 def test_feature_refresh(spark, odd_data, feed):

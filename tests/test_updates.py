@@ -37,5 +37,5 @@ def test_runs_may_be_loaded_twice_and_out_of_order(spark, odd_data, tmp_path):
     history, current = Tables(spark, odd_data).history(), CurrentSegments(spark, str(tmp_path))
     dates = run_dates(history)
     for loaded in (dates[-1:], dates[:3], dates[2:]):
-        current.load(history.where(F.col("run_date").isin(loaded)))
+        current.load_history(history.where(F.col("run_date").isin(loaded)))
     assert_matches_sql(current.read(), CURRENT_SEGMENTS, odd_data)

@@ -17,6 +17,7 @@ from shopstrata.schema import Schema, sales_schema
 
 EXPORT_SCHEMA = sales_schema("string")
 LINES_SCHEMA: Schema = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
+SCAN_SCHEMA: Schema = {"file_id": "string", "split": "bigint", "line_text": "string"}
 
 # What a field may say, after unquoting, to mean that it has no value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
@@ -38,8 +39,9 @@ def _parse(lines: DataFrame) -> DataFrame:
         lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')),
     )
     fields = F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), unquoted)
+    without_return = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     texts = (
-        lines.withColumn("record", F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"))
+        lines.withColumn("record", F.expr(without_return))
         .withColumn("fields", fields)
         .withColumns({f"{name}_text": F.get("fields", place) for place, name in enumerate(EXPORT_SCHEMA)})
     )
@@ -119,6 +121,6 @@ class Export:
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_id, split, line_text`` of all files under a folder, in batch or as a stream. Only line feeds end a line."""
+    """The lines of all files under a folder as ``SCAN_SCHEMA``, in batch or as a stream. Only line feeds end a line."""
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS file_id", "_metadata.file_block_start AS split", "value AS line_text")
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*SCAN_SCHEMA)

@@ -47,12 +47,13 @@ def _scan_csv(spark: SparkSession, path: str, layout: Schema, multiline: bool) -
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read clean headed CSV, whatever its column order. A malformed value fails the job.
 
-    Text may hold line breaks, so tables with text columns are read one file per task.
+    Files are split over tasks at line breaks. Only in the part files that Spark writes may text itself hold one.
     """
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     require_columns(header, schema, path)
     layout = {name: schema.get(name, "string") for name in header}
-    return _scan_csv(spark, path, layout, "string" in schema.values()).select(*map(quoted, schema))
+    multiline = "string" in schema.values() and files.first_match(spark, f"{path}/part-*") is not None
+    return _scan_csv(spark, path, layout, multiline).selectExpr(*map(quoted, schema))
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -17,7 +17,7 @@ from shopstrata.operators.updates import keyed, touched_shops
 from shopstrata.plans.feature_store import FeatureStore
 from shopstrata.plans.sales import SalesStore
 from shopstrata.runtime import checkpoint, map_concurrently, run_concurrently
-from shopstrata.schema import SHOP_ID, SHOP_MONTH
+from shopstrata.schema import SHOP_ID, SHOP_MONTH, updates_schema
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.streaming.jobs import Sink, StreamJob
 
@@ -30,7 +30,7 @@ class EligibilityLog(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EligibilityRule = DEFAULT_RULE, id_type: str = "bigint"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, updates_schema(id_type))
         self.rule = rule
         known = {SHOP_ID: id_type, "year": "int", "first_month": "int", "mask": "int"}
         added = {SHOP_ID: id_type, "year": "int", "month": "int", "received_at": "timestamp_ntz"}
@@ -65,14 +65,15 @@ class FeatureRefresh(StreamJob):
     """Merges each batch of messages into the stored sales and rebuilds the features of the shops it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: EligibilityRule = DEFAULT_RULE, id_type: str = "bigint"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, updates_schema(id_type))
         self.sales = SalesStore(spark, folder, id_type)
         self.features = FeatureStore(spark, f"{folder}/features", rule, id_type)
 
     def begin_with(self, sales: DataFrame) -> None:
         """Store these sales and their features, unless that has been done already."""
-        pending = [(self.sales.table, self.sales.load), (self.features.table, self.features.rebuild)]
-        map_concurrently(self.spark, lambda store: store(sales), [store for table, store in pending if not table.exists()])
+        stores = [(self.sales.table, self.sales.load), (self.features.table, self.features.rebuild)]
+        pending = [store for table, store in stores if not table.exists()]
+        map_concurrently(self.spark, lambda store: store(sales), pending)
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
         return {"updates": Sink(stream, self._refresh)}

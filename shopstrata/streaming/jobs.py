@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from shopstrata.schema import Schema, ddl
 
 FILES_PER_BATCH = 1000
+POLL_SECONDS = 1
 
 
 def landing_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
@@ -35,8 +36,12 @@ class Sink(NamedTuple):
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder. Starting it on that folder again resumes it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, arriving: Schema):
+        self.spark, self.folder, self.arriving = spark, folder, arriving
+
+    def source(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The files that arrive in a folder, as the stream that this job takes. Any stream with such rows will do."""
+        return read_landing(self.spark, landing, self.arriving, files_per_batch)
 
     @abstractmethod
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
@@ -54,12 +59,17 @@ class StreamJob(ABC):
             for name, sink in self.sinks(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived and wait for it."""
-        queries = self.start(stream)
+    def follow(self, stream: DataFrame, every: str | None) -> None:
+        """Start the job and wait until it ends. If one of its queries fails, the others are stopped."""
+        queries = self.start(stream, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived and wait for it."""
+        self.follow(stream, None)

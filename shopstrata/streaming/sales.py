@@ -10,17 +10,17 @@ from shopstrata.operators.sales import dated, monthly_rows
 from shopstrata.operators.updates import latest_updates, unkeyed
 from shopstrata.plans.sales import update_quarantine
 from shopstrata.runtime import checkpoint, run_concurrently
-from shopstrata.schema import SALES_KEY, SHOP_ID, sales_schema
-from shopstrata.sources.exports import EXPORT_SCHEMA, Export
+from shopstrata.schema import SALES_KEY, SHOP_ID, sales_schema, updates_schema
+from shopstrata.sources.exports import EXPORT_SCHEMA, SCAN_SCHEMA, Export, scan_files
 from shopstrata.sources.keyed_table import KeyedTable
-from shopstrata.streaming.jobs import Sink, StreamJob
+from shopstrata.streaming.jobs import FILES_PER_BATCH, Sink, StreamJob, landing_reader
 
 
 class ExportIngest(StreamJob):
-    """Loads each CSV export once as it lands, from a stream made by ``sources.exports.scan_files``."""
+    """Loads each CSV export once as it lands, and keeps a ledger of what each held."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, SCAN_SCHEMA)
 
         def per_file(name: str, **columns: str) -> KeyedTable:
             return KeyedTable(spark, f"{folder}/{name}", {"file_id": "string", **columns}, ["file_id"])
@@ -30,6 +30,9 @@ class ExportIngest(StreamJob):
         self.quarantine = per_file("quarantine", line_no="bigint", reason="string", line_text="string")
         self.ledger = per_file("ledger", **counts, sales_qty="double")
 
+    def source(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return scan_files(landing_reader(self.spark, files_per_batch), landing)
+
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
         return {"exports": Sink(stream, self._load)}
 
@@ -47,7 +50,7 @@ class LatestFigures(StreamJob):
     """Keeps the latest message of every shop, product and month, with the number of ``versions`` it has had."""
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, updates_schema(id_type))
         schema = {**sales_schema(id_type), "update_id": "bigint", "received_at": "timestamp_ntz", "versions": "bigint"}
         self.figures = KeyedTable(spark, f"{folder}/figures", schema, SALES_KEY)
         self.quarantine = update_quarantine(spark, f"{folder}/quarantine", id_type)
@@ -70,7 +73,7 @@ class MonthlySales(StreamJob):
     PRODUCT_YEAR = (*SHOP_YEAR, "product_id")
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, sales_schema(id_type))
         key = {SHOP_ID: id_type, "year": "int", "first_month": "int"}
         months = {"quantities": "array<double>", "products": "array<bigint>"}
         self.series = KeyedTable(spark, f"{folder}/monthly", key | months, SHOP_YEAR)

@@ -7,7 +7,7 @@ from shopstrata.operators.joins import restriction_to
 from shopstrata.operators.quality import unusable_shops
 from shopstrata.plans.scoring import LatentScorer
 from shopstrata.runtime import checkpoint, run_concurrently
-from shopstrata.schema import LATENT, SHOP_ID, features_schema, strength_of
+from shopstrata.schema import LATENT, SHOP_ID, features_schema, history_schema, strength_of
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.streaming.jobs import Sink, StreamJob
 
@@ -21,7 +21,7 @@ class LiveScoring(StreamJob):
     """Appends the latent label and strength of every arriving feature row. The model stays frozen."""
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, id_type: str = "bigint"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, features_schema(id_type))
         self.scorer = LatentScorer.load(spark, model_path)
         schema = {SHOP_ID: id_type, LATENT: "int", STRENGTH: "double"}
         self.predictions = KeyedTable(spark, f"{folder}/predictions", schema, [SHOP_ID])
@@ -47,11 +47,12 @@ class LiveSegmentSizes(StreamJob):
     SEGMENT = ("model_version", LATENT)
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, history_schema(id_type))
         segment = {"model_version": "string", LATENT: "int"}
         members = {SHOP_ID: id_type, "run_date": "date", **segment, STRENGTH: "double"}
+        counts = {**segment, "shops": "bigint", "strength": _EXACT}
         self.members = KeyedTable(spark, f"{folder}/members", members, [SHOP_ID])
-        self.counts = KeyedTable(spark, f"{folder}/counts", {**segment, "shops": "bigint", "strength": _EXACT}, self.SEGMENT)
+        self.counts = KeyedTable(spark, f"{folder}/counts", counts, self.SEGMENT)
 
     def sizes(self) -> DataFrame:
         """``shops`` and ``mean_strength`` of every segment that holds a shop."""
@@ -67,8 +68,8 @@ class LiveSegmentSizes(StreamJob):
         moves = checkpoint(known.join(arrived, SHOP_ID, "right").where("old IS NULL OR new.run_date > old.run_date"))
 
         def counted(side: str, sign: int) -> DataFrame:
-            places = moves.where(f"{side} IS NOT NULL").select(f"{side}.*")
-            return places.selectExpr(*self.SEGMENT, f"{sign}L AS shops", f"cast({sign} * {STRENGTH} AS {_EXACT}) AS strength")
+            signed = (f"{sign}L AS shops", f"cast({sign} * {STRENGTH} AS {_EXACT}) AS strength")
+            return moves.where(f"{side} IS NOT NULL").select(f"{side}.*").selectExpr(*self.SEGMENT, *signed)
 
         # The counts are committed first. If the batch is then repeated, they are skipped and only the members follow.
         entries = self.counts.read().unionByName(counted("new", 1)).unionByName(counted("old", -1))

@@ -11,6 +11,7 @@ from shopstrata.schema import SHOP_ID
 
 SLOTS = range(12)
 SHOP_YEAR = (SHOP_ID, "year", "first_month")
+PRODUCT_YEAR = (*SHOP_YEAR, "product_id")
 
 # SQL aggregate: an integer with one bit set for every slot that has a row.
 SLOT_MASK = "bit_or(shiftleft(1, slot))"
@@ -19,7 +20,8 @@ SLOT_MASK = "bit_or(shiftleft(1, slot))"
 def in_slots(rows: DataFrame) -> DataFrame:
     """Add the ``first_month`` and ``slot`` that stand for each row's ``month``."""
     in_calendar = "month BETWEEN 1 AND 12"
-    return rows.selectExpr("*", f"if({in_calendar}, 1, month) AS first_month", f"if({in_calendar}, month - 1, 0) AS slot")
+    first_month, slot = f"if({in_calendar}, 1, month) AS first_month", f"if({in_calendar}, month - 1, 0) AS slot"
+    return rows.selectExpr("*", first_month, slot)
 
 
 def per_slot(template: str, name: str) -> Column:
@@ -33,6 +35,6 @@ def slot_total(template: str, name: str) -> Column:
 
 
 def one_row_per_month(rows: DataFrame, array: str, name: str) -> DataFrame:
-    """Repeat a row for each non-null element of an array, adding that element under ``name``, ``slot`` and ``month``."""
+    """Repeat a row for each non-null element of an array, adding it under ``name`` with its ``slot`` and ``month``."""
     elements = rows.selectExpr("*", f"posexplode({array}) AS (slot, {name})").where(f"{name} IS NOT NULL")
     return elements.selectExpr("*", "first_month + slot AS month")

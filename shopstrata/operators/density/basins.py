@@ -92,11 +92,13 @@ class Basins:
     """The index's points with ``core``, the next point ``uphill``, and their ``basin``, named by its peak.
 
     ``scoring_core`` is the distance one rank nearer, which is what a point's core becomes when a new shop joins it.
+    Basins that were found with ``slack`` are also spanned by searches that skip the unlikely parts of space.
     """
 
     points: BlockedPoints
     point_count: int
     count: int
+    slack: float
 
     def vertices(self) -> DataFrame:
         return self.points.table.where("point = basin").selectExpr("basin AS vertex", "basin_points AS mass")
@@ -113,4 +115,4 @@ def find_basins(index: ShopIndex, min_samples: int, slack: float = 0.0) -> Basin
     join = NearestJoin(index.points, min_samples + 1, slack)
     searched = join.of_points(index.point_count, _form_basins, _BASIN_COLUMNS)
     table, found = checkpoint_measured(searched, basins="count_if(point = basin)")
-    return Basins(replace(index.points, table=table), index.point_count, found["basins"])
+    return Basins(replace(index.points, table=table), index.point_count, found["basins"], slack)

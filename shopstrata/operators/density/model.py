@@ -104,14 +104,29 @@ class DensityFit:
     def noise_ratio(self) -> float | None:
         return self.noise_shops / self.shops if self.shops else None
 
+    def nearest_segments(self, vectors: DataFrame) -> DataFrame:
+        """``shop_id, nearest_cluster, distance``: for each given shop, the segment of the closest clustered shop.
+
+        Unlike scoring, this always finds a segment, however far away. Both figures are null only if there is none.
+        """
+        if not self.clusters:
+            return vectors.selectExpr(SHOP_ID, "int(NULL) AS nearest_cluster", "double(NULL) AS distance")
+
+        def closest(_: pa.Table, near: Neighbors) -> dict[str, np.ndarray]:
+            return {"nearest_cluster": near["cluster"][:, 0].copy(), "distance": near["distance"][:, 0].copy()}
+
+        clustered = self.model.points.select("keys", "cluster").regridded(f"cluster != {NOISE}")
+        join = NearestJoin(clustered, 1, carried={"cluster": np.int32})
+        return join.of_shops(vectors, closest, "nearest_cluster int, distance double").drop("vector")
+
 
 @dataclass(frozen=True)
 class DensityClustering:
     """HDBSCAN with Euclidean distance and excess-of-mass selection; the root is never a cluster.
 
     ``min_samples``, the rank of the neighbour that gives the core distance, defaults to ``min_cluster_size``.
-    A positive ``slack`` allows core distances up to ``1 + slack`` times too great, which in many dimensions saves most of
-    the search. With the default of 0 the result is exact.
+    A positive ``slack`` allows core distances and tree edges up to ``1 + slack`` times too great, which in many
+    dimensions saves most of the search. With the default of 0 the result is exact.
     """
 
     min_cluster_size: int = 50
@@ -141,11 +156,12 @@ class DensityClustering:
         segments = selected.withColumn("cluster", (F.col("position") - 1).cast("int"))
         size = table_size(hierarchy.bound, 2)
         owned = lookup_join(hierarchy.clusters, segments.select("owner", "cluster"), ["owner"], size=size)
-        points = lookup_join(hierarchy.points, owned.select("node", "cluster"), ["node"], "left", size).fillna(NOISE, "cluster")
+        labelled = lookup_join(hierarchy.points, owned.select("node", "cluster"), ["node"], "left", size)
+        points = replace(index.points, table=labelled.fillna(NOISE, "cluster"))
 
-        count, placed, largest = segments.coalesce(1).agg(F.count("*"), F.sum("size"), F.max("size")).first()
-        model = DensityModel(replace(index.points, table=points), segments.select(*SEGMENTS_SCHEMA), count, self.neighbor_rank)
-        labels = index.with_ids(index.per_shop(points, "cluster"))
+        count, placed, largest = segments.coalesce(1).selectExpr("count(*)", "sum(size)", "max(size)").first()
+        model = DensityModel(points, segments.select(*SEGMENTS_SCHEMA), count, self.neighbor_rank)
+        labels = index.with_ids(index.per_shop(points.table, "cluster"))
         return DensityFit(model, labels, hierarchy, index.shop_count, index.shop_count - (placed or 0), largest or 0)
 
     def _hierarchy(self, index: ShopIndex) -> Hierarchy:

@@ -8,6 +8,7 @@ edges, and spanning the basins again with them gives an exact tree.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -53,11 +54,12 @@ class _Seekers:
     core: np.ndarray
     groups: np.ndarray
     limits: np.ndarray
+    search_slack: float
 
     @classmethod
-    def of(cls, probes: pa.Table) -> Self:
+    def of(cls, probes: pa.Table, search_slack: float) -> Self:
         groups, limits = unpack_rows(probes["groups"], np.int64), unpack_rows(probes["limits"])
-        return cls(unpack_rows(probes["vector"]), as_values(probes["core"]), groups, limits)
+        return cls(unpack_rows(probes["vector"]), as_values(probes["core"]), groups, limits, search_slack)
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,11 @@ class _Directory:
         """The pairs of a seeker and a leaf where it may find a lighter edge."""
 
         def radius(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            own = seekers.groups[rows]
-            apart = ((self.least_group[nodes] != own) | (self.greatest_group[nodes] != own)).sum(axis=1)
-            limit = seekers.limits[rows, apart]
-            return np.where(np.maximum(seekers.core[rows], self.core[nodes]) < limit, limit, -1.0)
+            own = seekers.groups.take(rows, axis=0)
+            least, greatest = self.least_group.take(nodes, axis=0), self.greatest_group.take(nodes, axis=0)
+            limit = seekers.limits[rows, ((least != own) | (greatest != own)).sum(axis=1)]
+            dense_enough = np.maximum(seekers.core[rows], self.core[nodes]) < limit
+            return np.where(dense_enough, limit / (1 + seekers.search_slack), -1.0)
 
         return self.boxes.within(seekers.vectors, radius)
 
@@ -131,9 +134,9 @@ def _candidate_pairs(points: pa.Table, seekers: _Seekers) -> Iterator[tuple[np.n
                     yield _closest_in_basin(seekers, visitors[some], limit[some], piece, core)
 
 
-def _lighter_edges_in_block(points: pa.Table, probes: pa.Table) -> pa.Table:
+def _lighter_edges_in_block(points: pa.Table, probes: pa.Table, search_slack: float) -> pa.Table:
     """For each pair of basins, the lightest edge from a probe to a point of this block, if it beats the draft."""
-    seekers = _Seekers.of(probes)
+    seekers = _Seekers.of(probes, search_slack)
     core, basin = as_values(points["core"]), as_values(points["basin"])
     vectors, found = seekers.vectors[:0], [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
     if points.num_rows:
@@ -156,7 +159,7 @@ def _lighter_edges_in_block(points: pa.Table, probes: pa.Table) -> pa.Table:
 
 def _lighter_edges(basins: Basins, draft: Forest, slack: float, seeking: str) -> DataFrame:
     """Edges that beat the draft, looked for from the points that meet the SQL condition ``seeking``."""
-    paths, grid = draft.paths.withColumnRenamed("vertex", "basin"), basins.points.grid
+    paths, grid, search_slack = draft.paths.withColumnRenamed("vertex", "basin"), basins.points.grid, basins.slack
     table = lookup_join(basins.points.table, paths, ["basin"], size=draft.paths_size)
     directory = _cell_directory(grid, table.where("point = basin"), draft.steps)
 
@@ -168,7 +171,7 @@ def _lighter_edges(basins: Basins, draft: Forest, slack: float, seeking: str) ->
                 groups=pack_rows(as_matrix(batch["groups"])),
                 limits=pack_rows(np.pad(heaviest, [(0, 0), (1, 0)])),
             )
-            rows, blocks = grid.blocks_of(*directory.promising(_Seekers.of(probes)))
+            rows, blocks = grid.blocks_of(*directory.promising(_Seekers.of(probes, search_slack)))
             travelling, lengths = np.unique(rows, return_counts=True)
             yield from with_columns(probes.take(travelling), blocks=ragged_column(blocks, lengths)).to_batches()
 
@@ -177,7 +180,8 @@ def _lighter_edges(basins: Basins, draft: Forest, slack: float, seeking: str) ->
     seekers = table.where(can_improve).where(seeking).select("point", "vector", "core", "basin", "groups", "hooks")
     targets = replace(basins.points, table=table).select("core", "basin", "groups")
     probes = seekers.mapInArrow(route, _PROBE_SCHEMA)
-    return targets.meet(probes, basins.point_count, _lighter_edges_in_block, StructType.fromDDL(EDGE_SCHEMA))
+    kernel = partial(_lighter_edges_in_block, search_slack=search_slack)
+    return targets.meet(probes, basins.point_count, kernel, StructType.fromDDL(EDGE_SCHEMA))
 
 
 def span_basins(basins: Basins, slack: float = 0.0) -> Forest:
@@ -221,5 +225,5 @@ def reachability_tree(
         .where("one != other")
         .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst", "weight")
     )
-    numbered = with_position(edges, ["weight", "src", "dst"], "edge_no")
-    return index.with_ids(index.with_ids(numbered.select("edge_no", *edges.columns), "src", "src_id"), "dst", "dst_id")
+    numbered = with_position(edges, ["weight", "src", "dst"], "edge_no").select("edge_no", *edges.columns)
+    return index.with_ids(index.with_ids(numbered, "src", "src_id"), "dst", "dst_id")

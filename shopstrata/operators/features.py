@@ -88,9 +88,11 @@ def build_features(sales: DataFrame, names: Sequence[str] = FEATURES) -> DataFra
     return shop_profiles(monthly_series(sales)).selectExpr(SHOP_ID, *names)
 
 
-def eligible_features(sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:
-    """The 29 features of the eligible shops."""
-    return shop_profiles(monthly_series(sales)).where(rule.met()).selectExpr(SHOP_ID, *FEATURES)
+def eligible_features(
+    sales: DataFrame, rule: EligibilityRule = DEFAULT_RULE, restated: DataFrame | None = None
+) -> DataFrame:
+    """The 29 features of the eligible shops. Any ``restated`` rows take the place of all sales rows with their key."""
+    return shop_profiles(monthly_series(sales, restated)).where(rule.met()).selectExpr(SHOP_ID, *FEATURES)
 
 
 def year_end_features(sales: DataFrame, years: Sequence[int], rule: EligibilityRule = DEFAULT_RULE) -> DataFrame:

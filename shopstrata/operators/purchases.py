@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.scalars import cluster_label, finite_sum, guarded_ratio
-from shopstrata.operators.joins import lookup_join
+from shopstrata.operators.joins import lookup_join, measured, restriction_to
 from shopstrata.operators.ordering import top_per_group
 from shopstrata.operators.sales import monthly_rows, monthly_series
 from shopstrata.schema import LATENT, SHOP_ID
@@ -40,5 +40,17 @@ def top_products(sales: DataFrame, labels: DataFrame, count: int, strategy: str
     return (
         top_per_group(products, [strategy], [F.desc("sales_qty"), "product_id"], count, "product_rank")
         .join(labels.groupBy(strategy).count(), strategy)
-        .selectExpr(strategy, "product_rank", "product_id", "sales_qty", "buying_shops", "buying_shops / count AS reach")
+        .withColumn("reach", F.col("buying_shops") / F.col("count"))
+        .select(strategy, "product_rank", "product_id", "sales_qty", "buying_shops", "reach")
+    )
+
+
+def product_gaps(sales: DataFrame, labels: DataFrame, count: int, strategy: str = LATENT) -> DataFrame:
+    """For each shop, those of its segment's ``count`` top products that it has never bought, with their ``reach``."""
+    favourites, size = measured(top_products(sales, labels, count, strategy).drop("sales_qty", "buying_shops"))
+    purchases = restriction_to(favourites.select("product_id").distinct())(sales).select(SHOP_ID, "product_id")
+    return (
+        lookup_join(labels, favourites, [strategy], size=size)
+        .join(purchases.distinct(), [SHOP_ID, "product_id"], "left_anti")
+        .select(SHOP_ID, strategy, "product_rank", "product_id", "reach")
     )

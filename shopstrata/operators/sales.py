@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.months import SHOP_YEAR, SLOTS, in_slots, one_row_per_month, per_slot, slot_total
+from shopstrata.functions.months import (
+    PRODUCT_YEAR,
+    SHOP_YEAR,
+    SLOTS,
+    in_slots,
+    one_row_per_month,
+    per_slot,
+    slot_total,
+)
 from shopstrata.functions.scalars import finite_or_null, finite_or_zero, finite_sum, growth_rate, guarded_ratio
 from shopstrata.schema import SHOP_ID, SHOP_MONTH, Schema, quoted, require_columns
 
@@ -64,7 +72,7 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(" AND ".join(f"{name} IS NOT NULL" for name in SHOP_MONTH))
 
 
-def product_years(sales: DataFrame) -> DataFrame:
+def _product_years(sales: DataFrame) -> DataFrame:
     """Each product's months at a shop, a year to a row as ``functions.months`` describes.
 
     ``quantity_<slot>`` is null for a month in which the product has no row, and ``sales_rows`` counts the rows.
@@ -73,7 +81,7 @@ def product_years(sales: DataFrame) -> DataFrame:
     return (
         in_slots(dated(sales))
         .withColumn("quantity", finite_or_zero(F.col("sales_qty")))
-        .groupBy(*SHOP_YEAR, "product_id")
+        .groupBy(*PRODUCT_YEAR)
         .agg(
             *(F.expr(f"sum(quantity) FILTER (WHERE slot = {slot}) AS quantity_{slot}") for slot in SLOTS),
             F.count("*").alias("sales_rows"),
@@ -81,24 +89,34 @@ def product_years(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_series(sales: DataFrame) -> DataFrame:
-    """Each shop's months, a year to a row.
+def _restate(known: DataFrame, restated: DataFrame) -> DataFrame:
+    """Both sides are already partitioned by their unique key, so this join neither shuffles nor skews."""
+    both = known.alias("known").join(restated.alias("restated"), list(PRODUCT_YEAR), "full")
+    return both.selectExpr(
+        *PRODUCT_YEAR,
+        *(f"coalesce(restated.quantity_{slot}, known.quantity_{slot}) AS quantity_{slot}" for slot in SLOTS),
+        "coalesce(known.sales_rows, 0) + coalesce(restated.sales_rows, 0) AS sales_rows",
+    )
+
+
+def monthly_series(sales: DataFrame, restated: DataFrame | None = None) -> DataFrame:
+    """Each shop's months, a year to a row. Any ``restated`` rows take the place of all sales rows with their key.
 
     The arrays ``quantities`` and ``products`` hold a month's total and its exact number of distinct products; a month
-    without sales has a null quantity. ``active_months, sales_qty, unique_products, sales_rows`` sum up the row.
+    without sales has a null quantity. ``active_months, sales_qty, unique_products`` are their sums over the row, and
+    ``sales_rows`` counts the rows that were read for it.
     """
+    per_product = _product_years(sales)
+    if restated is not None:
+        per_product = _restate(per_product, _product_years(restated))
     quantity, products = "sum(quantity_{slot})", "count(quantity_{slot}, product_id)"
-    return (
-        product_years(sales)
-        .groupBy(*SHOP_YEAR)
-        .agg(
-            per_slot(quantity, "quantities"),
-            per_slot(products, "products"),
-            slot_total(f"int({quantity} IS NOT NULL)", "active_months"),
-            slot_total(f"coalesce({quantity}, 0D)", "sales_qty"),
-            slot_total(products, "unique_products"),
-            F.expr("sum(sales_rows) AS sales_rows"),
-        )
+    return per_product.groupBy(*SHOP_YEAR).agg(
+        per_slot(quantity, "quantities"),
+        per_slot(products, "products"),
+        slot_total(f"int({quantity} IS NOT NULL)", "active_months"),
+        slot_total(f"coalesce({quantity}, 0D)", "sales_qty"),
+        slot_total(products, "unique_products"),
+        F.expr("sum(sales_rows) AS sales_rows"),
     )
 
 
@@ -108,11 +126,6 @@ def monthly_rows(series: DataFrame, *kept: str) -> DataFrame:
     return months.selectExpr(*SHOP_MONTH, "monthly_sales_qty", "products[slot] AS monthly_unique_products", *kept)
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
-    """Quantity and exact number of products per observed shop and month."""
-    return monthly_rows(monthly_series(sales))
-
-
 def approx_monthly_sales(sales: DataFrame) -> DataFrame:
     """Exact quantity and estimated number of products per shop and month, in one shuffle of bounded sketches.
 
@@ -140,7 +153,7 @@ def sales_shares(series: DataFrame) -> DataFrame:
 def with_growth(series: DataFrame, shop: Sequence[str] = (SHOP_ID,)) -> DataFrame:
     """Add each row's ``year_position`` and its year's total quantity and mean monthly assortment.
 
-    The row that ``opens_year`` also gets their growth over the shop's previous observed year, however far back that is.
+    The row that ``opens_year`` also gets their growth over the shop's previous observed year, however far back.
     """
     by_year = f"PARTITION BY {', '.join(shop)} ORDER BY year"
     this_year = f"OVER ({by_year} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"

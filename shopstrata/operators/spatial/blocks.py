@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from shopstrata.functions.arrays import as_values, count_up, unpack_rows
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.spatial.splits import Boxes, SplitTree
-from shopstrata.runtime import checkpoint_measured, dealt
+from shopstrata.runtime import checkpoint_counted, checkpoint_measured, dealt
 from shopstrata.sources.tensors import Tensors
 
 SAMPLE_PER_CELL = 64
@@ -120,6 +120,12 @@ class BlockedPoints:
     def select(self, *columns: str) -> Self:
         return replace(self, table=self.table.select("point", "block", "vector", *columns))
 
+    def regridded(self, condition: str) -> Self:
+        """The points that meet an SQL condition, on a grid of their own so that no block is left empty."""
+        kept, count = checkpoint_counted(self.table.where(condition))
+        grid = Grid.fit(kept.withColumnRenamed("point", "key"), count, self.grid.dimensions, self.budget)
+        return replace(self, grid=grid, table=kept.withColumn("block", grid.block_of("vector", "point")))
+
     def meet_themselves(self, kernel: Kernel, schema: StructType) -> DataFrame:
         """Run the kernel on each block with its own points as the probes."""
         blocks = by_task(self.table.withColumn("task", F.col("block")), self.grid.blocks)
@@ -128,7 +134,7 @@ class BlockedPoints:
     def meet(self, probes: DataFrame, count: int, kernel: Kernel, schema: StructType) -> DataFrame:
         """Send each of ``count`` probes to all blocks in its array ``blocks``, and run the kernel where they meet.
 
-        The kernel gets the points sorted by ``point``, and the probes with their ``block`` and the number of the ``task``.
+        The kernel gets the points sorted by ``point``, and the probes with their ``block`` and ``task`` numbers.
         If there are more probes than one task may take, they are read twice.
         """
         visits = probes.withColumn("block", F.explode("blocks")).drop("blocks")

@@ -10,7 +10,7 @@ from shopstrata.plans.segmentation import SegmentationRun
 from shopstrata.plans.serving import LatentAssignments
 from shopstrata.queries.tables import SCORING_FEATURES, TRAINING_FEATURES, Tables
 from shopstrata.runtime import work_folder
-from shopstrata.schema import ASSIGNMENT, RAW, SHOP_ID
+from shopstrata.schema import ASSIGNMENT, NOISE, RAW, SHOP_ID
 
 SWEPT_CLUSTER_SIZES = (25, 50, 100, 200)
 FLAT_SEGMENTS = 4
@@ -24,7 +24,9 @@ def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return DEFAULT_CLUSTERING.fit(Tables(spark, data_dir).embeddings()).hierarchy.report()
 
 
-def density_clusters(spark: SparkSession, data_dir: str, min_cluster_size: int = DEFAULT_CLUSTERING.min_cluster_size) -> DataFrame:
+def density_clusters(
+    spark: SparkSession, data_dir: str, min_cluster_size: int = DEFAULT_CLUSTERING.min_cluster_size
+) -> DataFrame:
     """Each shop's density segment in the latent space, or -1 for noise. The model is saved for scoring."""
     fit = DensityClustering(min_cluster_size).fit(Tables(spark, data_dir).embeddings())
     fit.model.save(work_folder(spark, "clusters"))
@@ -38,6 +40,13 @@ def assign_new_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return DensityModel.load(spark, model_path).assign(tables.embeddings("scoring_vectors"))
 
 
+def nearest_segment_of_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each shop that density clustering leaves as noise, the segment it comes closest to and by how much."""
+    embeddings = Tables(spark, data_dir).embeddings()
+    fit = DEFAULT_CLUSTERING.fit(embeddings)
+    return fit.nearest_segments(embeddings.join(fit.labels.where(f"cluster = {NOISE}"), SHOP_ID, "left_semi"))
+
+
 def min_cluster_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of segments and the noise depend on the minimum cluster size."""
     return clustering.sweep_cluster_sizes(Tables(spark, data_dir).embeddings(), SWEPT_CLUSTER_SIZES)
@@ -81,8 +90,9 @@ def learn_latent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_raw_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline segments over all features, with core distances from the cheaper approximate search."""
-    _, fit = clustering.fit_raw_segments(Tables(spark, data_dir).training_features(), DensityClustering(slack=BASELINE_SLACK))
+    """The baseline segments over all features, from searches that skip the unlikely parts of the space."""
+    features = Tables(spark, data_dir).training_features()
+    _, fit = clustering.fit_raw_segments(features, DensityClustering(slack=BASELINE_SLACK))
     return fit.labels.withColumnRenamed("cluster", RAW)
 
 

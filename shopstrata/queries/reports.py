@@ -69,7 +69,8 @@ def strategy_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strength_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of membership strength for each current segment."""
-    return segments.strength_histogram(history.latest_run(Tables(spark, data_dir).history(), *ASSIGNMENT), STRENGTH_BINS)
+    assignments = history.latest_run(Tables(spark, data_dir).history(), *ASSIGNMENT)
+    return segments.strength_histogram(assignments, STRENGTH_BINS)
 
 
 def segment_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,12 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.top_products(tables.sales(), history.latest_run(tables.history(), LATENT), TOP_PRODUCTS)
 
 
+def segment_product_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer each shop: those of its current latent segment's twenty top products that it has never bought."""
+    tables = Tables(spark, data_dir)
+    return purchases.product_gaps(tables.sales(), history.latest_run(tables.history(), LATENT), TOP_PRODUCTS)
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How shops flow between segments from one run to the next, including those that arrive or leave."""
     return history.migration(Tables(spark, data_dir).history())

@@ -118,6 +118,11 @@ SEGMENT_TOP_PRODUCTS = f"""{_WITH_RUNS},
     FROM bought JOIN (SELECT latent_cluster, count(*) AS members FROM latest GROUP BY ALL) USING (latent_cluster)
     QUALIFY product_rank <= 20"""
 
+SEGMENT_PRODUCT_GAPS = f"""{_WITH_RUNS}
+    SELECT shop_id, latent_cluster, product_rank, product_id, reach
+    FROM latest JOIN ({SEGMENT_TOP_PRODUCTS}) USING (latent_cluster)
+    ANTI JOIN shop_sales USING (shop_id, product_id)"""
+
 SEGMENT_MIGRATION = f"""{_WITH_RUNS}
     SELECT run_date, previous_run_date, cluster_type,
         {_name("from_cluster", "ABSENT")} AS from_label, {_name("to_cluster", "ABSENT")} AS to_label, count(*) AS shops,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.months import SHOP_YEAR, SLOT_MASK, in_slots, per_slot
+from shopstrata.functions.months import PRODUCT_YEAR, SHOP_YEAR, SLOT_MASK, in_slots, per_slot
 from shopstrata.functions.scalars import finite_or_zero
 from shopstrata.operators.joins import restriction_to
 from shopstrata.operators.sales import dated, monthly_rows
@@ -70,14 +70,12 @@ class MonthlySales(StreamJob):
     are kept in the table ``seen``, as a mask of months per shop, year and product. A batch reads only its own years.
     """
 
-    PRODUCT_YEAR = (*SHOP_YEAR, "product_id")
-
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         super().__init__(spark, folder, sales_schema(id_type))
         key = {SHOP_ID: id_type, "year": "int", "first_month": "int"}
         months = {"quantities": "array<double>", "products": "array<bigint>"}
         self.series = KeyedTable(spark, f"{folder}/monthly", key | months, SHOP_YEAR)
-        self.seen = KeyedTable(spark, f"{folder}/seen", key | {"product_id": id_type, "mask": "int"}, self.PRODUCT_YEAR)
+        self.seen = KeyedTable(spark, f"{folder}/seen", key | {"product_id": id_type, "mask": "int"}, PRODUCT_YEAR)
 
     def monthly(self) -> DataFrame:
         """``monthly_sales_qty`` and ``monthly_unique_products`` of every observed shop and month."""
@@ -91,7 +89,7 @@ class MonthlySales(StreamJob):
         arrived = in_slots(sales).withColumn("quantity", finite_or_zero(F.col("sales_qty")))
         additions = checkpoint(
             arrived.unionByName(self.seen.read(its_years), allowMissingColumns=True)
-            .groupBy(*self.PRODUCT_YEAR)
+            .groupBy(*PRODUCT_YEAR)
             .agg(
                 per_slot("sum(quantity) FILTER (WHERE slot = {slot})", "quantities"),
                 F.expr(f"{SLOT_MASK} & if(product_id IS NULL, 0, ~coalesce(bit_or(mask), 0)) AS mask"),

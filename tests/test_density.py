@@ -111,6 +111,7 @@ class TestOnStoredEmbeddings:
     QUERIES = (
         clusters.min_cluster_size_sweep,
         clusters.assign_new_shops,
+        clusters.nearest_segment_of_noise,
         clusters.density_clusters,
         clusters.cluster_hierarchy,
         neighbors.reachability_tree,
@@ -143,6 +144,13 @@ class TestOnStoredEmbeddings:
         assert results(clusters.density_clusters) == list(zip(shops[0], expected.labels, strict=True))
         assert results(clusters.assign_new_shops) == [(shop, *score) for shop, score in zip(ids, expected.assign(later), strict=True)]
 
+    def test_noise_is_told_its_nearest_segment(self, results, shops):
+        ids, points = np.array(shops[0]), shops[1]
+        labels = brute_force.Hdbscan(points, 50).labels
+        noise = labels < 0
+        closest = brute_force.nearest(ids[noise], points[noise], labels[~noise], points[~noise], 1)
+        assert closest and results(clusters.nearest_segment_of_noise) == [(shop, *found) for shop, _, *found in closest]
+
     def test_size_sweep(self, results, shops):
         expected = []
         for size in clusters.SWEPT_CLUSTER_SIZES:

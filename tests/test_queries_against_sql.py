@@ -2,7 +2,16 @@
 
 import pytest
 
-from shopstrata.queries import embeddings, embeddings_sql, features, features_sql, reports, reports_sql, sales, sales_sql
+from shopstrata.queries import (
+    embeddings,
+    embeddings_sql,
+    features,
+    features_sql,
+    reports,
+    reports_sql,
+    sales,
+    sales_sql,
+)
 from tests.comparing import assert_same_table, computed_ahead, run_sql
 
 STATED = [
@@ -49,6 +58,7 @@ STATED = [
     (reports.segment_exemplars, reports_sql.SEGMENT_EXEMPLARS),
     (reports.segment_sales_trend, reports_sql.SEGMENT_SALES_TREND),
     (reports.segment_top_products, reports_sql.SEGMENT_TOP_PRODUCTS),
+    (reports.segment_product_gaps, reports_sql.SEGMENT_PRODUCT_GAPS),
     (reports.segment_migration, reports_sql.SEGMENT_MIGRATION),
     (reports.segment_stability, reports_sql.SEGMENT_STABILITY),
     (reports.match_clusters_across_runs, reports_sql.CLUSTER_PREDECESSORS),

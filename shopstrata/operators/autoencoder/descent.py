@@ -29,8 +29,8 @@ class _Norm:
 
     def input_gradient(self, upstream: np.ndarray) -> np.ndarray:
         scaled = upstream * self.gamma
-        drift = scaled.mean(self.axis, keepdims=True) + self.normal * (scaled * self.normal).mean(self.axis, keepdims=True)
-        return (scaled - drift) / np.sqrt(self.var + NORM_EPSILON)
+        shift, stretch = (values.mean(self.axis, keepdims=True) for values in (scaled, scaled * self.normal))
+        return (scaled - shift - stretch * self.normal) / np.sqrt(self.var + NORM_EPSILON)
 
     def statistics(self) -> Tensors:
         return {f"{self.name}_mean": self.mean[0], f"{self.name}_var": self.var[0]}
@@ -97,8 +97,13 @@ class Learner:
     def network(self) -> Network:
         return Network(self._views(self.state[0]))
 
-    def after(self, shops: np.ndarray, batch_size: int, learning_rate: float) -> tuple["Learner", float, float]:
-        """The learner after one step per batch of the shops, with the batches' mean loss and absolute error."""
+    def after(
+        self, shops: np.ndarray, batch_size: int, learning_rate: float, pace: int = 1
+    ) -> tuple["Learner", float, float]:
+        """The learner after one step per batch of the shops, with the batches' mean loss and absolute error.
+
+        Each step moves the weights and the running statistics as far as ``pace`` ordinary steps would.
+        """
         state, steps, loss, mae = self.state.copy(), self.steps, 0.0, 0.0
         numbers, mean, square = state
         gradient = np.zeros_like(numbers)
@@ -110,9 +115,9 @@ class Learner:
             for name, values in result.gradients.items():
                 gradients[name][...] = values
             for name, values in result.statistics.items():
-                tensors[name] += (1 - NORM_MOMENTUM) * (values - tensors[name])
+                tensors[name] += (1 - NORM_MOMENTUM**pace) * (values - tensors[name])
             mean += (1 - MEAN_DECAY) * (gradient - mean)
             square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
-            rate = learning_rate * np.sqrt(1 - SQUARE_DECAY**steps) / (1 - MEAN_DECAY**steps)
+            rate = pace * learning_rate * np.sqrt(1 - SQUARE_DECAY**steps) / (1 - MEAN_DECAY**steps)
             numbers -= rate * mean / (np.sqrt(square) + ADAM_EPSILON)
         return Learner(self.shapes, state, steps), loss / len(shops), mae / len(shops)

@@ -36,11 +36,15 @@ class Representation:
 
     @classmethod
     def load(cls, spark: SparkSession, scaler_path: str, network_path: str) -> Self:
-        loaded = run_concurrently(spark, lambda: RobustScaler.load(spark, scaler_path), lambda: Network.load(spark, network_path))
-        return cls(*loaded)
+        scaler, network = run_concurrently(
+            spark, lambda: RobustScaler.load(spark, scaler_path), lambda: Network.load(spark, network_path)
+        )
+        return cls(scaler, network)
 
     def save(self, spark: SparkSession, scaler_path: str, network_path: str) -> None:
-        run_concurrently(spark, lambda: self.scaler.save(spark, scaler_path), lambda: self.network.save(spark, network_path))
+        run_concurrently(
+            spark, lambda: self.scaler.save(spark, scaler_path), lambda: self.network.save(spark, network_path)
+        )
 
     def embed(self, features: DataFrame) -> DataFrame:
         """``shop_id`` and its embedding as ``vector``."""

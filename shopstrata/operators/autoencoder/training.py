@@ -3,6 +3,9 @@
 In every epoch each shard runs its own shuffled batches from the same weights, and the results are averaged. That takes
 one Spark job per epoch instead of one per batch. Shards depend only on the shops, never on the cluster or on row order,
 so reruns agree.
+
+Averaging divides every batch's step by the number of shards. Shards make up for that with steps as many times longer
+(Goyal et al., 2017), so the learning rate means what it does on one machine and an epoch achieves as much.
 """
 
 import math
@@ -22,6 +25,9 @@ from shopstrata.operators.shards import SHARD_ROWS, Shards, sharded
 from shopstrata.runtime import small_table
 from shopstrata.schema import SHOP_ID, Schema
 
+# Longer steps would be unstable, and with more shards than this an epoch has batches to spare.
+MAX_PACE = 10
+
 HISTORY_SCHEMA: Schema = {
     "epoch": "int",
     "loss": "double",
@@ -125,9 +131,11 @@ class TrainingSet:
             learner, fitted = following, following_fit
         return TrainingRun(best_network, best, epochs, self.training + self.validation)
 
-    def _validate_and_advance(self, learner: Learner, epoch: int, settings: TrainingSettings) -> tuple[tuple, Learner, tuple]:
+    def _validate_and_advance(
+        self, learner: Learner, epoch: int, settings: TrainingSettings
+    ) -> tuple[tuple, Learner, tuple]:
         """One job that validates this epoch's weights and, side by side, trains the next epoch from them."""
-        network, training_shards = learner.network(), self.training_shards
+        network, training_shards, pace = learner.network(), self.training_shards, min(self.training_shards, MAX_PACE)
 
         def summarize(shard: int, shops: np.ndarray) -> np.ndarray:
             sums = np.zeros(5 + learner.state.size)
@@ -136,7 +144,7 @@ class TrainingSet:
                 sums[:2] = np.square(errors).mean(), np.abs(errors).mean()
             else:
                 shuffled = np.random.default_rng([settings.seed, epoch, shard]).permutation(shops)
-                after, loss, mae = learner.after(shuffled, settings.batch_size, settings.learning_rate)
+                after, loss, mae = learner.after(shuffled, settings.batch_size, settings.learning_rate, pace)
                 sums[2:5], sums[5:] = (loss, mae, after.steps), after.state.ravel()
             return sums * len(shops)
 
@@ -150,7 +158,7 @@ class TrainingSet:
 
 
 def _shard_count(shops: int, batch_size: int) -> int:
-    """More shards mean fewer consecutive steps per epoch, so their number grows slowly until their size demands more."""
+    """More shards mean fewer consecutive steps, so their number grows slowly until their size demands more."""
     return max(round(math.sqrt(shops / batch_size) / 2), math.ceil(shops / SHARD_ROWS), 1)
 
 
@@ -161,7 +169,7 @@ def training_set(vectors: DataFrame, settings: TrainingSettings = DEFAULT_TRAINI
     if not validation:
         raise ValueError("there are no usable shops to train on")
     training_shards, validation_shards = (_shard_count(count, settings.batch_size) for count in (training, validation))
-    batch = F.expr(f"(shop_position - 1) div {settings.batch_size}")
-    shard = F.when(F.col("is_validation"), training_shards + batch % validation_shards).otherwise(batch % training_shards)
+    batch = f"((shop_position - 1) div {settings.batch_size})"
+    shard = F.expr(f"if(is_validation, {training_shards} + {batch} % {validation_shards}, {batch} % {training_shards})")
     with sharded(shops, shard, training_shards + validation_shards) as shards:
         yield TrainingSet(shards, training_shards, training, validation)

@@ -29,13 +29,17 @@ def validation_figures(network: Network, shops: np.ndarray) -> tuple[float, floa
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    tensors = {name: tensor + random.normal(0, 0.2, tensor.shape) for name, tensor in Network.fresh(9, 3, 0).tensors.items()}
+    tensors = {
+        name: tensor + random.normal(0, 0.2, tensor.shape) for name, tensor in Network.fresh(9, 3, 0).tensors.items()
+    }
     batch = random.normal(size=(12, 9))
     gradients = backpropagate(tensors, batch).gradients
     assert set(gradients) == {name for name in tensors if not name.endswith(("mean", "var"))}
     for name, gradient in gradients.items():
         direction = random.normal(size=gradient.shape)
-        up, down = (backpropagate({**tensors, name: tensors[name] + step * direction}, batch).loss for step in (1e-6, -1e-6))
+        up, down = (
+            backpropagate({**tensors, name: tensors[name] + step * direction}, batch).loss for step in (1e-6, -1e-6)
+        )
         assert (gradient * direction).sum() == pytest.approx((up - down) / 2e-6, rel=1e-5, abs=1e-8), name
 
 
@@ -80,6 +84,22 @@ def test_training_ignores_row_order_and_sums_many_shards_in_steps(spark, monkeyp
     assert losses(vectors) == pytest.approx(expected, rel=1e-9)
 
 
+def test_sharded_training_learns_as_much_as_one_machine(spark):
+    random = np.random.default_rng(0)
+    # The layer norm takes two degrees of freedom, so a plane needs a latent size of four.
+    points = random.normal(size=(4000, 2)) @ random.normal(size=(2, 12))
+    settings = replace(BRIEF, latent_size=4, max_epochs=8)
+    with training_set(as_vectors(spark, list(range(4000)), points), settings) as shops:
+        assert shops.training_shards > 4
+        sharded_loss = shops.fit(12, settings).best.val_loss
+
+    alone = Learner.starting_from(Network.fresh(12, settings.latent_size, settings.seed))
+    for _ in range(settings.max_epochs):
+        alone, _, _ = alone.after(random.permutation(points[:2600]), settings.batch_size, settings.learning_rate)
+    alone_loss = validation_figures(alone.network(), points[2600:])[0]
+    assert sharded_loss < 1.15 * alone_loss < 0.5 * np.square(points).mean()
+
+
 def test_training_stops_early_and_keeps_the_best_epoch(spark):
     random = np.random.default_rng(0)
     # The validating shops lie opposite the training shops, so learning soon makes validation worse.
@@ -108,7 +128,8 @@ def test_warm_start_begins_at_the_stored_weights(spark, small_data, tmp_path):
     tables = Tables(spark, small_data)
     stored = tables.representation()
     run = warm_start_autoencoder(spark, tables.path("scoring_features"), stored, str(tmp_path), BRIEF)
-    saved, held_out = ModelFolder(str(tmp_path)).load_representation(spark), validation_shops(stored, tables.scoring_features())
+    saved = ModelFolder(str(tmp_path)).load_representation(spark)
+    held_out = validation_shops(stored, tables.scoring_features())
     assert [epoch.number for epoch in run.epochs] == [0, 1, 2, 3] and saved.scaler == stored.scaler
     for network, epoch in ((stored.network, run.epochs[0]), (saved.network, run.best)):
         assert validation_figures(network, held_out) == pytest.approx((epoch.val_loss, epoch.val_mae))

@@ -36,7 +36,10 @@ class Centres:
 
     def distances(self) -> Column:
         """Array of the distances from ``vector`` to each centre."""
-        squares = (" + ".join(f"pow(vector[{axis}] - {at!r}D, 2)" for axis, at in enumerate(mean)) for mean in self.means.tolist())
+        squares = (
+            " + ".join(f"pow(vector[{axis}] - {at!r}D, 2)" for axis, at in enumerate(mean))
+            for mean in self.means.tolist()
+        )
         return F.expr(f"cast(array({', '.join(f'sqrt({total})' for total in squares)}) AS array<double>)")
 
     def assign(self, vectors: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ class Centres:
 
 @dataclass(frozen=True)
 class KMeansFit:
-    """Clusters numbered by their smallest shop id: their ``centres`` and ``sizes``, and the ``shops`` with their ``cluster``."""
+    """Clusters numbered by their smallest shop id: ``centres``, ``sizes``, and the ``shops`` with their ``cluster``."""
 
     centres: Centres
     sizes: np.ndarray
@@ -72,8 +75,9 @@ def fit_kmeans(
     count, dimensions = found["count"], found["size"] or 1
     if not count:
         return KMeansFit(Centres(np.zeros((0, dimensions))), np.zeros(0), shops.withColumn("cluster", F.lit(0)))
-    partitions = max(math.isqrt(count) // 32, math.ceil(count / SHARD_ROWS))
-    laid_out = shops.repartition(partitions, SHOP_ID).sortWithinPartitions(SHOP_ID).select(array_to_vector("vector").alias("vector")).persist()
+    partitions = max(math.isqrt(count) // 64, math.ceil(count / SHARD_ROWS))
+    by_id = shops.repartition(partitions, SHOP_ID).sortWithinPartitions(SHOP_ID)
+    laid_out = by_id.select(array_to_vector("vector").alias("vector")).persist()
     try:
         spread = math.sqrt(sum(shops.selectExpr(*(f"var_pop(vector[{axis}])" for axis in range(dimensions))).first()))
 

@@ -1,5 +1,10 @@
 """Exact hierarchical density clustering (HDBSCAN; Campello, Moulavi and Sander, 2013) as a chain of Spark jobs.
 
-``basins`` finds core distances and contracts the points around each density peak, ``reachability`` spans the basins,
-``hierarchy`` condenses that tree into clusters, and ``model`` labels training shops and scores new ones.
+Each step leaves far fewer rows for the next, and none changes the result:
+
+1. ``basins`` finds core distances and contracts the points around each density peak.
+2. ``reachability`` spans the basins with a minimum tree, using ``forest``.
+3. ``anchors`` drops the vertices of that tree that never hold a cluster's worth of shops.
+4. ``hierarchy`` condenses the rest into clusters and selects among them, using ``bands``.
+5. ``model`` labels the training shops and scores new ones.
 """

@@ -78,7 +78,8 @@ def find_anchors(points: DataFrame, forest: Forest, min_cluster_size: int) -> An
 
 
 def _maturity(members: DataFrame, min_cluster_size: int) -> DataFrame:
-    earliest = top_per_group(members.select("node", "level", "point", "shops"), ["node"], ["level"], min_cluster_size, "rank")
+    arrivals = members.select("node", "level", "point", "shops")
+    earliest = top_per_group(arrivals, ["node"], ["level"], min_cluster_size, "rank")
     held = F.sum("shops").over(Window.partitionBy("node").orderBy("level"))
     grown = earliest.withColumn("held", held).where(F.col("held") >= min_cluster_size)
     return grown.groupBy("node").agg(F.min("level").alias("level"))

@@ -67,7 +67,8 @@ def _contract(vertices: DataFrame, vertex_count: int, edges: DataFrame, max_rows
         edges = edges.drop(side).withColumnRenamed("root", side)
     merged = written(hooks.groupBy(F.col("root").alias("vertex")).agg(F.sum("mass").alias("mass")))
     rest = _contract(merged, merged.count(), edges, max_rows)
-    paths = lookup_join(hooks, rest.paths.withColumnRenamed("vertex", "root"), ["root"], size=rest.paths_size).selectExpr(
+    onward = rest.paths.withColumnRenamed("vertex", "root")
+    paths = lookup_join(hooks, onward, ["root"], size=rest.paths_size).selectExpr(
         "vertex",
         "array_prepend(groups, vertex) AS groups",
         "array_prepend(hooks, coalesce(edge.weight, 0D)) AS hooks",

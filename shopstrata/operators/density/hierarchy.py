@@ -1,125 +1,61 @@
 """The condensed cluster tree, its stabilities, and the choice of clusters by excess of mass.
 
-Points stay on the executors; only rows about anchors and clusters are collected. Even those are taken in *bands* of
-bounded size, lightest links first, so the number of clusters is not limited by any one machine's memory.
-
-Links merge two clusters at a time. Where several links weigh the same, the clusters in between live for no time at
-all; they are carried along as *transient* nodes and left out at the end, which cuts equal weights together.
+Points stay on the executors, where they climb to their clusters and are summed up. Only rows about anchors and clusters
+are collected, in ``bands`` of bounded size, so the number of clusters is not limited by any one machine's memory.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.arrays import as_values
 from shopstrata.operators.density.anchors import Anchors
+from shopstrata.operators.density.bands import Band, Lineage, select
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.ordering import with_position
-from shopstrata.runtime import checkpoint, written
-
-NO_NODE = -1
+from shopstrata.runtime import checkpoint, run_concurrently, written
 
 CLUSTER_SCHEMA = (
     "node bigint, parent bigint, depth bigint, owner bigint, transient boolean, size bigint, first_key bigint, "
     "birth_lambda double, end_lambda double, stability double"
 )
 
+_TOTALS = (
+    "sum(size) AS size",
+    "sum(size / level) AS mass",
+    "sum(best) AS best",
+    "min(first_key) AS first_key",
+    "min(level) AS end",
+)
+
 
 @dataclass(frozen=True)
-class _Band:
-    """What one band of links does: node ``nodes[i]`` flows into ``nodes[up[i]]`` at the weight ``until[i]``.
-
-    Members cannot join a node below its ``floor``. ``closed`` lists, children first, the clusters whose life is complete.
-    A node that flows on without being closed was too small to be a cluster.
-    """
-
-    nodes: np.ndarray
-    up: np.ndarray
-    until: np.ndarray
-    floor: np.ndarray
-    closed: np.ndarray
-
-    @classmethod
-    def merge(cls, links: pa.Table, maturity: pa.Table) -> Self:
-        """Apply sorted links. Two clusters make a new one, numbered by the link's odd ``split``."""
-        ends = np.array([as_values(links[name]) for name in ("node", "target", "split")])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        up, until = np.arange(len(nodes)), np.full(len(nodes), np.inf)
-        floor = np.where(nodes % 2, 0.0, np.inf)
-        floor[np.searchsorted(nodes, as_values(maturity["node"]))] = as_values(maturity["level"])
-        leader, closed = up.tolist(), []
-
-        def current(node: int) -> int:
-            while leader[node] != node:
-                leader[node] = node = leader[leader[node]]
-            return node
-
-        for one, other, split, weight in zip(*ends.tolist(), links["weight"].to_pylist(), strict=True):
-            pieces = {current(one), current(other)}
-            clusters = [piece for piece in pieces if floor[piece] < weight]
-            merged = split if len(clusters) == 2 else clusters[0]
-            if len(clusters) == len(pieces):
-                closed += clusters
-            for piece in pieces - {merged}:
-                leader[piece] = up[piece] = merged
-                until[piece], floor[piece] = weight, min(floor[piece], weight)
-        return cls(nodes, up, until, floor, np.array(closed, dtype=np.int64))
-
-    def climb(self, node: str, level: Column) -> Column:
-        """Struct of the ``node`` that holds a member at its ``level``, and whether that cluster is ``closed``."""
-
-        @F.arrow_udf("node bigint, level double, closed boolean")
-        def climbed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            jumps = [self.up]
-            while not np.array_equal(jumps[-1], doubled := jumps[-1][jumps[-1]]):
-                jumps.append(doubled)
-            is_closed = np.isin(np.arange(len(self.nodes)), self.closed)
-            for nodes, levels in (map(as_values, batch) for batch in batches):
-                at = np.searchsorted(self.nodes, nodes).clip(max=len(self.nodes) - 1)
-                inside = self.nodes[at] == nodes
-                levels = np.where(inside, np.maximum(levels, self.floor[at]), levels)
-                for jump in reversed(jumps):
-                    at = np.where(self.until[jump[at]] <= levels, jump[at], at)
-                at = np.where(self.until[at] <= levels, self.up[at], at)
-                fields = [np.where(inside, self.nodes[at], nodes), levels, inside & is_closed[at]]
-                yield pa.StructArray.from_arrays(fields, ["node", "level", "closed"])
-
-        return climbed(node, level)
-
-    def weigh(self, totals: pa.Table) -> pa.Table:
-        """The closed clusters, children first, given the ``totals`` of their members and of children in earlier bands.
-
-        ``best`` is the greatest total stability of a choice of clusters in the subtree; a cluster ``wins`` if it is that.
-        """
-
-        def spread(name: str, neutral: float) -> list:
-            values = np.full(len(self.nodes), neutral)
-            values[np.searchsorted(self.nodes, as_values(totals["node"]))] = as_values(totals[name])
-            return values.tolist()
-
-        size, mass, below = spread("size", 0), spread("mass", 0.0), spread("best", 0.0)
-        first, end = spread("first_key", np.iinfo(np.int64).max), spread("end", math.inf)
-        rows = []
-        for node in self.closed.tolist():
-            parent, birth = int(self.up[node]), float(self.until[node])
-            stability = mass[node] - size[node] / birth
-            wins = parent != node and end[node] < birth and stability >= below[node]
-            best = stability if wins else below[node]
-            parent_id = NO_NODE if parent == node else self.nodes[parent]
-            rows.append((self.nodes[node], parent_id, size[node], first[node], birth, end[node], stability, best, wins))
-            size[parent] += size[node]
-            mass[parent] += size[node] / birth
-            below[parent] += best
-            first[parent], end[parent] = min(first[parent], first[node]), min(end[parent], birth)
-        names = ["node", "parent", "size", "first_key", "birth", "end", "stability", "best", "wins"]
-        return pa.table([*map(list, zip(*rows, strict=True)), np.arange(len(rows))], names=[*names, "turn"])
+class Hierarchy:
+    """At most ``bound`` clusters as ``CLUSTER_SCHEMA``, and the points with the deepest ``node`` that held them."""
+
+    clusters: DataFrame
+    points: DataFrame
+    bound: int
+
+    def report(self) -> DataFrame:
+        """The tree with its clusters numbered from 0 by depth, then smallest shop."""
+        numbered = with_position(self.clusters, ["depth", "first_key"], "position", self.bound)
+        parents = numbered.selectExpr("node AS parent", "position - 1 AS parent_node")
+        return lookup_join(numbered, parents, ["parent"], "left", table_size(self.bound, 2)).selectExpr(
+            "position - 1 AS node",
+            "parent_node",
+            "size",
+            "birth_lambda",
+            "end_lambda",
+            "stability",
+            "owner = node AS selected",
+        )
 
 
 def _rows_about(table: DataFrame, nodes: np.ndarray) -> DataFrame:
@@ -132,94 +68,54 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _totals(members: DataFrame, earlier: list[DataFrame], nodes: np.ndarray) -> pa.Table:
-    """Sum up what leaves the given clusters: their own members, and the children they have in earlier bands."""
-    parts = members.selectExpr("node", "shops AS size", "level", "point AS first_key", "0D AS best")
-    if earlier:
-        children = _union(earlier).selectExpr("parent AS node", "size", "birth AS level", "first_key", "best")
-        parts = parts.unionByName(_rows_about(children, nodes))
-    sums = ("sum(size) AS size", "sum(size / level) AS mass", "sum(best) AS best")
-    return parts.groupBy("node").agg(*map(F.expr, (*sums, "min(first_key) AS first_key", "min(level) AS end"))).toArrow()
-
-
-def _descend(clusters: pa.Table, above: dict[int, tuple[int, int, int]]) -> pa.Table:
-    """Going from parents to children, give each cluster its lasting ``parent``, ``depth`` and ``owner``.
-
-    The owner is the selected cluster at or above it: the highest winner. ``above`` holds what nodes hand down.
-    """
-    transient = as_values(clusters["end"]) == as_values(clusters["birth"])
-    inherited = np.zeros((3, clusters.num_rows), dtype=np.int64)
-    nodes, parents, wins = (clusters[name].to_pylist() for name in ("node", "parent", "wins"))
-    for row in np.argsort(-as_values(clusters["turn"])).tolist():
-        parent, depth, owner = above[parents[row]]
-        owner = nodes[row] if owner == NO_NODE and wins[row] else owner
-        inherited[:, row] = parent, depth, owner
-        above[nodes[row]] = _handed_down(nodes[row], parent, depth, owner, transient[row])
-    return pa.table(
-        {
-            "node": nodes,
-            **dict(zip(("parent", "depth", "owner"), inherited, strict=True)),
-            "transient": transient,
-            "size": clusters["size"],
-            "first_key": clusters["first_key"],
-            "birth_lambda": 1 / as_values(clusters["birth"]),
-            "end_lambda": 1 / as_values(clusters["end"]),
-            "stability": clusters["stability"],
-        }
-    )
-
-
-def _handed_down(node: int, parent: int, depth: int, owner: int, transient: bool) -> tuple[int, int, int]:
-    return (parent, depth, owner) if transient else (node, depth + 1, owner)
+def _bands(anchors: Anchors, band_links: int) -> Iterator[Band]:
+    """The bands from light to heavy. After each, the remaining links are moved to the nodes that it ended in."""
+    links = anchors.links.selectExpr("*", "node + 1 AS split")
+    if anchors.count <= band_links:
+        yield Band.merge(*run_concurrently(links.sparkSession, links.toArrow, anchors.maturity.toArrow))
+        return
+    links, maturity = with_position(links, ["weight", "split"], "turn"), written(anchors.maturity)
+    for last_turn in range(band_links, anchors.count + band_links, band_links):
+        lightest = links.where(f"turn <= {last_turn}").toArrow()
+        ends = np.concatenate([as_values(lightest["node"]), as_values(lightest["target"])])
+        band = Band.merge(lightest, _rows_about(maturity, ends).toArrow())
+        yield band
+        if last_turn < anchors.count:
+            tops = {end: band.climb(end, F.lit(math.inf))["node"] for end in ("node", "target")}
+            links = written(links.where(f"turn > {last_turn}").withColumns(tops))
 
 
-@dataclass(frozen=True)
-class Hierarchy:
-    """At most ``bound`` clusters, laid out as ``CLUSTER_SCHEMA``, and the points with the deepest ``node`` that held them."""
+def _totals(members: DataFrame, lighter: list[DataFrame], nodes: np.ndarray) -> pa.Table:
+    """Sum up what leaves the given clusters: their own members, and the children they have in lighter bands."""
+    parts = members.selectExpr("node", "shops AS size", "level", "point AS first_key", "0D AS best")
+    if lighter:
+        children = _union(lighter).selectExpr("parent AS node", "size", "birth AS level", "first_key", "best")
+        parts = parts.unionByName(_rows_about(children, nodes))
+    return parts.groupBy("node").agg(*map(F.expr, _TOTALS)).toArrow()
 
-    clusters: DataFrame
-    points: DataFrame
-    bound: int
 
-    def report(self) -> DataFrame:
-        """The tree with its clusters numbered from 0 by depth, then smallest shop."""
-        numbered = with_position(self.clusters, ["depth", "first_key"], "position", self.bound)
-        parents = numbered.selectExpr("node AS parent", "position - 1 AS parent_node")
-        return lookup_join(numbered, parents, ["parent"], "left", table_size(self.bound, 2)).selectExpr(
-            "position - 1 AS node", "parent_node", "size", "birth_lambda", "end_lambda", "stability", "owner = node AS selected"
-        )
+def _select_downwards(heaviest: DataFrame, lighter: list[DataFrame]) -> DataFrame:
+    """Carry the selection from the heaviest band, where it is made already, down through the lighter ones."""
+    done = [heaviest]
+    for weighed in (stored.toArrow() for stored in reversed(lighter)):
+        parents = _rows_about(_union(done), as_values(weighed["parent"])).select("node", "transient", *Lineage._fields)
+        handed_down = {node: Lineage(*own).of_children(node, transient) for node, transient, *own in parents.collect()}
+        done.append(written(heaviest.sparkSession.createDataFrame(select(weighed, handed_down))))
+    return _union(done)
 
 
 def condense(anchors: Anchors, band_links: int) -> Hierarchy:
-    """Build the hierarchy upwards band by band, then select downwards."""
-    spark = anchors.links.sparkSession
-    links = with_position(anchors.links.withColumn("split", F.col("node") + 1), ["weight", "node"], "turn", anchors.count)
-    one_band = anchors.count <= band_links
-    members, maturity = anchors.members, anchors.maturity if one_band else written(anchors.maturity)
-    placed, weighed = [], []
-    for last_turn in range(band_links, anchors.count + band_links, band_links):
-        lightest = links.where(F.col("turn") <= last_turn).toArrow().sort_by("turn")
-        ends = np.concatenate([as_values(lightest["node"]), as_values(lightest["target"])])
-        band = _Band.merge(lightest, (maturity if one_band else _rows_about(maturity, ends)).toArrow())
-
-        others = [name for name in members.columns if name not in ("node", "level")]
-        members = checkpoint(members.select(*others, band.climb("node", F.col("level")).alias("to")).select(*others, "to.*"))
-        placed.append(members.where("closed").drop("closed"))
-        members = members.where("NOT closed").drop("closed")
+    """Build the hierarchy upwards band by band, then select downwards. Only one band is in memory at a time."""
+    spark, members = anchors.members.sparkSession, anchors.members
+    carried = members.drop("node", "level").columns
+    placed, lighter, weighed = [], [], None
+    for band in _bands(anchors, band_links):
+        climbed = checkpoint(members.withColumn("to", band.climb("node", F.col("level"))).selectExpr(*carried, "to.*"))
+        placed.append(climbed.where("closed"))
+        members = climbed.where("NOT closed")
         if len(band.closed):
-            closed = spark.createDataFrame(band.weigh(_totals(placed[-1], weighed, band.nodes[band.closed])))
-            weighed.append(closed if one_band else written(closed))
-        if last_turn < anchors.count:
-            tops = {end: band.climb(end, F.lit(math.inf))["node"] for end in ("node", "target")}
-            links = written(links.where(F.col("turn") > last_turn).withColumns(tops))
-
-    selected = []
-    for clusters in (table.toArrow() for table in reversed(weighed)):
-        above = {NO_NODE: (NO_NODE, 0, NO_NODE)}
-        if selected:
-            known = _rows_about(_union(selected), as_values(clusters["parent"]))
-            rows = known.select("node", "parent", "depth", "owner", "transient").collect()
-            above |= {row.node: _handed_down(*row) for row in rows}
-        done = spark.createDataFrame(_descend(clusters, above))
-        selected.append(done if one_band else written(done))
-    return Hierarchy(_union(selected).where("NOT transient"), _union(placed).drop("level"), 2 * anchors.count)
+            if weighed is not None:
+                lighter.append(written(spark.createDataFrame(weighed)))
+            weighed = band.weigh(_totals(placed[-1], lighter, band.nodes[band.closed]))
+    clusters = _select_downwards(spark.createDataFrame(select(weighed, {})), lighter)
+    return Hierarchy(clusters.where("NOT transient"), _union(placed).drop("level", "closed"), 2 * anchors.count)

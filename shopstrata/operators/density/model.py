@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.operators.density.anchors import MIN_WEIGHT, find_anchors
+from shopstrata.operators.density.bands import NO_NODE
 from shopstrata.operators.density.basins import find_basins
-from shopstrata.operators.density.hierarchy import CLUSTER_SCHEMA, NO_NODE, Hierarchy, condense
+from shopstrata.operators.density.hierarchy import CLUSTER_SCHEMA, Hierarchy, condense
 from shopstrata.operators.density.reachability import span_basins
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.ordering import with_position
@@ -169,7 +170,7 @@ class DensityClustering:
             points = index.points.table.withColumns({"node": F.lit(NO_NODE), "scoring_core": F.lit(0.0)})
             return Hierarchy(points.sparkSession.createDataFrame([], CLUSTER_SCHEMA), points, 0)
         basins = find_basins(index, self.neighbor_rank, self.slack)
-        points = basins.points.table.select("point", "block", "vector", "shops", "keys", "scoring_core", "basin", "core")
+        points = basins.points.select("shops", "keys", "scoring_core", "basin", "core").table
         return condense(find_anchors(points, span_basins(basins), self.min_cluster_size), self.budget.graph_rows)
 
 

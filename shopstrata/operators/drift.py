@@ -29,6 +29,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame, names: Sequence[str]
     def quantile(side: str, share: float) -> Column:
         return interpolated(f"{side}_upto", f"{side}_total", share)
 
+    gap_in_shares = F.expr("try_divide(train_upto, train_total) - try_divide(score_upto, score_total)")
     drift = (
         with_running_totals(counts, ["place"], "value", ["train", "score"])
         .groupBy("place")
@@ -36,7 +37,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame, names: Sequence[str]
             *(F.sum(side).alias(f"{side}_count") for side in ("train", "score")),
             *(quantile(side, 0.5).alias(f"{side}_median") for side in ("train", "score")),
             spread_or_one(quantile("train", 0.25), quantile("train", 0.75)).alias("spread"),
-            F.expr("max(abs(try_divide(train_upto, train_total) - try_divide(score_upto, score_total))) AS ks_distance"),
+            F.max(F.abs(gap_in_shares)).alias("ks_distance"),
         )
     )
     return (
@@ -66,6 +67,7 @@ def embedding_drift(before: DataFrame, after: DataFrame, representation: Represe
         scaler.vectors(before)
         .withColumnRenamed("vector", "feature_before")
         .join(scaler.vectors(after).withColumnRenamed("vector", "feature_after"), SHOP_ID)
-        .withColumns({f"latent_{cycle}": map_vectors(network.encode, f"feature_{cycle}") for cycle in ("before", "after")})
+        .withColumn("latent_before", map_vectors(network.encode, "feature_before"))
+        .withColumn("latent_after", map_vectors(network.encode, "feature_after"))
         .select(SHOP_ID, moved("feature", network.inputs), moved("latent", network.latent_size))
     )

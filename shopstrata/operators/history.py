@@ -36,7 +36,8 @@ def _with_adjacent_runs(history: DataFrame) -> DataFrame:
     """Add ``previous_run_date`` and ``next_run_date``, taken from all runs and not only the shop's own."""
     dates = run_dates(history)
     rows = zip(dates, [None, *dates], [*dates[1:], None], strict=False)
-    calendar = small_table(history.sparkSession, rows, dict.fromkeys(("run_date", "previous_run_date", "next_run_date"), "date"))
+    schema = {"run_date": "date", "previous_run_date": "date", "next_run_date": "date"}
+    calendar = small_table(history.sparkSession, rows, schema)
     return lookup_join(history, calendar, ["run_date"], size=table_size(len(dates), 3))
 
 
@@ -67,7 +68,10 @@ def run_flows(history: DataFrame) -> DataFrame:
 
 def migration(history: DataFrame) -> DataFrame:
     """How shops moved between labels from each run to the next, arrivals and departures being ``ABSENT``."""
-    names = (F.coalesce(cluster_label(F.col(f"{side}_cluster")), F.lit("ABSENT")).alias(f"{side}_label") for side in ("from", "to"))
+    names = (
+        F.coalesce(cluster_label(F.col(f"{side}_cluster")), F.lit("ABSENT")).alias(f"{side}_label")
+        for side in ("from", "to")
+    )
     share = F.col("shops") / F.sum("shops").over(Window.partitionBy(*RUN_PAIR, "from_cluster"))
     return run_flows(history).select(*RUN_PAIR, *names, "shops", share.alias("share_of_from"))
 

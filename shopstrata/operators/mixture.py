@@ -56,11 +56,12 @@ class Mixture:
         """``shop_id``, the most probable ``cluster``, and the probabilities ``p0, p1, ...``."""
         scored = vectors.select(SHOP_ID, map_vectors(lambda batch: self.posteriors(batch)[0], "vector").alias("p"))
         cluster = "int(array_position(p, array_max(p)) - 1) AS cluster"
-        return scored.selectExpr(SHOP_ID, cluster, *vector_columns("p", [f"p{part}" for part in range(len(self.weights))]))
+        names = [f"p{part}" for part in range(len(self.weights))]
+        return scored.selectExpr(SHOP_ID, cluster, *vector_columns("p", names))
 
 
 def _step(shards: Shards, mixture: Mixture, before: Mixture) -> tuple[Mixture, float, float]:
-    """The re-estimated mixture, the given one's mean log-likelihood, and the share of shops it moved since ``before``."""
+    """The next mixture, the given one's mean log-likelihood, and the share of shops it moved since ``before``."""
     parts, dimensions = mixture.means.shape
 
     def summarize(_: int, vectors: np.ndarray) -> np.ndarray:
@@ -81,12 +82,13 @@ def _step(shards: Shards, mixture: Mixture, before: Mixture) -> tuple[Mixture, f
 
 
 def fit_mixture(vectors: DataFrame, components: int, seed: int = 42) -> Mixture:
-    """Fit full-covariance Gaussians to ``shop_id, vector``, starting from k-means. The heaviest component comes first."""
+    """Fit full-covariance Gaussians to ``shop_id, vector``, starting from k-means. The heaviest comes first."""
     start = fit_kmeans(vectors, components, seed, restarts=1, max_iterations=10)
     count, dimensions = int(start.sizes.sum()), start.centres.means.shape[1]
     # Components this narrow make the first step a plain assignment to the nearest centre.
     narrow = np.tile(COVARIANCE_FLOOR * np.eye(dimensions), (components, 1, 1))
-    mixture = Mixture(np.full(components, 1 / components), np.resize(start.centres.means, (components, dimensions)), narrow)
+    means = np.resize(start.centres.means, (components, dimensions))
+    mixture = Mixture(np.full(components, 1 / components), means, narrow)
     if not count:
         return mixture
     shard_count = max(math.isqrt(count) // 32, math.ceil(count / SHARD_ROWS))

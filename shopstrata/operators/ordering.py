@@ -21,7 +21,8 @@ def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Range bounds come from a sample, so the result is checkpointed to show every reader the same ones.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    placed = ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+    return checkpoint(placed)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, count: int | None = None) -> DataFrame:
@@ -62,7 +63,9 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, amount
     )
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``name``.
 
     Spark applies a small limit within every input partition before it shuffles. A larger one is salted by hand.

@@ -7,7 +7,7 @@ aggregation reduce the rest to a few counts. Only the brackets, each a 250th of
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.wide import as_vector, finite_columns, finite_sql, per_column
@@ -59,29 +59,39 @@ def _brackets(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares
     return sketched.withColumn("ends", F.expr(f"flatten(transform(ends, found -> array({ends})))"))
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """``value_count`` and one column per named share, for each group of non-null ``keys`` and ``place`` among ``names``.
+def _with_brackets(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    brackets, groups = checkpoint_counted(_brackets(rows, keys, names, shares))
+    if not keys:
+        return rows.withColumn("ends", brackets.scalar())
+    return lookup_join(rows, brackets, keys, size=table_size(groups, len(keys) + 2 * len(shares) * len(names)))
+
+
+def _moved_into_brackets(count: int) -> str:
+    """SQL for ``value`` if it lies in one of so many ascending brackets, else for the end below it or the first."""
+    ends = [f"ends[{2 * count} * place + {end}]" for end in range(2 * count)]
+    pairs = zip(ends[::2], ends[1::2], strict=True)
+    return f"greatest({ends[0]}, {', '.join(f'if(value >= {low}, least(value, {high}), NULL)' for low, high in pairs)})"
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """``value_count`` and a column per named share, for each group of non-null ``keys`` and ``place`` among ``names``.
 
     Each named column skips its own null and non-finite values. The rows are read twice.
     """
-    ascending, width = sorted(shares.values()), 2 * len(shares)
-    brackets, groups = checkpoint_counted(_brackets(rows, keys, names, ascending))
-    if keys:
-        bracketed = lookup_join(rows, brackets, keys, size=table_size(groups, len(keys) + width * len(names)))
-    else:
-        bracketed = rows.withColumn("ends", brackets.select("ends").scalar())
-
-    ends = [f"ends[{width} * place + {end}]" for end in range(width)]
-    pieces = (f"if(value >= {low}, least(value, {high}), NULL)" for low, high in zip(ends[::2], ends[1::2], strict=True))
-    moved = f"greatest({ends[0]}, {', '.join(pieces)}) AS moved"
-    column = Window.partitionBy(*keys, "place").orderBy("value", "side")
+    ascending = sorted(shares.values())
+    in_order = f"PARTITION BY {', '.join([*keys, 'place'])} ORDER BY value, side ROWS BETWEEN UNBOUNDED PRECEDING AND"
     counted = (
-        feature_values(bracketed, names, *keys, "ends")
-        .selectExpr(*keys, "place", "value", moved)
+        feature_values(_with_brackets(rows, keys, names, ascending), names, *keys, "ends")
+        .selectExpr(*keys, "place", "value", f"{_moved_into_brackets(len(shares))} AS moved")
         .groupBy(*keys, "place", F.expr("moved AS value"), F.expr("signum(value - moved) AS side"))
         .count()
-        .withColumn("upto", F.sum("count").over(column.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("total", F.sum("count").over(column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .selectExpr(
+            "*",
+            f"sum(count) OVER ({in_order} CURRENT ROW) AS upto",
+            f"sum(count) OVER ({in_order} UNBOUNDED FOLLOWING) AS total",
+        )
     )
     holds_a_rank = " OR ".join(
         f"upto > floor((total - 1) * {share}D) AND upto - count <= ceil((total - 1) * {share}D)" for share in ascending
@@ -97,7 +107,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], names: Sequence[str],
     )
 
 
-def approx_quantiles(rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def approx_quantiles(
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
     """Like ``exact_quantiles`` in a single pass, with a rank error of at most ``1 / SKETCH_ACCURACY``."""
     estimates = F.percentile_approx("value", list(shares.values()), SKETCH_ACCURACY)
     named = (estimates[place].alias(name) for place, name in enumerate(shares))

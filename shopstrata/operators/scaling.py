@@ -71,7 +71,9 @@ class RobustScaler:
     def transform(self, features: DataFrame) -> DataFrame:
         """Every shop with its scaled features, matched by name. A non-finite value gives null."""
         require_columns(features.columns, [SHOP_ID, *self.features], "the feature table")
-        scaled = (f"if({finite_sql(name)}, {value}, NULL) AS {quoted(name)}" for name, value in self._formulas().items())
+        scaled = (
+            f"if({finite_sql(name)}, {value}, NULL) AS {quoted(name)}" for name, value in self._formulas().items()
+        )
         return features.selectExpr(SHOP_ID, *scaled)
 
     def vectors(self, features: DataFrame) -> DataFrame:

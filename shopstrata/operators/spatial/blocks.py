@@ -161,7 +161,7 @@ class BlockedPoints:
             laned = joined.fillna(0, "_extra").withColumn("_lane", lane)
             return laned.withColumn("task", F.expr(f"block + _lane * {self.grid.blocks | 1}")).select(*rows.columns)
 
-        # An odd stride through a power of two never brings two lanes of one block to the same partition.
+        # An odd stride through a power of two spreads the lanes of one block evenly over the partitions.
         return (
             assigned(points, F.explode(F.sequence(F.lit(0), "_extra"))),
             assigned(visits, F.pmod(F.xxhash64(*visits.columns), F.col("_extra") + 1)),

@@ -74,8 +74,8 @@ def _distinct_points(shops: DataFrame, count: int, kept_keys: int, budget: Budge
 class ShopIndex:
     """Shops with equal vectors are searched as one point, so even a third of all shops at one spot cost one row.
 
-    ``shops`` has ``shop_id``, the packed ``vector`` and a ``key``, an integer that sorts like the id. A point is named by
-    its smallest key and lists the first ``kept_keys`` of them: no further shop there can be among so many neighbours.
+    ``shops`` has ``shop_id``, the packed ``vector`` and a ``key``, an integer that sorts like the id. A point is named
+    by its smallest key and lists the first ``kept_keys``: no further shop there can be among so many neighbours.
     """
 
     shops: DataFrame

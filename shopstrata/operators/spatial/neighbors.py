@@ -90,7 +90,7 @@ class _Steps:
         return records, np.bincount(query, minlength=len(queries))
 
     def start(self, points: pa.Table, probes: pa.Table) -> pa.Table:
-        """Give each query its address, its own block's ``shortlist``, a ``radius`` and the other ``blocks`` within it."""
+        """Give each query its address, this block's ``shortlist``, a ``radius`` and the other ``blocks`` within it."""
         probes = probes.sort_by(self.query_columns[0])
         queries, radius = unpack_rows(probes["vector"]), np.full(probes.num_rows, np.inf)
         records, lengths = self._shortlists(points, queries, radius)
@@ -114,7 +114,7 @@ class _Steps:
         return with_columns(probes.select(["home", "slot"]), shortlist=pack(records, lengths)).filter(lengths > 0)
 
     def merge(self, replies: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Neighbors]:
-        """Fold shortlists into the nearest ``k``, trimming on the way so that memory does not grow with their number."""
+        """Fold shortlists into the nearest ``k``, trimming on the way so that any number of them fits."""
 
         def trimmed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
             slots, records = map(np.concatenate, zip(*parts, strict=True))
@@ -182,7 +182,7 @@ class NearestJoin:
             # Converting a run of null arrays to Arrow takes quadratic time; empty ones cost nothing.
             replies = replies.selectExpr("*", "cast(array() AS array<bigint>) AS keys")
         shortlists = started.drop("radius", "blocks").unionByName(replies, allowMissingColumns=True)
-        tasks = max(self.points.grid.blocks, 1 << (2 * count // self.points.budget.task_probes).bit_length())
+        tasks = 1 << max(self.points.grid.blocks - 1, 2 * count // self.points.budget.task_probes).bit_length()
         schema = extended(shortlists.schema[: len(steps.query_columns)], added)
         return by_task(shortlists.withColumnRenamed("home", "task"), tasks).applyInArrow(merge, schema)
 

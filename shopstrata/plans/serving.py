@@ -40,7 +40,7 @@ class CurrentSegments:
     def load(self, history: DataFrame, run_date: date) -> None:
         """Upsert one run of the history. A run covers nearly all shops, so the result is stored as a new snapshot."""
         assignment = f"struct({', '.join(self._columns[1:])})"
-        run = history.where(F.col("run_date") == run_date).select(*self._columns).repartition(SHOP_ID).distinct()
+        run = history.where(F.col("run_date") == run_date).dropDuplicates([SHOP_ID])
         stored = self.table.read().selectExpr(SHOP_ID, f"{assignment} AS old", "run_dates")
         merged = stored.join(run.selectExpr(SHOP_ID, f"{assignment} AS new"), SHOP_ID, "full").selectExpr(
             SHOP_ID,
@@ -71,7 +71,7 @@ class LatentAssignments:
     def train(
         self, sales: DataFrame, representation: Representation, clustering: DensityClustering = DEFAULT_CLUSTERING
     ) -> None:
-        """Cluster the eligible shops, save the model and store their labels. Strengths come with the first rescoring."""
+        """Cluster the eligible shops, save the model and store their labels. Strengths come with rescoring."""
         self.features.rebuild(sales)
         fit = clustering.fit(representation.embed(self.features.table.read()))
         run_concurrently(

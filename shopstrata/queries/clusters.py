@@ -66,7 +66,8 @@ def score_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published predictions for the next cycle's shops, from the models that ``train_segments`` saves."""
     tables, model_path = Tables(spark, data_dir), work_folder(spark, "model")
     _train_segments(tables, model_path)
-    return scoring.score_shops(spark, tables.path(SCORING_FEATURES), model_path, work_folder(spark, "output")).predictions
+    scored = scoring.score_shops(spark, tables.path(SCORING_FEATURES), model_path, work_folder(spark, "output"))
+    return scored.predictions
 
 
 def run_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_features_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature file from dated order lines, each customer being a shop."""
     tables = Tables(spark, data_dir)
+    lines_path, orders_path = tables.path("lineitem"), tables.path("orders")
     return features.prepare_features_from_orders(
-        spark, tables.path("lineitem"), tables.path("orders"), work_folder(spark, "features"), ORDER_LINE_COLUMNS, ORDER_KEYS
+        spark, lines_path, orders_path, work_folder(spark, "features"), ORDER_LINE_COLUMNS, ORDER_KEYS
     ).features
 
 

@@ -19,7 +19,10 @@ def features_of(sales: str, names: Sequence[str] = FEATURES, condition: str = "t
         f" AS cv_monthly_{measure}"
         for measure in measures
     )
-    medians = (f"if(isfinite(median({name})), median({name}), 0) AS median_{name}" for name in ("yoy_sales_growth", "yoy_spread_growth"))
+    medians = (
+        f"if(isfinite(median({name})), median({name}), 0) AS median_{name}"
+        for name in ("yoy_sales_growth", "yoy_spread_growth")
+    )
     return f"""
         WITH monthly AS ({monthly_sales_of(sales)}),
         totals AS (SELECT *, sum(monthly_sales_qty) OVER (PARTITION BY shop_id) AS total FROM monthly),
@@ -67,7 +70,9 @@ VARIATION_FEATURES = features_of("FROM shop_sales", VARIATION)
 ENTROPY_FEATURE = features_of("FROM shop_sales", ENTROPY)
 GROWTH_FEATURES = features_of("FROM shop_sales", GROWTH)
 UPDATED_FEATURES = eligible_features_of(MERGED_SALES)
-FEATURES_AT_CUTOFF = eligible_features_of(merged_sales_of("FROM sales_updates WHERE received_at < TIMESTAMP '2025-03-01'"))
+FEATURES_AT_CUTOFF = eligible_features_of(
+    merged_sales_of("FROM sales_updates WHERE received_at < TIMESTAMP '2025-03-01'")
+)
 
 CUSTOMER_FEATURES = eligible_features_of("""
     SELECT o_custkey AS shop_id, l_partkey AS product_id, year(l_shipdate) AS year, month(l_shipdate) AS month,

@@ -31,7 +31,7 @@ _WITH_RUNS = f"""
 
 
 def _name(cluster: str, missing: str = "") -> str:
-    return f"CASE WHEN {cluster} IS NULL THEN '{missing}' WHEN {cluster} = -1 THEN 'NOISE (-1)' ELSE 'CLUSTER ' || {cluster} END"
+    return f"if({cluster} IS NULL, '{missing}', if({cluster} = -1, 'NOISE (-1)', 'CLUSTER ' || {cluster}))"
 
 
 CURRENT_SEGMENTS = f"""{_WITH_RUNS}
@@ -44,7 +44,8 @@ PUBLISHED_PREDICTIONS = f"""{_WITH_RUNS}
     SELECT finite_features.*, {", ".join(ASSIGNMENT)} FROM finite_features LEFT JOIN latest USING (shop_id)"""
 
 _STATISTICS = ", ".join(
-    f"avg({name}) AS {name}_mean, median({name}) AS {name}_median, stddev_samp({name}) AS {name}_std" for name in FEATURES
+    f"avg({name}) AS {name}_mean, median({name}) AS {name}_median, stddev_samp({name}) AS {name}_std"
+    for name in FEATURES
 )
 
 SEGMENT_INSIGHTS = f"""{_WITH_RUNS}
@@ -55,7 +56,8 @@ SEGMENT_INSIGHTS = f"""{_WITH_RUNS}
 
 SEGMENT_SIGNATURES = f"""{_WITH_RUNS},
     population AS (FROM ({finite_values_of("scoring_features")}) JOIN latest USING (shop_id) WHERE value IS NOT NULL),
-    overall AS (SELECT feature, median(value) AS overall_median, {INTERQUARTILE_RANGE} AS spread FROM population GROUP BY ALL),
+    overall AS (
+        SELECT feature, median(value) AS overall_median, {INTERQUARTILE_RANGE} AS spread FROM population GROUP BY ALL),
     lifts AS (
         SELECT *, (cluster_median - overall_median) / spread AS lift
         FROM (SELECT latent_cluster, feature, feature_no, median(value) AS cluster_median FROM population GROUP BY ALL)
@@ -70,7 +72,8 @@ STRATEGY_COMPARISON = f"""{_WITH_RUNS}
     SELECT run_date, cluster_type, sum(cluster_size)::BIGINT AS shops,
         coalesce(sum(cluster_size) FILTER (cluster = -1), 0)::BIGINT AS noise_shops, noise_shops / shops AS noise_ratio,
         count(*) FILTER (cluster >= 0) AS clusters, min(cluster_size) FILTER (cluster >= 0) AS smallest_size,
-        median(cluster_size) FILTER (cluster >= 0) AS median_size, max(cluster_size) FILTER (cluster >= 0) AS largest_size
+        median(cluster_size) FILTER (cluster >= 0) AS median_size,
+        max(cluster_size) FILTER (cluster >= 0) AS largest_size
     FROM sizes GROUP BY run_date, cluster_type"""
 
 SEGMENT_SIZES = f"""{_WITH_RUNS}
@@ -95,7 +98,8 @@ STRENGTH_HISTOGRAM = f"""{_WITH_RUNS}
 
 SEGMENT_EXEMPLARS = f"""{_WITH_RUNS}
     SELECT cluster_type, cluster,
-        (row_number() OVER (PARTITION BY cluster_type, cluster ORDER BY strength DESC, shop_id))::INTEGER AS exemplar_rank,
+        (row_number() OVER (PARTITION BY cluster_type, cluster ORDER BY strength DESC, shop_id))::INTEGER
+            AS exemplar_rank,
         shop_id, strength
     FROM latest_labels WHERE cluster >= 0 QUALIFY exemplar_rank <= 10"""
 
@@ -142,7 +146,8 @@ SEGMENT_STABILITY = f"""{_WITH_RUNS},
             CASE WHEN shops < 2 THEN NULL WHEN bool_and(lasting = earlier AND lasting = later) THEN 1
                 ELSE (avg(lasting) - chance) / ((avg(earlier) + avg(later)) / 2 - chance) END AS adjusted_rand
         FROM partners GROUP BY run_date, cluster_type)
-    SELECT run_date, previous_run_date, cluster_type, coalesce(shops, 0) AS common_shops, adjusted_rand, noise_flip_share
+    SELECT run_date, previous_run_date, cluster_type, coalesce(shops, 0) AS common_shops,
+        adjusted_rand, noise_flip_share
     FROM (SELECT DISTINCT run_date, previous_run_date, cluster_type FROM moves)
     LEFT JOIN scores USING (run_date, cluster_type)"""
 
@@ -155,14 +160,16 @@ CLUSTER_PREDECESSORS = f"""{_WITH_RUNS},
     LEFT JOIN shared
         ON shared.run_date = later.run_date AND shared.cluster_type = later.cluster_type AND to_cluster = later.cluster
     LEFT JOIN sizes AS earlier
-        ON earlier.run_date = previous_run_date AND earlier.cluster_type = later.cluster_type AND earlier.cluster = from_cluster
+        ON earlier.run_date = previous_run_date AND earlier.cluster_type = later.cluster_type
+        AND earlier.cluster = from_cluster
     WHERE later.cluster >= 0 AND later.run_date > (SELECT min(run_date) FROM runs)
     QUALIFY row_number() OVER (
         PARTITION BY later.run_date, later.cluster_type, later.cluster ORDER BY jaccard DESC, from_cluster) = 1"""
 
 MEMBERSHIP_SPELLS = f"""{_WITH_RUNS},
     islands AS (
-        SELECT *, run_no - row_number() OVER (PARTITION BY shop_id, model_version, latent_cluster ORDER BY run_no) AS island
+        SELECT *,
+            run_no - row_number() OVER (PARTITION BY shop_id, model_version, latent_cluster ORDER BY run_no) AS island
         FROM runs JOIN calendar USING (run_date)),
     spells AS (
         SELECT shop_id, model_version, latent_cluster, island, min(run_date) AS valid_from, max(run_no) AS run_no,

@@ -100,7 +100,9 @@ ELIGIBILITY_FUNNEL = f"""
         count(*) FILTER (tenured AND NOT regular) AS failed_activity_only,
         count(*) FILTER (NOT tenured AND NOT regular) AS failed_both,
         (SELECT count(*) FROM ({ELIGIBLE_SALES})) AS eligible_rows
-    FROM (SELECT total_active_months >= 12 AS tenured, avg_active_months_per_year >= 6 AS regular FROM ({SHOP_ACTIVITY}))"""
+    FROM (
+        SELECT total_active_months >= 12 AS tenured, avg_active_months_per_year >= 6 AS regular
+        FROM ({SHOP_ACTIVITY}))"""
 
 ELIGIBILITY_BY_THRESHOLD = f"""
     WITH shops AS (

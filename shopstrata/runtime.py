@@ -24,6 +24,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No message is ever too late, so streaming state only grows and must stay off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sales compress to three bytes a row, so a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Clustering runs the same few hundred generated classes again for every model.
@@ -34,9 +39,7 @@ SESSION_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
-
-# Operators make their groups larger as they make more of them. Up to this many are too small to get a task each.
-FEW_GROUPS = 32
+GROUPS_PER_TASK = 4
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -99,9 +102,13 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group rows by an integer column with about so many values, which are dealt to the partitions in turn."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionById(groups if groups > FEW_GROUPS else min(groups, cores), number).groupBy(number)
+    """Group rows by an integer column with about so many values, which are dealt to the partitions in turn.
+
+    Once every core is busy, a few groups share a task. Sharing goes by a power of two, so that numbers which are any
+    odd stride apart still spread evenly.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, groups // GROUPS_PER_TASK)
+    return rows.repartitionById(min(groups, 1 << (tasks - 1).bit_length()), number).groupBy(number)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.months import PRODUCT_YEAR, SHOP_YEAR, SLOT_MASK, in_slots, per_slot
 from shopstrata.functions.scalars import finite_or_zero
-from shopstrata.operators.joins import restriction_to
+from shopstrata.operators.joins import SALTS, restriction_to
 from shopstrata.operators.sales import dated, monthly_rows
 from shopstrata.operators.updates import latest_updates, unkeyed
 from shopstrata.plans.sales import update_quarantine
@@ -56,7 +56,9 @@ class LatestFigures(StreamJob):
         self.quarantine = update_quarantine(spark, f"{folder}/quarantine", id_type)
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
-        latest = latest_updates(stream.dropDuplicates(["update_id"]), F.count("*").alias("versions"))
+        # Streams drop repeats only after shuffling them, so a flood of one message is first thinned under a salt.
+        thinned = stream.withColumn("salt", F.spark_partition_id() % SALTS).dropDuplicates(["update_id", "salt"])
+        latest = latest_updates(thinned.dropDuplicates(["update_id"]), F.count("*").alias("versions"))
         return {
             "figures": Sink(latest, lambda changed, _: self.figures.upsert(changed)),
             "quarantine": Sink(unkeyed(stream), lambda messages, _: self.quarantine.upsert(messages.distinct())),
@@ -66,8 +68,8 @@ class LatestFigures(StreamJob):
 class MonthlySales(StreamJob):
     """Keeps every shop's monthly quantity and exact number of products.
 
-    Because no month ever closes, its products must be remembered for good. That is too much for a state store, so they
-    are kept in the table ``seen``, as a mask of months per shop, year and product. A batch reads only its own years.
+    Because no month ever closes, its products must be remembered for good. As streaming state they would take an entry
+    per sales row; the table ``seen`` takes one per shop, year and product, and a batch reads only its own years of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):

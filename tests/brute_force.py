@@ -18,7 +18,9 @@ def nearest(query_ids, queries, ids, points, k, skip_self=False) -> list[tuple]:
     """``(query id, rank, neighbour id, distance)``; ``ids`` must be ascending."""
     rows = []
     for query_id, distances in zip(query_ids, distance_matrix(queries, points), strict=True):
-        order = [row for row in np.argsort(distances, kind="stable")[: k + 1] if not (skip_self and ids[row] == query_id)]
+        order = [
+            row for row in np.argsort(distances, kind="stable")[: k + 1] if not (skip_self and ids[row] == query_id)
+        ]
         rows += [(query_id, rank, ids[row], distances[row]) for rank, row in enumerate(order[:k], 1)]
     return rows
 

@@ -26,15 +26,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, tolerance: float = 1e-9) -> None:
     """Same names, types and rows. Floating-point values may differ by the tolerance; null and NaN are not the same."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in floats_last]) for table in (actual, expected))
+    actual, expected = (
+        table.sort_by([(field.name, "ascending") for field in floats_last]) for table in (actual, expected)
+    )
     for field in floats_last:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert found.is_null().equals(wanted.is_null()), f"nulls differ in {field.name}"
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance, err_msg=field.name)
+            np.testing.assert_allclose(
+                found.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance, err_msg=field.name
+            )
         else:
             assert found.equals(wanted), f"values differ in {field.name}"
 
@@ -66,7 +70,9 @@ def as_arrays(vectors: DataFrame) -> tuple[list, np.ndarray]:
 def as_vectors(spark: SparkSession, ids: list, points: np.ndarray) -> DataFrame:
     """``shop_id, vector`` in a shuffled order."""
     order = np.random.default_rng(0).permutation(len(ids))
-    table = pa.table({"shop_id": ids or pa.array([], pa.int64()), "vector": pa.array(points.tolist(), pa.list_(pa.float64()))})
+    table = pa.table(
+        {"shop_id": ids or pa.array([], pa.int64()), "vector": pa.array(points.tolist(), pa.list_(pa.float64()))}
+    )
     return spark.createDataFrame(table.take(order))
 
 

@@ -101,7 +101,8 @@ def update_rows() -> list[tuple]:
     random, rows = np.random.default_rng(2), []
     for update_id in random.permutation(900).tolist():
         received = datetime(2025, 3, 1) + timedelta(microseconds=int(random.integers(-4, 4)))
-        key = int(random.integers(0, 66)) * 2**33, int(random.integers(2)), _pick(random, [2022, 2025]), int(random.integers(1, 13))
+        shop, product = int(random.integers(0, 66)) * 2**33, int(random.integers(2))
+        key = shop, product, _pick(random, [2022, 2025]), int(random.integers(1, 13))
         rows.append((update_id, received, *_spoiled(random, (*key, int(random.integers(-4, 40)) / 4))))
     return [*rows, *rows[::7], (1000, datetime(2025, 2, 1), 0, 1, 2022, 1, math.nan)]
 
@@ -120,12 +121,22 @@ def feature_rows(shops: range, seed: int) -> list[tuple]:
 def history_rows() -> list[tuple]:
     """Runs that miss shops, share none or one, are all noise, only renumber their clusters, or were loaded twice."""
     random, rows = np.random.default_rng(3), []
-    runs = [(range(150), "m"), (range(150), "m"), (range(200, 230), "M"), (range(229, 240), "m "), (range(180), "m"), (range(180), "m")]
+    runs = [
+        (range(150), "m"),
+        (range(150), "m"),
+        (range(200, 230), "M"),
+        (range(229, 240), "m "),
+        (range(180), "m"),
+        (range(180), "m"),
+    ]
     for number, (shops, version) in enumerate(runs):
         for shop in (shop for shop in shops if shop == 229 or random.random() < 0.9):
             latent = 40 if shop == 11 else _pick(random, [-1, 0, 0, 0, shop % 3, shop % 3])
             raw = -1 if number < 3 else (shop + number) % 4
-            strengths = [0.0 if label < 0 else _pick(random, [1.0, 1.0, 0.3, 0.7, 1e-9, random.random()]) for label in (latent, raw)]
+            strengths = [
+                0.0 if label < 0 else _pick(random, [1.0, 1.0, 0.3, 0.7, 1e-9, random.random()])
+                for label in (latent, raw)
+            ]
             rows.append((shop, date(2020, 1 + number, 1), version, latent, strengths[0], raw, strengths[1]))
     return [*rows[::5], *reversed(rows)]
 
@@ -135,7 +146,12 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
     random = np.random.default_rng(4)
     lines = [HEADER, *(text for text, _ in EXPORT_LINES)]
     order_lines = [
-        (int(random.integers(40)), _pick(random, [None, 1, 2, 3]), _pick(random, [*_NOT_FINITE, 1.0, 2.5, 9.0, 9.0]), shipped)
+        (
+            int(random.integers(40)),
+            _pick(random, [None, 1, 2, 3]),
+            _pick(random, [*_NOT_FINITE, 1.0, 2.5, 9.0, 9.0]),
+            shipped,
+        )
         for month in range(1, 13)
         for shipped in [None, datetime(1999, month, 1), datetime(2000, month, 1) - timedelta(seconds=1)] * 9
     ]
@@ -146,8 +162,14 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
         "shop_features": (feature_rows(range(160), 5), features_schema()),
         "scoring_features": ([(11, *[None] * len(FEATURES)), *feature_rows(range(30, 220), 6)], features_schema()),
         "segment_history": (history_rows(), history_schema()),
-        "orders": ([(order, order % 7 or None) for order in range(35)], {"o_orderkey": "bigint", "o_custkey": "bigint"}),
-        "lineitem": (order_lines, {"l_orderkey": "bigint", "l_partkey": "bigint", "l_quantity": "double", "l_shipdate": "timestamp_ntz"}),
+        "orders": (
+            [(order, order % 7 or None) for order in range(35)],
+            {"o_orderkey": "bigint", "o_custkey": "bigint"},
+        ),
+        "lineitem": (
+            order_lines,
+            {"l_orderkey": "bigint", "l_partkey": "bigint", "l_quantity": "double", "l_shipdate": "timestamp_ntz"},
+        ),
     }
     for name, (rows, schema) in tables.items():
         write_rows(folder / f"{name}.parquet", [] if empty else rows, schema)
@@ -155,6 +177,8 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
     scaler = [(name, number, random.random(), 0.5 + random.random()) for number, name in enumerate(FEATURES, 1)]
     write_rows(folder / "stored_scaler.parquet", scaler[::-1], SCALER_SCHEMA)
     tensors = Network.fresh(len(FEATURES), 5, seed=0).tensors
-    network = [(name, tensor.shape, tensor.ravel() + random.random(tensor.size) / 10) for name, tensor in tensors.items()]
+    network = [
+        (name, tensor.shape, tensor.ravel() + random.random(tensor.size) / 10) for name, tensor in tensors.items()
+    ]
     write_rows(folder / "stored_network.parquet", network, TENSORS_SCHEMA)
     return str(folder)

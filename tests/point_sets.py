@@ -10,8 +10,13 @@ TINY_BUDGET = Budget(block_points=64, task_probes=128, grid_cells=4, graph_rows=
 def blobs() -> np.ndarray:
     """Groups of unequal size and density on a thin background, one of them far away, and a wild outlier."""
     random = np.random.default_rng(1)
-    groups = [random.normal(random.uniform(-6, 6, 3), spread, (size, 3)) for size, spread in ((250, 1), (90, 0.2), (60, 0.5), (40, 0.1))]
-    return random.permutation(np.vstack([*groups, random.uniform(-10, 10, (60, 3)), random.normal(500, 1, (30, 3)), [[1e9, 0, 0]]]))
+    groups = [
+        random.normal(random.uniform(-6, 6, 3), spread, (size, 3))
+        for size, spread in ((250, 1), (90, 0.2), (60, 0.5), (40, 0.1))
+    ]
+    return random.permutation(
+        np.vstack([*groups, random.uniform(-10, 10, (60, 3)), random.normal(500, 1, (30, 3)), [[1e9, 0, 0]]])
+    )
 
 
 def lattice() -> np.ndarray:
@@ -25,12 +30,15 @@ def hot_point() -> np.ndarray:
     random = np.random.default_rng(3)
     copies = np.tile([[0.0, 1.0], [-0.0, 1.0]], (80, 1))
     almost = copies[:20] + random.normal(0, 1e-12, (20, 2))
-    return random.permutation(np.vstack([copies, almost, random.normal(0, 1, (200, 2)), random.normal(6, 0.3, (100, 2))]))
+    return random.permutation(
+        np.vstack([copies, almost, random.normal(0, 1, (200, 2)), random.normal(6, 0.3, (100, 2))])
+    )
 
 
 def many_dimensions() -> np.ndarray:
     random = np.random.default_rng(4)
-    return random.lognormal(0, 0.3, (400, 1)) * (random.normal(0, 2, (4, 29))[random.integers(4, size=400)] + random.normal(0, 0.4, (400, 29)))
+    sizes, centres = random.lognormal(0, 0.3, (400, 1)), random.normal(0, 2, (4, 29))
+    return sizes * (centres[random.integers(4, size=400)] + random.normal(0, 0.4, (400, 29)))
 
 
 POINT_SETS = [blobs, lattice, hot_point, many_dimensions]
@@ -43,4 +51,6 @@ def ids_for(points: np.ndarray) -> list[int]:
 
 def queries_for(points: np.ndarray) -> np.ndarray:
     """Training points themselves, points between them, a crowd at one spot, and one far from everything."""
-    return np.vstack([points[:60], (points[:80] + points[80:160]) / 2, np.tile(points[0] + 0.5, (150, 1)), points[:1] + 1e4])
+    return np.vstack(
+        [points[:60], (points[:80] + points[80:160]) / 2, np.tile(points[0] + 0.5, (150, 1)), points[:1] + 1e4]
+    )

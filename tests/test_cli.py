@@ -28,7 +28,8 @@ def test_the_four_jobs_one_by_one_equal_a_full_run(spark, small_data, tmp_path):
             script.result()
 
     stepwise, at_once = (
-        read_table(spark, OutputFolder(folder).predictions, predictions_schema()) for folder in (output, f"{run}/output")
+        read_table(spark, OutputFolder(folder).predictions, predictions_schema())
+        for folder in (output, f"{run}/output")
     )
     assert_same_table(stepwise, at_once, tolerance=0)
     assert not at_once.where("raw_cluster > 0").isEmpty()

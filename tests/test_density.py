@@ -64,7 +64,9 @@ def test_hierarchy_labels_and_scores_equal_brute_force(fitted, case):
     assert settings.budget is DEFAULT_BUDGET or fit.hierarchy.bound > 2 * settings.budget.graph_rows
 
 
-@pytest.mark.parametrize(("make", "k", "budget"), [(hot_point, 10, DEFAULT_BUDGET), (lattice, 1, DEFAULT_BUDGET), (blobs, 8, TINY_BUDGET)])
+@pytest.mark.parametrize(
+    ("make", "k", "budget"), [(hot_point, 10, DEFAULT_BUDGET), (lattice, 1, DEFAULT_BUDGET), (blobs, 8, TINY_BUDGET)]
+)
 def test_tree_is_minimal(spark, monkeypatch, make, k, budget):
     monkeypatch.setattr(reachability, "SCOUTING_BLOCKS", 2)
     points, ids = make(), ids_for(make())
@@ -80,19 +82,25 @@ def test_example_worked_by_hand(spark, tmp_path):
 
     fit.model.save(str(tmp_path))
     saved = file_times(tmp_path)
-    scored = DensityModel.load(spark, str(tmp_path)).assign(as_vectors(spark, list("xyz"), np.array([[2.0], [9], [40]])))
+    scored = DensityModel.load(spark, str(tmp_path)).assign(
+        as_vectors(spark, list("xyz"), np.array([[2.0], [9], [40]]))
+    )
     assert rows_of(scored) == [("x", 0, 1.0), ("y", 0, 0.375), ("z", -1, 0.0)]
     assert file_times(tmp_path) == saved
 
 
-@pytest.mark.parametrize("points", [np.zeros((0, 2)), np.eye(4), np.eye(5), np.ones((30, 2))], ids=["none", "few", "root", "equal"])
+@pytest.mark.parametrize(
+    "points", [np.zeros((0, 2)), np.eye(4), np.eye(5), np.ones((30, 2))], ids=["none", "few", "root", "equal"]
+)
 def test_without_a_split_all_shops_are_noise(spark, tmp_path, points):
     vectors = as_vectors(spark, ids_for(points), points)
     fit = DensityClustering(5).fit(vectors)
     fit.model.save(str(tmp_path))
     assert rows_of(fit.labels) == [(shop, -1) for shop in ids_for(points)]
     assert_same_hierarchy(rows_of(fit.hierarchy.report()), brute_force.Hdbscan(points, 5))
-    assert rows_of(DensityModel.load(spark, str(tmp_path)).assign(vectors)) == [(shop, -1, 0.0) for shop in ids_for(points)]
+    assert rows_of(DensityModel.load(spark, str(tmp_path)).assign(vectors)) == [
+        (shop, -1, 0.0) for shop in ids_for(points)
+    ]
 
 
 @pytest.mark.parametrize("shops", [0, 1])
@@ -142,7 +150,9 @@ class TestOnStoredEmbeddings:
         ids, later = as_arrays(Tables(spark, medium_data).embeddings("scoring_vectors"))
         assert_same_hierarchy(results(clusters.cluster_hierarchy), expected)
         assert results(clusters.density_clusters) == list(zip(shops[0], expected.labels, strict=True))
-        assert results(clusters.assign_new_shops) == [(shop, *score) for shop, score in zip(ids, expected.assign(later), strict=True)]
+        assert results(clusters.assign_new_shops) == [
+            (shop, *score) for shop, score in zip(ids, expected.assign(later), strict=True)
+        ]
 
     def test_noise_is_told_its_nearest_segment(self, results, shops):
         ids, points = np.array(shops[0]), shops[1]

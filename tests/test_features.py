@@ -18,7 +18,9 @@ from tests.comparing import assert_same_table, file_times, physical_plan, rows_o
 
 
 def months(shop, years, last_month, quantity, products=(1,)):
-    return [(shop, item, year, month, quantity) for year in years for month in range(1, last_month + 1) for item in products]
+    return [
+        (shop, item, year, month, quantity) for year in years for month in range(1, last_month + 1) for item in products
+    ]
 
 
 SALES = [
@@ -73,7 +75,11 @@ def test_features_worked_by_hand(built, expected):
 
 @pytest.mark.parametrize(
     ("rule", "shops"),
-    [(EligibilityRule(), [1, 2, 5, 6]), (EligibilityRule(0.9, 6.5), [1, 3, 6]), (EligibilityRule(1, 4), [1, 2, 4, 5, 6])],
+    [
+        (EligibilityRule(), [1, 2, 5, 6]),
+        (EligibilityRule(0.9, 6.5), [1, 3, 6]),
+        (EligibilityRule(1, 4), [1, 2, 4, 5, 6]),
+    ],
 )
 def test_thresholds_are_inclusive_and_may_be_fractions(sales, rule, shops):
     renamed = sales.selectExpr("shop_id AS outlet", "year AS y", "month AS m")
@@ -89,18 +95,25 @@ def test_rounding_is_that_of_numpy(spark):
 
 
 def test_job_reads_csv_with_other_names_and_text_ids(spark, sales, tmp_path):
-    source = sales.selectExpr("sales_qty AS `cases sold`", "month", "year", "'00' || shop_id AS outlet", "string(product_id) AS sku")
+    source = sales.selectExpr(
+        "sales_qty AS `cases sold`", "month", "year", "'00' || shop_id AS outlet", "string(product_id) AS sku"
+    )
     write_csv(source, str(tmp_path / "sales"))
     columns = SalesColumns(shop="outlet", product="sku", quantity="cases sold")
-    prepared = prepare_features(spark, str(tmp_path / "sales"), str(tmp_path / "features"), columns=columns, id_type="string")
-    assert (prepared.rows_before, prepared.shops_before, prepared.rows_after, prepared.shops_after) == (len(SALES), 11, 66, 4)
+    prepared = prepare_features(
+        spark, str(tmp_path / "sales"), str(tmp_path / "features"), columns=columns, id_type="string"
+    )
+    assert (prepared.rows_before, prepared.shops_before) == (len(SALES), 11)
+    assert (prepared.rows_after, prepared.shops_after) == (66, 4)
     stored = read_table(spark, str(tmp_path / "features"), features_schema("string"))
     assert_same_table(stored, eligible_features(sales).withColumn("shop_id", F.expr("'00' || shop_id")), tolerance=0)
 
 
 def test_job_names_a_missing_column(spark, small_data, tmp_path):
     with pytest.raises(SchemaError, match="cases"):
-        prepare_features(spark, f"{small_data}/shop_sales.parquet", str(tmp_path), columns=SalesColumns(quantity="cases"))
+        prepare_features(
+            spark, f"{small_data}/shop_sales.parquet", str(tmp_path), columns=SalesColumns(quantity="cases")
+        )
 
 
 def test_features_take_one_scan_and_stay_in_the_jvm(spark, small_data):
@@ -132,6 +145,8 @@ def test_estimated_assortment_is_close(spark, medium_data):
 
 
 def test_estimate_of_a_huge_assortment_ignores_repeats_and_partitioning(spark):
-    sales = spark.range(0, 60_000, 1, 1).selectExpr("1 AS shop_id", "id AS product_id", "1 AS year", "1 AS month", "0D AS sales_qty")
+    sales = spark.range(0, 60_000, 1, 1).selectExpr(
+        "1 AS shop_id", "id AS product_id", "1 AS year", "1 AS month", "0D AS sales_qty"
+    )
     [once], [repeated] = (approx_monthly_sales(rows).collect() for rows in (sales, sales.union(sales).repartition(5)))
     assert once == repeated and once.approx_unique_products == pytest.approx(60_000, rel=0.03)

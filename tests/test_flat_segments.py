@@ -43,7 +43,9 @@ def log_densities(points: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def test_kmeans_is_converged_competitive_and_repeatable(spark, medium_data, shops):
     ids, points = shops
-    found_ids, labels, distances = map(np.array, zip(*rows_of(clusters.kmeans_segments(spark, medium_data)), strict=True))
+    found_ids, labels, distances = map(
+        np.array, zip(*rows_of(clusters.kmeans_segments(spark, medium_data)), strict=True)
+    )
     to_means = distance_matrix(points, np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)]))
     assert found_ids.tolist() == ids and in_order_of_first_shop(labels)
     assert distances == pytest.approx(to_means[np.arange(len(ids)), labels])

@@ -66,7 +66,9 @@ def test_training_labels(results, trained):
 
 
 def test_scoring_uses_the_training_statistics(results, tables, trained):
-    ids, latent, raw = both_spaces(tables.scoring_features(), tables.representation(), RobustScaler.fit(tables.training_features()))
+    ids, latent, raw = both_spaces(
+        tables.scoring_features(), tables.representation(), RobustScaler.fit(tables.training_features())
+    )
     features = {row[0]: tuple(row) for row in tables.scoring_features().collect()}
     scores = zip(ids, trained[1].assign(latent), trained[2].assign(raw), strict=True)
     assert results(clusters.score_shops) == [(*features[shop], *first, *second) for shop, first, second in scores]
@@ -90,7 +92,9 @@ def test_learned_segments_are_the_clusters_of_the_learned_embeddings(results, tr
 def test_full_run_scores_the_baseline_exactly(results, tables):
     features = eligible_features(tables.sales()).checkpoint()
     ids, raw = as_arrays(RobustScaler.fit(features).vectors(features))
-    assert [(row[0], row[3:]) for row in results(clusters.run_segmentation)] == list(zip(ids, Hdbscan(raw, 50).assign(raw), strict=True))
+    assert [(row[0], row[3:]) for row in results(clusters.run_segmentation)] == list(
+        zip(ids, Hdbscan(raw, 50).assign(raw), strict=True)
+    )
 
 
 def test_a_stopped_run_on_text_ids_resumes_where_it_failed(spark, small_data, tmp_path):
@@ -104,14 +108,17 @@ def test_a_stopped_run_on_text_ids_resumes_where_it_failed(spark, small_data, tm
         replace(run, report=lambda *_: 1 / 0).run()
     assert (folder / "models/latent_clusters").exists() and not (folder / "models/raw_clusters").exists()
     assert not (folder / "output").exists()
-    finished = file_times(folder / "features.csv") | file_times(folder / "models/network") | file_times(folder / "models/scaler")
+    finished = file_times(folder / "features.csv")
+    finished |= file_times(folder / "models/network") | file_times(folder / "models/scaler")
     run.run()
     assert finished.items() <= file_times(folder).items()
 
     predictions = run.predictions()
     ids, latent, raw = both_spaces(predictions, ModelFolder(str(folder / "models")).load_representation(spark))
     scores = zip(ids, Hdbscan(latent, 8).assign(latent), Hdbscan(raw, 8).assign(raw), strict=True)
-    assert rows_of(predictions.select("shop_id", *ASSIGNMENT)) == [(shop, *first, *second) for shop, first, second in scores]
+    assert rows_of(predictions.select("shop_id", *ASSIGNMENT)) == [
+        (shop, *first, *second) for shop, first, second in scores
+    ]
     labels = Hdbscan(raw, 8).labels
     baseline = labels.max() + 1, (labels < 0).sum()
     assert rows_of(run.progress()) == [
@@ -143,10 +150,14 @@ def test_rescoring_reports_moves_and_repeats_without_effect(spark, small_data, t
     new_ids, new = as_arrays(representation.embed(eligible_features(merge_updates(sales, updates))))
     model = Hdbscan(old, 8)
     before, after = dict(zip(old_ids, model.labels, strict=True)), dict(zip(new_ids, model.assign(new), strict=True))
-    assert sorted(row[:4] for row in moves) == [(shop, before.get(shop), *after.get(shop, (None, None))) for shop in sorted(before | after)]
+    assert sorted(row[:4] for row in moves) == [
+        (shop, before.get(shop), *after.get(shop, (None, None))) for shop in sorted(before | after)
+    ]
     for row in moves:
         changed = "moved" if row.old_cluster != row.new_cluster else "same"
-        assert row.status == ("new" if row.shop_id not in before else "dropped" if row.shop_id not in after else changed)
+        assert row.status == (
+            "new" if row.shop_id not in before else "dropped" if row.shop_id not in after else changed
+        )
     assert {row.status for row in assignments.rescore(sales, updates).collect()} == {"same"}
     assert rows_of(assignments.table.read()) == [(shop, *score) for shop, score in after.items()]
     assert file_times(Path(assignments.model.root)) == model_files
@@ -154,7 +165,10 @@ def test_rescoring_reports_moves_and_repeats_without_effect(spark, small_data, t
 
 def test_survival_follows_renumbered_split_and_dissolved_segments(spark):
     original, other = [0, 0, 0, 0, 1, 1, 1, 1, 2, 2, -1, -1], [5, 5, 5, 5, 3, 3, 4, 4, -1, -1, -1, 5]
-    tables = (small_table(spark, enumerate(labels), {"shop_id": "bigint", "cluster": "int"}) for labels in (original, [*other, 5]))
+    tables = (
+        small_table(spark, enumerate(labels), {"shop_id": "bigint", "cluster": "int"})
+        for labels in (original, [*other, 5])
+    )
     index = pytest.approx(adjusted_rand(original, other))
     assert rows_of(stability.segment_survival(*tables)) == [
         (-1, 2, -1, 1, 0.25, False, index),
@@ -169,6 +183,10 @@ def test_repeating_a_training_reproduces_every_segment(spark, small_data):
     retrained = stability.retrain_stability(features, features.repartition(3), BRIEF_TRAINING, SMALL_CLUSTERS).collect()
     assert len(retrained) > 1 and {(row.jaccard, row.adjusted_rand) for row in retrained} == {(1, 1)}
     reseeded = stability.seed_stability(features, [42, 42, 7], BRIEF_TRAINING, SMALL_CLUSTERS).collect()
-    assert {(row.latent_cluster, row.shops) for row in reseeded} == {(row.latent_cluster, row.common_shops) for row in retrained}
-    assert all(row.recovered_by >= 1 and row.mean_jaccard == pytest.approx((1 + row.min_jaccard) / 2) for row in reseeded)
+    assert {(row.latent_cluster, row.shops) for row in reseeded} == {
+        (row.latent_cluster, row.common_shops) for row in retrained
+    }
+    assert all(
+        row.recovered_by >= 1 and row.mean_jaccard == pytest.approx((1 + row.min_jaccard) / 2) for row in reseeded
+    )
     assert min(row.min_jaccard for row in reseeded) < 1

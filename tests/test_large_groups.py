@@ -47,9 +47,12 @@ def test_salting_spreads_identical_rows(spark, facts, lookup, monkeypatch):
 def test_positions_and_running_totals_cross_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        rows = spark.range(2000).selectExpr("if(id < 700, 0, id % 5) AS key", "id * 7919 % 2000 AS place", "id % 3 AS amount")
-        numbered = with_position(rows, ["key", "place"], "position").toArrow().to_pandas().sort_values(["key", "place"])
-        totals = with_running_totals(rows, ["key"], "place", ["amount"]).toArrow().to_pandas().sort_values(["key", "place"])
+        rows = spark.range(2000).selectExpr(
+            "if(id < 700, 0, id % 5) AS key", "id * 7919 % 2000 AS place", "id % 3 AS amount"
+        )
+        order = ["key", "place"]
+        numbered = with_position(rows, order, "position").toArrow().to_pandas().sort_values(order)
+        totals = with_running_totals(rows, ["key"], "place", ["amount"]).toArrow().to_pandas().sort_values(order)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert numbered.position.tolist() == list(range(1, 2001))

@@ -40,14 +40,22 @@ def test_searches_equal_brute_force_to_the_bit(searched, case):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.integers(0, 10**6), st.integers(1, 12), st.integers(1, 20), st.sampled_from([1e-9, 1, 1e6]), st.sampled_from([0, 1e6]))
+@given(
+    st.integers(0, 10**6),
+    st.integers(1, 12),
+    st.integers(1, 20),
+    st.sampled_from([1e-9, 1, 1e6]),
+    st.sampled_from([0, 1e6]),
+)
 def test_scan_of_one_block_never_misses_a_neighbour(seed, dimensions, k, scale, offset):
     random = np.random.default_rng(seed)
     points, queries = np.split(np.round(random.standard_cauchy((200, dimensions)), seed % 3) * scale + offset, [160])
     query, point, distance = NearestScan(TiledBlock(points, 8), queries, np.full(40, np.inf), k, 0).pairs()
     exact = brute_force.distance_matrix(queries, points)
     assert np.array_equal(distance, exact[query, point])
-    assert set(zip(*np.nonzero(exact <= np.sort(exact)[:, [k - 1]]), strict=True)) <= set(zip(query, point, strict=True))
+    assert set(zip(*np.nonzero(exact <= np.sort(exact)[:, [k - 1]]), strict=True)) <= set(
+        zip(query, point, strict=True)
+    )
 
 
 @pytest.mark.parametrize("shops", [0, 1, 3])
@@ -72,7 +80,8 @@ def test_a_hot_point_is_one_row_and_blocks_stay_near_their_budget(spark):
     index = ShopIndex.build(as_vectors(spark, ids_for(points), points), 5, TINY_BUDGET)
     [hot] = index.points.table.where("shops > 1").collect()
     assert (hot.shops, len(hot["keys"])) == (160, 5)
-    assert max(count for _, count in index.points.table.groupBy("block").count().collect()) <= 2 * TINY_BUDGET.block_points
+    blocks = index.points.table.groupBy("block").count().collect()
+    assert max(count for _, count in blocks) <= 2 * TINY_BUDGET.block_points
 
 
 @pytest.mark.parametrize("broken", [None, [1.0], [1.0, None], [1.0, float("nan")]])
@@ -84,7 +93,9 @@ def test_broken_vectors_are_refused(spark, broken):
 
 def test_similar_shops_on_the_stored_embeddings(spark, medium_data):
     ids, points = as_arrays(Tables(spark, medium_data).embeddings())
-    assert rows_of(neighbors.similar_shops(spark, medium_data)) == brute_force.nearest(ids, points, ids, points, 10, True)
+    assert rows_of(neighbors.similar_shops(spark, medium_data)) == brute_force.nearest(
+        ids, points, ids, points, 10, True
+    )
 
 
 def test_only_shops_absent_from_training_get_training_neighbours(spark, odd_data):
@@ -97,7 +108,8 @@ def test_only_shops_absent_from_training_get_training_neighbours(spark, odd_data
 def test_approximate_search_keeps_its_bound_and_finds_most_neighbours(spark, large_data):
     tables = Tables(spark, large_data)
     ids, points = as_arrays(tables.scaler().vectors(tables.training_features()))
-    found = neighbors.approx_similar_shops(spark, large_data).toArrow().to_pandas().sort_values(["shop_id", "neighbor_rank"])
+    found = neighbors.approx_similar_shops(spark, large_data).toArrow().to_pandas()
+    found = found.sort_values(["shop_id", "neighbor_rank"])
     distance = found.distance.to_numpy().reshape(len(ids), 10)
     partner = np.searchsorted(ids, found.neighbor_id).reshape(len(ids), 10)
     checked = np.arange(0, len(ids), 40)

@@ -21,7 +21,9 @@ def table(spark):
 
 
 def assert_within_rank_error(estimate: float, values: np.ndarray, share: float) -> None:
-    ranks = np.clip([math.floor((share - 0.001) * len(values)), math.ceil((share + 0.001) * len(values)) + 1], 1, len(values))
+    ranks = np.clip(
+        [math.floor((share - 0.001) * len(values)), math.ceil((share + 0.001) * len(values)) + 1], 1, len(values)
+    )
     low, high = np.sort(values)[ranks - 1]
     assert low <= estimate <= high
 
@@ -47,7 +49,8 @@ def test_approximate_statistics_load_as_a_scaler(spark, table, tmp_path):
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark, large_data):
-    shops, found = run_sql("FROM shop_features", large_data).to_pandas(), features.approx_robust_scaler(spark, large_data).collect()
+    shops = run_sql("FROM shop_features", large_data).to_pandas()
+    found = features.approx_robust_scaler(spark, large_data).collect()
     assert {row.feature for row in found} == set(FEATURES)
     for row in found:
         values = shops[row.feature][np.isfinite].to_numpy()
@@ -59,7 +62,8 @@ def test_approximate_quartiles_keep_their_rank_error(spark, large_data):
 @pytest.mark.parametrize("data", ["large_data", "odd_data"])
 def test_approximate_profile_has_exact_moments_and_close_medians(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    shops, found = run_sql(PUBLISHED_PREDICTIONS, data_dir).to_pandas(), reports.approx_segment_profile(spark, data_dir).collect()
+    shops = run_sql(PUBLISHED_PREDICTIONS, data_dir).to_pandas()
+    found = reports.approx_segment_profile(spark, data_dir).collect()
     assert len(found) == len(FEATURES) * sum(shops[strategy].nunique() for strategy in STRATEGIES)
     for row in found:
         values = shops.loc[shops[row.cluster_type] == row.cluster, row.feature].dropna()

@@ -52,11 +52,14 @@ def test_features_from_exports_join_a_shop_across_files_and_keep_its_id(spark, t
 
 
 def test_csv_returns_awkward_ids_and_numbers_unchanged(spark, tmp_path):
-    ids = [" a", "a ", " ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a", "a\rb", "a\r", "a\nb", "﻿a", "\ta", "id", "x" * 50_000, None]
+    spaced, quoted = [" a", "a ", " ", "\ta", "a\rb", "a\r", "a\nb"], ["a,b", '"', '""', 'a"b', "\\", '\\"']
+    ids = [*spaced, *quoted, "#a", "\ufeffa", "id", "x" * 50_000, None]
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, math.inf, None] * 3
     table = small_table(spark, zip(ids, numbers, strict=True), {"id": "string", "number": "double"})
     assert rows_of(write_csv(table, str(tmp_path))) == rows_of(table)
-    assert rows_of(read_table(spark, str(tmp_path), {"number": "double", "id": "string"})) == rows_of(table.select("number", "id"))
+    assert rows_of(read_table(spark, str(tmp_path), {"number": "double", "id": "string"})) == rows_of(
+        table.select("number", "id")
+    )
 
 
 def test_a_missing_or_non_numeric_column_is_named(spark, tmp_path):

@@ -76,9 +76,15 @@ def test_exports_are_loaded_once(spark, tmp_path, run_with_a_stop):
 
     def deliver(part):
         for name in "ab":
-            (landing / f"{name}{part}.csv").write_bytes("\n".join([HEADER, *(text for text, _ in EXPORT_LINES[part::3])]).encode())
-
-    job = run_with_a_stop(lambda: ExportIngest(spark, str(tmp_path / "job")), lambda: scan_files(landing_reader(spark), str(landing)), deliver)
+            (landing / f"{name}{part}.csv").write_bytes(
+                "\n".join([HEADER, *(text for text, _ in EXPORT_LINES[part::3])]).encode()
+            )
+
+    job = run_with_a_stop(
+        lambda: ExportIngest(spark, str(tmp_path / "job")),
+        lambda: scan_files(landing_reader(spark), str(landing)),
+        deliver,
+    )
     at_once = Export.read(spark, str(landing))
     assert rows_of(job.sales.read()) == rows_of(at_once.sales())
     assert rows_of(job.quarantine.read()) == rows_of(at_once.quarantine())
@@ -136,5 +142,9 @@ def test_live_segment_sizes(feed):
     segments = {}
     for _, _, version, label, strength, *_ in {row[0]: row for row in sorted(history_rows())}.values():
         segments.setdefault((version, label), []).append(strength)
-    expected = [(*segment, len(strengths), sum(strengths) / len(strengths)) for segment, strengths in sorted(segments.items())]
-    assert rows_of(feed(LiveSegmentSizes, history_rows(), history_schema()).sizes()) == list(map(pytest.approx, expected))
+    expected = [
+        (*segment, len(strengths), sum(strengths) / len(strengths)) for segment, strengths in sorted(segments.items())
+    ]
+    assert rows_of(feed(LiveSegmentSizes, history_rows(), history_schema()).sizes()) == list(
+        map(pytest.approx, expected)
+    )

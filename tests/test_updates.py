@@ -19,7 +19,9 @@ def test_sales_merge_in_any_batches(spark, odd_data, tmp_path):
     for batch in (2, 0, 1, 2):
         store.merge(tables.updates().where(F.col("update_id") % 3 == batch))
     assert_matches_sql(store.table.read().drop("received_at"), MERGED_SALES, odd_data)
-    assert_matches_sql(store.quarantine.read(), f"SELECT DISTINCT * FROM sales_updates WHERE NOT ({IS_KEYED})", odd_data)
+    assert_matches_sql(
+        store.quarantine.read(), f"SELECT DISTINCT * FROM sales_updates WHERE NOT ({IS_KEYED})", odd_data
+    )
 
 
 def test_refreshed_features_equal_a_rebuild_and_leave_stored_rows_alone(spark, odd_data, tmp_path):

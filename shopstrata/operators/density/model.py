@@ -118,7 +118,7 @@ class DensityFit:
 
         clustered = self.model.points.select("keys", "cluster").regridded(f"cluster != {NOISE}")
         join = NearestJoin(clustered, 1, carried={"cluster": np.int32})
-        return join.of_shops(vectors, closest, "nearest_cluster int, distance double").drop("vector")
+        return join.of_shops(vectors, closest, "nearest_cluster int, distance double")
 
 
 @dataclass(frozen=True)

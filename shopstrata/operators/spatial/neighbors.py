@@ -5,6 +5,7 @@
 3. The shortlists are merged among the queries of the first step, which are handed to the caller's code.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -155,12 +156,18 @@ class NearestJoin:
         return self._finish(steps, started, count, summarize, added)
 
     def of_shops(self, vectors: DataFrame, summarize: Summarize, added: str) -> DataFrame:
-        """Ask for other shops, given as ``shop_id`` and the array ``vector``."""
+        """Ask for other shops, given as ``shop_id`` and the array ``vector``.
+
+        Shops with equal vectors ask together, under enough salts that neither their lists nor their queries are many.
+        """
         grid = self.points.grid
-        queries, count, _ = packed_vectors(vectors.select(SHOP_ID, "vector"), grid.dimensions)
-        steps, probes = self._steps(queries), queries.withColumn("blocks", F.array(grid.block_of("vector", SHOP_ID)))
+        shops, count, _ = packed_vectors(vectors.select(SHOP_ID, "vector"), grid.dimensions)
+        salt = F.expr(f"pmod(hash({SHOP_ID}), {math.isqrt(count) + 1})")
+        queries = shops.groupBy("vector", salt).agg(F.collect_list(SHOP_ID).alias("ids")).select("vector", "ids")
+        steps, probes = self._steps(queries), queries.withColumn("blocks", F.array(grid.block_of("vector", "ids")))
         started = self._searched.meet(probes, count, steps.start, extended(queries.schema, _STARTED))
-        return self._finish(steps, started, count, summarize, added)
+        answered = self._finish(steps, started, count, summarize, added)
+        return answered.select(F.explode("ids").alias(SHOP_ID), "*").drop("vector", "ids")
 
     @property
     def _searched(self) -> BlockedPoints:
@@ -178,9 +185,9 @@ class NearestJoin:
         started = checkpoint(started)
         probes = started.select("home", "slot", "vector", "radius", "blocks")
         replies = self._searched.meet(probes, count, steps.visit, extended([], _REPLY))
-        if "keys" in started.columns:
-            # Converting a run of null arrays to Arrow takes quadratic time; empty ones cost nothing.
-            replies = replies.selectExpr("*", "cast(array() AS array<bigint>) AS keys")
+        # Converting a run of null arrays to Arrow takes quadratic time, so replies get empty ones instead.
+        lists = (name for name, kind in started.dtypes if name in steps.query_columns and kind.startswith("array"))
+        replies = replies.selectExpr("*", *(f"array() AS {name}" for name in lists))
         shortlists = started.drop("radius", "blocks").unionByName(replies, allowMissingColumns=True)
         tasks = 1 << max(self.points.grid.blocks - 1, 2 * count // self.points.budget.task_probes).bit_length()
         schema = extended(shortlists.schema[: len(steps.query_columns)], added)

@@ -16,7 +16,7 @@ SWEPT_CLUSTER_SIZES = (25, 50, 100, 200)
 FLAT_SEGMENTS = 4
 NESTED_LEVELS = (2, 4, 8, 16)
 COMPARED_SEEDS = (42, 43, 44)
-BASELINE_SLACK = 0.5
+BASELINE_SLACK = 1.0
 
 
 def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

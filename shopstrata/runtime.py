@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -58,13 +59,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.split("[")[0] != "local":
+        current = context.getCheckpointDir() or ""
+        if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shopstrata-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
         return context.getCheckpointDir()
 
 

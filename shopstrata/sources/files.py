@@ -1,5 +1,7 @@
 """Folder listings and marker files on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,17 +10,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """One path that matches a glob pattern, if there is any."""
+def last_to_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, by descending name. Each is fetched from the JVM only when it is needed."""
     system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
-    return found[0].getPath().toString() if found else None
+    return (status.getPath().toString() for status in reversed(system.globStatus(location) or ()))
+
+
+def any_match(spark: SparkSession, pattern: str) -> str | None:
+    """One path that matches a glob pattern, if there is any."""
+    return next(last_to_first(spark, pattern), None)
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """All paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted(last_to_first(spark, pattern))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

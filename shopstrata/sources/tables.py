@@ -52,13 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     require_columns(header, schema, path)
     layout = {name: schema.get(name, "string") for name in header}
-    multiline = "string" in schema.values() and files.first_match(spark, f"{path}/part-*") is not None
+    multiline = "string" in schema.values() and files.any_match(spark, f"{path}/part-*") is not None
     return _scan_csv(spark, path, layout, multiline).selectExpr(*map(quoted, schema))
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a file or folder as CSV if its files are named so, else as Parquet."""
-    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz")) or files.first_match(spark, f"{path}/*.csv*")
+    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.csv*")
     return (read_csv if is_csv else read_parquet)(spark, path, schema)
 
 
@@ -66,7 +66,7 @@ def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier table at the path and refuses to replace anything else."""
     spark = table.sparkSession
     not_a_part = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
-    foreign = path if files.is_file(spark, path) else files.first_match(spark, f"{path}/{not_a_part}")
+    foreign = path if files.is_file(spark, path) else files.any_match(spark, f"{path}/{not_a_part}")
     if foreign:
         raise FileExistsError(f"cannot write a table to {path}: {foreign} is not part of one")
     return table.write.mode("overwrite")

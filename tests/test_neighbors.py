@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET
 from shopstrata.operators.spatial.index import ShopIndex
-from shopstrata.operators.spatial.neighbors import nearest_shops, similar_shops
+from shopstrata.operators.spatial.neighbors import NearestJoin, nearest_shops, similar_shops
 from shopstrata.operators.spatial.tiles import NearestScan, TiledBlock
 from shopstrata.queries import neighbors
 from shopstrata.queries.tables import Tables
@@ -84,6 +84,14 @@ def test_a_hot_point_is_one_row_and_blocks_stay_near_their_budget(spark):
     assert max(count for _, count in blocks) <= 2 * TINY_BUDGET.block_points
 
 
+def test_a_crowd_of_equal_queries_is_searched_only_a_few_times(spark):
+    points = blobs()
+    join = NearestJoin(ShopIndex.build(as_vectors(spark, ids_for(points), points), 1).points, 1)
+    crowd = spark.range(10_000).selectExpr("id AS shop_id", "array(1D, 2D, 3D) AS vector")
+    found = join.of_shops(crowd, lambda _, near: {"searches": np.full(len(near), len(near))}, "searches bigint")
+    assert rows_of(found) == [(shop, 101) for shop in range(10_000)]
+
+
 @pytest.mark.parametrize("broken", [None, [1.0], [1.0, None], [1.0, float("nan")]])
 def test_broken_vectors_are_refused(spark, broken):
     vectors = spark.createDataFrame([(1, [1.0, 2.0]), (2, broken)], "shop_id bigint, vector array<double>")

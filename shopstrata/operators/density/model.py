@@ -20,8 +20,8 @@ from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.neighbors import NearestJoin, Neighbors
 from shopstrata.runtime import map_concurrently
 from shopstrata.schema import NOISE, SHOP_ID, Schema, ddl
-from shopstrata.sources.tables import write_parquet
-from shopstrata.sources.tensors import read_tensors, write_tensors
+from shopstrata.sources import versions
+from shopstrata.sources.tensors import read_tensors, tensor_table
 
 POINTS_SCHEMA: Schema = {
     "block": "bigint",
@@ -33,6 +33,8 @@ POINTS_SCHEMA: Schema = {
 }
 SEGMENTS_SCHEMA: Schema = {"cluster": "int", "size": "bigint", "birth_lambda": "double", "end_lambda": "double"}
 
+_SETTINGS = ("segment_count", "min_samples")
+
 
 @dataclass(frozen=True)
 class DensityModel:
@@ -44,20 +46,24 @@ class DensityModel:
     min_samples: int
 
     def save(self, path: str) -> None:
-        """Write three tables under the path. The grid comes last, so a model that loads is complete."""
-        spark = self.segments.sparkSession
-        tables = {"points": self.points.table.select(*POINTS_SCHEMA), "segments": self.segments.hint("rebalance")}
-        map_concurrently(spark, lambda name: write_parquet(tables[name], f"{path}/{name}"), tables)
-        settings = {"segment_count": self.segment_count, "min_samples": self.min_samples}
-        write_tensors(spark, self.points.grid.tensors() | settings, f"{path}/grid")
+        """Write three tables as one new version under the path."""
+        spark, settings = self.segments.sparkSession, {name: getattr(self, name) for name in _SETTINGS}
+        tables = {
+            "points": self.points.table.select(*POINTS_SCHEMA),
+            "segments": self.segments.hint("rebalance"),
+            "grid": tensor_table(spark, self.points.grid.tensors() | settings),
+        }
+        with versions.replacing(spark, path) as folder:
+            map_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, budget: Budget = DEFAULT_BUDGET) -> Self:
-        tensors = read_tensors(spark, f"{path}/grid")
-        points = spark.read.schema(ddl(POINTS_SCHEMA)).parquet(f"{path}/points")
-        segments = spark.read.schema(ddl(SEGMENTS_SCHEMA)).parquet(f"{path}/segments")
+        folder = versions.current(spark, path)
+        tensors = read_tensors(spark, f"{folder}/grid")
+        points = spark.read.schema(ddl(POINTS_SCHEMA)).parquet(f"{folder}/points")
+        segments = spark.read.schema(ddl(SEGMENTS_SCHEMA)).parquet(f"{folder}/segments")
         blocked = BlockedPoints(Grid.from_tensors(tensors), points, budget)
-        return cls(blocked, segments, int(tensors["segment_count"]), int(tensors["min_samples"]))
+        return cls(blocked, segments, **{name: int(tensors[name]) for name in _SETTINGS})
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """``shop_id, cluster, strength`` for ``shop_id, vector``. The model and the other shops are left out of it.

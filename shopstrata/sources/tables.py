@@ -1,16 +1,20 @@
-"""Parquet and headed CSV tables, read against a declared schema and matched by column name."""
+"""Parquet and headed CSV tables, read against a declared schema and matched by column name.
 
-from collections.abc import Sequence
+Writers replace a table by adding one of its ``versions``, and readers take the current one.
+"""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, TimestampType
 
 from shopstrata.schema import Schema, SchemaError, ddl, quoted, require_columns
-from shopstrata.sources import files
+from shopstrata.sources import files, versions
 
 # Doubled quotes and untrimmed fields, so that any text id reads back as it was written.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_PARTITION = "partition"
 _NUMERIC_TYPES = ("int", "bigint", "double")
 _CLOCK_TYPES = ("date", "timestamp_ntz")
 
@@ -36,7 +40,7 @@ def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read Parquet. The schema is checked against the files, as imposing it would fill missing columns with nulls."""
-    return conform(spark.read.parquet(path), schema, path)
+    return conform(spark.read.parquet(versions.current(spark, path)), schema, path)
 
 
 def _scan_csv(spark: SparkSession, path: str, layout: Schema, multiline: bool) -> DataFrame:
@@ -49,6 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     Files are split over tasks at line breaks. Only in the part files that Spark writes may text itself hold one.
     """
+    path = versions.current(spark, path)
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     require_columns(header, schema, path)
     layout = {name: schema.get(name, "string") for name in header}
@@ -58,34 +63,37 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a file or folder as CSV if its files are named so, else as Parquet."""
+    path = versions.current(spark, path)
     is_csv = path.rstrip("/").endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.csv*")
     return (read_csv if is_csv else read_parquet)(spark, path, schema)
 
 
-def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table at the path and refuses to replace anything else."""
-    spark = table.sparkSession
-    not_a_part = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
-    foreign = path if files.is_file(spark, path) else files.any_match(spark, f"{path}/{not_a_part}")
-    if foreign:
-        raise FileExistsError(f"cannot write a table to {path}: {foreign} is not part of one")
-    return table.write.mode("overwrite")
-
-
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return what is stored."""
-    _replacing(table, path).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    with versions.replacing(table.sparkSession, path) as folder:
+        table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
-    """Replace a folder of headed CSV files and return what is stored."""
-    _replacing(table, path).options(**CSV_OPTIONS).csv(path)
+    """Replace a table of headed CSV files and return what is stored."""
+    with versions.replacing(table.sparkSession, path) as folder:
+        table.write.options(**CSV_OPTIONS).csv(folder)
     layout = dict(table.dtypes)
-    return _scan_csv(table.sparkSession, path, layout, "string" in layout.values())
+    return _scan_csv(table.sparkSession, folder, layout, "string" in layout.values())
+
+
+def write_partitions(table: DataFrame, path: str, column: str, numbers: Iterable[int]) -> None:
+    """Replace the partitions with these numbers in an integer column, also by nothing, and keep all others."""
+    spark, folder = table.sparkSession, versions.unused(table.sparkSession, path)
+    table.withColumn(_PARTITION, table[column]).write.partitionBy(_PARTITION).parquet(folder)
+    for number in set(numbers):
+        versions.mark_complete(spark, f"{folder}/{_PARTITION}={number}")
 
 
-def write_partitions(table: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace the partitions that the table has rows for, keep the others, and return all that is stored."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+def read_partitions(spark: SparkSession, path: str, schema: Schema, number: int | None = None) -> DataFrame:
+    """The current rows of one partition that ``write_partitions`` stored, or of all."""
+    newest = {}
+    for folder in versions.completed(spark, path, f"{_PARTITION}={'*' if number is None else number}"):
+        newest.setdefault(folder.rsplit("/", 1)[1], folder)
+    return spark.read.schema(ddl(schema)).parquet(*newest.values())

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.arrays import as_values, ragged_column
 from shopstrata.runtime import collect_bounded
@@ -15,7 +15,7 @@ TENSORS_SCHEMA: Schema = {"tensor": "string", "dims": "array<int>", "weights": "
 MAX_TENSORS = 64
 
 
-def write_tensors(spark: SparkSession, tensors: Tensors, path: str) -> None:
+def tensor_table(spark: SparkSession, tensors: Tensors) -> DataFrame:
     arrays = [np.asarray(array, dtype=np.float64) for array in tensors.values()]
     table = pa.table(
         {
@@ -24,7 +24,11 @@ def write_tensors(spark: SparkSession, tensors: Tensors, path: str) -> None:
             "weights": ragged_column(np.concatenate(arrays, axis=None), np.array([array.size for array in arrays])),
         }
     )
-    write_parquet(spark.createDataFrame(table).coalesce(1), path)
+    return spark.createDataFrame(table).coalesce(1)
+
+
+def write_tensors(spark: SparkSession, tensors: Tensors, path: str) -> None:
+    write_parquet(tensor_table(spark, tensors), path)
 
 
 def read_tensors(spark: SparkSession, path: str) -> Tensors:

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.sources import versions
+
 
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
@@ -76,6 +78,11 @@ def as_vectors(spark: SparkSession, ids: list, points: np.ndarray) -> DataFrame:
     return spark.createDataFrame(table.take(order))
 
 
+def read_stored(spark: SparkSession, path: Path | str) -> DataFrame:
+    """The current version of a Parquet table, read by Spark alone."""
+    return spark.read.parquet(versions.current(spark, str(path)))
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """When each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -12,7 +12,7 @@ from shopstrata.plans.representation import sweep_latent_sizes, train_autoencode
 from shopstrata.queries.tables import Tables
 from shopstrata.schema import SchemaError
 from shopstrata.sources.tables import write_parquet
-from tests.comparing import as_arrays, as_vectors, rows_of
+from tests.comparing import as_arrays, as_vectors, read_stored, rows_of
 
 BRIEF = TrainingSettings(latent_size=2, max_epochs=3, batch_size=20)
 
@@ -120,8 +120,8 @@ def test_job_learns_and_its_saved_model_reproduces_the_best_epoch(spark, large_d
     assert saved.network.parameter_count == 1177
     assert validation_figures(saved.network, held_out) == pytest.approx((run.best.val_loss, run.best.val_mae))
     assert run.best.val_loss < np.square(held_out).mean() and run.best.val_mae < 0.9 * np.abs(held_out).mean()
-    assert rows_of(spark.read.parquet(folder.history)) == rows_of(run.history(spark))
-    assert run.shops + spark.read.parquet(folder.set_aside).count() == tables.training_features().count() > run.shops
+    assert rows_of(read_stored(spark, folder.history)) == rows_of(run.history(spark))
+    assert run.shops + read_stored(spark, folder.set_aside).count() == tables.training_features().count() > run.shops
 
 
 def test_warm_start_begins_at_the_stored_weights(spark, small_data, tmp_path):

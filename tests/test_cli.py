@@ -6,7 +6,7 @@ from shopstrata.queries.sales_sql import ELIGIBILITY_FUNNEL, MONTHLY_SALES
 from shopstrata.schema import predictions_schema, sales_schema
 from shopstrata.sources.tables import read_table
 from shopstrata.streaming.sales import MonthlySales
-from tests.comparing import assert_matches_sql, assert_same_table, computed_ahead
+from tests.comparing import assert_matches_sql, assert_same_table, computed_ahead, read_stored
 from tests.odd_tables import sales_rows, write_rows
 
 
@@ -37,7 +37,7 @@ def test_the_four_jobs_one_by_one_equal_a_full_run(spark, small_data, tmp_path):
 
 def test_an_analysis_is_written_out(spark, small_data, tmp_path):
     main(["analyse", "eligibility_funnel", small_data, str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), ELIGIBILITY_FUNNEL, small_data)
+    assert_matches_sql(read_stored(spark, tmp_path), ELIGIBILITY_FUNNEL, small_data)
 
 
 def test_a_stream_catches_up_with_its_landing_folder(spark, odd_data, tmp_path):

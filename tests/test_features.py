@@ -6,7 +6,7 @@ from shopstrata.functions.scalars import round_scaled
 from shopstrata.operators.eligibility import EligibilityRule, shop_activity
 from shopstrata.operators.features import build_features, eligible_features
 from shopstrata.operators.sales import SalesColumns, approx_monthly_sales
-from shopstrata.plans.feature_store import backfill_snapshots
+from shopstrata.plans.feature_store import backfill_snapshots, read_snapshots
 from shopstrata.plans.features import prepare_features
 from shopstrata.queries import sales as sales_queries
 from shopstrata.queries.sales_sql import MONTHLY_SALES
@@ -129,11 +129,12 @@ def test_rerunning_a_snapshot_replaces_only_that_year_even_with_nothing(spark, s
 
     latest = [(2022, shop) for shop in (1, 2, 5, 6)]
     assert keys(backfill_snapshots(sales, str(tmp_path))) == [(2021, 1), (2021, 6), *latest]
-    assert spark.read.parquet(str(tmp_path / "as_of_year=2021")).count() == 2
-    untouched = file_times(tmp_path / "as_of_year=2022")
+    assert keys(read_snapshots(spark, str(tmp_path), 2021)) == [(2021, 1), (2021, 6)]
+    untouched, latest_files = file_times(tmp_path), read_snapshots(spark, str(tmp_path), 2022).inputFiles()
     assert keys(backfill_snapshots(sales.where("shop_id != 6"), str(tmp_path), [2021])) == [(2021, 1), *latest]
     assert keys(backfill_snapshots(sales, str(tmp_path), [2021], EligibilityRule(9))) == latest
-    assert file_times(tmp_path / "as_of_year=2022") == untouched
+    assert read_snapshots(spark, str(tmp_path), 2022).inputFiles() == latest_files
+    assert untouched.items() <= file_times(tmp_path).items()
 
 
 def test_estimated_assortment_is_close(spark, medium_data):

@@ -19,6 +19,7 @@ from shopstrata.queries import clusters
 from shopstrata.queries.tables import Tables
 from shopstrata.runtime import small_table
 from shopstrata.schema import ASSIGNMENT, FEATURES
+from shopstrata.sources import versions
 from shopstrata.sources.tables import write_parquet
 from tests.brute_force import Hdbscan, adjusted_rand
 from tests.comparing import as_arrays, computed_ahead, file_times, rows_of
@@ -127,7 +128,7 @@ def test_a_stopped_run_on_text_ids_resumes_where_it_failed(spark, small_data, tm
         (3, "clustering", 2, len(ids), *baseline),
         (4, "scoring", 2, len(ids), *baseline),
     ]
-    report = spark.read.csv(str(folder / "output/insights.csv"), header=True)
+    report = spark.read.csv(versions.current(spark, str(folder / "output/insights.csv")), header=True)
     assert len(report.columns) == 3 * len(FEATURES) + 5
     assert sum(int(row.cluster_size) for row in report.collect()) == 2 * len(ids)
     with pytest.raises(ValueError, match="other sales or settings"):

@@ -12,7 +12,7 @@ from shopstrata.sources import files, keyed_table
 from shopstrata.sources.exports import Export
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.sources.tables import conform, read_table, write_csv, write_parquet
-from tests.comparing import rows_of
+from tests.comparing import file_times, read_stored, rows_of
 from tests.odd_tables import EXPORT_LINES, HEADER
 
 PAIRS = {"key": "int", "value": "string"}
@@ -48,7 +48,7 @@ def test_features_from_exports_join_a_shop_across_files_and_keep_its_id(spark, t
         (tmp_path / "in" / f"{half}.csv").write_text("\r\n".join([HEADER, *rows, "broken"]))
     prepared = prepare_features_from_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "bad"))
     assert [row[0] for row in rows_of(prepared.features)] == [' a,"b" ', "007", "7"]
-    assert spark.read.parquet(str(tmp_path / "bad")).count() == 2
+    assert read_stored(spark, tmp_path / "bad").count() == 2
 
 
 def test_csv_returns_awkward_ids_and_numbers_unchanged(spark, tmp_path):
@@ -85,6 +85,21 @@ def test_writing_refuses_to_replace_what_is_not_a_table(spark, tmp_path, name):
     assert (tmp_path / name).read_text() == "keep me"
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_replacing_deletes_nothing_and_a_failed_write_is_never_read(spark, tmp_path, write):
+    def current():
+        return rows_of(read_table(spark, str(tmp_path), {"id": "bigint"}))
+
+    first = write(spark.range(2), str(tmp_path))
+    its_files = file_times(tmp_path)
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        write(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped for the test')) AS id"), str(tmp_path))
+    assert current() == [(0,), (1,)]
+    write(spark.range(5, 6), str(tmp_path))
+    assert current() == [(5,)]
+    assert rows_of(first) == [(0,), (1,)] and its_files.items() <= file_times(tmp_path).items()
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopstrata.functions.arrays import as_values, count_up, unpack_rows
-from shopstrata.operators.joins import lookup_join, table_size
+from shopstrata.operators.joins import lookup_join, restriction_to, table_size
 from shopstrata.operators.spatial.splits import Boxes, SplitTree
 from shopstrata.runtime import checkpoint_counted, checkpoint_measured, dealt
 from shopstrata.sources.tensors import Tensors
@@ -135,13 +135,15 @@ class BlockedPoints:
         """Send each of ``count`` probes to all blocks in its array ``blocks``, and run the kernel where they meet.
 
         The kernel gets the points sorted by ``point``, and the probes with their ``block`` and ``task`` numbers.
-        If there are more probes than one task may take, they are read twice.
+        Probes are read twice if they are more than one task may take, or too few to be worth moving every block.
         """
         visits = probes.withColumn("block", F.explode("blocks")).drop("blocks")
         points, visits = (rows.withColumn("task", F.col("block")) for rows in (self.table, visits))
         tasks = self.grid.blocks
         if count > self.budget.task_probes:
             points, visits, tasks = self._with_lanes(points, visits)
+        elif count < self.grid.blocks:
+            points = restriction_to(visits.select("block").distinct())(points)
         nothing = to_arrow_schema(schema).empty_table()
 
         def run(block_points: pa.Table, block_probes: pa.Table) -> pa.Table:

@@ -14,14 +14,12 @@ from shopstrata.functions.scalars import finite_or_null, finite_sum
 from shopstrata.operators.joins import lookup_join
 from shopstrata.runtime import checkpoint
 from shopstrata.schema import Schema, sales_schema
+from shopstrata.sources.tables import NULL_MARKERS
 
 EXPORT_SCHEMA = sales_schema("string")
 LINES_SCHEMA: Schema = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 SCAN_SCHEMA: Schema = {"file_id": "string", "split": "bigint", "line_text": "string"}
 
-# What a field may say, after unquoting, to mean that it has no value.
-NULL_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
-
 # Possessive quantifiers keep matching linear in time and flat in stack, however long an id is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:(?:{_FIELD}),){{{len(EXPORT_SCHEMA) - 1}}}(?:{_FIELD})\z"

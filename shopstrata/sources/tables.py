@@ -14,6 +14,9 @@ from shopstrata.sources import files, versions
 # Doubled quotes and untrimmed fields, so that any text id reads back as it was written.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# What a field may say, after unquoting, to mean that it has no value.
+NULL_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
+
 _PARTITION = "partition"
 _NUMERIC_TYPES = ("int", "bigint", "double")
 _CLOCK_TYPES = ("date", "timestamp_ntz")
@@ -48,6 +51,16 @@ def _scan_csv(spark: SparkSession, path: str, layout: Schema, multiline: bool) -
     return spark.read.schema(ddl(layout)).options(**CSV_OPTIONS, **strict).csv(path)
 
 
+def _parsed(column: str, kind: str) -> str:
+    """SQL that types a text column, taking ``nan``, ``inf``, ``2021.0`` and null markers as tools write them."""
+    text = quoted(column)
+    if kind == "string":
+        return text
+    attempts = [f"try_cast({text} AS {kind})", f"try_cast(regexp_replace({text}, '[.]0+$', '') AS {kind})"]
+    refusal = f"if({text} NOT IN {NULL_MARKERS}, raise_error('cannot read ' || {text} || ' as {kind}'), NULL)"
+    return f"coalesce({', '.join(attempts)}, {refusal}) AS {text}"
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read clean headed CSV, whatever its column order. A malformed value fails the job.
 
@@ -56,16 +69,20 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     path = versions.current(spark, path)
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     require_columns(header, schema, path)
-    layout = {name: schema.get(name, "string") for name in header}
     multiline = "string" in schema.values() and files.any_match(spark, f"{path}/part-*") is not None
-    return _scan_csv(spark, path, layout, multiline).selectExpr(*map(quoted, schema))
+    texts = _scan_csv(spark, path, dict.fromkeys(header, "string"), multiline)
+    return texts.selectExpr(*(_parsed(column, kind) for column, kind in schema.items()))
+
+
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the file, or the files of the folder, are named as CSV."""
+    path = versions.current(spark, path).rstrip("/")
+    return path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.csv*") is not None
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a file or folder as CSV if its files are named so, else as Parquet."""
-    path = versions.current(spark, path)
-    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.csv*")
-    return (read_csv if is_csv else read_parquet)(spark, path, schema)
+    """Read a file or folder as CSV if it is named so, else as Parquet."""
+    return (read_csv if is_csv(spark, path) else read_parquet)(spark, path, schema)
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:

@@ -84,6 +84,14 @@ def test_a_hot_point_is_one_row_and_blocks_stay_near_their_budget(spark):
     assert max(count for _, count in blocks) <= 2 * TINY_BUDGET.block_points
 
 
+def test_fewer_queries_than_blocks(spark):
+    points, queries = blobs(), np.array([[0.0, 0, 0], [400, 400, 400]])
+    found = nearest_shops(
+        as_vectors(spark, [1, 2], queries), as_vectors(spark, ids_for(points), points), 5, TINY_BUDGET
+    )
+    assert rows_of(found) == brute_force.nearest([1, 2], queries, ids_for(points), points, 5)
+
+
 def test_a_crowd_of_equal_queries_is_searched_only_a_few_times(spark):
     points = blobs()
     join = NearestJoin(ShopIndex.build(as_vectors(spark, ids_for(points), points), 1).points, 1)

@@ -62,6 +62,20 @@ def test_csv_returns_awkward_ids_and_numbers_unchanged(spark, tmp_path):
     )
 
 
+def test_csv_takes_numbers_as_other_tools_spell_them(spark, tmp_path):
+    (tmp_path / "table.csv").write_bytes(b"id,year,qty\r\n1,2021.0,inf\r\n2,NA,-inf\r\n3,,N/A\r\n4,7,nan\r\n")
+    table = read_table(spark, str(tmp_path / "table.csv"), {"id": "bigint", "year": "int", "qty": "double"})
+    *rows, last = rows_of(table)
+    assert rows == [(1, 2021, math.inf), (2, None, -math.inf), (3, None, None)] and math.isnan(last[2])
+
+
+@pytest.mark.parametrize("year", ["2021.5", "last"])
+def test_csv_refuses_what_is_not_such_a_number(spark, tmp_path, year):
+    (tmp_path / "table.csv").write_text(f"year\n{year}\n")
+    with pytest.raises(PySparkException, match=f"cannot read {year} as int"):
+        read_table(spark, str(tmp_path / "table.csv"), {"year": "int"}).collect()
+
+
 def test_a_missing_or_non_numeric_column_is_named(spark, tmp_path):
     table = small_table(spark, [(1, "x")], PAIRS)
     write_csv(table, str(tmp_path))

@@ -5,6 +5,7 @@ that. Such edges therefore belong to a minimum spanning tree. Following them ins
 the points that share a peak form a *basin*. Typically a hundred points become one vertex of the remaining graph.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,13 +19,19 @@ from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.neighbors import NearestJoin, Neighbors
 from shopstrata.operators.spatial.tiles import Tile, distances
 from shopstrata.runtime import checkpoint, checkpoint_measured
+from shopstrata.schema import Schema, ddl
 
 PEAKS_PER_TILE = 32
 
-_BASIN_COLUMNS = (
-    "core double, scoring_core double, uphill bigint, basin bigint, basin_points bigint, "
-    "contact bigint, contact_reach double"
-)
+_BASIN_COLUMNS: Schema = {
+    "core": "double",
+    "scoring_core": "double",
+    "uphill": "bigint",
+    "basin": "bigint",
+    "basin_points": "bigint",
+    "contact": "bigint",
+    "contact_reach": "double",
+}
 
 
 def _cores(_: pa.Table, neighbors: Neighbors) -> dict[str, np.ndarray]:
@@ -111,8 +118,21 @@ class Basins:
         return sources.join(targets, "dst").selectExpr("left", "right", "src", "dst", weight)
 
 
-def find_basins(index: ShopIndex, min_samples: int, slack: float = 0.0) -> Basins:
-    join = NearestJoin(index.points, min_samples + 1, slack)
-    searched = join.of_points(index.point_count, _form_basins, _BASIN_COLUMNS)
-    table, found = checkpoint_measured(searched, basins="count_if(point = basin)")
-    return Basins(replace(index.points, table=table), index.point_count, found["basins"], slack)
+def find_basins(index: ShopIndex, ranks: Collection[int], slack: float = 0.0) -> dict[int, Basins]:
+    """The basins under each given rank of the core neighbour. One search, for the greatest rank, serves them all."""
+    ranks = sorted(set(ranks))
+
+    def under_each_rank(points: pa.Table, neighbors: Neighbors) -> dict[str, pa.Array | np.ndarray]:
+        formed = {rank: _form_basins(points, neighbors[:, : rank + 1]) for rank in ranks}
+        return {f"{name}_{rank}": formed[rank][name] for rank in ranks for name in _BASIN_COLUMNS}
+
+    added = ddl({f"{name}_{rank}": kind for rank in ranks for name, kind in _BASIN_COLUMNS.items()})
+    searched = NearestJoin(index.points, ranks[-1] + 1, slack).of_points(index.point_count, under_each_rank, added)
+    peaks = {f"peaks_{rank}": f"count_if(point = basin_{rank})" for rank in ranks}
+    table, found = checkpoint_measured(searched, **peaks)
+
+    def basins(rank: int) -> Basins:
+        own = table.selectExpr(*index.points.table.columns, *(f"{name}_{rank} AS {name}" for name in _BASIN_COLUMNS))
+        return Basins(replace(index.points, table=own), index.point_count, found[f"peaks_{rank}"], slack)
+
+    return {rank: basins(rank) for rank in ranks}

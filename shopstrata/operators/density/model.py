@@ -1,5 +1,6 @@
 """Fitting density clusters, storing them, and placing new shops in them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.density.anchors import MIN_WEIGHT, find_anchors
 from shopstrata.operators.density.bands import NO_NODE
-from shopstrata.operators.density.basins import find_basins
+from shopstrata.operators.density.basins import Basins, find_basins
 from shopstrata.operators.density.hierarchy import CLUSTER_SCHEMA, Hierarchy, condense
 from shopstrata.operators.density.reachability import span_basins
 from shopstrata.operators.joins import lookup_join, table_size
@@ -149,16 +150,20 @@ class DensityClustering:
     def neighbor_rank(self) -> int:
         return self.min_cluster_size if self.min_samples is None else self.min_samples
 
-    def index(self, vectors: DataFrame) -> ShopIndex:
-        """An index that serves this clustering and any with fewer ``min_samples``."""
-        return ShopIndex.build(vectors, 2 * self.neighbor_rank, self.budget)
-
     def fit(self, vectors: DataFrame) -> DensityFit:
         """Cluster ``shop_id, vector``. Labels run from 0 in order of their clusters' smallest id; noise is -1."""
-        return self.fit_index(self.index(vectors))
-
-    def fit_index(self, index: ShopIndex) -> DensityFit:
-        hierarchy = self._hierarchy(index)
+        return self.fit_sizes(vectors, [self.min_cluster_size])[0]
+
+    def fit_sizes(self, vectors: DataFrame, min_cluster_sizes: Sequence[int]) -> list[DensityFit]:
+        """One fit for each of these sizes in place of ``min_cluster_size``, all from a single neighbour search."""
+        variants = [replace(self, min_cluster_size=size) for size in min_cluster_sizes]
+        ranks = [variant.neighbor_rank for variant in variants]
+        index = ShopIndex.build(vectors, 2 * max(ranks), self.budget)
+        basins = find_basins(index, ranks, self.slack) if index.shop_count >= min(min_cluster_sizes) else {}
+        return map_concurrently(vectors.sparkSession, lambda variant: variant._labelled(index, basins), variants)
+
+    def _labelled(self, index: ShopIndex, basins: dict[int, Basins]) -> DensityFit:
+        hierarchy = self._hierarchy(index, basins)
         selected = with_position(hierarchy.clusters.where("owner = node"), ["first_key"], "position", hierarchy.bound)
         segments = selected.withColumn("cluster", (F.col("position") - 1).cast("int"))
         size = table_size(hierarchy.bound, 2)
@@ -171,11 +176,11 @@ class DensityClustering:
         labels = index.with_ids(index.per_shop(points.table, "cluster"))
         return DensityFit(model, labels, hierarchy, index.shop_count, index.shop_count - (placed or 0), largest or 0)
 
-    def _hierarchy(self, index: ShopIndex) -> Hierarchy:
+    def _hierarchy(self, index: ShopIndex, basins_by_rank: dict[int, Basins]) -> Hierarchy:
         if index.shop_count < self.min_cluster_size:
             points = index.points.table.withColumns({"node": F.lit(NO_NODE), "scoring_core": F.lit(0.0)})
             return Hierarchy(points.sparkSession.createDataFrame([], CLUSTER_SCHEMA), points, 0)
-        basins = find_basins(index, self.neighbor_rank, self.slack)
+        basins = basins_by_rank[self.neighbor_rank]
         points = basins.points.select("shops", "keys", "scoring_core", "basin", "core").table
         return condense(find_anchors(points, span_basins(basins), self.min_cluster_size), self.budget.graph_rows)
 

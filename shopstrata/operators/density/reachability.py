@@ -215,7 +215,7 @@ def reachability_tree(
     Its edges tie shops to the first shop at their point, points to their basin, and basins to each other.
     """
     index = ShopIndex.build(vectors, min_samples + 1, budget)
-    basins = find_basins(index, min_samples)
+    basins = find_basins(index, [min_samples])[min_samples]
     points = basins.points.table
     edges = (
         index.per_shop(points, "point", "core")

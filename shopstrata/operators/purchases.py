@@ -18,7 +18,7 @@ def sales_trend(sales: DataFrame, labels: DataFrame, strategy: str = LATENT) ->
     name = F.coalesce(cluster_label(F.col(strategy)), F.lit("UNSCORED")).alias("cluster_label")
     month_total = F.sum("sales_qty").over(Window.partitionBy("year", "month"))
     return (
-        monthly_rows(lookup_join(monthly_series(sales), labels, [SHOP_ID], "left"), strategy)
+        monthly_rows(monthly_series(sales).join(labels, SHOP_ID, "left"), strategy)
         .groupBy(strategy, "year", "month")
         .agg(
             F.count("*").alias("active_shops"),
@@ -31,11 +31,17 @@ def sales_trend(sales: DataFrame, labels: DataFrame, strategy: str = LATENT) ->
 
 
 def top_products(sales: DataFrame, labels: DataFrame, count: int, strategy: str = LATENT) -> DataFrame:
-    """Each segment's ``count`` products of greatest volume, with the share of its shops that buy them."""
+    """Each segment's ``count`` products of greatest volume, with the share of its shops that buy them.
+
+    Sales are summed before they are joined, which leaves the largest account with one row per product.
+    """
     products = (
-        lookup_join(sales.where("product_id IS NOT NULL"), labels, [SHOP_ID])
+        sales.where("product_id IS NOT NULL")
+        .groupBy(SHOP_ID, "product_id")
+        .agg(finite_sum(F.col("sales_qty")).alias("sales_qty"))
+        .join(labels, SHOP_ID)
         .groupBy(strategy, "product_id")
-        .agg(finite_sum(F.col("sales_qty")).alias("sales_qty"), F.countDistinct(SHOP_ID).alias("buying_shops"))
+        .agg(F.sum("sales_qty").alias("sales_qty"), F.count("*").alias("buying_shops"))
     )
     return (
         top_per_group(products, [strategy], [F.desc("sales_qty"), "product_id"], count, "product_rank")

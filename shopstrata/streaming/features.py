@@ -26,7 +26,7 @@ class EligibilityLog(StreamJob):
     """Logs when shops gain or lose eligibility, in the order in which messages were received.
 
     It stores the months ``known`` from the start, and when each ``added`` month was first received. A late message can
-    move that time back, so the log of every shop with such news is derived again.
+    move that time back, so the log of every shop in a batch is derived again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EligibilityRule = DEFAULT_RULE, id_type: str = "bigint"):
@@ -49,12 +49,15 @@ class EligibilityLog(StreamJob):
         return {"updates": Sink(keyed(stream).select(*self.added.schema), self._revise)}
 
     def _revise(self, arrived: DataFrame, batch: int) -> None:
-        news = checkpoint(new_periods(_first_sightings(arrived), self.known.read()))
-        _, touched = run_concurrently(
-            self.spark, lambda: self.added.append(news, batch), lambda: restriction_to(news.select(SHOP_ID).distinct())
+        touched = restriction_to(arrived.select(SHOP_ID).distinct())
+        known = self.known.read(touched)
+        news = checkpoint(new_periods(_first_sightings(arrived), known))
+        changes = eligibility_changes(known, _first_sightings(self.added.read(touched).unionByName(news)), self.rule)
+        run_concurrently(
+            self.spark,
+            lambda: self.added.append(news, batch),
+            lambda: self.changes.upsert(changes, removed=news.select(SHOP_ID).distinct()),
         )
-        changes = eligibility_changes(self.known.read(touched), _first_sightings(self.added.read(touched)), self.rule)
-        self.changes.upsert(changes, removed=news.select(SHOP_ID).distinct())
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shopstrata.operators.joins import SALTS, restriction_to
 from shopstrata.operators.sales import dated, monthly_rows
 from shopstrata.operators.updates import latest_updates, unkeyed
 from shopstrata.plans.sales import update_quarantine
-from shopstrata.runtime import checkpoint, run_concurrently
+from shopstrata.runtime import checkpoint, map_concurrently, run_concurrently
 from shopstrata.schema import SALES_KEY, SHOP_ID, sales_schema, updates_schema
 from shopstrata.sources.exports import EXPORT_SCHEMA, SCAN_SCHEMA, Export, scan_files
 from shopstrata.sources.keyed_table import KeyedTable
@@ -69,7 +69,7 @@ class MonthlySales(StreamJob):
     """Keeps every shop's monthly quantity and exact number of products.
 
     Because no month ever closes, its products must be remembered for good. As streaming state they would take an entry
-    per sales row; the table ``seen`` takes one per shop, year and product, and a batch reads only its own years of it.
+    per sales row; the table ``seen`` takes one per shop, year and product, and a batch takes only its own part of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
@@ -87,10 +87,16 @@ class MonthlySales(StreamJob):
         return {"monthly": Sink(dated(stream), self._add)}
 
     def _add(self, sales: DataFrame, batch: int) -> None:
-        its_years = restriction_to(sales.select("year").distinct())
+        its_years, its_shops = map_concurrently(
+            self.spark, lambda key: restriction_to(sales.select(key).distinct()), ["year", SHOP_ID]
+        )
+
+        def touched(table: DataFrame) -> DataFrame:
+            return its_shops(its_years(table))
+
         arrived = in_slots(sales).withColumn("quantity", finite_or_zero(F.col("sales_qty")))
         additions = checkpoint(
-            arrived.unionByName(self.seen.read(its_years), allowMissingColumns=True)
+            arrived.unionByName(self.seen.read(touched), allowMissingColumns=True)
             .groupBy(*PRODUCT_YEAR)
             .agg(
                 per_slot("sum(quantity) FILTER (WHERE slot = {slot})", "quantities"),
@@ -100,14 +106,14 @@ class MonthlySales(StreamJob):
         )
         totals = (
             additions.select("*", per_slot("bigint(getbit(mask, {slot}))", "products"))
-            .unionByName(self.series.read(its_years), allowMissingColumns=True)
+            .unionByName(self.series.read(touched), allowMissingColumns=True)
             .groupBy(*SHOP_YEAR)
             .agg(
                 per_slot("sum(quantities[{slot}])", "quantities"),
                 per_slot("sum(products[{slot}])", "products"),
-                F.expr("count(mask) > 0 AS touched"),
+                F.expr("count(mask) > 0 AS is_changed"),
             )
         )
         # The totals are committed first. If the batch is then repeated, they are skipped and only the masks follow.
-        self.series.upsert(totals.where("touched"), batch=batch)
+        self.series.upsert(totals.where("is_changed"), batch=batch)
         self.seen.append(additions.where("mask != 0"), batch)

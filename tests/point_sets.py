@@ -41,6 +41,11 @@ def many_dimensions() -> np.ndarray:
     return sizes * (centres[random.integers(4, size=400)] + random.normal(0, 0.4, (400, 29)))
 
 
+def islands() -> np.ndarray:
+    """Four equal groups in a row. The tiny budget cuts exactly between them, so no block sees across a gap."""
+    return np.random.default_rng(5).normal(size=(240, 2)) + np.repeat([[0, 0], [90, 0], [200, 0], [400, 0]], 60, axis=0)
+
+
 POINT_SETS = [blobs, lattice, hot_point, many_dimensions]
 
 

@@ -12,7 +12,7 @@ from shopstrata.queries import clusters, neighbors
 from shopstrata.queries.tables import Tables
 from tests import brute_force
 from tests.comparing import as_arrays, as_vectors, computed_ahead, file_times, rows_of
-from tests.point_sets import POINT_SETS, TINY_BUDGET, blobs, hot_point, ids_for, lattice, queries_for
+from tests.point_sets import POINT_SETS, TINY_BUDGET, blobs, hot_point, ids_for, islands, lattice, queries_for
 
 # The tiny budget goes with small clusters, so that contraction needs joins and the hierarchy several bands.
 CASES = [
@@ -65,7 +65,8 @@ def test_hierarchy_labels_and_scores_equal_brute_force(fitted, case):
 
 
 @pytest.mark.parametrize(
-    ("make", "k", "budget"), [(hot_point, 10, DEFAULT_BUDGET), (lattice, 1, DEFAULT_BUDGET), (blobs, 8, TINY_BUDGET)]
+    ("make", "k", "budget"),
+    [(hot_point, 10, DEFAULT_BUDGET), (lattice, 1, DEFAULT_BUDGET), (blobs, 8, TINY_BUDGET), (islands, 5, TINY_BUDGET)],
 )
 def test_tree_is_minimal(spark, monkeypatch, make, k, budget):
     monkeypatch.setattr(reachability, "SCOUTING_BLOCKS", 2)

@@ -67,7 +67,7 @@ class DensityModel:
         return cls(blocked, segments, **{name: int(tensors[name]) for name in _SETTINGS})
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """``shop_id, cluster, strength`` for ``shop_id, vector``. The model and the other shops are left out of it.
+        """``shop_id, cluster, strength`` for ``shop_id, vector``. Neither the model nor other shops are affected.
 
         A shop attaches to the one of its ``2 * min_samples`` nearest training shops that it reaches at the greatest
         lambda. It takes that shop's label if the cluster is already born at this lambda, and its strength is the lambda

@@ -9,9 +9,11 @@ from shopstrata.runtime import checkpoint_measured
 from shopstrata.schema import quoted
 
 BROADCAST_BYTES = 64 << 20
+FEW_KEYS = 200
+
+# A key with this share of the facts is hot, and is spread over up to so many tasks.
 HOT_KEY_SHARE = 0.001
 SALTS = 1024
-FEW_KEYS = 200
 
 _FIELD_BYTES = 16
 

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` holds a group's distinct values in one task's memory. Here a sketch first brackets each wanted
 rank. Values outside the brackets are moved to their ends, which keeps the order statistics inside and lets partial
-aggregation reduce the rest to a few counts. Only the brackets, each a 250th of a large group, are shuffled and sorted.
+aggregation reduce the rest to a few counts. Only the brackets, each under 1% of a large group, are shuffled and sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,9 +20,9 @@ MEDIAN = {"median": 0.5}
 # ``percentile_approx`` errs by at most 1 / SKETCH_ACCURACY of the ranks.
 SKETCH_ACCURACY = 5_000
 
-# The margin of ranks around a quantile is over ten standard errors of a KLL sketch of this size.
-BRACKET_SKETCH_SIZE = 8192
-BRACKET_MARGIN = 0.002
+# The margin of ranks around a quantile is over ten standard errors of a KLL sketch of this size, under 100 kB.
+BRACKET_SKETCH_SIZE = 4096
+BRACKET_MARGIN = 0.004
 
 # Under this size the margin is less than a few ranks, so the whole group is sorted instead.
 SMALL_GROUP = 2_500

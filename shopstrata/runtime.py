@@ -62,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
         current = context.getCheckpointDir() or ""
-        if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in current:
+        if configured and f"{urlsplit(configured).path.strip('./')}/" not in current:
             context.setCheckpointDir(configured)
         elif not current:
             if context.master.split("[")[0] != "local":

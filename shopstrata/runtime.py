@@ -82,13 +82,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and evaluate SQL aggregates over them in the same pass."""
+def _measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict) -> tuple[DataFrame, dict]:
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
+    stored = store(rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
     return stored, observation.get
 
 
+def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows and evaluate SQL aggregates over them in the same pass."""
+    return _measured(checkpoint, rows, measures)
+
+
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = checkpoint_measured(rows, count="count(*)")
     return stored, measured["count"]
@@ -104,6 +108,11 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """Write the rows to the shared folder and evaluate SQL aggregates over them in the same pass."""
+    return _measured(written, rows, measures)
+
+
 def dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Group rows by an integer column with about so many values, which are dealt to the partitions in turn.
 

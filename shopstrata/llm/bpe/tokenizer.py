@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from shopstrata.llm.bpe.decoder import Decoder
 from shopstrata.llm.bpe.encoder import END_OF_TEXT, TEXT_BREAK, Encoder
 from shopstrata.llm.bpe.vocabulary import Vocabulary
+from shopstrata.llm.columns import packed
 from shopstrata.llm.texts import text_slices, utf8
 from shopstrata.schema import extended
 
@@ -45,7 +46,7 @@ class BpeTokenizer:
         Each row is encoded alone, and columns that already have these names are replaced.
         """
         added = {"token_ids": "array<int>", "decoded": "string"} if decoded else {"token_ids": "array<int>"}
-        docs = docs.drop(*added)
+        rows = docs.select(packed(docs.drop(*added).columns))
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = Vocabulary(self.description)
@@ -53,27 +54,27 @@ class BpeTokenizer:
             decoder = Decoder(vocabulary.spellings(self.readable)) if decoded else None
             for batch in batches:
                 start = 0
-                for texts in text_slices(batch["text"], self.chunk_bytes):
+                for texts in text_slices(batch["row"].field("text"), self.chunk_bytes):
                     ids = self._encoded(encoder, texts)
-                    rows = batch.slice(start, len(texts)).append_column("token_ids", ids)
-                    yield rows.append_column("decoded", _decoded(decoder, ids)) if decoder else rows
+                    part = batch.slice(start, len(texts)).append_column("token_ids", ids)
+                    yield part.append_column("decoded", _decoded(decoder, ids)) if decoder else part
                     start += len(texts)
 
         more = ", ".join(f"{name} {kind}" for name, kind in added.items())
-        return docs.mapInArrow(encode_batches, extended(docs.schema, more))
+        return rows.mapInArrow(encode_batches, extended(rows.schema, more)).select("row.*", *added)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``token_ids`` as ``decoded`` text. Null or unknown ids are skipped; null gives ``''``."""
-        rows = rows.drop("decoded")
+        rows = rows.select(packed(rows.drop("decoded").columns))
 
         def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             decoder = Decoder(Vocabulary(self.description).spellings(self.readable))
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
                     part = batch.slice(start, _ROWS_AT_ONCE)
-                    yield part.append_column("decoded", _decoded(decoder, part["token_ids"]))
+                    yield part.append_column("decoded", _decoded(decoder, part["row"].field("token_ids")))
 
-        return rows.mapInArrow(decode_batches, extended(rows.schema, "decoded string"))
+        return rows.mapInArrow(decode_batches, extended(rows.schema, "decoded string")).select("row.*", "decoded")
 
     def _encoded(self, encoder: Encoder, texts: pa.Array) -> pa.ListArray:
         stream, size = TEXT_BREAK.join([*utf8(texts), b""]), self.chunk_bytes

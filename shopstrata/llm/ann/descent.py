@@ -51,9 +51,8 @@ def _introductions(lists: DataFrame, vertices: Vertices, degree: int, seed: int)
 
     A pass uses a new sample of twice ``degree`` of the edges into a popular vertex, so no neighbourhood is unbounded.
     """
-    edges = lists.selectExpr(
-        "owner", "inline(transform(neighbours, other -> struct(other AS other, array_contains(fresh, other) AS is_fresh)))"
-    )
+    edge = "struct(other AS other, array_contains(fresh, other) AS is_fresh)"
+    edges = lists.selectExpr("owner", f"inline(transform(neighbours, other -> {edge}))")
     used = top_per_group(edges, ["other"], [F.xxhash64(F.lit(seed), "other", "owner")], 2 * degree, "turn")
     both_ways = used.selectExpr("stack(2, owner, other, other, owner) AS (hub, owner)", "is_fresh")
     seats = both_ways.groupBy("owner", vertices.block_of("hub")).agg(

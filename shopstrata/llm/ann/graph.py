@@ -35,7 +35,13 @@ class NeighbourGraph:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, k: int, degree: int = 32, tolerance: float = 0.1, block_size: int = 8192, seed: int = 42
+        cls,
+        vectors: DataFrame,
+        k: int,
+        degree: int = 32,
+        tolerance: float = 0.1,
+        block_size: int = 8192,
+        seed: int = 42,
     ) -> "NeighbourGraph":
         """Index the ``usable_vectors`` of a table.
 

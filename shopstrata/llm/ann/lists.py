@@ -23,6 +23,7 @@ OFFERS = "owner bigint, neighbours array<bigint>, scores array<double>"
 
 _PAIRS_AT_ONCE = 2048
 _REQUESTS_AT_ONCE = 256
+_REQUESTS_PER_VERTEX = 32
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ def _absorb(lists: pa.Table, offers: pa.Table, width: int) -> pa.Table:
     offered_to = np.searchsorted(lists["owner"].to_numpy(), offers["owner"].to_numpy())
     held = flat(lists["neighbours"])
     row = np.append(owners(lists["neighbours"]), offered_to[owners(offers["neighbours"])])
-    vertex, score = np.append(held, flat(offers["neighbours"])), np.append(flat(lists["scores"]), flat(offers["scores"]))
+    vertex = np.append(held, flat(offers["neighbours"]))
+    score = np.append(flat(lists["scores"]), flat(offers["scores"]))
     best = best_per_row(row, vertex, score, width)
     fresh = best[best >= len(held)]
     starts, fresh_starts = (np.searchsorted(row[chosen], np.arange(len(lists))) for chosen in (best, fresh))
@@ -105,7 +107,7 @@ def scored_offers(wishes: DataFrame, count: int, vertices: Vertices, width: int)
     wishes = wishes.select("owner", "vector", "bar", "candidates")
     requests = wishes.mapInArrow(partial(_by_block, vertices.blocks), extended(wishes.schema, "block int"))
     blocks = vertices.table.select("vertex", F.col("vector").alias("point"), vertices.block_of("vertex"))
-    task_requests = width * vertices.block_size
+    task_requests = _REQUESTS_PER_VERTEX * vertices.block_size
     if count <= task_requests:
         groups = dealt(blocks, "block", vertices.blocks).cogroup(dealt(requests, "block", vertices.blocks))
     else:
@@ -138,10 +140,10 @@ def _score(block: pa.Table, requests: pa.Table, width: int) -> pa.Table:
     score = np.empty(len(row))
     if len(row):
         block = block.sort_by("vertex")
-        points, vectors = matrix(block["point"]).astype(float), matrix(requests["vector"]).astype(float)
+        points, vectors = matrix(block["point"]).astype(float), matrix(requests["vector"])
         place = np.searchsorted(block["vertex"].to_numpy(), vertex)
         for start in range(0, len(row), _PAIRS_AT_ONCE):
             pairs = slice(start, start + _PAIRS_AT_ONCE)
-            score[pairs] = np.einsum("ij,ij->i", vectors[row[pairs]], points[place[pairs]])
+            score[pairs] = np.einsum("ij,ij->i", vectors[row[pairs]].astype(float), points[place[pairs]])
     good = score >= requests["bar"].to_numpy()[row]
     return as_offers(requests["owner"].to_numpy(), row[good], vertex[good], score[good], width)

@@ -26,7 +26,7 @@ _CLAUSES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "copyright notice and this permission notice shall be included in all copies",
     "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "isc-notice": "provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain",
@@ -92,15 +92,17 @@ def _version(number: str) -> str:
     return f"{major}(?! [1-9](?: |$))" if minor == "0" else f"{major} {minor}"
 
 
+def _conditions(kind: str) -> str:
+    return " ".join(_CC_CONDITIONS[condition] for condition in kind.split("-"))
+
+
 _GNU_NAMES = {
     f"{family}-{number}": f"(?:gnu )?{name}{_GNU_VERSION}{_version(number)}"
     for family, (name, numbers) in _GNU.items()
     for number in numbers
 }
 _CC_NAMES = {
-    f"CC-{kind}-{number}": " ".join(
-        ["(?:cc|creative commons)", *map(_CC_CONDITIONS.get, kind.split("-")), f"(?:license )?(?:version )?{_version(number)}"]
-    )
+    f"CC-{kind}-{number}": f"(?:cc|creative commons) {_conditions(kind)} (?:license )?(?:version )?{_version(number)}"
     for kind in _CC_LICENSES
     for number in _CC_VERSIONS
 }

@@ -54,7 +54,8 @@ class Mixture:
             lambda tokens: F.transform("spans", lambda span: F.slice(tokens, span["first"] + 1, span["count"])),
         )
         text = F.when(F.expr("taken = size"), F.col("row.text")).otherwise(F.array_join(F.flatten(excerpts), " "))
-        return self.placed.join(taken, _DOCUMENT).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        rewritten = F.col("row").withField("text", text).alias("row")
+        return self.placed.join(taken, _DOCUMENT).select(rewritten).select("row.*")
 
     def blocks(self) -> DataFrame:
         """The mix as training reads it: ``shard, slot, source, tokens``. Only the last block of an epoch is short."""
@@ -65,7 +66,7 @@ class Mixture:
             part = F.slice(tokens, (first + 1).cast("int"), ((block + 1) * size - start - first).cast("int"))
             return F.struct(block.alias("block"), part.alias("tokens"))
 
-        split = bound(words("row.text"), lambda tokens: F.transform(self._spanned(), lambda block: piece(tokens, block)))
+        split = bound(words("row.text"), lambda found: F.transform(self._spanned(), lambda block: piece(found, block)))
         pieces = self.placed.where("size > 0").select("source_no", "row.source", "start", F.inline(split))
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("start", "tokens")))["tokens"])
         contents = pieces.groupBy("source_no", "source", "block").agg(in_order.alias("tokens"))

@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
     roots, size = passes.pop() if passes else (links.toDF("vertex", "root"), 0)
     for parents, parents_size in reversed(passes):
         roots, size = renamed(parents, "root", roots, size), parents_size
-    return roots, size
+    return roots.select("vertex", "root"), size
 
 
 def renamed(rows: DataFrame, column: str, roots: DataFrame, size: int) -> DataFrame:

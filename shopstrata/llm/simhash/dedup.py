@@ -77,7 +77,8 @@ class SimHashDedup:
         per_print = prints.groupBy("fingerprint").agg(F.min(rank).alias("best"), F.count("*").alias("rows"))
         distinct, found = written_measured(per_print, count="count(*)")
         links = hamming_links(distinct, found["count"], self.max_distance, self.bucket_rows, self.parts)
-        rooted = written(renamed(distinct.withColumn("root", F.col("fingerprint")), "root", *connected_components(links)))
+        roots, size = connected_components(links)
+        rooted = written(renamed(distinct.withColumn("root", F.col("fingerprint")), "root", roots, size))
         groups = rooted.groupBy("root").agg(F.min("best").alias("leader"), F.sum("rows").alias("rows"))
         shared, found = written_measured(groups.where("rows > 1").drop("rows"), count="count(*)")
         led = lookup_join(rooted, shared, ["root"], size=table_size(found["count"], 5))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstrata.llm.ragged import group_starts
 from shopstrata.llm.simhash import pigeonhole
 from shopstrata.llm.simhash.components import as_stars
-from shopstrata.llm.simhash.pigeonhole import BITS, CostModel
+from shopstrata.llm.simhash.pigeonhole import BITS, CostModel, Part
 from shopstrata.llm.tallies import tallied
 from shopstrata.operators.joins import lookup_join, measured
 from shopstrata.runtime import written
@@ -25,7 +25,9 @@ _BUCKET = ["mask", "key"]
 _ENTRY = "mask bigint, key bigint, fingerprint bigint, role tinyint"
 
 
-def hamming_links(prints: DataFrame, count: int, distance: int, bucket_rows: int, parts: int | None = None) -> DataFrame:
+def hamming_links(
+    prints: DataFrame, count: int, distance: int, bucket_rows: int, parts: int | None = None
+) -> DataFrame:
     """Links ``a, b`` that connect exactly what all pairs within the distance connect.
 
     ``prints`` is a stored table of ``count`` distinct values of ``fingerprint``. No bucket of more than about
@@ -106,7 +108,7 @@ def _split(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 yield from _spelled_out(tuple(free), key, prints, rows["role"].to_numpy())
 
 
-def _spelled_out(free: pigeonhole.Part, key: np.ndarray, prints: np.ndarray, role: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _spelled_out(free: Part, key: np.ndarray, prints: np.ndarray, role: np.ndarray) -> Iterator[pa.RecordBatch]:
     """With too few bits left to deal, members go by their whole fingerprint and probes try every completion."""
     whole, member, probe = pigeonhole.mask_of(range(BITS)), role & _MEMBER > 0, role & _PROBE > 0
     yield _entry_batch(whole, prints[member], prints[member], _MEMBER)

@@ -111,7 +111,8 @@ class CostModel:
         bits, steps = bit_matrix(fingerprints), range(self.distance + 1)
         costs = np.zeros((len(self.parts), self.distance + 2, len(bits)))
         for cost, part, shares in zip(costs, self.parts, self.shares, strict=True):
-            total, *others = (share[:, _values(bits, piece)] for piece, share in zip(_pieces(part), shares, strict=True))
+            pieces = zip(_pieces(part), shares, strict=True)
+            total, *others = (share[:, _values(bits, piece)] for piece, share in pieces)
             for other in others:
                 total = np.array([(total[: step + 1] * other[step::-1]).sum(axis=0) for step in steps])
             probes = np.array([[_probes(len(part), step)] for step in steps], float)

@@ -37,11 +37,13 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
-            parts = (margins(self.parameters, *known_cues(part, self.lexicon), len(part)) for part in text_slices(column))
-            return pa.array(sigmoid(np.concatenate([[], *parts])))
+            return pa.array(sigmoid(np.concatenate([[], *map(self._margins, text_slices(column))])))
 
         return toxicity(text)
 
+    def _margins(self, texts: pa.Array) -> np.ndarray:
+        return margins(self.parameters, *known_cues(texts, self.lexicon), len(texts))
+
 
 @dataclass(frozen=True)
 class ToxicityLearner:
@@ -104,7 +106,8 @@ class ToxicityLearner:
         def frequencies(batch: pa.RecordBatch) -> np.ndarray:
             return sum(_document_frequency(texts, codes) for texts in text_slices(batch["text"]))
 
-        evidence = _enrichment(commonest["count"].to_numpy(), tallied(docs.select("text"), frequencies, len(codes)), share)
+        in_corpus = tallied(docs.select("text"), frequencies, len(codes))
+        evidence = _enrichment(commonest["count"].to_numpy(), in_corpus, share)
         best = np.argsort(-evidence, kind="stable")[: self.max_cues]
         return codes[best[evidence[best] > max(math.log(len(codes) / CUES_BY_CHANCE), 0)]]
 
@@ -156,11 +159,14 @@ def _cue_sets(lexicon: np.ndarray) -> Column:
     return cue_sets("text").alias("cues")
 
 
+def _in_order(sets: pa.Table) -> pa.Table:
+    """Rounding follows the order of a sum, so rows must not stay in the order in which they arrive."""
+    return sets.take(sorted(range(len(sets)), key=sets["cues"].to_pylist().__getitem__))
+
+
 def _examples(toxic: pa.Table, unlabelled: pa.Table) -> Examples:
-    """Both tables hold ``cues, count``. They are put in order, because rounding follows the order of a sum."""
-    toxic, unlabelled = (
-        table.take(sorted(range(len(table)), key=table["cues"].to_pylist().__getitem__)) for table in (toxic, unlabelled)
-    )
+    """Both tables hold ``cues, count``."""
+    toxic, unlabelled = _in_order(toxic), _in_order(unlabelled)
     return Examples(
         row=np.append(owners(toxic["cues"]), owners(unlabelled["cues"]) + len(toxic)),
         cue=np.append(flat(toxic["cues"]), flat(unlabelled["cues"])).astype(np.intp),

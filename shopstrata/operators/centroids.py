@@ -1,6 +1,7 @@
 """Segments around centres, for users who need every shop placed: flat by k-means, or nested by Ward's method."""
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -17,10 +18,14 @@ from shopstrata.runtime import checkpoint_measured, map_concurrently
 from shopstrata.schema import SHOP_ID
 from shopstrata.sources.tensors import read_tensors, write_tensors
 
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 TOLERANCE = 1e-3
 
 
+class NotConverged(RuntimeWarning):
+    """A fit was stopped by its limit of iterations before it met its tolerance."""
+
+
 @dataclass(frozen=True)
 class Centres:
     """One row of ``means`` per cluster."""
@@ -69,6 +74,8 @@ def fit_kmeans(
 ) -> KMeansFit:
     """The best of several MLlib k-means runs on ``shop_id, vector``.
 
+    A run ends once no centre moves by more than ``TOLERANCE`` times the spread of the shops. If the best one is stopped
+    by ``max_iterations`` instead, ``NotConverged`` is issued.
     MLlib draws its starting centres partition by partition, so the shops are first laid out by their ids alone.
     """
     shops, found = checkpoint_measured(vectors.select(SHOP_ID, "vector"), count="count(*)", size="max(size(vector))")
@@ -81,14 +88,17 @@ def fit_kmeans(
     try:
         spread = math.sqrt(sum(shops.selectExpr(*(f"var_pop(vector[{axis}])" for axis in range(dimensions))).first()))
 
-        def run(restart: int) -> tuple[float, list[np.ndarray]]:
+        def run(restart: int) -> tuple[float, int, list[np.ndarray]]:
             settings = {"seed": seed + restart, "maxIter": max_iterations, "tol": TOLERANCE * spread}
             model = KMeans(featuresCol="vector", k=clusters, initSteps=3, **settings).fit(laid_out)
-            return model.summary.trainingCost, model.clusterCenters()
+            return model.summary.trainingCost, model.summary.numIter, model.clusterCenters()
 
-        _, best = min(map_concurrently(shops.sparkSession, run, range(restarts)), key=lambda result: result[0])
+        runs = map_concurrently(shops.sparkSession, run, range(restarts))
     finally:
         laid_out.unpersist()
+    _, iterations, best = min(runs, key=lambda result: result[0])
+    if iterations >= max_iterations:
+        warnings.warn(f"k-means was stopped after {iterations} iterations", NotConverged, stacklevel=2)
     return _renumbered(Centres(np.array(best)).assign(shops).drop("distance"), clusters, dimensions)
 
 
@@ -120,13 +130,15 @@ def _ward_cuts(means: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:
     return cuts
 
 
-def nested_segments(vectors: DataFrame, levels: Sequence[int], seed: int = 42) -> DataFrame:
+def nested_segments(
+    vectors: DataFrame, levels: Sequence[int], seed: int = 42, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """``shop_id`` and a column ``segment_of_<n>`` per level; every segment lies within one of each coarser level.
 
     Spark divides the shops into a few times as many small clusters as the finest level has, and only their centres
-    are merged. These clusters need not have converged, since merging hides their exact borders.
+    are merged.
     """
-    fine = fit_kmeans(vectors, 2 * max(levels), seed, restarts=1, max_iterations=15)
+    fine = fit_kmeans(vectors, 2 * max(levels), seed, restarts=1, max_iterations=max_iterations)
     cuts = _ward_cuts(fine.centres.means, fine.sizes)
 
     def segment(level: int) -> Column:

@@ -4,6 +4,7 @@ MLlib's mixture cannot regularise its covariances, and layer-normed embeddings m
 """
 
 import math
+import warnings
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.arrays import ordered_product
 from shopstrata.functions.wide import map_vectors, vector_columns
-from shopstrata.operators.centroids import fit_kmeans
+from shopstrata.operators.centroids import NotConverged, fit_kmeans
 from shopstrata.operators.shards import SHARD_ROWS, Shards, sharded
 from shopstrata.schema import SHOP_ID
 from shopstrata.sources.tensors import read_tensors, write_tensors
 
 COVARIANCE_FLOOR = 1e-6
-MAX_STEPS = 200
+MAX_STEPS = 1000
 
 # Fitting ends once a step adds less than this to the mean log-likelihood and moves less than this share of the shops.
 LIKELIHOOD_TOLERANCE = 1e-3
@@ -81,9 +82,12 @@ def _step(shards: Shards, mixture: Mixture, before: Mixture) -> tuple[Mixture, f
     return Mixture(mass / mass.sum(), mixture.means + shift, covariances), sums[1] / sums[0], sums[2] / sums[0]
 
 
-def fit_mixture(vectors: DataFrame, components: int, seed: int = 42) -> Mixture:
-    """Fit full-covariance Gaussians to ``shop_id, vector``, starting from k-means. The heaviest comes first."""
-    start = fit_kmeans(vectors, components, seed, restarts=1, max_iterations=10)
+def fit_mixture(vectors: DataFrame, components: int, seed: int = 42, max_steps: int = MAX_STEPS) -> Mixture:
+    """Fit full-covariance Gaussians to ``shop_id, vector``, starting from k-means. The heaviest comes first.
+
+    ``NotConverged`` is issued if ``max_steps`` do not reach the tolerances.
+    """
+    start = fit_kmeans(vectors, components, seed, restarts=1)
     count, dimensions = int(start.sizes.sum()), start.centres.means.shape[1]
     # Components this narrow make the first step a plain assignment to the nearest centre.
     narrow = np.tile(COVARIANCE_FLOOR * np.eye(dimensions), (components, 1, 1))
@@ -94,11 +98,13 @@ def fit_mixture(vectors: DataFrame, components: int, seed: int = 42) -> Mixture:
     shard_count = max(math.isqrt(count) // 32, math.ceil(count / SHARD_ROWS))
     with sharded(start.shops, F.pmod(F.xxhash64(SHOP_ID), F.lit(shard_count)), shard_count) as shards:
         before, reached = mixture, -math.inf
-        for _ in range(MAX_STEPS):
+        for _ in range(max_steps):
             following, likelihood, moved = _step(shards, mixture, before)
             settled = likelihood - reached < LIKELIHOOD_TOLERANCE and moved < MOVED_TOLERANCE
             before, mixture, reached = mixture, following, likelihood
             if settled:
                 break
+        else:
+            warnings.warn(f"the mixture was stopped after {max_steps} steps", NotConverged, stacklevel=2)
     order = np.argsort(-mixture.weights, kind="stable")
     return Mixture(before.weights[order], before.means[order], before.covariances[order])

@@ -1,13 +1,15 @@
 import numpy as np
 import pytest
 
-from shopstrata.operators.centroids import Centres, fit_kmeans, nested_segments
+from shopstrata.operators.centroids import Centres, NotConverged, fit_kmeans, nested_segments
 from shopstrata.operators.mixture import Mixture, fit_mixture
 from shopstrata.queries import clusters
 from shopstrata.queries.tables import Tables
 from tests.brute_force import distance_matrix
 from tests.comparing import as_arrays, as_vectors, rows_of
 
+pytestmark = pytest.mark.filterwarnings("error::shopstrata.operators.centroids.NotConverged")
+
 
 @pytest.fixture(scope="module")
 def shops(spark, medium_data):
@@ -75,6 +77,14 @@ def test_nested_segments_refine_each_other_and_explain_ever_more(spark, medium_d
         assert cost < 1.35 * kmeans_plus_plus_cost(points, len(set(level)), 0)
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, shops):
+    vectors = as_vectors(spark, *shops)
+    with pytest.warns(NotConverged, match="k-means was stopped after 2"):
+        nested_segments(vectors, [8], max_iterations=2)
+    with pytest.warns(NotConverged, match="mixture was stopped after 2"):
+        fit_mixture(vectors, 4, max_steps=2)
+
+
 @pytest.mark.parametrize("points", [np.zeros((0, 2)), np.array([[5.0, 5], [0, 0], [0, 0]])], ids=["none", "two points"])
 def test_fewer_distinct_points_than_segments(spark, tmp_path, points):
     vectors = as_vectors(spark, list(range(len(points))), points)

@@ -33,15 +33,15 @@ _STAYS = """
 class Anchors:
     """A tree over ``count`` anchors with every point hung onto one of them. Anchors have even ``node`` numbers.
 
-    ``links`` has ``node, target, weight``; the root links to itself with infinite weight.
-    ``members`` has the points with their anchor's ``node`` and the ``level``, a weight, at which they join it.
-    ``maturity`` has the level at which a ``node`` holds a cluster's worth of its own members, if it ever does.
+    ``links`` has ``node, target, weight``; the root links to itself with infinite weight. All links into an anchor are
+    lighter than its own. ``floor`` is the level from which the target is part of a cluster.
+    ``members`` has each ``point`` and its ``shops``, the ``level``, a weight, at which it joins a cluster, and the
+    ``node`` of the anchor that it has come to by then.
     """
 
     count: int
     links: DataFrame
     members: DataFrame
-    maturity: DataFrame
 
 
 def find_anchors(points: DataFrame, forest: Forest, min_cluster_size: int) -> Anchors:
@@ -61,25 +61,29 @@ def find_anchors(points: DataFrame, forest: Forest, min_cluster_size: int) -> An
         lookup_join(stays, numbered, ["vertex"], size=table_size(count, 2))
         .groupBy("basin")
         .agg(F.sort_array(F.collect_list(F.struct("reached", "vertex", "node"))).alias("route"))
-        .selectExpr(
-            "basin",
-            "route[0].vertex = basin AS is_anchor",
-            "route[0].node AS node",
-            "route[0].reached AS reached",
-            "coalesce(get(route, 1).node, route[0].node) AS target",
-            "coalesce(get(route, 1).reached, double('inf')) AS weight",
-        )
     )
-    entries = routes.select("basin", "node", "reached")
-    members = lookup_join(points, entries, ["basin"], size=table_size(forest.vertex_count, 3))
-    members = members.withColumn("level", F.greatest(own_level, "reached")).drop("basin", "core", "reached")
-    links = routes.where("is_anchor").select("node", "target", "weight")
-    return Anchors(count, links, members, _maturity(members, min_cluster_size))
+    links = routes.where("route[0].vertex = basin").selectExpr(
+        "route[0].node AS node",
+        "coalesce(get(route, 1).node, route[0].node) AS target",
+        "coalesce(get(route, 1).reached, double('inf')) AS weight",
+    )
+    members = (
+        lookup_join(points, routes, ["basin"], size=table_size(forest.vertex_count, 1 + 3 * forest.steps))
+        .withColumn("level", F.greatest(own_level, F.expr("route[0].reached")))
+        .selectExpr("point", "shops", "level", "array_max(filter(route, stay -> stay.reached <= level)).node AS node")
+    )
+
+    # An anchor becomes part of a cluster when its own members make one, or when another anchor links to it.
+    beginnings = _maturity(members, min_cluster_size).union(links.select("target", "weight"))
+    floors, size = checkpoint(beginnings.groupBy("node").agg(F.min("level").alias("floor"))), table_size(count, 2)
+    floored = lookup_join(members, floors, ["node"], size=size).withColumn("level", F.greatest("level", "floor"))
+    links = lookup_join(links, floors.withColumnRenamed("node", "target"), ["target"], size=size)
+    return Anchors(count, links, floored.drop("floor"))
 
 
 def _maturity(members: DataFrame, min_cluster_size: int) -> DataFrame:
-    arrivals = members.select("node", "level", "point", "shops")
-    earliest = top_per_group(arrivals, ["node"], ["level"], min_cluster_size, "rank")
+    """The ``level`` at which a ``node`` holds a cluster's worth of its own members, if it ever does."""
+    earliest = top_per_group(members, ["node"], ["level"], min_cluster_size, "rank")
     held = F.sum("shops").over(Window.partitionBy("node").orderBy("level"))
     grown = earliest.withColumn("held", held).where(F.col("held") >= min_cluster_size)
     return grown.groupBy("node").agg(F.min("level").alias("level"))

@@ -1,86 +1,88 @@
 """The sequential part of the hierarchy, applied to one *band*: a bounded run of the anchors' links, lightest first.
 
+All of this is task code, and a task holds one band.
+
 Links merge two clusters at a time. Where several links weigh the same, the clusters in between live for no time at
 all; they are carried along as *transient* nodes and left out at the end, which cuts equal weights together.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from shopstrata.functions.arrays import as_values
+from shopstrata.functions.arrays import as_values, follow_to_roots
 
 NO_NODE = -1
 
+MERGED_SCHEMA = (
+    "node bigint, up bigint, until double, turn bigint, top bigint, anchor bigint, weight double, step bigint"
+)
+WEIGHED_SCHEMA = (
+    "node bigint, parent bigint, size bigint, first_key bigint, birth double, end double, stability double, "
+    "best double, wins boolean, turn bigint"
+)
+
+
+def merge(links: pa.Table) -> pa.Table:
+    """Apply the links in order of weight. Two clusters make a new one, numbered by the link's odd ``split``.
+
+    A link joins the clusters ``node`` and ``target`` that its ends belong to as the band begins. If the target is still
+    its ``anchor`` and below that anchor's ``floor``, it is no cluster, and the other one simply goes on.
+
+    The result has a row per node: the place ``up`` of the node that it flows into at the weight ``until``, its ``turn``
+    among the clusters that end in this band or else -1, and its ``top`` when the band ends. The row of a link's split
+    also tells by what ``step`` the number of the anchor's cluster changes at that ``weight``.
+    """
+    links = links.sort_by([("weight", "ascending"), ("split", "ascending")])
+    ends = np.array([as_values(links[name]) for name in ("node", "target", "split")])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    up, until, turn = np.arange(len(nodes)), np.full(len(nodes), np.inf), np.full(len(nodes), -1)
+    anchors, weights, steps = np.zeros_like(nodes), np.zeros(len(nodes)), np.zeros_like(nodes)
+    leader, closed = up.tolist(), []
+
+    def current(node: int) -> int:
+        while leader[node] != node:
+            leader[node] = leader[leader[node]]
+            node = leader[node]
+        return node
+
+    facts = (links[name].to_pylist() for name in ("anchor", "weight", "floor"))
+    for one, other, split, anchor, weight, floor in zip(*ends.tolist(), *facts, strict=True):
+        source, target = current(one), current(other)
+        too_small = nodes[target] == anchor and floor >= weight
+        merged = source if too_small or source == target else split
+        if not too_small:
+            closed += {source, target}
+        for piece in {source, target} - {merged}:
+            leader[piece] = up[piece] = merged
+            until[piece] = weight
+        anchors[split], weights[split], steps[split] = anchor, weight, nodes[merged] - nodes[target]
+    turn[closed] = np.arange(len(closed))
+    flows = {"node": nodes, "up": up, "until": until, "turn": turn, "top": nodes[follow_to_roots(up)]}
+    return pa.table({**flows, "anchor": anchors, "weight": weights, "step": steps})
+
 
 @dataclass(frozen=True)
 class Band:
-    """What one band of links does: node ``nodes[i]`` flows into ``nodes[up[i]]`` at the weight ``until[i]``.
+    """Node ``nodes[i]`` flows into ``nodes[up[i]]`` at the weight ``until[i]``.
 
-    Members cannot join a node below its ``floor``. ``closed`` lists, children first, the clusters whose life is
-    complete. A node that flows on without being closed was too small to be a cluster.
+    ``closed`` lists, children first, the clusters whose life is complete.
     """
 
     nodes: np.ndarray
     up: np.ndarray
     until: np.ndarray
-    floor: np.ndarray
     closed: np.ndarray
 
     @classmethod
-    def merge(cls, links: pa.Table, maturity: pa.Table) -> Self:
-        """Apply the links in order of weight. Two clusters make a new one, numbered by the link's odd ``split``."""
-        links = links.sort_by([("weight", "ascending"), ("split", "ascending")])
-        ends = np.array([as_values(links[name]) for name in ("node", "target", "split")])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        up, until = np.arange(len(nodes)), np.full(len(nodes), np.inf)
-        floor = np.where(nodes % 2, 0.0, np.inf)
-        floor[np.searchsorted(nodes, as_values(maturity["node"]))] = as_values(maturity["level"])
-        leader, closed = up.tolist(), []
-
-        def current(node: int) -> int:
-            while leader[node] != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
-
-        for one, other, split, weight in zip(*ends.tolist(), links["weight"].to_pylist(), strict=True):
-            pieces = {current(one), current(other)}
-            clusters = [piece for piece in pieces if floor[piece] < weight]
-            merged = split if len(clusters) == 2 else clusters[0]
-            if len(clusters) == len(pieces):
-                closed += clusters
-            for piece in pieces - {merged}:
-                leader[piece] = up[piece] = merged
-                until[piece], floor[piece] = weight, min(floor[piece], weight)
-        return cls(nodes, up, until, floor, np.array(closed, dtype=np.int64))
-
-    def climb(self, node: str, level: Column) -> Column:
-        """Struct of the ``node`` that holds a member at its ``level``, and whether that cluster is ``closed``."""
-
-        @F.arrow_udf("node bigint, level double, closed boolean")
-        def climbed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            jumps = [self.up]
-            while not np.array_equal(jumps[-1], doubled := jumps[-1][jumps[-1]]):
-                jumps.append(doubled)
-            is_closed = np.isin(np.arange(len(self.nodes)), self.closed)
-            for nodes, levels in (map(as_values, batch) for batch in batches):
-                at = np.searchsorted(self.nodes, nodes).clip(max=len(self.nodes) - 1)
-                inside = self.nodes[at] == nodes
-                levels = np.where(inside, np.maximum(levels, self.floor[at]), levels)
-                for jump in reversed(jumps):
-                    at = np.where(self.until[jump[at]] <= levels, jump[at], at)
-                at = np.where(self.until[at] <= levels, self.up[at], at)
-                fields = [np.where(inside, self.nodes[at], nodes), levels, inside & is_closed[at]]
-                yield pa.StructArray.from_arrays(fields, ["node", "level", "closed"])
-
-        return climbed(node, level)
+    def of(cls, merged: pa.Table) -> Self:
+        """From the rows that ``merge`` gave, in any order."""
+        ordered = merged.sort_by("node")
+        nodes, up, until, turn = (as_values(ordered[name]) for name in ("node", "up", "until", "turn"))
+        return cls(nodes, up, until, np.argsort(turn)[np.count_nonzero(turn < 0) :])
 
     def weigh(self, totals: pa.Table) -> pa.Table:
         """The closed clusters, given the ``totals`` of their members and of their children in earlier bands.

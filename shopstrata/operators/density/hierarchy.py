@@ -1,25 +1,23 @@
 """The condensed cluster tree, its stabilities, and the choice of clusters by excess of mass.
 
-Points stay on the executors, where they climb to their clusters and are summed up. Only rows about anchors and clusters
-are collected, in ``bands`` of bounded size, so the number of clusters is not limited by any one machine's memory.
+Nothing is collected. The links between anchors are cut into ``bands`` of bounded size, each of which is merged,
+weighed and selected by a task, and handed on to the next by joins. Points are sorted once, without their vectors,
+however many bands there are.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.arrays import as_values
 from shopstrata.operators.density.anchors import Anchors
-from shopstrata.operators.density.bands import Band, Lineage, select
+from shopstrata.operators.density.bands import MERGED_SCHEMA, WEIGHED_SCHEMA, Band, Lineage, merge, select
 from shopstrata.operators.joins import lookup_join, table_size
-from shopstrata.operators.ordering import with_position
-from shopstrata.runtime import checkpoint, run_concurrently, written
+from shopstrata.operators.ordering import with_position, with_running_totals
+from shopstrata.runtime import checkpoint, written
 
 CLUSTER_SCHEMA = (
     "node bigint, parent bigint, depth bigint, owner bigint, transient boolean, size bigint, first_key bigint, "
@@ -28,16 +26,16 @@ CLUSTER_SCHEMA = (
 
 _TOTALS = (
     "sum(size) AS size",
-    "sum(size / level) AS mass",
+    "sum(mass) AS mass",
     "sum(best) AS best",
     "min(first_key) AS first_key",
-    "min(level) AS end",
+    "min(end) AS end",
 )
 
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """At most ``bound`` clusters as ``CLUSTER_SCHEMA``, and the points with the deepest ``node`` that held them."""
+    """At most ``bound`` clusters as ``CLUSTER_SCHEMA``, and each ``point`` with the deepest ``node`` that held it."""
 
     clusters: DataFrame
     points: DataFrame
@@ -45,7 +43,7 @@ class Hierarchy:
 
     def report(self) -> DataFrame:
         """The tree with its clusters numbered from 0 by depth, then smallest shop."""
-        numbered = with_position(self.clusters, ["depth", "first_key"], "position", self.bound)
+        numbered = with_position(self.clusters, ["depth", "first_key"], "position")
         parents = numbered.selectExpr("node AS parent", "position - 1 AS parent_node")
         return lookup_join(numbered, parents, ["parent"], "left", table_size(self.bound, 2)).selectExpr(
             "position - 1 AS node",
@@ -58,64 +56,82 @@ class Hierarchy:
         )
 
 
-def _rows_about(table: DataFrame, nodes: np.ndarray) -> DataFrame:
-    """The rows whose ``node`` is one of a band's."""
-    wanted = table.sparkSession.createDataFrame(pa.table({"node": np.unique(nodes)}))
-    return lookup_join(table, wanted, ["node"], "left_semi", table_size(len(nodes), 1))
-
-
 def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _bands(anchors: Anchors, band_links: int) -> Iterator[Band]:
+def _by_one_task(band: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield from kernel(pa.Table.from_batches(rows)).to_batches()
+
+    return band.repartition(1).mapInArrow(run, schema)
+
+
+def _merged_bands(anchors: Anchors, band_links: int) -> Iterator[DataFrame]:
     """The bands from light to heavy. After each, the remaining links are moved to the nodes that it ended in."""
-    links = anchors.links.selectExpr("*", "node + 1 AS split")
-    if anchors.count <= band_links:
-        yield Band.merge(*run_concurrently(links.sparkSession, links.toArrow, anchors.maturity.toArrow))
-        return
-    links, maturity = with_position(links, ["weight", "split"], "turn"), written(anchors.maturity)
-    for last_turn in range(band_links, anchors.count + band_links, band_links):
-        lightest = links.where(f"turn <= {last_turn}").toArrow()
-        ends = np.concatenate([as_values(lightest["node"]), as_values(lightest["target"])])
-        band = Band.merge(lightest, _rows_about(maturity, ends).toArrow())
+    links, size = anchors.links.selectExpr("*", "target AS anchor", "node + 1 AS split"), table_size(3 * band_links, 2)
+    if anchors.count > band_links:
+        links = with_position(links, ["weight", "split"], "place")
+    for last_place in range(band_links, anchors.count, band_links):
+        band = written(_by_one_task(links.where(f"place <= {last_place}"), merge, MERGED_SCHEMA))
         yield band
-        if last_turn < anchors.count:
-            tops = {end: band.climb(end, F.lit(math.inf))["node"] for end in ("node", "target")}
-            links = written(links.where(f"turn > {last_turn}").withColumns(tops))
+        links = links.where(f"place > {last_place}")
+        for end in ("node", "target"):
+            moved = lookup_join(links, band.selectExpr(f"node AS {end}", "top"), [end], "left", size)
+            links = moved.withColumn(end, F.coalesce("top", end)).drop("top")
+        links = written(links)
+    yield checkpoint(_by_one_task(links, merge, MERGED_SCHEMA))
+
 
+def _placed(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each point with the ``node`` that holds it at its level: its anchor's number plus that anchor's steps so far."""
+    steps = merged.where("step != 0").selectExpr("anchor AS node", "weight AS level", "step")
+    events = members.withColumn("step", F.lit(0)).unionByName(steps, allowMissingColumns=True)
+    stepped = with_running_totals(events, ["node"], ["level", "point"], ["step"]).where("point IS NOT NULL")
+    return checkpoint(stepped.selectExpr("point", "shops", "level", "node + step_upto AS node"))
 
-def _totals(members: DataFrame, lighter: list[DataFrame], nodes: np.ndarray) -> pa.Table:
-    """Sum up what leaves the given clusters: their own members, and the children they have in lighter bands."""
-    parts = members.selectExpr("node", "shops AS size", "level", "point AS first_key", "0D AS best")
+
+def _weigh(rows: pa.Table) -> pa.Table:
+    band = Band.of(rows)
+    return band.weigh(rows.filter(rows["size"].is_valid())) if len(band.closed) else pa.table({})
+
+
+def _weighed(band: DataFrame, own: DataFrame, lighter: list[DataFrame]) -> DataFrame:
+    """What leaves a band's clusters is their ``own`` points and the children that they have in lighter bands."""
     if lighter:
-        children = _union(lighter).selectExpr("parent AS node", "size", "birth AS level", "first_key", "best")
-        parts = parts.unionByName(_rows_about(children, nodes))
-    return parts.groupBy("node").agg(*map(F.expr, _TOTALS)).toArrow()
+        children = _union(lighter).selectExpr("parent", "size", "size / birth", "best", "first_key", "birth")
+        own = own.union(children).groupBy("node").agg(*map(F.expr, _TOTALS))
+    return _by_one_task(band.join(own, "node", "left"), _weigh, WEIGHED_SCHEMA)
+
+
+def _select(rows: pa.Table) -> pa.Table:
+    above = rows["above"].drop_null().to_pylist() if "above" in rows.column_names else []
+    lineages = ((row["node"], row["transient"], Lineage(*map(row.get, Lineage._fields))) for row in above)
+    return select(rows, {node: lineage.of_children(node, transient) for node, transient, lineage in lineages})
 
 
-def _select_downwards(heaviest: DataFrame, lighter: list[DataFrame]) -> DataFrame:
-    """Carry the selection from the heaviest band, where it is made already, down through the lighter ones."""
-    done = [heaviest]
-    for weighed in (stored.toArrow() for stored in reversed(lighter)):
-        parents = _rows_about(_union(done), as_values(weighed["parent"])).select("node", "transient", *Lineage._fields)
-        handed_down = {node: Lineage(*own).of_children(node, transient) for node, transient, *own in parents.collect()}
-        done.append(written(heaviest.sparkSession.createDataFrame(select(weighed, handed_down))))
-    return _union(done)
+def _selected(weighed: DataFrame, heavier: list[DataFrame]) -> DataFrame:
+    """A cluster whose parent lies in a heavier band gets what that parent hands down."""
+    if heavier:
+        parents = _union(heavier).select(F.col("node").alias("parent"), F.struct("*").alias("above"))
+        weighed = weighed.join(parents, "parent", "left")
+    return written(_by_one_task(weighed, _select, CLUSTER_SCHEMA))
 
 
 def condense(anchors: Anchors, band_links: int) -> Hierarchy:
-    """Build the hierarchy upwards band by band, then select downwards. Only one band is in memory at a time."""
-    spark, members = anchors.members.sparkSession, anchors.members
-    carried = members.drop("node", "level").columns
-    placed, lighter, weighed = [], [], None
-    for band in _bands(anchors, band_links):
-        climbed = checkpoint(members.withColumn("to", band.climb("node", F.col("level"))).selectExpr(*carried, "to.*"))
-        placed.append(climbed.where("closed"))
-        members = climbed.where("NOT closed")
-        if len(band.closed):
-            if weighed is not None:
-                lighter.append(written(spark.createDataFrame(weighed)))
-            weighed = band.weigh(_totals(placed[-1], lighter, band.nodes[band.closed]))
-    clusters = _select_downwards(spark.createDataFrame(select(weighed, {})), lighter)
-    return Hierarchy(clusters.where("NOT transient"), _union(placed).drop("level", "closed"), 2 * anchors.count)
+    """Merge and weigh upwards band by band, then select downwards."""
+    *lighter_bands, heaviest = bands = list(_merged_bands(anchors, band_links))
+    points = _placed(anchors.members, _union(bands))
+    parts = points.selectExpr(
+        "node", "shops AS size", "shops / level AS mass", "0D AS best", "point AS first_key", "level AS end"
+    )
+    own, lighter = parts.groupBy("node").agg(*map(F.expr, _TOTALS)), []
+    if lighter_bands:
+        own = written(own)
+    for band in lighter_bands:
+        lighter.append(written(_weighed(band, own, lighter)))
+    selected = []
+    for weighed in reversed([*lighter, _weighed(heaviest, own, lighter)]):
+        selected.append(_selected(weighed, selected))
+    return Hierarchy(_union(selected).where("NOT transient"), points.select("point", "node"), 2 * anchors.count)

@@ -164,7 +164,7 @@ class DensityClustering:
 
     def _labelled(self, index: ShopIndex, basins: dict[int, Basins]) -> DensityFit:
         hierarchy = self._hierarchy(index, basins)
-        selected = with_position(hierarchy.clusters.where("owner = node"), ["first_key"], "position", hierarchy.bound)
+        selected = with_position(hierarchy.clusters.where("owner = node"), ["first_key"], "position")
         segments = selected.withColumn("cluster", (F.col("position") - 1).cast("int"))
         size = table_size(hierarchy.bound, 2)
         owned = lookup_join(hierarchy.clusters, segments.select("owner", "cluster"), ["owner"], size=size)
@@ -181,8 +181,10 @@ class DensityClustering:
             points = index.points.table.withColumns({"node": F.lit(NO_NODE), "scoring_core": F.lit(0.0)})
             return Hierarchy(points.sparkSession.createDataFrame([], CLUSTER_SCHEMA), points, 0)
         basins = basins_by_rank[self.neighbor_rank]
-        points = basins.points.select("shops", "keys", "scoring_core", "basin", "core").table
-        return condense(find_anchors(points, span_basins(basins), self.min_cluster_size), self.budget.graph_rows)
+        anchors = find_anchors(basins.points.table, span_basins(basins), self.min_cluster_size)
+        hierarchy = condense(anchors, self.budget.graph_rows)
+        points = basins.points.select("shops", "keys", "scoring_core").table
+        return replace(hierarchy, points=points.join(hierarchy.points, "point"))
 
 
 DEFAULT_CLUSTERING = DensityClustering()

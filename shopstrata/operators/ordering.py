@@ -5,15 +5,12 @@ Rows are cut into ranges of the order. Each task counts within its range and add
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import SALTS
 from shopstrata.runtime import checkpoint
 
-FEW_ROWS = 10_000
-
 
 def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sorted rows with their ``_range`` and a ``_serial`` that counts up within it.
@@ -25,11 +22,8 @@ def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(placed)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, count: int | None = None) -> DataFrame:
-    """Number the rows from 1 by ascending ``order``. A known ``count`` of a few rows spares the shuffle."""
-    if count is not None and count <= FEW_ROWS:
-        table = rows.toArrow().sort_by([(column, "ascending") for column in order])
-        return rows.sparkSession.createDataFrame(table.append_column(name, [np.arange(1, table.num_rows + 1)]))
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1 by ascending ``order``."""
     ranged = _ranges(rows, order)
     spans = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
     shifts, total = [], 0
@@ -40,9 +34,11 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, count: int |
     return ranged.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str | Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
     """Per key and amount, add ``<amount>_upto``, the sum up to and including the row, and ``<amount>_total``."""
-    ranged = _ranges(rows, [*keys, order])
+    ranged = _ranges(rows, [*keys, *([order] if isinstance(order, str) else order)])
     whole = Window.partitionBy(*keys)
     so_far = whole.orderBy("_range")
     offsets = (
@@ -55,7 +51,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, amount
             *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
         )
     )
-    within = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*keys, "_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
     return ranged.join(offsets, [*keys, "_range"]).select(
         *rows.columns,
         *((F.col(f"{name}_before") + F.sum(name).over(within)).alias(f"{name}_upto") for name in amounts),

@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` holds a group's distinct values in one task's memory. Here a sketch first brackets each wanted
 rank. Values outside the brackets are moved to their ends, which keeps the order statistics inside and lets partial
-aggregation reduce the rest to a few counts. Only the brackets, each under 1% of a large group, are shuffled and sorted.
+aggregation reduce the rest to a few counts. Only the brackets, each under 1% of a large group, are shuffled. They are
+sorted in ranges, so more tasks shorten that too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.wide import as_vector, finite_columns, finite_sql, per_column
 from shopstrata.operators.joins import lookup_join, table_size
+from shopstrata.operators.ordering import with_running_totals
 from shopstrata.runtime import checkpoint_counted, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -81,23 +83,19 @@ def exact_quantiles(
     Each named column skips its own null and non-finite values. The rows are read twice.
     """
     ascending = sorted(shares.values())
-    in_order = f"PARTITION BY {', '.join([*keys, 'place'])} ORDER BY value, side ROWS BETWEEN UNBOUNDED PRECEDING AND"
     counted = (
         feature_values(_with_brackets(rows, keys, names, ascending), names, *keys, "ends")
         .selectExpr(*keys, "place", "value", f"{_moved_into_brackets(len(shares))} AS moved")
         .groupBy(*keys, "place", F.expr("moved AS value"), F.expr("signum(value - moved) AS side"))
         .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER ({in_order} CURRENT ROW) AS upto",
-            f"sum(count) OVER ({in_order} UNBOUNDED FOLLOWING) AS total",
-        )
     )
+    ranked = with_running_totals(counted, [*keys, "place"], ["value", "side"], ["count"])
     holds_a_rank = " OR ".join(
         f"upto > floor((total - 1) * {share}D) AND upto - count <= ceil((total - 1) * {share}D)" for share in ascending
     )
     return (
-        counted.where(holds_a_rank)
+        ranked.withColumnsRenamed({"count_upto": "upto", "count_total": "total"})
+        .where(holds_a_rank)
         .withColumn("value", F.expr("if(side = 0, value, raise_error('a quantile lies outside its bracket'))"))
         .groupBy(*keys, "place")
         .agg(

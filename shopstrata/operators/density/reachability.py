@@ -32,6 +32,7 @@ from shopstrata.operators.density.forest import EDGE_SCHEMA, Forest, spanning_fo
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.ordering import with_position
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget, Grid
+from shopstrata.operators.spatial.extents import Extents
 from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.splits import Boxes
 from shopstrata.operators.spatial.tiles import Tile, TiledBlock, distances, in_slices, screened_as
@@ -66,13 +67,15 @@ class _Seekers:
 class _Directory:
     """Per node of a split tree: its box, its least core distance, and the range of its groups at every step."""
 
-    boxes: Boxes
+    boxes: Boxes | Extents
     core: np.ndarray
     least_group: np.ndarray
     greatest_group: np.ndarray
 
     @classmethod
-    def of(cls, boxes: Boxes, leaves: np.ndarray, core: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> Self:
+    def of(
+        cls, boxes: Boxes | Extents, leaves: np.ndarray, core: np.ndarray, least: np.ndarray, greatest: np.ndarray
+    ) -> Self:
         fold = boxes.tree.fold
         return cls(
             boxes,

@@ -15,13 +15,16 @@ from pyspark.sql.types import StructType
 
 from shopstrata.functions.arrays import as_values, count_up, unpack_rows
 from shopstrata.operators.joins import lookup_join, restriction_to, table_size
+from shopstrata.operators.spatial.extents import BLOCK_EXTENT, Extents, block_extent
 from shopstrata.operators.spatial.splits import Boxes, SplitTree
 from shopstrata.runtime import checkpoint_counted, checkpoint_measured, dealt
 from shopstrata.sources.tensors import Tensors
 
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 1 << 20
+GRID_AXES = 32
 
+_EXTENT_TENSORS = ("low", "high", "centres", "radii")
 _HASH_RANGE = 1 << 40
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -43,13 +46,14 @@ DEFAULT_BUDGET = Budget()
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells of space, at most ``Budget.grid_cells`` of them, so a grid stays under 2 MB whatever the data.
+    """Cells of space, at most ``Budget.grid_cells`` of them, so a grid has a bounded size whatever the data.
 
     A cell is one block, or several filled by hash if it is too full. Cell ``c`` starts at block ``first_block[c]``.
     """
 
     tree: SplitTree
     first_block: np.ndarray
+    extents: Extents | None = None
 
     @classmethod
     def fit(cls, shops: DataFrame, count: int, dimensions: int, budget: Budget) -> Self:
@@ -65,7 +69,7 @@ class Grid:
         drawn = F.pmod(F.xxhash64("key"), F.lit(_HASH_RANGE)) < rate * _HASH_RANGE
         sample = shops.where(drawn).select("vector").toArrow()["vector"]
         vectors = np.unique(unpack_rows(sample), axis=0) if len(sample) else np.zeros((1, dimensions))
-        tree = SplitTree.grow(vectors, depth)
+        tree = SplitTree.grow(vectors, depth, GRID_AXES)
         estimate = np.bincount(tree.locate(tree.project(vectors)), minlength=tree.leaves) / rate
         blocks = np.maximum(np.rint(estimate / budget.block_points), 1).astype(np.int64)
         return cls(tree, np.concatenate([[0], np.cumsum(blocks)]))
@@ -73,10 +77,12 @@ class Grid:
     @classmethod
     def from_tensors(cls, tensors: Tensors) -> Self:
         tree = SplitTree(tensors["origin"], tensors["basis"], tensors["axes"].astype(np.int64), tensors["cuts"])
-        return cls(tree, tensors["first_block"].astype(np.int64))
+        extents = Extents(tree, *(tensors[name] for name in _EXTENT_TENSORS)) if "radii" in tensors else None
+        return cls(tree, tensors["first_block"].astype(np.int64), extents)
 
     def tensors(self) -> Tensors:
-        return {**vars(self.tree), "first_block": self.first_block}
+        extents = {name: getattr(self.extents, name) for name in _EXTENT_TENSORS} if self.extents else {}
+        return {**vars(self.tree), "first_block": self.first_block, **extents}
 
     @property
     def blocks(self) -> int:
@@ -87,8 +93,9 @@ class Grid:
         return len(self.tree.origin)
 
     @cached_property
-    def regions(self) -> Boxes:
-        return self.tree.regions()
+    def regions(self) -> Extents | Boxes:
+        """What queries are routed by: the cells' true extents once they are known, else the cuts alone."""
+        return self.extents or self.tree.regions()
 
     def block_of(self, vector: str, spread_by: str) -> Column:
         """The block of each vector; within a cell of several blocks, the hash of ``spread_by`` decides."""
@@ -124,7 +131,17 @@ class BlockedPoints:
         """The points that meet an SQL condition, on a grid of their own so that no block is left empty."""
         kept, count = checkpoint_counted(self.table.where(condition))
         grid = Grid.fit(kept.withColumnRenamed("point", "key"), count, self.grid.dimensions, self.budget)
-        return replace(self, grid=grid, table=kept.withColumn("block", grid.block_of("vector", "point")))
+        return replace(self, grid=grid, table=kept.withColumn("block", grid.block_of("vector", "point"))).outlined()
+
+    def outlined(self) -> Self:
+        """The same points on a grid that knows their extents. Only one row per block is collected."""
+        tree = self.grid.tree
+        if tree.leaves == 1:
+            return self
+        blocks = by_task(self.table.selectExpr("block", "vector", "block AS task"), self.grid.blocks)
+        found = blocks.applyInArrow(lambda points: block_extent(tree, points), BLOCK_EXTENT).toArrow().sort_by("block")
+        extents = Extents.of_blocks(tree, self.grid.cell_of(as_values(found["block"])), found)
+        return replace(self, grid=replace(self.grid, extents=extents))
 
     def meet_themselves(self, kernel: Kernel, schema: StructType) -> DataFrame:
         """Run the kernel on each block with its own points as the probes."""

@@ -102,7 +102,8 @@ class ShopIndex:
             points="count(*)",
             crowded=f"count_if(shops > {kept_keys})",
         )
-        return cls(shops, BlockedPoints(grid, points, budget), count, found["points"], found["crowded"], kept_keys)
+        blocked = BlockedPoints(grid, points, budget).outlined()
+        return cls(shops, blocked, count, found["points"], found["crowded"], kept_keys)
 
     def per_shop(self, points: DataFrame, *columns: str, numbers: int = 0) -> DataFrame:
         """Repeat ``columns`` of the points for each of their shops, under its ``key``.

@@ -36,6 +36,10 @@ from shopstrata.schema import SHOP_ID, extended
 SCAN_QUERIES = 8192
 MERGE_PAIRS = 1 << 22
 
+# By Hoeffding's inequality, so many shops overstate the hits by this margin less than once in ten thousand audits.
+AUDITED_SHOPS = 2000
+AUDIT_MARGIN = 0.05
+
 Neighbors = np.ndarray
 """Records of ``key``, ``distance`` and any carried columns, with a row per query and the nearest shop first."""
 
@@ -204,7 +208,31 @@ def _as_lists(_: pa.Table, neighbors: Neighbors) -> dict[str, pa.Array]:
 
 def similar_shops(vectors: DataFrame, k: int, slack: float = 0.0, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
     """``shop_id, neighbor_rank, neighbor_id, distance`` for each shop's ``k`` nearest other shops."""
+    return _similar(ShopIndex.build(vectors, k + 1, budget), k, slack)
+
+
+def audited_similar_shops(
+    vectors: DataFrame, k: int, slack: float, min_hits: float, budget: Budget = DEFAULT_BUDGET
+) -> DataFrame:
+    """Like ``similar_shops``, with at least the share ``min_hits`` of the rows as near as the true ``k``-th neighbour.
+
+    About ``AUDITED_SHOPS`` shops are also searched exactly. Unless their hits exceed the share by ``AUDIT_MARGIN``,
+    the search is repeated with a third of the slack, and then without any.
+    """
     index = ShopIndex.build(vectors, k + 1, budget)
+    if index.shop_count > AUDITED_SHOPS:
+        drawn = vectors.where(F.pmod(F.xxhash64(SHOP_ID, F.lit(k)), F.lit(index.shop_count)) < AUDITED_SHOPS)
+        exact = NearestJoin(index.points, k + 1).of_shops(drawn, _as_lists, _LISTS)
+        radii = checkpoint(exact.selectExpr(SHOP_ID, "array_max(distances) AS radius"))
+        for tried in (slack, slack / 3):
+            pairs = _similar(index, k, tried)
+            hits = pairs.join(radii, SHOP_ID).selectExpr("avg(double(distance <= radius))").first()[0]
+            if hits >= min_hits + AUDIT_MARGIN:
+                return pairs
+    return _similar(index, k, 0.0)
+
+
+def _similar(index: ShopIndex, k: int, slack: float) -> DataFrame:
     found = checkpoint(NearestJoin(index.points, k + 1, slack).of_points(index.point_count, _as_lists, _LISTS))
     rank = "if(own_rank BETWEEN 1 AND place, place, place + 1) AS neighbor_rank"
     pairs = (

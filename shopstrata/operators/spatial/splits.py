@@ -8,7 +8,7 @@ import numpy as np
 
 from shopstrata.functions.arrays import group_rows, ordered_product
 
-# Splits and boxes use only the leading principal axes. Distances along them never exceed true distances.
+# Inside a task, splits and boxes use only the leading principal axes. Distances along them never exceed true distances.
 SPLIT_AXES = 8
 
 # Generous bound on the relative rounding error of a projection or a squared distance.
@@ -20,11 +20,11 @@ Radius = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Given pairs of query rows and tree nodes, how far each query has to look into that node."""
 
 
-def _principal_axes(centered: np.ndarray) -> np.ndarray:
+def _principal_axes(centered: np.ndarray, count: int) -> np.ndarray:
     """Directions of greatest spread, with the farthest tenth of the points pulled in so that they cannot dominate."""
     extent = np.abs(centered).max(axis=1)
     tamed = centered / np.maximum(extent, max(np.quantile(extent, 0.9), np.finfo(float).tiny))[:, None]
-    return np.linalg.eigh(tamed.T @ tamed).eigenvectors[:, ::-1][:, :SPLIT_AXES].copy()
+    return np.linalg.eigh(tamed.T @ tamed).eigenvectors[:, ::-1][:, :count].copy()
 
 
 def _median_split(coords: np.ndarray) -> tuple[int, float]:
@@ -47,9 +47,9 @@ class SplitTree:
     cuts: np.ndarray
 
     @classmethod
-    def grow(cls, vectors: np.ndarray, depth: int) -> Self:
+    def grow(cls, vectors: np.ndarray, depth: int, axis_count: int = SPLIT_AXES) -> Self:
         origin = np.median(vectors, axis=0)
-        basis = _principal_axes(vectors - origin)
+        basis = _principal_axes(vectors - origin, axis_count)
         coords = ordered_product(vectors - origin, basis)
         axes, cuts = np.zeros(2**depth - 1, dtype=np.int64), np.zeros(2**depth - 1)
         node = np.zeros(len(vectors), dtype=np.int64)

@@ -9,6 +9,7 @@ from shopstrata.queries.tables import Tables
 from shopstrata.schema import SHOP_ID
 
 LOOK_ALIKES = 10
+LOOK_ALIKE_HITS = 0.9
 
 # Guaranteed bounds: a look-alike is at most twice as far as the true one, a tree at most 2% heavier than the lightest.
 LOOK_ALIKE_SLACK = 1.0
@@ -21,9 +22,10 @@ def similar_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten look-alikes per shop over all scaled features, from a search that skips the unlikely parts of the space."""
+    """Ten look-alikes per shop over all scaled features, nine in ten of them true, from a search that skips ahead."""
     tables = Tables(spark, data_dir)
-    return neighbors.similar_shops(tables.scaler().vectors(tables.training_features()), LOOK_ALIKES, LOOK_ALIKE_SLACK)
+    vectors = tables.scaler().vectors(tables.training_features())
+    return neighbors.audited_similar_shops(vectors, LOOK_ALIKES, LOOK_ALIKE_SLACK, LOOK_ALIKE_HITS)
 
 
 def nearest_training_shops(spark: SparkSession, data_dir: str) -> DataFrame:

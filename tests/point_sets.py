@@ -46,6 +46,18 @@ def islands() -> np.ndarray:
     return np.random.default_rng(5).normal(size=(240, 2)) + np.repeat([[0, 0], [90, 0], [200, 0], [400, 0]], 60, axis=0)
 
 
+def diffuse(shops: int, rank: int) -> np.ndarray:
+    """Shops spread evenly over a cube of few dimensions that lies askew among the 29 features."""
+    random = np.random.default_rng(rank)
+    return random.uniform(size=(shops, rank)) @ np.linalg.qr(random.normal(size=(29, rank)))[0].T
+
+
+def clustered(shops: int) -> np.ndarray:
+    """Groups of 1,000 shops each in 29 dimensions."""
+    random = np.random.default_rng(6)
+    return random.normal(0, 2, (shops // 1000, 29)).repeat(1000, axis=0) + random.normal(0, 0.4, (shops, 29))
+
+
 POINT_SETS = [blobs, lattice, hot_point, many_dimensions]
 
 

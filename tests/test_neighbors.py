@@ -5,15 +5,25 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET
+from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget
 from shopstrata.operators.spatial.index import ShopIndex
-from shopstrata.operators.spatial.neighbors import NearestJoin, nearest_shops, similar_shops
+from shopstrata.operators.spatial.neighbors import NearestJoin, audited_similar_shops, nearest_shops, similar_shops
 from shopstrata.operators.spatial.tiles import NearestScan, TiledBlock
 from shopstrata.queries import neighbors
 from shopstrata.queries.tables import Tables
 from tests import brute_force
 from tests.comparing import as_arrays, as_vectors, computed_ahead, rows_of
-from tests.point_sets import POINT_SETS, TINY_BUDGET, blobs, hot_point, ids_for, lattice, queries_for
+from tests.point_sets import (
+    POINT_SETS,
+    TINY_BUDGET,
+    blobs,
+    clustered,
+    diffuse,
+    hot_point,
+    ids_for,
+    lattice,
+    queries_for,
+)
 
 CASES = list(product(POINT_SETS, [DEFAULT_BUDGET, TINY_BUDGET]))
 CASE_IDS = [f"{make.__name__}-{'tiny' if budget is TINY_BUDGET else 'default'}" for make, budget in CASES]
@@ -84,6 +94,26 @@ def test_a_hot_point_is_one_row_and_blocks_stay_near_their_budget(spark):
     assert max(count for _, count in blocks) <= 2 * TINY_BUDGET.block_points
 
 
+def test_true_extents_bound_the_visits_of_clustered_shops(spark):
+    points = clustered(16_000)
+    grid = ShopIndex.build(as_vectors(spark, ids_for(points), points), 1, Budget(block_points=500)).points.grid
+    asked = points[::100]
+    radius = np.sort(brute_force.distance_matrix(asked, points))[:, 50]
+    by_extents, by_cuts = (
+        len(regions.within(asked, lambda rows, _: radius[rows])[0]) / len(asked)
+        for regions in (grid.regions, grid.tree.regions())
+    )
+    assert grid.tree.leaves == 32 and by_extents < 4 < by_cuts
+
+
+@pytest.mark.parametrize(("rank", "slack"), [(2, 1.0), (5, 1.0), (8, 1000.0)])
+def test_an_audited_search_keeps_its_hit_rate_among_diffuse_shops(spark, rank, slack):
+    points = diffuse(17_000, rank)
+    found = audited_similar_shops(as_vectors(spark, list(range(17_000)), points), 10, slack, 0.9)
+    distance = np.array([row[3] for row in rows_of(found.where("shop_id < 300"))]).reshape(300, 10)
+    assert (distance <= np.sort(brute_force.distance_matrix(points[:300], points))[:, [10]]).mean() >= 0.9
+
+
 def test_fewer_queries_than_blocks(spark):
     points, queries = blobs(), np.array([[0.0, 0, 0], [400, 400, 400]])
     found = nearest_shops(

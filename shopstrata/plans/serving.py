@@ -13,7 +13,7 @@ from shopstrata.operators.history import latest_run, run_dates
 from shopstrata.plans.feature_store import FeatureStore
 from shopstrata.plans.folders import ModelFolder
 from shopstrata.plans.scoring import LatentScorer
-from shopstrata.runtime import checkpoint, run_concurrently
+from shopstrata.runtime import checkpoint, run_concurrently, work_folder
 from shopstrata.schema import ASSIGNMENT, FEATURES, SHOP_ID, history_schema
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.sources.tables import write_csv
@@ -33,9 +33,12 @@ class CurrentSegments:
         self.table = KeyedTable(spark, path, {**history_schema(id_type), "run_dates": "array<date>"}, [SHOP_ID])
 
     def load_history(self, history: DataFrame) -> None:
-        """Load every run, each in a commit of its own."""
-        for run_date in run_dates(history):
-            self.load(history, run_date)
+        """Load every run, each in a commit of its own. The history is scanned once, to set its runs apart."""
+        folder = work_folder(history.sparkSession, "runs")
+        history.write.partitionBy("run_date").parquet(folder)
+        by_run = history.sparkSession.read.schema(history.schema).parquet(folder)
+        for run_date in run_dates(by_run):
+            self.load(by_run, run_date)
 
     def load(self, history: DataFrame, run_date: date) -> None:
         """Upsert one run of the history. A run covers nearly all shops, so the result is stored as a new snapshot."""

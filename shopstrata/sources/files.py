@@ -1,4 +1,4 @@
-"""Folder listings and marker files on whatever file system Spark is configured for."""
+"""Folder listings, moves and marker files on whatever file system Spark is configured for."""
 
 from collections.abc import Iterator
 
@@ -31,6 +31,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file under the path is added, removed or written again. No file is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listed.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def move_into(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move the files that match a glob pattern, failing rather than replacing one."""
+    system, target = _locate(spark, folder)
+    for path in matches(spark, pattern):
+        system.mkdirs(target)
+        destination = _locate(spark, f"{folder}/{path.rsplit('/', 1)[1]}")[1]
+        if system.exists(destination) or not system.rename(_locate(spark, path)[1], destination):
+            raise OSError(f"cannot move {path} into {folder}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. Having no content, it cannot be half written."""
     system, location = _locate(spark, path)

@@ -1,6 +1,7 @@
 """Parquet and headed CSV tables, read against a declared schema and matched by column name.
 
-Writers replace a table by adding one of its ``versions``, and readers take the current one.
+A Parquet table is replaced by adding one of its ``versions``, and readers take the current one. CSV is for other
+systems, so its current files lie right under the path.
 """
 
 from collections.abc import Iterable
@@ -17,6 +18,9 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # What a field may say, after unquoting, to mean that it has no value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
+CSV_HISTORY = "_history"
+
+_NOT_A_PART = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 _PARTITION = "partition"
 _NUMERIC_TYPES = ("int", "bigint", "double")
 _CLOCK_TYPES = ("date", "timestamp_ntz")
@@ -80,6 +84,12 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.csv*") is not None
 
 
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a stored table, in its own order."""
+    current = versions.current(spark, path)
+    return (spark.read.options(**CSV_OPTIONS).csv if is_csv(spark, path) else spark.read.parquet)(current).columns
+
+
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a file or folder as CSV if it is named so, else as Parquet."""
     return (read_csv if is_csv(spark, path) else read_parquet)(spark, path, schema)
@@ -93,11 +103,23 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
-    """Replace a table of headed CSV files and return what is stored."""
-    with versions.replacing(table.sparkSession, path) as folder:
-        table.write.options(**CSV_OPTIONS).csv(folder)
+    """Replace the headed CSV files of a folder, where any CSV reader finds just these rows, and return what is stored.
+
+    The files are first written in full to a folder that readers skip, so a write that fails changes nothing. Those
+    that they replace are kept there. ``_SUCCESS`` is absent while the two change places.
+    """
+    spark = table.sparkSession
+    foreign = path if files.is_file(spark, path) else files.any_match(spark, f"{path}/{_NOT_A_PART}")
+    if foreign:
+        raise FileExistsError(f"cannot write to {path}: {foreign} is not an earlier output")
+    draft = versions.unused(spark, f"{path}/{CSV_HISTORY}")
+    table.write.options(**CSV_OPTIONS).csv(draft)
+    for name in ("_SUCCESS", "part-*"):
+        files.move_into(spark, f"{path}/{name}", f"{draft}/replaced")
+    for name in ("part-*", "_SUCCESS"):
+        files.move_into(spark, f"{draft}/{name}", path)
     layout = dict(table.dtypes)
-    return _scan_csv(table.sparkSession, folder, layout, "string" in layout.values())
+    return _scan_csv(spark, path, layout, "string" in layout.values())
 
 
 def write_partitions(table: DataFrame, path: str, column: str, numbers: Iterable[int]) -> None:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.months import PRODUCT_YEAR, SHOP_YEAR, SLOT_MASK, in_slots, per_slot
 from shopstrata.functions.scalars import finite_or_zero
-from shopstrata.operators.joins import SALTS, restriction_to
+from shopstrata.operators.joins import restriction_to
 from shopstrata.operators.sales import dated, monthly_rows
-from shopstrata.operators.updates import latest_updates, unkeyed
+from shopstrata.operators.updates import keyed, latest_updates, unkeyed
 from shopstrata.plans.sales import update_quarantine
 from shopstrata.runtime import checkpoint, map_concurrently, run_concurrently
 from shopstrata.schema import SALES_KEY, SHOP_ID, sales_schema, updates_schema
@@ -47,22 +47,41 @@ class ExportIngest(StreamJob):
 
 
 class LatestFigures(StreamJob):
-    """Keeps the latest message of every shop, product and month, with the number of ``versions`` it has had."""
+    """Keeps the latest message of every shop, product and month, with the number of ``versions`` it has had.
+
+    There is no streaming state. Each message is stored once, by key, and a batch reads back only its own shops'.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         super().__init__(spark, folder, updates_schema(id_type))
         schema = {**sales_schema(id_type), "update_id": "bigint", "received_at": "timestamp_ntz", "versions": "bigint"}
         self.figures = KeyedTable(spark, f"{folder}/figures", schema, SALES_KEY)
+        self.messages = KeyedTable(spark, f"{folder}/messages", self.arriving, SALES_KEY)
         self.quarantine = update_quarantine(spark, f"{folder}/quarantine", id_type)
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
-        # Streams drop repeats only after shuffling them, so a flood of one message is first thinned under a salt.
-        thinned = stream.withColumn("salt", F.spark_partition_id() % SALTS).dropDuplicates(["update_id", "salt"])
-        latest = latest_updates(thinned.dropDuplicates(["update_id"]), F.count("*").alias("versions"))
-        return {
-            "figures": Sink(latest, lambda changed, _: self.figures.upsert(changed)),
-            "quarantine": Sink(unkeyed(stream), lambda messages, _: self.quarantine.upsert(messages.distinct())),
-        }
+        return {"messages": Sink(stream.select(*self.arriving), self._take)}
+
+    def _take(self, updates: DataFrame, batch: int) -> None:
+        run_concurrently(
+            self.spark,
+            lambda: self._restate(keyed(updates), batch),
+            lambda: self.quarantine.upsert(unkeyed(updates).distinct()),
+        )
+
+    def _restate(self, arrived: DataFrame, batch: int) -> None:
+        """Every key of the batch is derived again from all its messages, so a repeated batch changes nothing."""
+        known = self.messages.read(restriction_to(arrived.select(SHOP_ID).distinct()))
+        sightings = arrived.withColumn("arrives", F.lit(True)).unionByName(known.withColumn("arrives", F.lit(False)))
+        messages = sightings.groupBy(*self.arriving).agg(
+            F.bool_or("arrives").alias("arrives"), F.bool_and("arrives").alias("is_new")
+        )
+        figures = latest_updates(messages, F.count("*").alias("versions"), F.bool_or("arrives").alias("is_touched"))
+        run_concurrently(
+            self.spark,
+            lambda: self.figures.upsert(figures.where("is_touched")),
+            lambda: self.messages.append(messages.where("is_new"), batch),
+        )
 
 
 class MonthlySales(StreamJob):

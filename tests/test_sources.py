@@ -1,9 +1,12 @@
 import math
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shopstrata.operators.joins import restriction_to
 from shopstrata.plans.features import prepare_features_from_exports
 from shopstrata.plans.sales import ingest_export
 from shopstrata.runtime import small_table
@@ -12,7 +15,7 @@ from shopstrata.sources import files, keyed_table
 from shopstrata.sources.exports import Export
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.sources.tables import conform, read_table, write_csv, write_parquet
-from tests.comparing import file_times, read_stored, rows_of
+from tests.comparing import configured, file_times, physical_plan, read_stored, rows_of
 from tests.odd_tables import EXPORT_LINES, HEADER
 
 PAIRS = {"key": "int", "value": "string"}
@@ -90,12 +93,13 @@ def test_instants_become_dates_in_utc(spark):
     assert str(conform(midnight, {"shipped": "date"}, "lines").first().shipped) == "2024-01-01"
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
 @pytest.mark.parametrize("name", ["notes.txt", "partners.csv", "p"])
-def test_writing_refuses_to_replace_what_is_not_a_table(spark, tmp_path, name):
+def test_writing_refuses_to_replace_what_is_not_a_table(spark, tmp_path, name, write):
     (tmp_path / name).write_text("keep me")
     for path in (tmp_path, tmp_path / name):
         with pytest.raises(FileExistsError):
-            write_parquet(spark.range(1), str(path))
+            write(spark.range(1), str(path))
     assert (tmp_path / name).read_text() == "keep me"
 
 
@@ -104,14 +108,29 @@ def test_replacing_deletes_nothing_and_a_failed_write_is_never_read(spark, tmp_p
     def current():
         return rows_of(read_table(spark, str(tmp_path), {"id": "bigint"}))
 
+    def kept_files():
+        return {(path.name, time) for path, time in file_times(tmp_path).items()}
+
     first = write(spark.range(2), str(tmp_path))
-    its_files = file_times(tmp_path)
+    its_places, its_files = file_times(tmp_path), kept_files()
     with pytest.raises(PySparkException, match="stopped for the test"):
         write(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped for the test')) AS id"), str(tmp_path))
     assert current() == [(0,), (1,)]
     write(spark.range(5, 6), str(tmp_path))
-    assert current() == [(5,)]
-    assert rows_of(first) == [(0,), (1,)] and its_files.items() <= file_times(tmp_path).items()
+    assert current() == [(5,)] and its_files <= kept_files()
+    if write is write_parquet:
+        assert rows_of(first) == [(0,), (1,)] and its_places.items() <= file_times(tmp_path).items()
+
+
+@pytest.mark.parametrize("rows", [3, 0])
+def test_any_csv_reader_finds_exactly_the_current_rows(spark, tmp_path, rows):
+    for count in (50, rows):
+        write_csv(spark.range(count), str(tmp_path))
+    expected = [(number,) for number in range(rows)]
+    for recursive in (False, True):
+        plain = spark.read.csv(str(tmp_path), "id bigint", header=True, recursiveFileLookup=recursive)
+        assert rows_of(plain) == expected
+    assert sorted(duckdb.sql(f"FROM read_csv('{tmp_path}/*.csv', header = true)").fetchall()) == expected
 
 
 class TestKeyedTable:
@@ -136,6 +155,22 @@ class TestKeyedTable:
         table.compact()
         assert rows_of(table.read()) == [(None, "n"), (2, "back"), (4, "f")]
 
+    def test_appends_are_folded_without_being_asked(self, table, rows, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_CHANGES", 1)
+        for batch in range(7):
+            for _ in range(2):
+                table.append(rows((batch, "a")), batch)
+            assert rows_of(table.read()) == [(key, "a") for key in range(batch + 1)]
+            assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+
+    def test_a_small_batch_needs_only_one_of_the_files(self, spark, table):
+        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            table.replace(spark.range(80_000).selectExpr("int(id * 7919 % 80000) AS key", "'a' AS value"))
+        few = table.read(restriction_to(spark.range(5, 8).selectExpr("int(id) AS key")))
+        assert few.count() == 3 and "PushedFilters: [In(key" in physical_plan(few)
+        ranges = [pq.read_metadata(path).row_group(0).column(0).statistics for path in table.read().inputFiles()]
+        assert len(ranges) == 8 and sum(keys.min <= 7 for keys in ranges) == 1
+
     def test_a_repeated_batch_is_written_once(self, table, rows):
         for batch in (0, 1, 1):
             table.append(rows((batch, "a")), batch)

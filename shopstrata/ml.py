@@ -20,7 +20,7 @@ from shopstrata.operators.density.model import DEFAULT_CLUSTERING, DensityCluste
 from shopstrata.operators.eligibility import DEFAULT_RULE, EligibilityRule
 from shopstrata.operators.features import eligible_features
 from shopstrata.operators.scaling import RobustScaler
-from shopstrata.schema import SHOP_ID
+from shopstrata.schema import feature_names
 
 
 def _param(name: str, meaning: str, converter: Callable = TypeConverters.toInt) -> Param:
@@ -101,7 +101,7 @@ class QuartileScaler(Estimator, _Stage):
     exact = _param("exact", "whether to spend a second pass on exact quartiles", TypeConverters.toBoolean)
 
     def _fit(self, dataset: DataFrame) -> QuartileScalerModel:
-        return QuartileScalerModel(RobustScaler.fit(dataset, dataset.drop(SHOP_ID).columns, **self._settings()))
+        return QuartileScalerModel(RobustScaler.fit(dataset, feature_names(dataset), **self._settings()))
 
 
 class AutoencoderModel(_FittedModel):
@@ -124,6 +124,8 @@ class Autoencoder(Estimator, _Stage):
     batch_size = _param("batch_size", "shops per step")
     learning_rate = _param("learning_rate", "step size of Adam", TypeConverters.toFloat)
     validation_percent = _param("validation_percent", "share of the shops, those with the greatest ids, that validate")
+    shards = _param("shards", "parts of the training shops that learn side by side; 0 chooses by their number")
+    pace = _param("pace", "how many ordinary steps each step of a shard stands for")
 
     def _fit(self, dataset: DataFrame) -> AutoencoderModel:
         settings = TrainingSettings(**self._settings())

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.wide import map_vectors, name_at, vector_columns
 from shopstrata.operators.autoencoder.network import Network, check_latent_size
-from shopstrata.operators.autoencoder.training import DEFAULT_TRAINING, TrainingRun, TrainingSettings, training_set
+from shopstrata.operators.autoencoder.training import (
+    DEFAULT_TRAINING,
+    NoUsableShops,
+    TrainingRun,
+    TrainingSettings,
+    training_set,
+)
 from shopstrata.operators.scaling import RobustScaler
 from shopstrata.runtime import run_concurrently
-from shopstrata.schema import FEATURES, SHOP_ID
+from shopstrata.schema import SHOP_ID, feature_names
 
 
 @dataclass(frozen=True)
@@ -26,12 +32,23 @@ class Representation:
             raise ValueError(f"the scaler has {len(self.scaler.features)} features, the network {self.network.inputs}")
 
     @classmethod
-    def learn(cls, features: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> tuple[Self, TrainingRun]:
-        """Fit the scaler, then the network from fresh weights."""
-        check_latent_size(len(FEATURES), settings.latent_size)
-        scaler = RobustScaler.fit(features)
-        with training_set(scaler.vectors(features), settings) as shops:
-            run = shops.fit(len(scaler.features), settings)
+    def learn(
+        cls, features: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING, allow_empty: bool = False
+    ) -> tuple[Self, TrainingRun]:
+        """Fit the scaler to every column but the id, then a network of that size from fresh weights.
+
+        Without usable shops this fails, or with ``allow_empty`` leaves the weights as they start.
+        """
+        names = feature_names(features)
+        check_latent_size(len(names), settings.latent_size)
+        scaler = RobustScaler.fit(features, names)
+        try:
+            with training_set(scaler.vectors(features), settings) as shops:
+                run = shops.fit(len(names), settings)
+        except NoUsableShops:
+            if not allow_empty:
+                raise
+            run = TrainingRun(Network.fresh(len(names), settings.latent_size, settings.seed), None, [], 0)
         return cls(scaler, run.network), run
 
     @classmethod

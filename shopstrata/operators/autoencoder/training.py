@@ -4,8 +4,7 @@ In every epoch each shard runs its own shuffled batches from the same weights, a
 one Spark job per epoch instead of one per batch. Shards depend only on the shops, never on the cluster or on row order,
 so reruns agree.
 
-Averaging divides every batch's step by the number of shards. Shards make up for that with steps as many times longer
-(Goyal et al., 2017), so the learning rate means what it does on one machine and an epoch achieves as much.
+Every shard steps at the stated learning rate, whatever the size of the table.
 """
 
 import math
@@ -25,9 +24,6 @@ from shopstrata.operators.shards import SHARD_ROWS, Shards, sharded
 from shopstrata.runtime import small_table
 from shopstrata.schema import SHOP_ID, Schema
 
-# Longer steps would be unstable, and with more shards than this an epoch has batches to spare.
-MAX_PACE = 10
-
 HISTORY_SCHEMA: Schema = {
     "epoch": "int",
     "loss": "double",
@@ -38,9 +34,18 @@ HISTORY_SCHEMA: Schema = {
 }
 
 
+class NoUsableShops(ValueError):
+    """There is nothing to train on."""
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Training stops after ``max_epochs``, or ``patience`` epochs in a row without a new lowest validation loss."""
+    """Training stops after ``max_epochs``, or ``patience`` epochs in a row without a new lowest validation loss.
+
+    The training shops are dealt to so many ``shards``; 0 takes half the square root of the number of batches, or as
+    many as memory demands. Averaging makes an epoch achieve less the more shards there are. A ``pace`` above 1 makes up
+    for that (Goyal et al., 2017): each step then moves weights and running statistics as far as so many would.
+    """
 
     latent_size: int = 5
     seed: int = 42
@@ -49,9 +54,12 @@ class TrainingSettings:
     batch_size: int = 300
     learning_rate: float = 1e-3
     validation_percent: int = 35
+    shards: int = 0
+    pace: int = 1
 
     def __post_init__(self) -> None:
-        if not 0 < self.validation_percent < 100 or min(self.max_epochs, self.patience, self.batch_size) < 1:
+        counts = (self.max_epochs, self.patience, self.batch_size, self.pace, self.shards + 1)
+        if not 0 < self.validation_percent < 100 or min(counts) < 1:
             raise ValueError(f"cannot train with {self}")
 
 
@@ -76,7 +84,10 @@ def validation_split(shops: DataFrame, validation_percent: int = DEFAULT_TRAININ
 
 @dataclass(frozen=True)
 class Epoch:
-    """``loss`` and ``mae`` are means over the epoch's training batches; validation follows it. Epoch 0 is the start."""
+    """``loss`` and ``mae`` are means over the epoch's training batches, 0 if it has none; validation follows it.
+
+    Epoch 0 is the start, and has only been validated.
+    """
 
     number: int
     loss: float | None
@@ -87,10 +98,10 @@ class Epoch:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The ``network`` of the ``best`` epoch, the first with the lowest validation loss."""
+    """The ``network`` of the ``best`` epoch, the first with the lowest validation loss. No shops give no epochs."""
 
     network: Network
-    best: Epoch
+    best: Epoch | None
     epochs: list[Epoch]
     shops: int
 
@@ -135,7 +146,7 @@ class TrainingSet:
         self, learner: Learner, epoch: int, settings: TrainingSettings
     ) -> tuple[tuple, Learner, tuple]:
         """One job that validates this epoch's weights and, side by side, trains the next epoch from them."""
-        network, training_shards, pace = learner.network(), self.training_shards, min(self.training_shards, MAX_PACE)
+        network, training_shards = learner.network(), self.training_shards
 
         def summarize(shard: int, shops: np.ndarray) -> np.ndarray:
             sums = np.zeros(5 + learner.state.size)
@@ -144,7 +155,7 @@ class TrainingSet:
                 sums[:2] = np.square(errors).mean(), np.abs(errors).mean()
             else:
                 shuffled = np.random.default_rng([settings.seed, epoch, shard]).permutation(shops)
-                after, loss, mae = learner.after(shuffled, settings.batch_size, settings.learning_rate, pace)
+                after, loss, mae = learner.after(shuffled, settings.batch_size, settings.learning_rate, settings.pace)
                 sums[2:5], sums[5:] = (loss, mae, after.steps), after.state.ravel()
             return sums * len(shops)
 
@@ -152,7 +163,7 @@ class TrainingSet:
         mse, mae = (sums[:2] / self.validation).tolist()
         validated = mse + network.penalty, mae
         if not self.training:
-            return validated, learner, (None, None)
+            return validated, learner, (0.0, 0.0)
         means = sums[2:] / self.training
         return validated, Learner(learner.shapes, means[3:].reshape(3, -1), means[2]), tuple(means[:2].tolist())
 
@@ -167,8 +178,11 @@ def training_set(vectors: DataFrame, settings: TrainingSettings = DEFAULT_TRAINI
     """Split and cache ``shop_id, vector`` for any number of runs. Shards are dealt whole batches in turn."""
     shops, training, validation = validation_split(vectors, settings.validation_percent)
     if not validation:
-        raise ValueError("there are no usable shops to train on")
-    training_shards, validation_shards = (_shard_count(count, settings.batch_size) for count in (training, validation))
+        raise NoUsableShops("there are no usable shops to train on")
+    training_shards = settings.shards or _shard_count(training, settings.batch_size)
+    if training > training_shards * SHARD_ROWS:
+        raise ValueError(f"{training} shops need at least {math.ceil(training / SHARD_ROWS)} shards")
+    validation_shards = _shard_count(validation, settings.batch_size)
     batch = f"((shop_position - 1) div {settings.batch_size})"
     shard = F.expr(f"if(is_validation, {training_shards} + {batch} % {validation_shards}, {batch} % {training_shards})")
     with sharded(shops, shard, training_shards + validation_shards) as shards:

@@ -6,17 +6,20 @@ from shopstrata.operators.centroids import fit_kmeans, nested_segments
 from shopstrata.operators.density.model import DEFAULT_CLUSTERING, DensityClustering, DensityModel
 from shopstrata.operators.mixture import fit_mixture
 from shopstrata.plans import clustering, scoring, stability
+from shopstrata.plans.feature_store import backfill_snapshots
+from shopstrata.plans.features import ACTIVITY_FEATURES, write_features
+from shopstrata.plans.folders import ModelFolder, RunFolder
+from shopstrata.plans.representation import train_autoencoder
 from shopstrata.plans.segmentation import SegmentationRun
 from shopstrata.plans.serving import LatentAssignments
 from shopstrata.queries.tables import SCORING_FEATURES, TRAINING_FEATURES, Tables
 from shopstrata.runtime import work_folder
-from shopstrata.schema import ASSIGNMENT, NOISE, RAW, SHOP_ID
+from shopstrata.schema import ASSIGNMENT, FEATURES, NOISE, RAW, SHOP_ID
 
 SWEPT_CLUSTER_SIZES = (25, 50, 100, 200)
 FLAT_SEGMENTS = 4
 NESTED_LEVELS = (2, 4, 8, 16)
 COMPARED_SEEDS = (42, 43, 44)
-BASELINE_SLACK = 1.0
 
 
 def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +80,25 @@ def run_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions().select(SHOP_ID, *ASSIGNMENT)
 
 
+def segment_custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings, errors and segments from a feature file that also holds each shop's tenure and regularity."""
+    run = RunFolder(work_folder(spark, "run"))
+    write_features(Tables(spark, data_dir).sales(), run.features, extra=ACTIVITY_FEATURES)
+    train_autoencoder(spark, run.features, run.models, allow_empty=True)
+    learned = ModelFolder(run.models).load_representation(spark)
+    clustering.train_segments(spark, run.features, run.models, raw_scaler=learned.scaler)
+    predictions = scoring.score_shops(spark, run.features, run.models, run.output).predictions
+    embedded = learned.embed_with_error(predictions).selectExpr(SHOP_ID, *learned.latent_columns(), "mse")
+    return embedded.join(predictions.select(SHOP_ID, *ASSIGNMENT), SHOP_ID)
+
+
+def backtest_frozen_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the latent segments of each past year-end hold up in every later one, which tells how often to retrain."""
+    tables = Tables(spark, data_dir)
+    snapshots = backfill_snapshots(tables.sales(), work_folder(spark, "snapshots"))
+    return stability.backtest_frozen_segments(snapshots, tables.representation())
+
+
 def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is new, dropped or moved when the updated sales are scored into the segments of the earlier sales."""
     tables, assignments = Tables(spark, data_dir), LatentAssignments(spark, work_folder(spark, "assignments"))
@@ -87,13 +109,15 @@ def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_latent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's newly learned embedding, its reconstruction error and its latent segment."""
     features_path = Tables(spark, data_dir).path(TRAINING_FEATURES)
-    return clustering.learn_latent_segments(spark, features_path, work_folder(spark, "model"))
+    return clustering.learn_latent_segments(spark, features_path, work_folder(spark, "model"), names=FEATURES)
 
 
 def approx_raw_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline segments over all features, from searches that skip the unlikely parts of the space."""
-    features = Tables(spark, data_dir).training_features()
-    _, fit = clustering.fit_raw_segments(features, DensityClustering(slack=BASELINE_SLACK))
+    """The baseline segments alone, without a network, a latent clustering or a saved model.
+
+    The search takes no slack: among diffuse shops, even slightly wrong core distances select other clusters.
+    """
+    _, fit = clustering.fit_raw_segments(Tables(spark, data_dir).training_features(), DEFAULT_CLUSTERING)
     return fit.labels.withColumnRenamed("cluster", RAW)
 
 

@@ -9,7 +9,7 @@ from shopstrata.operators.quality import usable_shops
 from shopstrata.plans import representation
 from shopstrata.queries.tables import SCORING_FEATURES, TRAINING_FEATURES, Tables
 from shopstrata.runtime import work_folder
-from shopstrata.schema import SHOP_ID
+from shopstrata.schema import FEATURES, SHOP_ID
 
 SWEPT_LATENT_SIZES = (2, 5, 10, 13)
 OUTLIERS = 100
@@ -23,7 +23,9 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of fitting and saving the scaler and the autoencoder."""
     features_path = Tables(spark, data_dir).path(TRAINING_FEATURES)
-    return representation.train_autoencoder(spark, features_path, work_folder(spark, "model")).history(spark)
+    model_path = work_folder(spark, "model")
+    run = representation.train_autoencoder(spark, features_path, model_path, names=FEATURES, allow_empty=True)
+    return run.history(spark)
 
 
 def warm_start_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def warm_start_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
 def latent_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best validation loss that each size of the bottleneck reaches."""
     features_path = Tables(spark, data_dir).path(TRAINING_FEATURES)
-    return representation.sweep_latent_sizes(spark, features_path, work_folder(spark, "models"), SWEPT_LATENT_SIZES)
+    models_path = work_folder(spark, "models")
+    return representation.sweep_latent_sizes(spark, features_path, models_path, SWEPT_LATENT_SIZES, names=FEATURES)
 
 
 def encode_shops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,13 @@ def updates_schema(id_type: str = "bigint") -> Schema:
     return {"update_id": "bigint", "received_at": "timestamp_ntz", **sales_schema(id_type)}
 
 
-def features_schema(id_type: str = "bigint") -> Schema:
-    return {SHOP_ID: id_type, **dict.fromkeys(FEATURES, "double")}
+def features_schema(id_type: str = "bigint", names: Iterable[str] = FEATURES) -> Schema:
+    return {SHOP_ID: id_type, **dict.fromkeys(names, "double")}
+
+
+def feature_names(features: DataFrame) -> list[str]:
+    """Every column of a feature table but the id is a feature."""
+    return [name for name in features.columns if name != SHOP_ID]
 
 
 ASSIGNMENT: Schema = {LATENT: "int", strength_of(LATENT): "double", RAW: "int", strength_of(RAW): "double"}

@@ -84,11 +84,28 @@ def test_training_ignores_row_order_and_sums_many_shards_in_steps(spark, monkeyp
     assert losses(vectors) == pytest.approx(expected, rel=1e-9)
 
 
-def test_sharded_training_learns_as_much_as_one_machine(spark):
+@pytest.mark.parametrize("shard_count", [1, 4, 13])
+def test_every_shard_steps_at_the_stated_rate_and_momentum(spark, shard_count):
+    points = np.random.default_rng(0).normal(3, 1, (400, 9))
+    settings = TrainingSettings(latent_size=3, max_epochs=1, batch_size=260 // shard_count, shards=shard_count)
+    with training_set(as_vectors(spark, list(range(400)), points), settings) as shops:
+        assert shops.shards.table.rdd.getNumPartitions() > min(shard_count, 4)
+        after_one_step = shops.fit(9, settings).network.tensors
+    assert after_one_step["b4"] == pytest.approx(np.full(9, 0.001), rel=1e-3)
+    assert after_one_step["bn1_mean"] == pytest.approx(0.01 * points[:260].mean(axis=0))
+
+
+def test_a_lone_shop_only_validates_and_all_figures_are_finite(spark):
+    with training_set(as_vectors(spark, [1], np.ones((1, 8))), BRIEF) as shops:
+        epochs = shops.fit(8, BRIEF).epochs
+    assert {(epoch.loss, epoch.mae) for epoch in epochs} == {(0, 0)} and epochs[0].val_loss > 0
+
+
+def test_shards_that_keep_pace_learn_as_much_as_one_machine(spark):
     random = np.random.default_rng(0)
     # The layer norm takes two degrees of freedom, so a plane needs a latent size of four.
     points = random.normal(size=(4000, 2)) @ random.normal(size=(2, 12))
-    settings = replace(BRIEF, latent_size=4, max_epochs=8)
+    settings = replace(BRIEF, latent_size=4, max_epochs=8, shards=6, pace=6)
     with training_set(as_vectors(spark, list(range(4000)), points), settings) as shops:
         assert shops.training_shards > 4
         sharded_loss = shops.fit(12, settings).best.val_loss

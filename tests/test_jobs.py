@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shopstrata.operators.autoencoder.training import TrainingSettings
@@ -19,7 +20,6 @@ from shopstrata.queries import clusters
 from shopstrata.queries.tables import Tables
 from shopstrata.runtime import small_table
 from shopstrata.schema import ASSIGNMENT, FEATURES
-from shopstrata.sources import versions
 from shopstrata.sources.tables import write_parquet
 from tests.brute_force import Hdbscan, adjusted_rand
 from tests.comparing import as_arrays, computed_ahead, file_times, rows_of
@@ -128,13 +128,26 @@ def test_a_stopped_run_on_text_ids_resumes_where_it_failed(spark, small_data, tm
         (3, "clustering", 2, len(ids), *baseline),
         (4, "scoring", 2, len(ids), *baseline),
     ]
-    report = spark.read.csv(versions.current(spark, str(folder / "output/insights.csv")), header=True)
+    report = spark.read.csv(str(folder / "output/insights.csv"), header=True)
     assert len(report.columns) == 3 * len(FEATURES) + 5
     assert sum(int(row.cluster_size) for row in report.collect()) == 2 * len(ids)
     with pytest.raises(ValueError, match="other sales or settings"):
         replace(run, settings=RunSettings()).run()
 
 
+def test_new_sales_at_the_same_path_start_a_new_cycle(spark, small_data, tmp_path):
+    sales, settings = Tables(spark, small_data).sales(), RunSettings(training=BRIEF_TRAINING)
+    run = SegmentationRun(spark, str(tmp_path / "sales.parquet"), str(tmp_path / "run"), settings)
+    for current in (sales.where("hash(shop_id) % 4 = 0"), sales, sales.where("month = 1")):
+        pq.write_table(current.toArrow(), run.sales_path)
+        paths, due = run.run(), rows_of(eligible_features(current).select("shop_id"))
+        for output in ("features", "predictions"):
+            assert rows_of(spark.read.csv(paths[output], header=True).selectExpr("bigint(shop_id)")) == due
+        sizes = spark.read.csv(paths["insights"], header=True).select("cluster_size").collect()
+        assert sum(int(size) for (size,) in sizes) == 2 * len(due)
+    assert due == [] and {row.finished_in_attempt for row in run.progress().collect()} == {3}
+
+
 def test_a_failure_names_its_job(spark, tmp_path):
     with pytest.raises(JobFailed, match="features"):
         SegmentationRun(spark, str(tmp_path / "absent"), str(tmp_path / "run")).run()

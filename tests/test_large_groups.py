@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from shopstrata.operators import joins, quantiles
 from shopstrata.operators.ordering import top_per_group, with_position, with_running_totals
 from shopstrata.operators.quantiles import SMALL_GROUP, exact_quantiles
+from shopstrata.plans.features import with_orders
 from shopstrata.runtime import collect_bounded, shared_folder
-from tests.comparing import assert_same_table, physical_plan, rows_of
+from shopstrata.sources.keyed_table import KeyedTable
+from tests.comparing import assert_same_table, configured, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -44,6 +46,26 @@ def test_salting_spreads_identical_rows(spark, facts, lookup, monkeypatch):
     assert max(load for _, load in loads) < 3000
 
 
+def test_adaptive_execution_splits_a_hot_key_in_the_two_unsalted_joins(spark, tmp_path):
+    lines = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value")
+    orders = spark.range(0, 90_000, 1, 4).toDF("order")
+    table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"])
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, scaled_down):
+        table.replace(lines)
+        table.upsert(lines.where("key % 100 = 1"))
+        for joined in (with_orders(lines, orders, ("key", "order")), table.read()):
+            per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value"))
+            loads = [load for _, load, _ in per_task.collect()]
+            assert sum(loads) == 90_000 and max(loads) < 25_000
+
+
 def test_positions_and_running_totals_cross_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:

@@ -148,13 +148,16 @@ class Mixer:
         return written(ranged.withColumns(totals).drop("draw"))
 
     def _slots(self, spark: SparkSession, sizes: list[int], tokens: list[int]) -> DataFrame:
-        """Only the counts per shard and source are drawn here. Tasks work out the slots that they stand for."""
+        """Only the counts per shard and source are drawn here. Tasks work out the slots that they stand for.
+
+        The slots are stored, or Spark would take them to be as few as the counts and broadcast them at any size.
+        """
         runs = small_table(spark, self._runs(sizes, tokens), dict.fromkeys(_RUN, "bigint"))
         stretches = runs.selectExpr("*", f"explode(sequence(0, count - 1, {_SLOTS_PER_BATCH})) AS skipped")
         tasks = max(spark.sparkContext.defaultParallelism, sum(tokens) // (self.block_size * _SLOTS_PER_BATCH * 64))
         schema = "shard int, slot bigint, source_no int, epoch bigint, block bigint, length bigint"
         spread = stretches.repartition(tasks, "shard", "source_no", "skipped")
-        return spread.mapInArrow(partial(_fill_slots, self.block_size, self.seed), schema)
+        return written(spread.mapInArrow(partial(_fill_slots, self.block_size, self.seed), schema))
 
     def _runs(self, sizes: list[int], tokens: list[int]) -> Iterator[tuple[int, ...]]:
         quotas = np.array([blocks_needed(*pair, self.block_size) for pair in zip(tokens, sizes, strict=True)], np.int64)

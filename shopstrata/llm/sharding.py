@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.columns import packed, row_hash
 from shopstrata.llm.draws import told_apart
-from shopstrata.runtime import collect_bounded, dealt
+from shopstrata.runtime import collect_bounded
 from shopstrata.schema import extended, quoted
 
 MAX_BUCKETS = 1 << 24
@@ -60,7 +60,8 @@ class ShardShuffle:
             return _shuffled(pa.concat_batches(list(batches)), random, bucket_starts[number], shard_starts)
 
         schema = extended([scattered.schema["row"]], "shard int, slot bigint")
-        return dealt(scattered, "bucket", buckets).applyInArrow(shuffle_bucket, schema).select("row.*", "shard", "slot")
+        one_per_task = scattered.repartitionById(buckets, "bucket").groupBy("bucket")
+        return one_per_task.applyInArrow(shuffle_bucket, schema).select("row.*", "shard", "slot")
 
     def write(self, rows: DataFrame, path: str) -> DataFrame:
         """Write Parquet files in slot order under ``<path>/shard=<n>``, a new folder, and return that table."""

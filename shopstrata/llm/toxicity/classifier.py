@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.llm.columns import bound, words
 from shopstrata.llm.draws import lowest_draws
 from shopstrata.llm.labels import settled_labels
 from shopstrata.llm.ragged import as_lists, distinct, flat, owners
@@ -23,6 +24,8 @@ MIN_SUPPORT = 3
 CUES_BY_CHANCE = 20
 
 _LEAST_PRIOR = 1e-6
+_FAMILY_VOTES = 1 << 20
+_FAMILY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -95,19 +98,24 @@ class ToxicityLearner:
         return stored, found["count"]
 
     def _lexicon(self, docs: DataFrame, positives: DataFrame, share: float) -> np.ndarray:
-        """By the Chernoff bound, chance alone lets at most about ``CUES_BY_CHANCE`` cues in."""
-        counted = positives.select("text").mapInArrow(_count_all_cues, "code bigint, count bigint")
-        support = counted.groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= MIN_SUPPORT)
-        commonest = support.orderBy(F.desc("count"), "code").limit(self.max_candidates).toArrow()
-        codes = commonest["code"].to_numpy()
+        """By the Chernoff bound, chance alone lets at most about ``CUES_BY_CHANCE`` cues in.
+
+        A family of copies is one witness. Otherwise every word of a much copied text would pass for an insult.
+        """
+        counted = _with_votes(positives).mapInArrow(_count_all_cues, "code bigint, count bigint, votes bigint")
+        support = counted.groupBy("code").agg(F.sum("count").alias("count"), F.sum("votes").alias("votes"))
+        supported = support.where(F.col("votes") >= MIN_SUPPORT * _FAMILY_VOTES)
+        commonest = supported.orderBy(F.desc("votes"), "code").limit(self.max_candidates).toArrow()
+        codes, confirmed, votes = (column.to_numpy() for column in commonest.columns)
         if not len(codes):
             return codes
 
         def frequencies(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(_document_frequency(texts, codes) for texts in text_slices(batch["text"]))
+            found = (known_cues(texts, codes)[1] for texts in text_slices(batch["text"]))
+            return sum(np.bincount(cues, minlength=len(codes)) for cues in found)
 
         in_corpus = tallied(docs.select("text"), frequencies, len(codes))
-        evidence = _enrichment(commonest["count"].to_numpy(), in_corpus, share)
+        evidence = _enrichment(confirmed, in_corpus, share) * votes / (_FAMILY_VOTES * confirmed)
         best = np.argsort(-evidence, kind="stable")[: self.max_cues]
         return codes[best[evidence[best] > max(math.log(len(codes) / CUES_BY_CHANCE), 0)]]
 
@@ -128,15 +136,26 @@ class ToxicityLearner:
         return parameters
 
 
-def _document_frequency(texts: pa.Array, codes: np.ndarray) -> np.ndarray:
-    return np.bincount(known_cues(texts, codes)[1], minlength=len(codes))
+def _with_votes(positives: DataFrame) -> DataFrame:
+    """Texts with the same least shingle hash are a family of copies, near or exact, and share its ``votes``."""
+
+    def least_hash(found: Column) -> Column:
+        return F.array_min(F.transform(found, lambda _, at: F.xxhash64(F.slice(found, at + 1, _FAMILY_SHINGLE_WORDS))))
+
+    families = positives.select("doc_id", bound(words("text"), least_hash).alias("family"))
+    votes = F.ceil(_FAMILY_VOTES / F.count("*").over(Window.partitionBy("family")))
+    return lookup_join(positives, families.select("doc_id", votes.alias("votes")), ["doc_id"])
 
 
 def _count_all_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        votes = batch["votes"].to_numpy()
         for texts in text_slices(batch["text"]):
             codes = distinct(cue_occurrences(texts)[1])
-            yield pa.record_batch({"code": codes, "count": _document_frequency(texts, codes)})
+            text, cue = known_cues(texts, codes)
+            cast = np.bincount(cue, votes[text]).astype(np.int64)
+            yield pa.record_batch({"code": codes, "count": np.bincount(cue), "votes": cast})
+            votes = votes[len(texts) :]
 
 
 def _enrichment(confirmed: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:

@@ -35,8 +35,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "no break space and \x00 nul \x1c \u0085",
-    "İSTANBUL ΟΔΟΣ é 😀😀 漢字 ﬁ",
+    "no\u00a0break\u2003space and \x00 nul \x1c \u0085",
+    "İSTANBUL ΟΔΟΣ e\u0301 😀😀 漢字 ﬁ",
     "line\nline\n\n \n \nline\r\nline",
     "a b c a b c a b",
     "x" * 70_000,

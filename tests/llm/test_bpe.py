@@ -20,7 +20,7 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 # Fragments that meet at every kind of border: contractions, special tokens, marks that compose, and odd white space.
 FRAGMENTS = [*"' s re l ll A é e 7 ! . <| |> İ Σ 😀 漢".split(), "<|endoftext|>", "<|startoftext|>", "endoftext"]
-FRAGMENTS += [*"̸̧́각 \n  \x1c\x85\x00", "thethethe" * 9, "!'" * 30]
+FRAGMENTS += [*"\u0301\u0327\u0338\u1100\u1161\u11a8 \n\u00a0\u2003\x1c\x85\x00", "thethethe" * 9, "!'" * 30]
 
 
 @cache
@@ -103,7 +103,7 @@ def test_decoding_emits_whole_characters_wherever_tokens_end(portion):
     ids, decoder = np.array(expected_ids("Çà 😀🦩 漢字 <|endoftext|>")), Decoder(vocabulary().spellings(readable=True))
     parts = [decoder.feed(ids[start : start + portion]) for start in range(0, len(ids), portion)]
     assert "".join(parts) + decoder.finish() == "çà 😀🦩 漢字 <|endoftext|>"
-    assert decoder.feed(np.array(expected_ids("🦩")[:-1])) + decoder.finish() == "�"
+    assert decoder.feed(np.array(expected_ids("🦩")[:-1])) + decoder.finish() == "\ufffd"
 
 
 @pytest.mark.parametrize("chunk_bytes", [4099, 1 << 20])

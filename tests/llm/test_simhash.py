@@ -6,10 +6,9 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from shopstrata.llm.simhash import pigeonhole
+from shopstrata.llm.simhash import links, pigeonhole
 from shopstrata.llm.simhash.components import connected_components
 from shopstrata.llm.simhash.dedup import SimHashDedup
-from shopstrata.llm.simhash.links import hamming_links
 from shopstrata.runtime import small_table
 from tests.comparing import computed_ahead, rows_of
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words_of
@@ -30,10 +29,10 @@ def simhash(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def labels_of(count: int, links) -> list[int]:
+def labels_of(count: int, pairs) -> list[int]:
     """For each of so many vertices, the least that it is connected to."""
     label = np.arange(count)
-    for one, other in links:
+    for one, other in pairs:
         if label[one] != label[other]:
             label[label == max(label[one], label[other])] = min(label[one], label[other])
     return label.tolist()
@@ -62,7 +61,7 @@ def results(spark):
         "groups": lambda: bag(SimHashDedup().groups(docs)),
         "kept": lambda: SimHashDedup().deduplicate(docs).toArrow(),
         "none": lambda: rows_of(SimHashDedup().groups(SimHashDedup().deduplicate(docs.limit(0)))),
-        **{case: lambda case=case: rows_of(hamming_links(prints, len(PRINTS), *case)) for case in SEARCHES},
+        **{case: lambda case=case: rows_of(links.hamming_links(prints, len(PRINTS), *case)) for case in SEARCHES},
     }
     with computed_ahead(lambda name: steps[name](), steps) as pending:
         yield lambda name: pending[name].result()
@@ -84,8 +83,19 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(results):
 
 @pytest.mark.parametrize("case", SEARCHES, ids=str)
 def test_no_link_is_lost_when_crowded_buckets_are_split(results, case):
-    links = np.searchsorted(PRINTS, np.array(results(case), np.int64).view(np.uint64))
-    assert labels_of(len(PRINTS), links) == hamming_labels(PRINTS, case[0])
+    pairs = np.searchsorted(PRINTS, np.array(results(case), np.int64).view(np.uint64))
+    assert labels_of(len(PRINTS), pairs) == hamming_labels(PRINTS, case[0])
+
+
+def test_every_true_pair_still_meets_when_a_bucket_is_split_to_its_last_bit():
+    prints = np.arange(64, dtype=np.uint64)
+    entries = [links._entry_batch(pigeonhole.mask_of(range(6, 64)), np.zeros(64, np.uint64), prints, 3)]
+    while (pa.concat_batches(entries)["mask"].to_numpy() != -1).any():
+        entries = [batch for batch in links._split(2, entries) if len(batch)]
+    rows = pa.concat_batches(entries).to_pylist()
+    assert {row["key"] for row in rows if row["role"] & 1 and row["key"] == row["fingerprint"]} == set(range(64))
+    probed = {(row["fingerprint"], row["key"]) for row in rows if row["role"] & 2}
+    assert probed >= {pair for pair in product(range(64), repeat=2) if (pair[0] ^ pair[1]).bit_count() <= 2}
 
 
 @pytest.mark.parametrize(("parts", "distance"), [(1, 2), (2, 3), (3, 2), (4, 5)])
@@ -109,7 +119,7 @@ def test_correlated_bits_share_a_part_which_those_in_the_crowd_skip():
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
-    links = [*pairwise(range(100)), *((leaf, 500) for leaf in range(100, 500)), *combinations(range(501, 510), 2)]
-    roots, _ = connected_components(small_table(spark, links, {"a": "bigint", "b": "bigint"}))
+    pairs = [*pairwise(range(100)), *((leaf, 500) for leaf in range(100, 500)), *combinations(range(501, 510), 2)]
+    roots, _ = connected_components(small_table(spark, pairs, {"a": "bigint", "b": "bigint"}))
     first_of = {}
-    assert [first_of.setdefault(root, vertex) for vertex, root in rows_of(roots)] == labels_of(510, links)
+    assert [first_of.setdefault(root, vertex) for vertex, root in rows_of(roots)] == labels_of(510, pairs)

@@ -15,7 +15,7 @@ from shopstrata.llm.ragged import flat
 from shopstrata.llm.texts import WHITE_SPACE, Scroll
 
 # Between two texts goes a byte that UTF-8 never uses. It comes out as an id that no token has.
-TEXT_BREAK = b" \xff "
+TEXT_BREAK = b"\xff"
 END_OF_TEXT = -1
 
 _SHORT_WORD_BYTES = 48
@@ -42,6 +42,7 @@ class Encoder:
         return self._open_run.held
 
     def feed(self, chunk: bytes) -> np.ndarray:
+        chunk = chunk.replace(TEXT_BREAK, b" %s " % TEXT_BREAK)
         space = _ANY_WHITE_SPACE.search(chunk)
         if not space:
             return np.array(self._open_run.feed(chunk), np.int32)
@@ -58,7 +59,7 @@ class Encoder:
         scroll = Scroll(pa.array([data], pa.large_binary()))
         coded = pc.dictionary_encode(scroll.spellings(scroll.runs(~scroll.marked(WHITE_SPACE))))
         plain, others, place = [], [], []
-        has_special, is_break = self._vocabulary.special_pattern.search, TEXT_BREAK.strip().__eq__
+        has_special, is_break = self._vocabulary.special_pattern.search, TEXT_BREAK.__eq__
         for run in coded.dictionary.to_pylist():
             if is_break(run) or len(run) > _SHORT_WORD_BYTES or has_special(text := run.decode(errors="replace")):
                 others.append([END_OF_TEXT] if is_break(run) else self._open_run.finish(run))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shopstrata.llm.bpe.decoder import Decoder
-from shopstrata.llm.bpe.encoder import Encoder
+from shopstrata.llm.bpe.encoder import END_OF_TEXT, TEXT_BREAK, Encoder
 from shopstrata.llm.bpe.merges import MergeList, WordTransducer
 from shopstrata.llm.bpe.tokenizer import BpeTokenizer
 from shopstrata.llm.bpe.vocabulary import Vocabulary
@@ -61,6 +61,15 @@ def test_any_text_in_any_chunks_gives_the_ids_of_the_library(text, chunk):
     assert streamed(text, chunk)[0] == expected_ids(text)
 
 
+def test_a_chunk_may_end_anywhere_around_the_break_between_texts():
+    texts = ["it's", "", "é ", " 7!"]
+    stream = b"".join(text.encode() + TEXT_BREAK for text in texts)
+    for cut in range(len(stream)):
+        encoder = Encoder(vocabulary())
+        ids = [*encoder.feed(stream[:cut]), *encoder.feed(stream[cut:])]
+        assert ids == [token for text in texts for token in (*expected_ids(text), END_OF_TEXT)]
+
+
 def test_every_early_character_is_classed_as_in_the_library():
     text = " ".join(f"a{chr(code)}b !{chr(code)}" for code in range(0x600))
     assert streamed(text, 1 << 20)[0] == expected_ids(text)

@@ -86,8 +86,8 @@ class ToxicityLearner:
             return ToxicityModel(lexicon, start)
         shards = math.ceil(total / self.shard_documents)
         shard = F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "text"), F.lit(shards)).cast("int")
-        unlabelled = docs.groupBy(shard.alias("shard"), _cue_sets(lexicon)).count()
-        toxic = positives.groupBy(_cue_sets(lexicon)).count().toArrow()
+        unlabelled = _counted_sets(docs, lexicon, shard.alias("shard"))
+        toxic = _counted_sets(positives, lexicon).toArrow()
         return ToxicityModel(lexicon, self._averaged(unlabelled, shards, toxic, start, prior))
 
     def _positives(self, docs: DataFrame, confirmed: DataFrame, count: int) -> tuple[DataFrame, int]:
@@ -178,14 +178,14 @@ def _cue_sets(lexicon: np.ndarray) -> Column:
     return cue_sets("text").alias("cues")
 
 
-def _in_order(sets: pa.Table) -> pa.Table:
-    """Rounding follows the order of a sum, so rows must not stay in the order in which they arrive."""
-    return sets.take(sorted(range(len(sets)), key=sets["cues"].to_pylist().__getitem__))
+def _counted_sets(docs: DataFrame, lexicon: np.ndarray, *keys: Column) -> DataFrame:
+    """The ``count`` of documents per key and set of ``cues``, with a hash that puts the sets in a fixed ``order``."""
+    return docs.groupBy(*keys, _cue_sets(lexicon)).count().withColumn("order", F.xxhash64("cues"))
 
 
 def _examples(toxic: pa.Table, unlabelled: pa.Table) -> Examples:
-    """Both tables hold ``cues, count``."""
-    toxic, unlabelled = _in_order(toxic), _in_order(unlabelled)
+    """Rounding follows the order of a sum, so rows must not stay in the order in which they arrive."""
+    toxic, unlabelled = toxic.sort_by("order"), unlabelled.sort_by("order")
     return Examples(
         row=np.append(owners(toxic["cues"]), owners(unlabelled["cues"]) + len(toxic)),
         cue=np.append(flat(toxic["cues"]), flat(unlabelled["cues"])).astype(np.intp),

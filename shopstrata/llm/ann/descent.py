@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.llm.ann.lists import OFFERS, Lists, as_offers, scored_offers
+from shopstrata.llm.ann.lists import OFFERS, Lists, as_offers
 from shopstrata.llm.ann.vertices import Vertices
 from shopstrata.llm.ragged import flat, group_starts, matrix, owners, places
 from shopstrata.operators.ordering import top_per_group
@@ -26,9 +26,8 @@ _HUBS_AT_ONCE = 64
 def descend(vertices: Vertices, degree: int, tolerance: float, seed: int) -> Lists:
     """Each vertex's ``degree`` best neighbours, once a pass has replaced no more than the tolerated share of them."""
     lists = Lists.empty(vertices.table.withColumnRenamed("vertex", "owner"), vertices.count)
-    strangers = F.array_remove(vertices.scattered("owner", degree, seed), F.col("owner"))
-    offers = scored_offers(lists.table.withColumn("candidates", strangers), vertices.count, vertices, degree)
-    lists = lists.absorb(offers, degree, vertices.blocks)
+    strangers = F.array_remove(vertices.scattered("owner", degree, seed), F.col("owner")).alias("candidates")
+    lists = lists.consider(lists.table.select("owner", strangers), vertices, degree, vertices.blocks)
     while lists.fresh > tolerance * degree * vertices.count:
         seed += 1
         lists = lists.absorb(_introductions(lists.table, vertices, degree, seed), degree, vertices.blocks)
@@ -54,7 +53,7 @@ def _introductions(lists: DataFrame, vertices: Vertices, degree: int, seed: int)
     edge = "struct(other AS other, array_contains(fresh, other) AS is_fresh)"
     edges = lists.selectExpr("owner", f"inline(transform(neighbours, other -> {edge}))")
     used = top_per_group(edges, ["other"], [F.xxhash64(F.lit(seed), "other", "owner")], 2 * degree, "turn")
-    both_ways = used.selectExpr("stack(2, owner, other, other, owner) AS (hub, owner)", "is_fresh")
+    both_ways = used.selectExpr("stack(2, owner, other, other, owner) AS (hub, owner)", "is_fresh").repartition("owner")
     seats = both_ways.groupBy("owner", vertices.block_of("hub")).agg(
         F.expr("collect_list(2 * hub + if(is_fresh, 0, 1)) AS seats")
     )

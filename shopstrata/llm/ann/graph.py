@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.ann.descent import descend, search_links
 from shopstrata.llm.ann.exact import score_to_match
-from shopstrata.llm.ann.lists import Lists, scored_offers
+from shopstrata.llm.ann.lists import Lists
 from shopstrata.llm.ann.vertices import Vertices
 from shopstrata.llm.draws import lowest_draws
 from shopstrata.llm.ragged import flat, matrix, owners
@@ -19,6 +19,8 @@ from shopstrata.runtime import small_table, written, written_measured
 
 RESULT = {"query_id": "bigint", "rank": "int", "id": "bigint", "score": "double"}
 
+# So many entries of a beam load a task as much as one vertex does in the descent.
+_BEAM_ENTRIES_PER_VERTEX = 8
 _ROUNDING = 1e-12
 
 log = logging.getLogger(__name__)
@@ -68,8 +70,8 @@ class NeighbourGraph:
         beams, width = Lists.empty(asking, found["count"]), max(beam, self.k + 1)
         recall_of = self._recall_gauge(asking, beams.count, probes)
         while True:
-            entries = self.vertices.scattered("owner", width, self.seed)
-            beams = self._visit(beams, beams.table.withColumns({"candidates": entries, "bar": F.lit(-np.inf)}), width)
+            entries = self.vertices.scattered("owner", width, self.seed).alias("candidates")
+            beams = self._visit(beams.opened(), asking.select("owner", entries), width)
             followed = "neighbours"
             while beams.fresh:
                 beams, followed = self._visit(beams, self._next_hop(beams, followed), width), "fresh"
@@ -79,16 +81,14 @@ class NeighbourGraph:
                 return self._results(beams)
             width *= 2
 
-    def _visit(self, beams: Lists, wishes: DataFrame, width: int) -> Lists:
-        offers = scored_offers(wishes, beams.count, self.vertices, width)
-        return beams.absorb(offers, width, self.vertices.blocks_for(beams.count * width // 8))
+    def _visit(self, beams: Lists, suggestions: DataFrame, width: int) -> Lists:
+        blocks = self.vertices.blocks_for(beams.count * width // _BEAM_ENTRIES_PER_VERTEX)
+        return beams.consider(suggestions, self.vertices, width, blocks)
 
     def _next_hop(self, beams: Lists, followed: str) -> DataFrame:
-        """A vertex that most queries pass through skews the first join, which adaptive execution splits."""
+        """A vertex that most queries pass through skews this join of two scans, which adaptive execution splits."""
         frontier = beams.table.select("owner", F.explode(followed).alias("vertex"))
-        linked = F.array_distinct(F.flatten(F.collect_list("links")))
-        reached = frontier.join(self.links, "vertex").groupBy("owner").agg(linked.alias("linked"))
-        return beams.table.join(reached, "owner").withColumn("candidates", F.array_except("linked", "neighbours"))
+        return frontier.join(self.links, "vertex").selectExpr("owner", "links AS candidates")
 
     def _recall_gauge(self, queries: DataFrame, count: int, probes: int) -> Callable[[Lists], float]:
         """A function that tells which share of their truly best vertices the probed queries have found."""

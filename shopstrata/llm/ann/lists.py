@@ -4,17 +4,15 @@ A row has its ``owner`` and the owner's ``vector``, its ``neighbours`` with thei
 those of them that are ``fresh``, having come in last. The ``bar`` is what a newcomer must score.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopstrata.llm.ann.vertices import Vertices
-from shopstrata.llm.ragged import as_lists, flat, group_starts, matrix, owners, places
+from shopstrata.llm.ragged import as_lists, distinct, flat, group_starts, matrix, owners, places
 from shopstrata.operators.joins import lookup_join, measured
 from shopstrata.runtime import dealt, written, written_measured
 from shopstrata.schema import extended
@@ -22,7 +20,6 @@ from shopstrata.schema import extended
 OFFERS = "owner bigint, neighbours array<bigint>, scores array<double>"
 
 _PAIRS_AT_ONCE = 2048
-_REQUESTS_AT_ONCE = 256
 _REQUESTS_PER_VERTEX = 32
 
 
@@ -39,20 +36,35 @@ class Lists:
         blank = ("cast(array() AS array<bigint>) AS neighbours", "cast(array() AS array<double>) AS scores")
         return cls(owners.selectExpr("owner", "vector", *blank, "double('-infinity') AS bar"), count, 0)
 
+    def consider(self, suggestions: DataFrame, vertices: Vertices, width: int, blocks: int) -> "Lists":
+        """Score the vertices in rows of ``owner, candidates`` that their owner does not hold, and absorb them."""
+        asking, vertex_blocks = self.table.select("owner", "vector", "bar", "neighbours"), vertices.blocks
+        requests = _by_owner(asking, blocks).cogroup(_by_owner(suggestions, blocks)).applyInArrow(
+            lambda lists, suggested: _requests(lists, suggested, vertex_blocks),
+            extended(asking.drop("neighbours").schema, "candidates array<bigint>, block int"),
+        )
+        return self.absorb(scored_offers(requests, self.count, vertices, width), width, blocks)
+
     def absorb(self, offers: DataFrame, width: int, blocks: int) -> "Lists":
         """Keep each owner's ``width`` best among what it has and what it is offered."""
-        block = F.pmod(F.xxhash64("owner"), F.lit(blocks)).cast("int").alias("block")
-        current = dealt(self.table.select("owner", "vector", "neighbours", "scores", block), "block", blocks)
-        schema = extended(
-            self.table.select("owner", "vector").schema,
-            "neighbours array<bigint>, scores array<double>, fresh array<bigint>, bar double",
-        )
-        merged = current.cogroup(dealt(offers.select("*", block), "block", blocks)).applyInArrow(
-            lambda lists, offered: _absorb(lists, offered, width), schema
+        current = self.table.select("owner", "vector", "neighbours", "scores")
+        merged = _by_owner(current, blocks).cogroup(_by_owner(offers, blocks)).applyInArrow(
+            lambda lists, offered: _absorb(lists, offered, width),
+            extended(current.schema, "fresh array<bigint>, bar double"),
         )
         table, found = written_measured(merged, fresh="sum(size(fresh))")
         return Lists(table, self.count, found["fresh"] or 0)
 
+    def opened(self) -> "Lists":
+        """The same lists without a bar, so that they can grow wider."""
+        return Lists(self.table.withColumn("bar", F.lit(-np.inf)), self.count, self.fresh)
+
+
+def _by_owner(rows: DataFrame, blocks: int) -> GroupedData:
+    """All columns are named anew, so that two tables of common origin can be cogrouped."""
+    renamed = (f"{name} AS {name}" for name in rows.columns)
+    return dealt(rows.selectExpr(*renamed, f"int(pmod(xxhash64(owner), {blocks})) AS block"), "block", blocks)
+
 
 def best_per_row(row: np.ndarray, vertex: np.ndarray, score: np.ndarray, width: int) -> np.ndarray:
     """The places of each row's best distinct vertices, by row and then from best to worst, ties to the lower number.
@@ -98,14 +110,11 @@ def _absorb(lists: pa.Table, offers: pa.Table, width: int) -> pa.Table:
     )
 
 
-def scored_offers(wishes: DataFrame, count: int, vertices: Vertices, width: int) -> DataFrame:
-    """Score up to ``count`` rows of ``owner, vector, bar, candidates``, and offer the candidates that reach the bar.
+def scored_offers(requests: DataFrame, count: int, vertices: Vertices, width: int) -> DataFrame:
+    """Score the ``_requests`` of ``count`` owners at their blocks, and offer the candidates that reach the bar.
 
-    A vector travels once to each block that holds any of its candidates. Where one block could get more of these
-    requests than a task should hold, they are counted first, and busy blocks are copied.
+    Where one block could get more requests than a task should hold, they are counted first, and busy blocks are copied.
     """
-    wishes = wishes.select("owner", "vector", "bar", "candidates")
-    requests = wishes.mapInArrow(partial(_by_block, vertices.blocks), extended(wishes.schema, "block int"))
     blocks = vertices.table.select("vertex", F.col("vector").alias("point"), vertices.block_of("vertex"))
     task_requests = _REQUESTS_PER_VERTEX * vertices.block_size
     if count <= task_requests:
@@ -121,18 +130,23 @@ def scored_offers(wishes: DataFrame, count: int, vertices: Vertices, width: int)
     return groups.applyInArrow(lambda block, asked: _score(block, asked, width), OFFERS)
 
 
-def _by_block(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _REQUESTS_AT_ONCE):
-            wishes = batch.slice(start, _REQUESTS_AT_ONCE)
-            vertex = flat(wishes["candidates"])
-            route = owners(wishes["candidates"]) * blocks + vertex % blocks
-            order = np.argsort(route, kind="stable")
-            starts = group_starts(route[order])
-            row, block = np.divmod(route[order[starts]], blocks)
-            asking = wishes.drop_columns("candidates").take(row)
-            asking = asking.append_column("candidates", as_lists(vertex[order], starts))
-            yield asking.append_column("block", pa.array(block, pa.int32()))
+def _requests(lists: pa.Table, suggestions: pa.Table, blocks: int) -> pa.Table:
+    """``owner, vector, bar, candidates, block``: a vector travels once to each block that holds any new candidate."""
+    lists = lists.sort_by("owner")
+    vertex, held = flat(suggestions["candidates"]), flat(lists["neighbours"])
+    depth = max(vertex.max(initial=0), held.max(initial=0)) // blocks + 1
+
+    def routed(rows: np.ndarray, vertices: np.ndarray) -> np.ndarray:
+        return (rows * blocks + vertices % blocks) * depth + vertices // blocks
+
+    asker = np.searchsorted(lists["owner"].to_numpy(), suggestions["owner"].to_numpy())
+    wanted = distinct(routed(asker[owners(suggestions["candidates"])], vertex))
+    new = wanted[~np.isin(wanted, routed(owners(lists["neighbours"]), held), assume_unique=True)]
+    route, place = np.divmod(new, depth)
+    starts = group_starts(route)
+    asking = lists.select(["owner", "vector", "bar"]).take(route[starts] // blocks)
+    asking = asking.append_column("candidates", as_lists(place * blocks + route % blocks, starts))
+    return asking.append_column("block", pa.array(route[starts] % blocks, pa.int32()))
 
 
 def _score(block: pa.Table, requests: pa.Table, width: int) -> pa.Table:

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopstrata.llm.ann.descent import descend
 from shopstrata.llm.ann.graph import NeighbourGraph
@@ -80,6 +81,7 @@ def test_the_descent_finds_nearly_all_true_edges(spark):
 
 def test_copying_a_busy_block_changes_no_offer(spark):
     vertices = Vertices.of(vectors_of(spark, DIFFUSE[:300]), 1, 4)
-    wishes = vertices.table.selectExpr("vertex AS owner", "vector", "0D AS bar", "array(0, 1, vertex) AS candidates")
-    copied, plain = (rows_of(scored_offers(wishes, count, vertices, 3)) for count in (300, 1))
+    wanted = vertices.table.selectExpr("vertex AS owner", "vector", "0D AS bar", "explode(array(0, 1, vertex)) AS one")
+    requests = wanted.distinct().select("*", F.array("one").alias("candidates"), vertices.block_of("one"))
+    copied, plain = (rows_of(scored_offers(requests, count, vertices, 3)) for count in (300, 1))
     assert copied == plain and len(plain) > 300

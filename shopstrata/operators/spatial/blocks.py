@@ -24,7 +24,7 @@ SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 1 << 20
 GRID_AXES = 32
 
-_EXTENT_TENSORS = ("low", "high", "centres", "radii")
+_EXTENT_TENSORS = ("low", "high", "ball_leaves", "centres", "radii", "sizes")
 _HASH_RANGE = 1 << 40
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -38,6 +38,7 @@ class Budget:
     block_points: int = 1 << 16
     task_probes: int = 1 << 18
     grid_cells: int = 1 << 16
+    grid_balls: int = 1 << 16
     graph_rows: int = 1 << 18
 
 
@@ -77,7 +78,7 @@ class Grid:
     @classmethod
     def from_tensors(cls, tensors: Tensors) -> Self:
         tree = SplitTree(tensors["origin"], tensors["basis"], tensors["axes"].astype(np.int64), tensors["cuts"])
-        extents = Extents(tree, *(tensors[name] for name in _EXTENT_TENSORS)) if "radii" in tensors else None
+        extents = Extents(tree, *(tensors[name] for name in _EXTENT_TENSORS)) if "ball_leaves" in tensors else None
         return cls(tree, tensors["first_block"].astype(np.int64), extents)
 
     def tensors(self) -> Tensors:
@@ -97,6 +98,12 @@ class Grid:
         """What queries are routed by: the cells' true extents once they are known, else the cuts alone."""
         return self.extents or self.tree.regions()
 
+    def cells_with_nearest(self, vectors: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query row and a cell that may hold one of its ``k`` nearest points within its reach."""
+        if self.extents:
+            return self.extents.with_nearest(vectors, reach, k)
+        return self.regions.within(vectors, lambda rows, _: reach[rows])
+
     def block_of(self, vector: str, spread_by: str) -> Column:
         """The block of each vector; within a cell of several blocks, the hash of ``spread_by`` decides."""
 
@@ -134,12 +141,16 @@ class BlockedPoints:
         return replace(self, grid=grid, table=kept.withColumn("block", grid.block_of("vector", "point"))).outlined()
 
     def outlined(self) -> Self:
-        """The same points on a grid that knows their extents. Only one row per block is collected."""
-        tree = self.grid.tree
+        """The same points on a grid that knows their extents, which hold only as long as no point is removed.
+
+        One row per block is collected. The blocks share ``Budget.grid_balls``, and each has one ball at least.
+        """
+        tree, balls = self.grid.tree, self.budget.grid_balls // self.grid.blocks
         if tree.leaves == 1:
             return self
-        blocks = by_task(self.table.selectExpr("block", "vector", "block AS task"), self.grid.blocks)
-        found = blocks.applyInArrow(lambda points: block_extent(tree, points), BLOCK_EXTENT).toArrow().sort_by("block")
+        blocks = by_task(self.table.selectExpr("point", "block", "vector", "block AS task"), self.grid.blocks)
+        outlines = blocks.applyInArrow(lambda points: block_extent(tree, points, balls), BLOCK_EXTENT)
+        found = outlines.toArrow().sort_by("block")
         extents = Extents.of_blocks(tree, self.grid.cell_of(as_values(found["block"])), found)
         return replace(self, grid=replace(self.grid, extents=extents))
 

@@ -1,61 +1,141 @@
 """Where the points of each cell really lie.
 
-In many dimensions a few cuts leave a cell open in nearly every direction, so it borders on all others. Its points take
-up far less room. A box around them along every axis, and a ball, each rule out visits that the cuts alone would allow.
+In many dimensions a few cuts leave a cell open in nearly every direction, so it borders on all others. The cuts also
+run through groups of points, so a cell holds pieces of many, and one shape around them all is mostly empty. A cell is
+therefore known by a box, which is quick to test, and by small balls that cover its points piece by piece.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from shopstrata.functions.arrays import as_matrix, as_values, matrix_column, unpack_rows
+from shopstrata.functions.arrays import as_matrix, as_ragged, group_rows, matrix_column, unpack_rows
 from shopstrata.operators.spatial.splits import ROUNDING, Boxes, Radius, SplitTree
-from shopstrata.operators.spatial.tiles import distances
+from shopstrata.operators.spatial.tiles import Tile, at_least, in_slices
 
-BLOCK_EXTENT = "block bigint, low array<double>, high array<double>, centre array<double>, radius double"
+BLOCK_EXTENT = (
+    "block bigint, low array<double>, high array<double>, "
+    "centres array<double>, radii array<double>, sizes array<bigint>"
+)
 
+# With a ball for every so many points, testing a block's balls costs a small share of searching the block.
+POINTS_PER_BALL = 32
 
-def block_extent(tree: SplitTree, points: pa.Table) -> pa.Table:
-    """One row of ``BLOCK_EXTENT`` for the points of a block."""
-    vectors = unpack_rows(points["vector"])
-    coords, centre = tree.project(vectors), np.median(vectors, axis=0)
-    corners = {"low": coords.min(axis=0), "high": coords.max(axis=0), "centre": centre}
-    lists = {name: matrix_column(values[None]) for name, values in corners.items()}
-    return pa.table({"block": points["block"][:1], **lists, "radius": [np.linalg.norm(vectors - centre, axis=1).max()]})
+
+def _farthest_first(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Each point's nearest of so many seeds, each of which is the farthest point from those before (Gonzalez, 1985).
+
+    Even a single point of a distant group gets a seed, where k-means would let it stretch another group's ball.
+    """
+    centered = vectors - np.median(vectors, axis=0)
+    norms = np.einsum("ij,ij->i", centered, centered)
+    nearest, seed_of = norms.copy(), np.zeros(len(vectors), dtype=np.int64)
+    for number in range(1, count):
+        seed = nearest.argmax()
+        squared = norms - 2 * (centered @ centered[seed]) + norms[seed]
+        nearer = squared < nearest
+        nearest[nearer], seed_of[nearer] = squared[nearer], number
+    return seed_of
+
+
+def block_extent(tree: SplitTree, points: pa.Table, max_balls: int) -> pa.Table:
+    """One row of ``BLOCK_EXTENT`` for the points of a block. The centres of its balls lie end to end."""
+    vectors = unpack_rows(points.sort_by("point")["vector"])
+    seeds = _farthest_first(vectors, min(len(vectors) // POINTS_PER_BALL, max_balls))
+    coords, pieces = tree.project(vectors), [vectors[rows] for rows in group_rows(seeds).values()]
+    lists = {
+        "low": coords.min(axis=0),
+        "high": coords.max(axis=0),
+        "centres": np.concatenate([piece.mean(axis=0) for piece in pieces]),
+        "radii": np.array([np.linalg.norm(piece - piece.mean(axis=0), axis=1).max() for piece in pieces]),
+        "sizes": np.array([len(piece) for piece in pieces]),
+    }
+    return pa.table({"block": points["block"][:1], **{name: matrix_column(row[None]) for name, row in lists.items()}})
+
+
+class _Spans(NamedTuple):
+    """For some ``pairs`` of a query and one cell: how ``near`` and how ``far`` the points of each ball can be."""
+
+    pairs: np.ndarray
+    near: np.ndarray
+    far: np.ndarray
+    sizes: np.ndarray
+
+    def narrowed(self, reach: np.ndarray, k: int) -> np.ndarray:
+        """Each query's reach, or the least distance under it within which whole balls hold ``k`` points."""
+        reach, hopeful = reach.copy(), np.flatnonzero((self.far < reach[:, None]) @ self.sizes >= k)
+        order = self.far[hopeful].argsort(axis=1)
+        last = (self.sizes[order].cumsum(axis=1) >= k).argmax(axis=1)
+        reach[hopeful] = self.far[hopeful, order[np.arange(len(hopeful)), last]]
+        return reach
 
 
 @dataclass(frozen=True)
 class Extents:
-    """Per leaf of a tree, the corners of its box in the tree's axes, and the centre and radius of its ball."""
+    """Per leaf of a tree, the corners of its box in the tree's axes. Per ball, its leaf, centre, radius and points."""
 
     tree: SplitTree
     low: np.ndarray
     high: np.ndarray
+    ball_leaves: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of_blocks(cls, tree: SplitTree, cells: np.ndarray, blocks: pa.Table) -> Self:
         """Combine rows of ``BLOCK_EXTENT``, given the cell of each. A cell without any is empty."""
         shape = (tree.leaves, tree.basis.shape[1])
-        low, high, radii = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(tree.leaves)
-        centres, own_centres = np.zeros((tree.leaves, len(tree.origin))), as_matrix(blocks["centre"])
-        centres[cells] = own_centres
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
         np.minimum.at(low, cells, as_matrix(blocks["low"]))
         np.maximum.at(high, cells, as_matrix(blocks["high"]))
-        np.maximum.at(radii, cells, as_values(blocks["radius"]) + np.linalg.norm(own_centres - centres[cells], axis=1))
-        return cls(tree, low, high, centres, radii)
+        radii, counts = as_ragged(blocks["radii"])
+        centres = as_ragged(blocks["centres"])[0].reshape(len(radii), -1)
+        return cls(tree, low, high, cells.repeat(counts), centres, radii, as_ragged(blocks["sizes"])[0])
+
+    def within(self, vectors: np.ndarray, radius: Radius) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``Boxes.within``: the pairs of a query row and a leaf that may hold a point within the radius."""
+        rows, leaves = self._boxes.within(vectors, radius)
+        gap = np.full(len(rows), np.inf)
+        for spans in self._spans(vectors, rows, leaves):
+            gap[spans.pairs] = spans.near.min(axis=1)
+        kept = ~(gap > radius(rows, leaves + len(self.tree.cuts)) * (1 + ROUNDING))
+        return rows[kept], leaves[kept]
+
+    def with_nearest(self, vectors: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query row and a leaf that may hold one of its ``k`` nearest points within its reach.
+
+        A query that a cut has parted from its group starts with a reach that takes in most of space. The nearest balls
+        that hold ``k`` points shrink it, without a visit.
+        """
+        reach = reach.copy()
+        rows, leaves = self._boxes.within(vectors, lambda rows, _: reach[rows])
+        gap = np.full(len(rows), np.inf)
+        for spans in self._spans(vectors, rows, leaves):
+            gap[spans.pairs] = spans.near.min(axis=1)
+            reach[rows[spans.pairs]] = spans.narrowed(reach[rows[spans.pairs]], k)
+        kept = ~(gap > reach[rows] * (1 + ROUNDING))
+        return rows[kept], leaves[kept]
 
     @cached_property
     def _boxes(self) -> Boxes:
         return self.tree.enclosing(np.arange(self.tree.leaves), self.low, self.high)
 
-    def within(self, vectors: np.ndarray, radius: Radius) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``Boxes.within``: the pairs of a query row and a leaf that may hold a point within the radius."""
-        rows, leaves = self._boxes.within(vectors, radius)
-        reach = radius(rows, leaves + len(self.tree.cuts)) + self.radii[leaves]
-        near = ~(distances(vectors, rows, self.centres, leaves) > reach * (1 + ROUNDING))
-        return rows[near], leaves[near]
+    @cached_property
+    def _balls(self) -> dict[int, np.ndarray]:
+        return group_rows(self.ball_leaves.astype(np.int64))
+
+    def _spans(self, vectors: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> Iterator[_Spans]:
+        for leaf, visitors in group_rows(leaves).items():
+            if leaf not in self._balls:
+                continue
+            balls = Tile(self.centres, self._balls[leaf])
+            radii = self.radii[balls.rows] * (1 + ROUNDING)
+            for pairs in in_slices(visitors):
+                upper, error = balls.screen(vectors.take(rows[pairs], axis=0))
+                near = np.sqrt(at_least(upper, error[:, None]).clip(0)) - radii
+                yield _Spans(pairs, near, (np.sqrt(upper.clip(0)) + radii) * (1 + ROUNDING), self.sizes[balls.rows])

@@ -1,6 +1,6 @@
 """The k-nearest-neighbour join (after Lu, Shen, Chen and Ooi, 2012), in three shuffles and without forming all pairs.
 
-1. A query goes to the block it falls in. Its shortlist there bounds how far it has to look.
+1. A query goes to the block it falls in. Its shortlist there, and the extents of the others, bound how far it looks.
 2. It then visits the other blocks within that distance, and each returns a shortlist of what is nearer.
 3. The shortlists are merged among the queries of the first step, which are handed to the caller's code.
 """
@@ -101,8 +101,7 @@ class _Steps:
         records, lengths = self._shortlists(points, queries, radius)
         full = lengths >= self.k
         radius[full] = records["distance"][(np.cumsum(lengths) - lengths)[full] + self.k - 1]
-        reach = radius / (1 + self.slack)
-        rows, blocks = self.grid.blocks_of(*self.grid.regions.within(queries, lambda rows, _: reach[rows]))
+        rows, blocks = self.grid.blocks_of(*self.grid.cells_with_nearest(queries, radius / (1 + self.slack), self.k))
         abroad = blocks != probes["block"][0].as_py()
         return with_columns(
             probes.select(self.query_columns),

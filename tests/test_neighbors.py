@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget
+from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget, Grid
 from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.neighbors import NearestJoin, audited_similar_shops, nearest_shops, similar_shops
 from shopstrata.operators.spatial.tiles import NearestScan, TiledBlock
@@ -106,6 +106,24 @@ def test_true_extents_bound_the_visits_of_clustered_shops(spark):
     assert grid.tree.leaves == 32 and by_extents < 4 < by_cuts
 
 
+@pytest.mark.parametrize("shops", [16_000, 128_000])
+def test_visits_stay_few_as_groups_multiply_even_without_a_first_radius(spark, shops):
+    points = clustered(shops)
+    grid = ShopIndex.build(as_vectors(spark, ids_for(points), points), 1, Budget(block_points=1000)).points.grid
+    asked, cell = points[:: shops // 100], grid.tree.locate(grid.tree.project(points))
+    needed = cell[np.argpartition(brute_force.distance_matrix(asked, points), 50)[:, :50]]
+    rows, cells = Grid.from_tensors(grid.tensors()).cells_with_nearest(asked, np.full(len(asked), np.inf), 50)
+    assert all(set(needed[row]) <= set(cells[rows == row]) for row in range(len(asked)))
+    assert grid.tree.leaves == shops // 1000 and len(rows) < 8 * len(asked)
+
+
+@pytest.mark.parametrize("balls", [1, 40])
+def test_the_balls_of_a_grid_keep_to_their_budget_and_count_every_point(spark, balls):
+    points, budget = clustered(4000), Budget(block_points=500, grid_balls=balls)
+    grid = ShopIndex.build(as_vectors(spark, ids_for(points), points), 1, budget).points.grid
+    assert len(grid.extents.radii) <= max(balls, grid.blocks) and grid.extents.sizes.sum() == len(points)
+
+
 @pytest.mark.parametrize(("rank", "slack"), [(2, 1.0), (5, 1.0), (8, 1000.0)])
 def test_an_audited_search_keeps_its_hit_rate_among_diffuse_shops(spark, rank, slack):
     points = diffuse(17_000, rank)

@@ -60,13 +60,13 @@ def _contract(vertices: DataFrame, vertex_count: int, edges: DataFrame, max_rows
     if max(vertex_count, edge_count) <= max_rows:
         return _finish_in_memory(vertices, edges)
 
-    hooks = _hooks(vertices, vertex_count, edges)
+    hooks, contracted = _hooks(vertices, vertex_count, edges), edges
     for side in ("left", "right"):
         roots = hooks.selectExpr(f"vertex AS {side}", "root")
-        edges = lookup_join(edges, roots, [side], size=table_size(vertex_count, 2))
-        edges = edges.drop(side).withColumnRenamed("root", side)
+        rooted = lookup_join(contracted, roots, [side], size=table_size(vertex_count, 2), keyed_like=edges)
+        contracted = rooted.drop(side).withColumnRenamed("root", side)
     merged = written(hooks.groupBy(F.col("root").alias("vertex")).agg(F.sum("mass").alias("mass")))
-    rest = _contract(merged, merged.count(), edges, max_rows)
+    rest = _contract(merged, merged.count(), contracted, max_rows)
     onward = rest.paths.withColumnRenamed("vertex", "root")
     paths = lookup_join(hooks, onward, ["root"], size=rest.paths_size).selectExpr(
         "vertex",

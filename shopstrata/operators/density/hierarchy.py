@@ -76,9 +76,9 @@ def _merged_bands(anchors: Anchors, band_links: int) -> Iterator[DataFrame]:
     for last_place in range(band_links, anchors.count, band_links):
         band = written(_by_one_task(links.where(f"place <= {last_place}"), merge, MERGED_SCHEMA))
         yield band
-        links = links.where(f"place > {last_place}")
+        links = unmoved = links.where(f"place > {last_place}")
         for end in ("node", "target"):
-            moved = lookup_join(links, band.selectExpr(f"node AS {end}", "top"), [end], "left", size)
+            moved = lookup_join(links, band.selectExpr(f"node AS {end}", "top"), [end], "left", size, unmoved)
             links = moved.withColumn(end, F.coalesce("top", end)).drop("top")
         links = written(links)
     yield checkpoint(_by_one_task(links, merge, MERGED_SCHEMA))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.runtime import checkpoint_measured
@@ -22,19 +22,27 @@ Restriction = Callable[[DataFrame], DataFrame]
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join without ever sending all facts of one key to one task.
 
     A lookup of at most ``BROADCAST_BYTES`` is broadcast. Beyond that, the frequent keys of the facts are salted.
     ``size`` is a known upper bound on the lookup's bytes, see ``table_size``. Without it the lookup is ``measured``.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Finding the frequent keys takes a pass over the facts. If those are costly to compute, ``keyed_like`` names a stored
+    table that has the same keys as often, and is read instead.
     """
     if size is None:
         lookup, size = measured(lookup)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, keys, how)
+    return _salted_join(facts, lookup, keys, how, _is_frequent(facts if keyed_like is None else keyed_like, keys))
 
 
 def restriction_to(keys: DataFrame) -> Restriction:
@@ -61,14 +69,16 @@ def measured(lookup: DataFrame) -> tuple[DataFrame, int]:
     return stored, table_size(found["count"], len(lookup.columns)) + (found["text_bytes"] or 0)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
+    fingerprint = F.xxhash64(*keys)
+    return fingerprint.isin(rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column) -> DataFrame:
     """A hot key's facts stay as spread out as they are in the input, and its lookup row goes to every salt.
 
     Salting by input partition also spreads identical rows, and gives the same result when a task is retried.
     """
-    fingerprint = F.xxhash64(*keys)
-    frequent = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
     typed_alike = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
     copied = typed_alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))

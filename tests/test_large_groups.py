@@ -14,7 +14,7 @@ from shopstrata.operators.quantiles import SMALL_GROUP, exact_quantiles
 from shopstrata.plans.features import with_orders
 from shopstrata.runtime import collect_bounded, shared_folder
 from shopstrata.sources.keyed_table import KeyedTable
-from tests.comparing import assert_same_table, configured, physical_plan, rows_of
+from tests.comparing import assert_same_table, configured, counting_reads, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -36,6 +36,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(facts, l
     assert_same_table(salted, facts.join(lookup, "key", how))
 
 
+def test_hot_keys_from_a_stored_table_spare_a_pass_over_the_facts(spark, facts, lookup, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    costly, reads = counting_reads(facts)
+    joined = joins.lookup_join(costly, lookup, ["key"], "left", keyed_like=facts)
+    assert reads.value == 0
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left")) and reads.value == 9000
+
+
 def test_salting_spreads_identical_rows(spark, facts, lookup, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
         parents, vertices = written_measured(_best_neighbours(links, seed=len(passes)), count="count(*)")
         size = table_size(vertices["count"], 2)
         passes.append((parents, size))
-        merged = renamed(renamed(links, "a", parents, size), "b", parents, size).where("a != b")
+        merged = renamed(renamed(links, "a", parents, size), "b", parents, size, keyed_like=links).where("a != b")
         remaining = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         links, found = written_measured(remaining, count="count(*)")
     roots, size = passes.pop() if passes else (links.toDF("vertex", "root"), 0)
@@ -43,9 +43,12 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
     return roots.select("vertex", "root"), size
 
 
-def renamed(rows: DataFrame, column: str, roots: DataFrame, size: int) -> DataFrame:
+def renamed(
+    rows: DataFrame, column: str, roots: DataFrame, size: int, keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Replace each vertex in the column by its root, if it has one."""
-    joined = lookup_join(rows, roots.selectExpr(f"vertex AS {column}", "root AS above"), [column], "left", size)
+    above = roots.selectExpr(f"vertex AS {column}", "root AS above")
+    joined = lookup_join(rows, above, [column], "left", size, keyed_like)
     return joined.withColumn(column, F.coalesce("above", column)).drop("above")
 
 

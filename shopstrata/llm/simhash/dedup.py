@@ -60,9 +60,9 @@ class SimHashDedup:
             rivals.where("NOT leads OR count > 1").drop("count"), rows="count(*)", repeated="count_if(leads)"
         )
         keyed, size = docs.select(packed(docs.columns), *key), table_size(found["rows"], 3)
-        kept = lookup_join(keyed, surplus, _ROW_KEY, "left_anti", size)
+        kept = lookup_join(keyed, surplus, _ROW_KEY, "left_anti", size, keyed_like=prints)
         if found["repeated"]:
-            repeats = lookup_join(keyed, surplus.where("leads"), _ROW_KEY, "left_semi", size)
+            repeats = lookup_join(keyed, surplus.where("leads"), _ROW_KEY, "left_semi", size, keyed_like=prints)
             kept = kept.unionByName(repeats.dropDuplicates(_ROW_KEY))
         return kept.select("row.*")
 

@@ -1,5 +1,8 @@
 """Randomness that follows from the rows and a seed alone, so that retried tasks and reruns agree."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +23,34 @@ def lowest_draws(rows: DataFrame, size: int, population: int) -> DataFrame:
     return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
 
 
-def told_apart(rows: DataFrame) -> DataFrame:
-    """The same rows, where each copy of a much repeated row has a ``draw`` of its own instead of the row's hash.
+@dataclass(frozen=True)
+class Repeats:
+    """The stored ``draws`` that more than ``MAX_EQUAL_DRAWS`` rows share, and their ``size`` in bytes."""
 
-    Such copies would otherwise meet in one task. They are counted, and then made again with a number each, so the
-    result does not depend on the order in which they arrive.
-    """
-    repeated, size = measured(rows.groupBy("draw").count().where(F.col("count") > MAX_EQUAL_DRAWS).select("draw"))
-    if not size:
-        return rows
-    counted = lookup_join(rows, repeated, ["draw"], "left_semi", size).groupBy(rows.columns).count()
-    stretches = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_ROW})) AS first")
-    copies = stretches.repartition("draw", "first").selectExpr(
-        "*", f"explode(sequence(first, least(first + {_COPIES_PER_ROW}, count) - 1)) AS copy"
-    )
-    renumbered = copies.withColumn("draw", F.xxhash64("draw", "copy")).select(rows.columns)
-    return renumbered.unionByName(lookup_join(rows, repeated, ["draw"], "left_anti", size))
+    draws: DataFrame
+    size: int
+
+    @classmethod
+    def among(cls, rows: DataFrame) -> Self:
+        return cls(*measured(rows.groupBy("draw").count().where(F.col("count") > MAX_EQUAL_DRAWS).select("draw")))
+
+    def told_apart(self, rows: DataFrame) -> DataFrame:
+        """The same rows, where each copy of a much repeated row has a ``draw`` of its own instead of the row's hash.
+
+        Such copies would otherwise meet in one task. They are counted, and then made again with a number each, so the
+        result does not depend on the order in which they arrive.
+        """
+        if not self.size:
+            return rows
+        counted = lookup_join(rows, self.draws, ["draw"], "left_semi", self.size).groupBy(rows.columns).count()
+        stretches = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_ROW})) AS first")
+        copies = stretches.repartition("draw", "first").selectExpr(
+            "*", f"explode(sequence(first, least(first + {_COPIES_PER_ROW}, count) - 1)) AS copy"
+        )
+        renumbered = copies.withColumn("draw", F.xxhash64("draw", "copy")).select(rows.columns)
+        return renumbered.unionByName(lookup_join(rows, self.draws, ["draw"], "left_anti", self.size))
+
+
+def told_apart(rows: DataFrame) -> DataFrame:
+    """Find the ``Repeats`` among the rows, and tell them apart."""
+    return Repeats.among(rows).told_apart(rows)

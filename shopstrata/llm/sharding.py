@@ -3,6 +3,9 @@
 The first pass scatters rows into buckets that fit in memory, by a seeded hash. The second pass puts each bucket in a
 random order by Fisher-Yates. Buckets laid end to end are then a uniform permutation (Rao, 1961; Sandelius, 1962),
 which is cut into shards.
+
+A census of 16 bytes a row goes first. It sizes the buckets and tells where each begins, so the input is read twice.
+Only rows that repeat very often cost further reads.
 """
 
 import math
@@ -16,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.columns import packed, row_hash
-from shopstrata.llm.draws import told_apart
-from shopstrata.runtime import collect_bounded
+from shopstrata.llm.draws import Repeats
+from shopstrata.runtime import collect_bounded, written_measured
 from shopstrata.schema import extended, quoted
 
 MAX_BUCKETS = 1 << 24
@@ -42,22 +45,26 @@ class ShardShuffle:
         """The rows with their ``shard`` and their ``slot`` in it, from 0 without gaps. Counts differ by one at most.
 
         Every row gets a slot of its own, whether it repeats another or holds nulls. Columns that already have these two
-        names are replaced. No rows give no rows.
+        names are replaced. No rows give no rows. The rows must be the same whenever they are read: a bucket that gets
+        more or fewer than were counted for it fails the job.
         """
         names = rows.drop("shard", "slot").columns
         lengths = (F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0)) for name in names)
-        total_bytes = rows.agg(F.sum(sum(length.cast("long") + _FIELD_BYTES for length in lengths))).first()[0] or 0
-        buckets = max(self.shards, math.ceil(total_bytes / self.bucket_bytes))
-        drawn = told_apart(rows.select(packed(names), row_hash(names, self.seed).alias("draw")))
-        scattered = drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
-        bucket_starts = _bucket_starts(scattered, buckets)
+        size = sum(length.cast("long") + _FIELD_BYTES for length in lengths).alias("size")
+        draw = row_hash(names, self.seed).alias("draw")
+        census, found = written_measured(rows.select(draw, size), total="coalesce(sum(size), 0)")
+        buckets = max(self.shards, math.ceil(found["total"] / self.bucket_bytes))
+        repeats, bucket = Repeats.among(census), F.pmod("draw", F.lit(buckets)).cast("int")
+        scattered = repeats.told_apart(rows.select(packed(names), draw)).withColumn("bucket", bucket)
+        bucket_starts = _bucket_starts(scattered if repeats.size else census.withColumn("bucket", bucket), buckets)
         shard_starts = np.arange(self.shards) * bucket_starts[-1] // self.shards
         seed = self.seed
 
         def shuffle_bucket(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = key[0].as_py()
-            random = np.random.default_rng([seed, number])
-            return _shuffled(pa.concat_batches(list(batches)), random, bucket_starts[number], shard_starts)
+            number, arrived = key[0].as_py(), pa.concat_batches(list(batches))
+            if len(arrived) != bucket_starts[number + 1] - bucket_starts[number]:
+                raise ValueError("the rows changed after they were counted; store them before shuffling")
+            return _shuffled(arrived, np.random.default_rng([seed, number]), bucket_starts[number], shard_starts)
 
         schema = extended([scattered.schema["row"]], "shard int, slot bigint")
         one_per_task = scattered.repartitionById(buckets, "bucket").groupBy("bucket")

@@ -4,11 +4,13 @@ from itertools import permutations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shopstrata.llm import sharding
 from shopstrata.llm.draws import told_apart
 from shopstrata.llm.sharding import ShardShuffle
+from tests.comparing import counting_reads
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 ROWS = [*odd_rows(), *((number, prose(number, 20)) for number in range(600)), *[(7, "the same row")] * 303]
@@ -57,3 +59,19 @@ def test_copies_of_one_row_get_draws_of_their_own(spark):
 def test_fewer_rows_than_shards(spark, tmp_path, rows):
     stored = SHUFFLE.write(documents(spark, ROWS[:rows]), str(tmp_path / "shards")).collect()
     assert [row.slot for row in stored] == [0] * rows == [0] * len({row.shard for row in stored})
+
+
+def test_the_input_is_read_twice(spark):
+    rows, reads = counting_reads(spark.range(0, 300, 1, 3))
+    assert len(ShardShuffle(3).assign(rows).collect()) == 300 and reads.value == 2 * 300
+
+
+def test_rows_that_change_after_the_census_fail_instead_of_sharing_slots(spark, tmp_path):
+    @F.udf("boolean")
+    def has_arrived(number):
+        return number < 100 or (tmp_path / "delivered").exists()
+
+    assigned = ShardShuffle(2).assign(spark.range(0, 200, 1, 2).where(has_arrived("id")))
+    (tmp_path / "delivered").touch()
+    with pytest.raises(PythonException, match="changed after they were counted"):
+        assigned.collect()

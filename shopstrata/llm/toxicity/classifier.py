@@ -21,6 +21,7 @@ from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.runtime import checkpoint_measured, dealt, written_measured
 
 MIN_SUPPORT = 3
+MIN_ODDS_RATIO = 2
 CUES_BY_CHANCE = 20
 
 _LEAST_PRIOR = 1e-6
@@ -101,6 +102,8 @@ class ToxicityLearner:
         """By the Chernoff bound, chance alone lets at most about ``CUES_BY_CHANCE`` cues in.
 
         A family of copies is one witness. Otherwise every word of a much copied text would pass for an insult.
+        A cue must also multiply the odds of a positive by ``MIN_ODDS_RATIO``. In a large corpus the slightest leaning
+        of a common word is significant, and such words would fill every document's set of cues.
         """
         counted = _with_votes(positives).mapInArrow(_count_all_cues, "code bigint, count bigint, votes bigint")
         support = counted.groupBy("code").agg(F.sum("count").alias("count"), F.sum("votes").alias("votes"))
@@ -116,6 +119,7 @@ class ToxicityLearner:
 
         in_corpus = tallied(docs.select("text"), frequencies, len(codes))
         evidence = _enrichment(confirmed, in_corpus, share) * votes / (_FAMILY_VOTES * confirmed)
+        evidence[confirmed * (1 - share) < MIN_ODDS_RATIO * share * (in_corpus - confirmed)] = 0
         best = np.argsort(-evidence, kind="stable")[: self.max_cues]
         return codes[best[evidence[best] > max(math.log(len(codes) / CUES_BY_CHANCE), 0)]]
 

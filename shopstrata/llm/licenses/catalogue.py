@@ -7,7 +7,7 @@ from dataclasses import dataclass
 class Catalogue:
     """What a scan knows.
 
-    ``keywords`` are lower-case fragments of single words; a sentence with none of them says nothing about licensing.
+    ``keywords`` are lower-case fragments of single words, which tell that an unknown sentence is about licensing.
     ``sentences`` maps an identifier to a pattern that is sought in a normalised sentence: lower case, ``license`` and
     ``version`` spelled so, and single spaces in place of all but ASCII letters and digits.
     ``rules`` pairs a licence with its identifiers in order, where ``?`` marks an optional one. An earlier rule uses up
@@ -18,6 +18,12 @@ class Catalogue:
     sentences: dict[str, str]
     rules: tuple[tuple[str, str], ...]
 
+    @property
+    def any_sentence(self) -> str:
+        """A pattern that fits wherever one of ``sentences`` does. Grants begin alike, and that part is tried once."""
+        patterns = (_ANY_GRANT if pattern in _GRANTS.values() else pattern for pattern in self.sentences.values())
+        return "|".join(f"(?:{pattern})" for pattern in dict.fromkeys(patterns))
+
 
 _KEYWORDS = ("licen", "right", "permi", "warrant", "liab", "distribut", "releas", "endors", "advertis", "misrepresent")
 
@@ -38,7 +44,11 @@ _CLAUSES = {
     "unlicense-grant": "free and unencumbered software released into the public domain",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
-    "later-version": "(?:at your option|or) any later version|[123](?: [01])? or later",
+    # The number must be a licence's, or "needs Python 3 or later" would widen the grant that stands before it.
+    "later-version": (
+        "(?:at your option|or) any later version"
+        "|(?:[al]?gpl|license|foundation|either|or)(?: version)? ?v?[123](?: [01])? or later"
+    ),
     "as-is": "is provided (?:by [a-z0-9 ]{1,80} )?as is|is distributed on an as is basis",
     "no-warranty": "in the hope that it will be useful but without any warranty",
     "no-liability": "in no event (?:shall|will) [a-z0-9 ]{1,120} be (?:held )?liable",
@@ -107,6 +117,10 @@ _CC_NAMES = {
     for number in _CC_VERSIONS
 }
 
+_ALL_NAMES = _NAMES | _GNU_NAMES | _CC_NAMES
+_GRANTS = {f"under-{name}": _UNDER + named for name, named in _ALL_NAMES.items()}
+_ANY_GRANT = f"{_UNDER}(?:{'|'.join(_ALL_NAMES.values())})"
+
 # Full texts, each before the shorter ones inside it.
 _TEXT_RULES = (
     ("BSD-4-Clause", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement as-is? no-liability?"),
@@ -124,7 +138,7 @@ _TEXT_RULES = (
 
 DEFAULT_CATALOGUE = Catalogue(
     keywords=_KEYWORDS,
-    sentences=_CLAUSES | {f"under-{name}": _UNDER + named for name, named in (_NAMES | _GNU_NAMES | _CC_NAMES).items()},
+    sentences=_CLAUSES | _GRANTS,
     rules=(
         *_TEXT_RULES,
         *((f"{name}-or-later", f"under-{name} later-version no-warranty?") for name in _GNU_NAMES),

@@ -43,20 +43,29 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identifiers(text: Column, catalogue: Catalogue) -> Column:
-    """Lines without stops run into one sentence, so a sentence may hold several known ones. They keep their order."""
+    """Lines without stops run into one sentence, so a sentence may hold several known ones. They keep their order.
 
-    def identify(sentence: Column) -> Column:
+    Every sentence is held against the catalogue. Keywords only decide whether one that it lacks is ``unknown``.
+    """
+
+    def known(plain: Column) -> Column:
         places = (
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
+            F.struct(F.regexp_instr(plain, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
             for name, pattern in catalogue.sentences.items()
         )
-        known = F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]
-        is_credit = sentence.rlike(r"\bcopyright (?:c )?\d{4}\b")
-        return bound(known, lambda names: F.when((F.size(names) > 0) | is_credit, names).otherwise(F.lit([UNKNOWN])))
+        names = F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]
+        return F.when(plain.rlike(rf"\b(?:{catalogue.any_sentence})\b"), names).otherwise(F.array())
+
+    def identify(sentence: Column, plain: Column) -> Column:
+        is_term = _mentions_licensing(sentence, catalogue) & ~plain.rlike(r"\bcopyright (?:c )?\d{4}\b")
+        return bound(
+            known(plain), lambda names: F.when((F.size(names) == 0) & is_term, F.lit([UNKNOWN])).otherwise(names)
+        )
+
+    def of_sentence(sentence: Column) -> Column:
+        return bound(_normalised(sentence), lambda plain: identify(sentence, plain))
 
-    relevant = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _mentions_licensing(sentence, catalogue))
-    identified = F.flatten(F.transform(F.transform(relevant, _normalised), identify))
-    return F.when(_mentions_licensing(text, catalogue), identified).otherwise(F.array())
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), _SENTENCE_END), of_sentence))
 
 
 def _findings(identifiers: Column, catalogue: Catalogue) -> Column:

@@ -1,8 +1,10 @@
 import re
 import textwrap
+from re import _parser
 
 import pytest
 
+from shopstrata.llm.licenses.catalogue import DEFAULT_CATALOGUE
 from shopstrata.llm.licenses.scan import scan_licenses
 from tests.comparing import physical_plan
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -53,6 +55,12 @@ CASES = {
     "It is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": ["CC-BY-SA-3.0"],
     "All rights reserved.": ["All-Rights-Reserved"],
     "This is not licensed under the MIT License. I read the Apache License, Version 2.0 at MIT.": [],
+    "Content is available under CC BY-NC-SA 3.0 unless otherwise noted.": ["CC-BY-NC-SA-3.0"],
+    "Published under the GNU GPL v3.": ["GPL-3.0-only"],
+    "Published under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+    "This work is dedicated to the public domain.": ["Public-Domain"],
+    "All rights reserved. Use is governed by the MPL 2.0.": ["All-Rights-Reserved", "MPL-2.0"],
+    "Released under GPLv2. It needs Python 3 or later.": ["GPL-2.0-only"],
 }
 
 
@@ -69,6 +77,41 @@ def test_sentence_sequences_decide_the_licence(scanned):
     assert rows[6].license_sentences == ["mit-grant", "unknown", "mit-notice"]
 
 
+def wordings(pattern: _parser.SubPattern) -> list[str]:
+    """Texts that between them take every alternative of a pattern, and each optional part both ways."""
+    parts = []
+    for kind, value in pattern:
+        match kind.name:
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "IN":
+                parts.append([chr(member[0] if form.name == "RANGE" else member) for form, member in value])
+            case "BRANCH":
+                parts.append([text for branch in value[1] for text in wordings(branch)])
+            case "MAX_REPEAT":
+                parts.append([wordings(value[2])[0] * value[0]] if value[0] else [*wordings(value[2]), ""])
+            case other:
+                assert other in ("AT", "ASSERT_NOT")
+    usual = [choices[0] for choices in parts]
+    varied = ("".join([*usual[:at], text, *usual[at + 1 :]]) for at, choices in enumerate(parts) for text in choices)
+    return list(dict.fromkeys(varied)) or [""]
+
+
+def test_every_wording_in_the_catalogue_is_recognised_on_its_own(spark):
+    cases = [
+        (name, re.sub(r"(?<=version)( ?)v(?=\d)", r"\1", text))
+        for name, pattern in DEFAULT_CATALOGUE.sentences.items()
+        for text in wordings(_parser.parse(pattern))
+    ]
+    rows = scan_licenses(documents(spark, list(enumerate(text for _, text in cases)))).collect()
+    assert [case for case, row in zip(cases, rows, strict=True) if case[0] not in row.license_sentences] == []
+
+
+def test_only_keywords_make_a_sentence_unknown(spark):
+    docs = documents(spark, [(0, "Prices are subject to change."), (1, "Ask for permission first.")])
+    assert [row.license_sentences for row in scan_licenses(docs).collect()] == [[], ["unknown"]]
+
+
 def test_the_scan_is_native_and_shuffles_nothing(spark, scanned):
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(scanned))
     assert scan_licenses(documents(spark, [])).collect() == []

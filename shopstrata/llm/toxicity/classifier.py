@@ -13,9 +13,9 @@ from shopstrata.llm.columns import bound, words
 from shopstrata.llm.draws import lowest_draws
 from shopstrata.llm.labels import settled_labels
 from shopstrata.llm.ragged import as_lists, distinct, flat, owners
-from shopstrata.llm.tallies import tallied
 from shopstrata.llm.texts import text_slices
 from shopstrata.llm.toxicity.cues import cue_occurrences, known_cues
+from shopstrata.llm.toxicity.frequencies import with_document_counts
 from shopstrata.llm.toxicity.risk import Examples, margins, minimise_risk, sigmoid
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.runtime import checkpoint_measured, dealt, written_measured
@@ -53,14 +53,13 @@ class ToxicityModel:
 class ToxicityLearner:
     """Learns from confirmed toxic documents and all documents as unlabelled text. It is shown no clean example.
 
-    At most ``max_positives`` confirmed documents are used, drawn by id. Their ``max_candidates`` commonest cues are
+    At most ``max_positives`` confirmed documents are used, drawn by id. Every cue that ``MIN_SUPPORT`` of them share is
     counted in the whole corpus, and at most ``max_cues`` that are clearly commoner among them make the lexicon. The
     corpus is then cut into shards of about ``shard_documents``. Each trains a classifier against the positives, and
     the classifiers are averaged.
     """
 
     max_positives: int = 20_000
-    max_candidates: int = 1 << 17
     max_cues: int = 1 << 14
     shard_documents: int = 1 << 16
     steps: int = 200
@@ -107,21 +106,21 @@ class ToxicityLearner:
         """
         counted = _with_votes(positives).mapInArrow(_count_all_cues, "code bigint, count bigint, votes bigint")
         support = counted.groupBy("code").agg(F.sum("count").alias("count"), F.sum("votes").alias("votes"))
-        supported = support.where(F.col("votes") >= MIN_SUPPORT * _FAMILY_VOTES)
-        commonest = supported.orderBy(F.desc("votes"), "code").limit(self.max_candidates).toArrow()
-        codes, confirmed, votes = (column.to_numpy() for column in commonest.columns)
-        if not len(codes):
-            return codes
-
-        def frequencies(batch: pa.RecordBatch) -> np.ndarray:
-            found = (known_cues(texts, codes)[1] for texts in text_slices(batch["text"]))
-            return sum(np.bincount(cues, minlength=len(codes)) for cues in found)
-
-        in_corpus = tallied(docs.select("text"), frequencies, len(codes))
-        evidence = _enrichment(confirmed, in_corpus, share) * votes / (_FAMILY_VOTES * confirmed)
-        evidence[confirmed * (1 - share) < MIN_ODDS_RATIO * share * (in_corpus - confirmed)] = 0
-        best = np.argsort(-evidence, kind="stable")[: self.max_cues]
-        return codes[best[evidence[best] > max(math.log(len(codes) / CUES_BY_CHANCE), 0)]]
+        supported, found = written_measured(support.where(f"votes >= {MIN_SUPPORT * _FAMILY_VOTES}"), cues="count(*)")
+        if not found["cues"]:
+            return np.empty(0, np.int64)
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                confirmed, votes, in_corpus = (batch[name].to_numpy() for name in ("count", "votes", "documents"))
+                evidence = _enrichment(confirmed, in_corpus, share) * votes / (_FAMILY_VOTES * confirmed)
+                evidence[confirmed * (1 - share) < MIN_ODDS_RATIO * share * (in_corpus - confirmed)] = 0
+                yield pa.record_batch({"code": batch["code"], "votes": votes, "evidence": evidence})
+
+        candidates = with_document_counts(supported, found["cues"], docs)
+        weighed = candidates.mapInArrow(weigh, "code bigint, votes bigint, evidence double")
+        telling = weighed.where(F.col("evidence") > max(math.log(found["cues"] / CUES_BY_CHANCE), 0))
+        return telling.orderBy(F.desc("evidence"), F.desc("votes"), "code").limit(self.max_cues).toArrow()[0].to_numpy()
 
     def _averaged(
         self, unlabelled: DataFrame, shards: int, toxic: pa.Table, start: np.ndarray, prior: float

@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopstrata.llm.toxicity.classifier import ToxicityLearner
+from shopstrata.llm.toxicity.cues import cue_occurrences, known_cues
+from shopstrata.llm.toxicity.frequencies import with_document_counts
 from shopstrata.llm.toxicity.risk import Examples, margins, risk_gradient, sigmoid
 from shopstrata.runtime import small_table
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -57,3 +60,24 @@ def test_without_evidence_every_text_scores_the_prior(spark, rows, labels, prior
     docs = documents(spark, rows)
     model = ToxicityLearner().fit(docs, small_table(spark, labels, LABELS))
     assert scores(model, docs) == pytest.approx([prior] * len(rows), abs=1e-5)
+
+
+def test_a_rare_insult_is_learned_beside_very_many_commoner_cues(spark):
+    # Made-up words, which with their stems give 160,000 cues that four positives share, and a made-up insult in three.
+    filler, random = [f"{number:04x}xyz" for number in range(40_000)], np.random.default_rng(0)
+    texts = [f"zorblax note{number}" for number in range(3)]
+    texts += [" ".join(random.permutation(filler)) for _ in range(30)]
+    texts += [f"note{number}" for number in range(1000)]
+    labels = small_table(spark, [(number, 1) for number in range(7)], LABELS)
+    model = ToxicityLearner().fit(documents(spark, list(enumerate(texts))), labels, prior=0.007)
+    rude, civil = scores(model, documents(spark, [(0, "you zorblax"), (1, "you there")]))
+    assert civil < 0.5 <= rude
+
+
+@pytest.mark.parametrize("expected_cues", [1, 10_000])
+def test_document_counts_are_exact_however_full_the_sieve_is(spark, expected_cues):
+    texts = pa.array([text for _, text in ROWS[:40]])
+    codes = np.unique(cue_occurrences(texts)[1])[::3]
+    cues = small_table(spark, [(code,) for code in codes.tolist()], {"code": "bigint"})
+    counted = with_document_counts(cues, expected_cues, documents(spark, [*ROWS[:40], (40, None)]).repartition(3))
+    assert dict(counted.collect()) == dict(zip(codes, np.bincount(known_cues(texts, codes)[1]), strict=True))

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.ann.vertices import Vertices
@@ -11,15 +12,19 @@ from shopstrata.llm.ragged import matrix
 from shopstrata.operators.ordering import top_per_group
 
 
-def score_to_match(vertices: Vertices, queries: np.ndarray, depth: int) -> np.ndarray:
-    """For each row of the matrix, the lowest score among its ``depth`` best vertices. One scan serves them all."""
+def best_vertices(vertices: Vertices, ids: np.ndarray, queries: np.ndarray, depth: int) -> DataFrame:
+    """``query_id, vertex, score``: the ``depth`` best for each id and its row of the matrix. One scan serves all."""
 
     def best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.empty((len(queries), 0))
+        vertex, score = np.empty((len(ids), 0), np.int64), np.empty((len(ids), 0))
         for batch in batches:
-            best = np.sort(np.hstack([best, queries @ matrix(batch["vector"]).astype(float).T]), axis=1)[:, -depth:]
-        yield pa.record_batch({"query": np.arange(len(queries)).repeat(best.shape[1]), "score": best.ravel()})
+            vertex = np.hstack([vertex, np.tile(batch["vertex"].to_numpy(), (len(ids), 1))])
+            score = np.hstack([score, queries @ matrix(batch["vector"]).astype(float).T])
+            best = np.argpartition(score, -min(depth, score.shape[1]), axis=1)[:, -depth:]
+            vertex, score = np.take_along_axis(vertex, best, 1), np.take_along_axis(score, best, 1)
+        asking = ids.repeat(score.shape[1])
+        yield pa.record_batch({"query_id": asking, "vertex": vertex.ravel(), "score": score.ravel()})
 
-    partial = vertices.table.select("vector").mapInArrow(best_of_batches, "query bigint, score double")
-    best = top_per_group(partial, ["query"], [F.desc("score")], depth, "rank")
-    return best.groupBy("query").agg(F.min("score").alias("score")).toArrow().sort_by("query")["score"].to_numpy()
+    schema = "query_id bigint, vertex bigint, score double"
+    partial = vertices.table.select("vertex", "vector").mapInArrow(best_of_batches, schema)
+    return top_per_group(partial, ["query_id"], [F.desc("score"), "vertex"], depth, "rank").drop("rank")

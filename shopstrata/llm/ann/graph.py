@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.ann.descent import descend, search_links
-from shopstrata.llm.ann.exact import score_to_match
+from shopstrata.llm.ann.exact import best_vertices
 from shopstrata.llm.ann.lists import Lists
 from shopstrata.llm.ann.vertices import Vertices
 from shopstrata.llm.draws import lowest_draws
-from shopstrata.llm.ragged import flat, matrix, owners
+from shopstrata.llm.ragged import matrix
 from shopstrata.operators.ordering import top_per_group
 from shopstrata.runtime import small_table, written, written_measured
 
@@ -62,7 +62,7 @@ class NeighbourGraph:
 
         Each query keeps a ``beam`` of the best vertices it has met, starting from random ones, and greedily follows
         the links of every newcomer until there is none. Up to ``probes`` of the queries are also answered by brute
-        force. While they fall short of the ``recall`` wanted, all beams double and the search goes on.
+        force. While their rows fall short of the ``recall`` wanted, all beams double and the search goes on.
         """
         asking, found = written_measured(queries.selectExpr("id AS owner", "vector"), count="count(*)")
         if not found["count"] or not self.vertices.count:
@@ -78,7 +78,7 @@ class NeighbourGraph:
             reached = recall_of(beams)
             log.info("a beam of %d reaches a recall of %.4f", width, reached)
             if reached >= recall or width >= self.vertices.count:
-                return self._results(beams)
+                return self._results(self._leading(beams.table))
             width *= 2
 
     def _visit(self, beams: Lists, suggestions: DataFrame, width: int) -> Lists:
@@ -91,21 +91,42 @@ class NeighbourGraph:
         return frontier.join(self.links, "vertex").selectExpr("owner", "links AS candidates")
 
     def _recall_gauge(self, queries: DataFrame, count: int, probes: int) -> Callable[[Lists], float]:
-        """A function that tells which share of their truly best vertices the probed queries have found."""
+        """A function that tells which share of their truly best rows the probed queries would return.
+
+        Rows that tie with a query's last true row stand in for one another, but not for any better one.
+        """
         drawn = queries.withColumn("draw", F.xxhash64(F.lit(self.seed), "owner"))
         probed = lowest_draws(drawn, probes, count).toArrow().sort_by("owner")
-        depth = min(self.k + 1, self.vertices.count)
-        needed = score_to_match(self.vertices, matrix(probed["vector"]).astype(float), depth)
+        ids, vectors = probed["owner"].to_numpy(), matrix(probed["vector"]).astype(float)
+
+        def returned(best: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+            rows = self._results(best).toArrow()
+            return np.searchsorted(ids, rows["query_id"].to_numpy()), rows["score"].to_numpy()
+
+        true_query, true_score = returned(best_vertices(self.vertices, ids, vectors, self.k + 1))
+        last = np.full(len(ids), np.inf)
+        np.minimum.at(last, true_query, true_score)
+
+        def better_and_tied(query: np.ndarray, score: np.ndarray) -> np.ndarray:
+            tied = np.isclose(score, last[query], rtol=_ROUNDING, atol=0)
+            better = ~tied & (score > last[query])
+            return np.array([np.bincount(query[chosen], minlength=len(ids)) for chosen in (better, tied)])
+
+        wanted = better_and_tied(true_query, true_score)
 
         def recall_of(beams: Lists) -> float:
-            chosen = beams.table.where(F.col("owner").isin(probed["owner"].to_pylist()))
-            best = chosen.select("owner", F.slice("scores", 1, depth).alias("best")).toArrow().sort_by("owner")["best"]
-            return float(np.mean(flat(best) >= (needed - _ROUNDING * np.abs(needed))[owners(best)]))
+            chosen = beams.table.where(F.col("owner").isin(ids.tolist()))
+            found = better_and_tied(*returned(self._leading(chosen)))
+            return float(np.minimum(found, wanted).sum() / wanted.sum()) if wanted.any() else 1.0
 
         return recall_of
 
-    def _results(self, beams: Lists) -> DataFrame:
+    def _leading(self, beams: DataFrame) -> DataFrame:
+        """Enough vertices of each beam for ``k`` rows, even if one of them holds only the query's own id."""
         best = f"inline(slice(arrays_zip(neighbours, scores), 1, {self.k + 1})) AS (vertex, score)"
-        found = beams.table.selectExpr("owner AS query_id", best).join(self.vertices.table, "vertex")
+        return beams.selectExpr("owner AS query_id", best)
+
+    def _results(self, best: DataFrame) -> DataFrame:
+        found = best.join(self.vertices.table, "vertex")
         others = found.selectExpr("query_id", "explode(ids) AS id", "score").where("id != query_id")
         return top_per_group(others, ["query_id"], [F.desc("score"), "id"], self.k, "rank").select(*RESULT)

@@ -65,6 +65,17 @@ def test_ties_and_a_vector_that_a_third_of_the_rows_share(searched):
     assert searched("tied") == brute_force(TIED, 10)
 
 
+@pytest.mark.parametrize(("runners_up", "winners"), [(1, 20), (21, 15)])
+def test_missing_one_vector_that_many_true_neighbours_share_widens_the_beam(spark, runners_up, winners):
+    points = [[1.0, 0.0], *([n / 64, 1.0] for n in range(1, 30)), *[[2.0, 0.0]] * runners_up, *[[3.0, 0.0]] * winners]
+    rows = list(enumerate(points))
+    vectors = vectors_of(spark, rows)
+    vertices = Vertices.of(vectors, 21, 256)
+    # No link leads anywhere, and the first beam holds every vertex but the last, which is the best.
+    graph = NeighbourGraph(vertices, vertices.table.selectExpr("vertex", "array(vertex) AS links"), k=20, seed=0)
+    assert rows_of(graph.search(vectors.where("id = 0"), beam=vertices.count - 1)) == brute_force(rows, 20)[:20]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(searched):
     assert searched("odd") == brute_force(FEW, 10)
     assert searched("one") == searched("none") == []

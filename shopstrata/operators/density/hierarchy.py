@@ -1,23 +1,24 @@
 """The condensed cluster tree, its stabilities, and the choice of clusters by excess of mass.
 
-Nothing is collected. The links between anchors are cut into ``bands`` of bounded size, each of which is merged,
-weighed and selected by a task, and handed on to the next by joins. Points are sorted once, without their vectors,
-however many bands there are.
+Nothing is collected. The links between anchors are cut into ``bands`` of bounded size. All bands are merged side by
+side. Each is then weighed and selected by a task, and handed on to the next by joins. Points are sorted once, without
+their vectors, however many bands there are.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.density.anchors import Anchors
 from shopstrata.operators.density.bands import MERGED_SCHEMA, WEIGHED_SCHEMA, Band, Lineage, merge, select
 from shopstrata.operators.joins import lookup_join, table_size
 from shopstrata.operators.ordering import with_position, with_running_totals
-from shopstrata.runtime import checkpoint, written
+from shopstrata.runtime import checkpoint, dealt, written, written_measured
 
 CLUSTER_SCHEMA = (
     "node bigint, parent bigint, depth bigint, owner bigint, transient boolean, size bigint, first_key bigint, "
@@ -68,20 +69,61 @@ def _by_one_task(band: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema
     return band.repartition(1).mapInArrow(run, schema)
 
 
-def _merged_bands(anchors: Anchors, band_links: int) -> Iterator[DataFrame]:
-    """The bands from light to heavy. After each, the remaining links are moved to the nodes that it ended in."""
-    links, size = anchors.links.selectExpr("*", "target AS anchor", "node + 1 AS split"), table_size(3 * band_links, 2)
-    if anchors.count > band_links:
-        links = with_position(links, ["weight", "split"], "place")
-    for last_place in range(band_links, anchors.count, band_links):
-        band = written(_by_one_task(links.where(f"place <= {last_place}"), merge, MERGED_SCHEMA))
-        yield band
-        links = unmoved = links.where(f"place > {last_place}")
-        for end in ("node", "target"):
-            moved = lookup_join(links, band.selectExpr(f"node AS {end}", "top"), [end], "left", size, unmoved)
-            links = moved.withColumn(end, F.coalesce("top", end)).drop("top")
-        links = written(links)
-    yield checkpoint(_by_one_task(links, merge, MERGED_SCHEMA))
+def _clusters_after_bands(links: DataFrame, count: int) -> DataFrame:
+    """The ``cluster`` that holds an ``anchor`` at the end of each ``band`` that has a link into it.
+
+    All links into an anchor come before its own, so the latest of them names the cluster by its split. Only a first
+    link into an anchor that is too small makes no split, and brings the last cluster of its other end instead.
+    """
+    last = F.max(F.expr("struct(place, node, split, floor >= weight AS too_small)")).alias("last")
+    arrivals = links.where("node != anchor").groupBy("anchor", "band").agg(F.count("*").alias("links"), last)
+    by_band = "OVER (PARTITION BY anchor ORDER BY band)"
+    clusters = written(
+        arrivals.selectExpr(
+            "anchor",
+            "band",
+            f"lead(band) {by_band} IS NULL AS final",
+            f"if(sum(links) {by_band} = 1 AND last.too_small, last.node, last.split) AS cluster",
+        )
+    )
+    while True:
+        onward = clusters.where("final").selectExpr("anchor AS cluster", "cluster AS next")
+        jumped = lookup_join(clusters, onward, ["cluster"], "left", table_size(count, 2))
+        jumped, found = written_measured(jumped, moved="count(next)")
+        clusters = jumped.selectExpr("anchor", "band", "final", "coalesce(next, cluster) AS cluster")
+        if not found["moved"]:
+            return clusters.drop("final")
+
+
+def _as_bands_begin(links: DataFrame, count: int) -> DataFrame:
+    """Each link with its ends moved to the clusters that all lighter bands leave them in."""
+    ends = links.selectExpr("explode(array(node, target)) AS anchor", "band").distinct()
+    history = ends.join(_clusters_after_bands(links, count), ["anchor", "band"], "left")
+    lighter = Window.partitionBy("anchor").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.last("cluster", ignorenulls=True).over(lighter), "anchor")
+    starts, moved = written(history.select("anchor", "band", start.alias("start"))), links
+    for end in ("node", "target"):
+        of_end = starts.withColumnRenamed("anchor", end)
+        joined = lookup_join(moved, of_end, [end, "band"], size=table_size(2 * count, 3), keyed_like=links)
+        moved = joined.drop(end).withColumnRenamed("start", end)
+    return moved
+
+
+def _merge(links: pa.Table) -> pa.Table:
+    merged = merge(links)
+    return merged.append_column("band", pa.repeat(links["band"][0], len(merged)))
+
+
+def _merged_bands(anchors: Anchors, band_links: int) -> list[DataFrame]:
+    """The bands from light to heavy. Joins tell each which clusters it starts from, so none waits for another."""
+    links = anchors.links.selectExpr("*", "target AS anchor", "node + 1 AS split")
+    if anchors.count <= band_links:
+        return [checkpoint(_by_one_task(links, merge, MERGED_SCHEMA))]
+    placed, bands = with_position(links, ["weight", "split"], "place"), math.ceil(anchors.count / band_links)
+    banded = written(placed.selectExpr("*", f"int((place - 1) DIV {band_links}) AS band"))
+    by_band = dealt(_as_bands_begin(banded, anchors.count), "band", bands)
+    merged = written(by_band.applyInArrow(_merge, f"{MERGED_SCHEMA}, band int"))
+    return [merged.where(F.col("band") == band).drop("band") for band in range(bands)]
 
 
 def _placed(members: DataFrame, merged: DataFrame) -> DataFrame:

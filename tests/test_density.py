@@ -1,10 +1,14 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopstrata.operators.density import reachability
+from shopstrata.operators.density.anchors import Anchors
+from shopstrata.operators.density.bands import merge
 from shopstrata.operators.density.basins import core_distances
+from shopstrata.operators.density.hierarchy import _merged_bands
 from shopstrata.operators.density.model import DensityClustering, DensityModel
 from shopstrata.operators.density.reachability import reachability_tree
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET
@@ -74,6 +78,30 @@ def test_tree_is_minimal(spark, monkeypatch, make, k, budget):
     assert_spanning_tree(rows_of(reachability_tree(as_vectors(spark, ids, points), k, budget=budget)), ids, points, k)
 
 
+@pytest.mark.parametrize("band_links", [7, 64])
+def test_bands_are_merged_in_one_pass_as_they_would_be_in_turn(spark, band_links):
+    random, links = np.random.default_rng(0), [{"node": 0, "target": 0, "weight": np.inf}]
+    for node in range(2, 400, 2):
+        above = links[random.integers(len(links)) if random.random() < 0.6 else -1]
+        weight = min(above["weight"], 500.0) - random.integers(1, 9)
+        links.append({"node": node, "target": above["node"], "weight": weight})
+    floors = {link["target"]: random.choice([0.5, np.inf]) for link in links}
+    for link in links:
+        floors[link["target"]] = min(floors[link["target"]], link["weight"])
+    links = [link | {"floor": floors[link["target"]]} for link in links]
+    bands = list(_merged_bands(Anchors(200, spark.createDataFrame(pa.Table.from_pylist(links)), None), band_links))
+    assert len({frozenset(band.inputFiles()) for band in bands}) == 1
+
+    links = [link | {"anchor": link["target"], "split": link["node"] + 1} for link in links]
+    links.sort(key=lambda link: (link["weight"], link["split"]))
+    for band in bands:
+        expected = merge(pa.Table.from_pylist(links[:band_links])).to_pylist()
+        assert band.toArrow().sort_by("node").to_pylist() == expected
+        tops, links = {row["node"]: row["top"] for row in expected}, links[band_links:]
+        links = [link | {end: tops.get(link[end], link[end]) for end in ("node", "target")} for link in links]
+    assert not links
+
+
 def test_example_worked_by_hand(spark, tmp_path):
     vectors = as_vectors(spark, list("abcdefgh"), np.array([[0.0], [1], [3], [7], [20], [22], [25], [60]]))
     fit = DensityClustering(min_cluster_size=3, min_samples=2).fit(vectors)

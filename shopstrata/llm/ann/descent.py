@@ -27,10 +27,10 @@ def descend(vertices: Vertices, degree: int, tolerance: float, seed: int) -> Lis
     """Each vertex's ``degree`` best neighbours, once a pass has replaced no more than the tolerated share of them."""
     lists = Lists.empty(vertices.table.withColumnRenamed("vertex", "owner"), vertices.count)
     strangers = F.array_remove(vertices.scattered("owner", degree, seed), F.col("owner")).alias("candidates")
-    lists = lists.consider(lists.table.select("owner", strangers), vertices, degree, vertices.blocks)
+    lists = lists.consider(lists.table.select("owner", strangers), vertices, degree, degree * vertices.count)
     while lists.fresh > tolerance * degree * vertices.count:
         seed += 1
-        lists = lists.absorb(_introductions(lists.table, vertices, degree, seed), degree, vertices.blocks)
+        lists = lists.absorb(_introductions(lists.table, vertices, degree, seed), degree, vertices.hub_blocks(degree))
     return lists
 
 
@@ -54,11 +54,12 @@ def _introductions(lists: DataFrame, vertices: Vertices, degree: int, seed: int)
     edges = lists.selectExpr("owner", f"inline(transform(neighbours, other -> {edge}))")
     used = top_per_group(edges, ["other"], [F.xxhash64(F.lit(seed), "other", "owner")], 2 * degree, "turn")
     both_ways = used.selectExpr("stack(2, owner, other, other, owner) AS (hub, owner)", "is_fresh").repartition("owner")
-    seats = both_ways.groupBy("owner", vertices.block_of("hub")).agg(
+    blocks = vertices.hub_blocks(degree)
+    seats = both_ways.groupBy("owner", vertices.block_of("hub", blocks)).agg(
         F.expr("collect_list(2 * hub + if(is_fresh, 0, 1)) AS seats")
     )
     guests = seats.join(lists.select("owner", "vector", "bar"), "owner")
-    return dealt(guests, "block", vertices.blocks).applyInArrow(lambda block: _local_join(block, degree), OFFERS)
+    return dealt(guests, "block", blocks).applyInArrow(lambda block: _local_join(block, degree), OFFERS)
 
 
 def _local_join(guests: pa.Table, degree: int) -> pa.Table:

@@ -19,8 +19,8 @@ from shopstrata.runtime import small_table, written, written_measured
 
 RESULT = {"query_id": "bigint", "rank": "int", "id": "bigint", "score": "double"}
 
-# So many entries of a beam load a task as much as one vertex does in the descent.
-_BEAM_ENTRIES_PER_VERTEX = 8
+DEGREE = 32
+
 _ROUNDING = 1e-12
 
 log = logging.getLogger(__name__)
@@ -34,13 +34,14 @@ class NeighbourGraph:
     links: DataFrame
     k: int
     seed: int
+    degree: int = DEGREE
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
         k: int,
-        degree: int = 32,
+        degree: int = DEGREE,
         tolerance: float = 0.1,
         block_size: int = 8192,
         seed: int = 42,
@@ -53,7 +54,7 @@ class NeighbourGraph:
         vertices = Vertices.of(vectors, k + 1, block_size)
         if not vertices.count:
             return cls(vertices, vertices.table.selectExpr("vertex", "ids AS links"), k, seed)
-        return cls(vertices, written(search_links(descend(vertices, degree, tolerance, seed), degree)), k, seed)
+        return cls(vertices, written(search_links(descend(vertices, degree, tolerance, seed), degree)), k, seed, degree)
 
     def search(self, queries: DataFrame, beam: int = 128, recall: float = 0.93, probes: int = 256) -> DataFrame:
         """``query_id, rank, id, score``: for each of the ``usable_vectors`` given, the ``k`` best found, or all.
@@ -71,20 +72,18 @@ class NeighbourGraph:
         recall_of = self._recall_gauge(asking, beams.count, probes)
         while True:
             entries = self.vertices.scattered("owner", width, self.seed).alias("candidates")
-            beams = self._visit(beams.opened(), asking.select("owner", entries), width)
-            followed = "neighbours"
+            beams = beams.opened().consider(asking.select("owner", entries), self.vertices, width, beams.count * width)
+            followed, frontier = "neighbours", beams.count * width
             while beams.fresh:
-                beams, followed = self._visit(beams, self._next_hop(beams, followed), width), "fresh"
+                suggestions = self._next_hop(beams, followed)
+                beams = beams.consider(suggestions, self.vertices, width, 2 * self.degree * frontier)
+                followed, frontier = "fresh", beams.fresh
             reached = recall_of(beams)
             log.info("a beam of %d reaches a recall of %.4f", width, reached)
             if reached >= recall or width >= self.vertices.count:
                 return self._results(self._leading(beams.table))
             width *= 2
 
-    def _visit(self, beams: Lists, suggestions: DataFrame, width: int) -> Lists:
-        blocks = self.vertices.blocks_for(beams.count * width // _BEAM_ENTRIES_PER_VERTEX)
-        return beams.consider(suggestions, self.vertices, width, blocks)
-
     def _next_hop(self, beams: Lists, followed: str) -> DataFrame:
         """A vertex that most queries pass through skews this join of two scans, which adaptive execution splits."""
         frontier = beams.table.select("owner", F.explode(followed).alias("vertex"))

@@ -4,6 +4,7 @@ A row has its ``owner`` and the owner's ``vector``, its ``neighbours`` with thei
 those of them that are ``fresh``, having come in last. The ``bar`` is what a newcomer must score.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +37,18 @@ class Lists:
         blank = ("cast(array() AS array<bigint>) AS neighbours", "cast(array() AS array<double>) AS scores")
         return cls(owners.selectExpr("owner", "vector", *blank, "double('-infinity') AS bar"), count, 0)
 
-    def consider(self, suggestions: DataFrame, vertices: Vertices, width: int, blocks: int) -> "Lists":
-        """Score the vertices in rows of ``owner, candidates`` that their owner does not hold, and absorb them."""
+    def consider(self, suggestions: DataFrame, vertices: Vertices, width: int, candidates: int) -> "Lists":
+        """Score the vertices in rows of ``owner, candidates`` that their owner does not hold, and absorb them.
+
+        The work is divided by the number of ``candidates``, an upper bound, so that wider lists make more tasks.
+        """
+        blocks = vertices.blocks_for(self.count, candidates + self.count * width)
         asking, vertex_blocks = self.table.select("owner", "vector", "bar", "neighbours"), vertices.blocks
         requests = _by_owner(asking, blocks).cogroup(_by_owner(suggestions, blocks)).applyInArrow(
             lambda lists, suggested: _requests(lists, suggested, vertex_blocks),
             extended(asking.drop("neighbours").schema, "candidates array<bigint>, block int"),
         )
-        return self.absorb(scored_offers(requests, self.count, vertices, width), width, blocks)
+        return self.absorb(scored_offers(requests, self.count, vertices, width, candidates), width, blocks)
 
     def absorb(self, offers: DataFrame, width: int, blocks: int) -> "Lists":
         """Keep each owner's ``width`` best among what it has and what it is offered."""
@@ -110,18 +115,24 @@ def _absorb(lists: pa.Table, offers: pa.Table, width: int) -> pa.Table:
     )
 
 
-def scored_offers(requests: DataFrame, count: int, vertices: Vertices, width: int) -> DataFrame:
+def scored_offers(requests: DataFrame, count: int, vertices: Vertices, width: int, candidates: int = 0) -> DataFrame:
     """Score the ``_requests`` of ``count`` owners at their blocks, and offer the candidates that reach the bar.
 
-    Where one block could get more requests than a task should hold, they are counted first, and busy blocks are copied.
+    Every block is copied until its share of all ``candidates`` fits a task. Where one block could get more requests
+    than a task should hold, they are counted first, and only busy blocks are copied.
     """
     blocks = vertices.table.select("vertex", F.col("vector").alias("point"), vertices.block_of("vertex"))
     task_requests = _REQUESTS_PER_VERTEX * vertices.block_size
     if count <= task_requests:
-        groups = dealt(blocks, "block", vertices.blocks).cogroup(dealt(requests, "block", vertices.blocks))
+        copies = max(math.ceil(candidates / vertices.blocks / vertices.task_candidates), 1)
+        first, tasks = F.col("block") * copies, vertices.blocks * copies
+        copied = blocks.withColumn("task", F.explode(F.sequence(first, first + copies - 1)))
+        spread = requests.withColumn("task", first + F.pmod(F.hash("owner"), F.lit(copies)))
+        groups = dealt(copied, "task", tasks).cogroup(dealt(spread, "task", tasks))
     else:
         requests = written(requests)
-        loads, size = measured(requests.groupBy("block").agg(F.ceil(F.count("*") / task_requests).alias("copies")))
+        load = F.greatest(F.count("*") / task_requests, F.sum(F.size("candidates")) / vertices.task_candidates)
+        loads, size = measured(requests.groupBy("block").agg(F.ceil(load).alias("copies")))
         spread = lookup_join(requests, loads, ["block"], size=size).selectExpr("*", "pmod(hash(owner), copies) AS copy")
         copied = lookup_join(blocks, loads, ["block"], size=size).selectExpr(
             "*", "explode(sequence(0, copies - 1)) AS copy"

@@ -10,6 +10,10 @@ from shopstrata.operators.ordering import top_per_group, with_position
 from shopstrata.runtime import written, written_measured
 from shopstrata.schema import quoted
 
+# For each vertex of a block, a task may hold so many candidates, or the vectors of so many other vertices.
+_CANDIDATES_PER_VERTEX = 128
+_GUESTS_PER_VERTEX = 12
+
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """A stored table of ``id, vector`` with one row per id.
@@ -42,15 +46,26 @@ class Vertices:
         table, found = written_measured(numbered, count="count(*)")
         return cls(table, found["count"], block_size)
 
-    def blocks_for(self, rows: int) -> int:
-        return max(self.table.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / self.block_size))
+    def blocks_for(self, rows: int, candidates: int = 0) -> int:
+        needed = math.ceil(max(rows / self.block_size, candidates / self.task_candidates))
+        return max(self.table.sparkSession.sparkContext.defaultParallelism, needed)
 
     @property
     def blocks(self) -> int:
         return self.blocks_for(self.count)
 
-    def block_of(self, vertex: str) -> Column:
-        return (F.col(vertex) % self.blocks).cast("int").alias("block")
+    @property
+    def task_candidates(self) -> int:
+        return _CANDIDATES_PER_VERTEX * self.block_size
+
+    def hub_blocks(self, degree: int) -> int:
+        """Enough blocks for a task to hold the vectors at the far end of all its vertices' edges, in and out."""
+        if self.count <= _GUESTS_PER_VERTEX * self.block_size:
+            return self.blocks
+        return max(self.blocks, self.blocks_for(2 * degree * self.count // _GUESTS_PER_VERTEX))
+
+    def block_of(self, vertex: str, blocks: int | None = None) -> Column:
+        return (F.col(vertex) % (blocks or self.blocks)).cast("int").alias("block")
 
     def scattered(self, owner: str, size: int, seed: int) -> Column:
         """An array of so many distinct vertices, or all: a random one from each of as many ranges."""

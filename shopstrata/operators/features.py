@@ -14,6 +14,7 @@ from shopstrata.functions.wide import vector_columns
 from shopstrata.operators.eligibility import DEFAULT_RULE, EligibilityRule
 from shopstrata.operators.sales import monthly_rows, monthly_series, with_growth
 from shopstrata.schema import CALENDAR_MONTHS, ENTROPY, FEATURES, GROWTH, SEASONALITY, SHOP_ID, VARIATION
+from shopstrata.sources.sizing import partitioned
 
 SEASONAL_DECIMALS = 2
 
@@ -80,7 +81,7 @@ def _profiles(series: DataFrame, shop: Sequence[str]) -> DataFrame:
 
 def shop_profiles(series: DataFrame) -> DataFrame:
     """One row per shop: the 29 features, ``active_years``, ``total_active_months`` and ``total_sales_rows``."""
-    return _profiles(series.repartition(SHOP_ID), [SHOP_ID])
+    return _profiles(partitioned(series, SHOP_ID), [SHOP_ID])
 
 
 def build_features(sales: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -101,8 +102,7 @@ def year_end_features(sales: DataFrame, years: Sequence[int], rule: EligibilityR
     Years are repeated for their snapshots after the shuffle, so all snapshots together move no more data than one.
     """
     snapshots = (
-        monthly_series(sales.where(F.col("year") <= max(years, default=None)))
-        .repartition(SHOP_ID)
+        partitioned(monthly_series(sales.where(F.col("year") <= max(years, default=None))), SHOP_ID)
         .withColumn("as_of_year", F.explode(F.lit(list(years)).cast("array<int>")))
         .where("year <= as_of_year")
     )

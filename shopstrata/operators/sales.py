@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.months import (
@@ -16,11 +16,16 @@ from shopstrata.functions.months import (
     slot_total,
 )
 from shopstrata.functions.scalars import finite_or_null, finite_or_zero, finite_sum, growth_rate, guarded_ratio
-from shopstrata.schema import SHOP_ID, SHOP_MONTH, Schema, quoted, require_columns
+from shopstrata.operators.joins import is_frequent
+from shopstrata.schema import SALES_KEY, SHOP_ID, SHOP_MONTH, Schema, quoted, require_columns
+from shopstrata.sources.sizing import tasks_for
 
 # A sketch of 2^13 hashes takes at most 128 kB and has a standard error of about 1%.
 ASSORTMENT_SKETCH_BITS = 13
 
+# Large accounts are recognised from one sales key in so many.
+ACCOUNT_SAMPLING = 64
+
 
 @dataclass(frozen=True)
 class SalesColumns:
@@ -72,6 +77,20 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(" AND ".join(f"{name} IS NOT NULL" for name in SHOP_MONTH))
 
 
+def by_product_year(slotted: DataFrame) -> GroupedData:
+    """Group sales ``in_slots`` by ``PRODUCT_YEAR``, which spreads even the largest account over all tasks.
+
+    Many sales are first cut into partitions of bounded size. Only large accounts are then spread by product, so that
+    every other shop's year can be summed up before it is shuffled again.
+    """
+    tasks = tasks_for(slotted)
+    if not tasks:
+        return slotted.groupBy(*PRODUCT_YEAR)
+    is_large = is_frequent(slotted.where(F.xxhash64(*SALES_KEY) % ACCOUNT_SAMPLING == 0), [SHOP_ID])
+    laned = slotted.withColumn("_lane", F.when(is_large, F.hash("year", "product_id")).otherwise(0))
+    return laned.repartition(tasks, SHOP_ID, "_lane").groupBy(*PRODUCT_YEAR, "_lane")
+
+
 def _product_years(sales: DataFrame) -> DataFrame:
     """Each product's months at a shop, a year to a row as ``functions.months`` describes.
 
@@ -79,9 +98,7 @@ def _product_years(sales: DataFrame) -> DataFrame:
     Grouping by product spreads even the largest account over all tasks.
     """
     return (
-        in_slots(dated(sales))
-        .withColumn("quantity", finite_or_zero(F.col("sales_qty")))
-        .groupBy(*PRODUCT_YEAR)
+        by_product_year(in_slots(dated(sales)).withColumn("quantity", finite_or_zero(F.col("sales_qty"))))
         .agg(
             *(F.expr(f"sum(quantity) FILTER (WHERE slot = {slot}) AS quantity_{slot}") for slot in SLOTS),
             F.count("*").alias("sales_rows"),

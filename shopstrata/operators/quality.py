@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from shopstrata.functions.months import SHOP_YEAR, SLOT_MASK, in_slots, one_row_per_month, per_slot
 from shopstrata.functions.scalars import finite_or_null
 from shopstrata.functions.wide import all_finite, as_vector, is_finite_vector, name_at
-from shopstrata.operators.sales import with_finite_quantity
+from shopstrata.operators.sales import by_product_year, with_finite_quantity
 from shopstrata.schema import FEATURES, SHOP_ID, require_columns
 
 
 def _distinct_keys(sales: DataFrame) -> DataFrame:
     """``shops`` and distinct ``keys`` per year and month, rolled up in steps so that no task sees a month's rows."""
     per_year = (
-        in_slots(sales)
-        .groupBy(*SHOP_YEAR, "product_id")
+        by_product_year(in_slots(sales))
         .agg(F.expr(f"{SLOT_MASK} AS mask"))
         .groupBy(*SHOP_YEAR)
         .agg(per_slot("sum(getbit(mask, {slot}))", "products"))

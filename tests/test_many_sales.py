@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shopstrata.operators.features import year_end_features
-from shopstrata.queries import features, features_sql
+from shopstrata.queries import features, features_sql, sales, sales_sql
 from shopstrata.queries.tables import Tables
 from shopstrata.sources import sizing
 from tests.comparing import assert_matches_sql, physical_plan
@@ -26,3 +26,9 @@ def test_snapshots_get_more_tasks_as_the_sales_outgrow_them(spark, odd_data, mon
     stored = Tables(spark, odd_data).sales()
     assert sized_shuffles(year_end_features(stored, [2022, 2023])) == [sizing.tasks_for(stored)] * 2
     assert sizing.tasks_for(stored) > 1000
+
+
+def test_the_quality_report_counts_keys_in_sized_partitions(spark, odd_data):
+    report = sales.sales_quality_report(spark, odd_data)
+    assert len(sized_shuffles(report)) == 1
+    assert_matches_sql(report, sales_sql.SALES_QUALITY, odd_data)

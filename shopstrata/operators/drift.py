@@ -63,10 +63,11 @@ def embedding_drift(before: DataFrame, after: DataFrame, representation: Represe
         distance = euclidean(f"{space}_before", f"{space}_after", dimensions)
         return F.when(distance < NEGLIGIBLE_DISTANCE, 0.0).otherwise(distance).alias(f"{space}_distance")
 
+    # Spark sizes an array as a single element, and would broadcast a whole cycle that it takes to be small.
     return (
         scaler.vectors(before)
         .withColumnRenamed("vector", "feature_before")
-        .join(scaler.vectors(after).withColumnRenamed("vector", "feature_after"), SHOP_ID)
+        .join(scaler.vectors(after).withColumnRenamed("vector", "feature_after").hint("merge"), SHOP_ID)
         .withColumn("latent_before", map_vectors(network.encode, "feature_before"))
         .withColumn("latent_after", map_vectors(network.encode, "feature_after"))
         .select(SHOP_ID, moved("feature", network.inputs), moved("latent", network.latent_size))

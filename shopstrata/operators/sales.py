@@ -91,28 +91,22 @@ def by_product_year(slotted: DataFrame) -> GroupedData:
     return laned.repartition(tasks, SHOP_ID, "_lane").groupBy(*PRODUCT_YEAR, "_lane")
 
 
-def _product_years(sales: DataFrame) -> DataFrame:
+def _product_years(sales: DataFrame, restated: DataFrame | None) -> DataFrame:
     """Each product's months at a shop, a year to a row as ``functions.months`` describes.
 
     ``quantity_<slot>`` is null for a month in which the product has no row, and ``sales_rows`` counts the rows.
-    Grouping by product spreads even the largest account over all tasks.
     """
-    return (
-        by_product_year(in_slots(dated(sales)).withColumn("quantity", finite_or_zero(F.col("sales_qty"))))
-        .agg(
-            *(F.expr(f"sum(quantity) FILTER (WHERE slot = {slot}) AS quantity_{slot}") for slot in SLOTS),
-            F.count("*").alias("sales_rows"),
-        )
-    )
 
+    def quantities(rows: DataFrame) -> DataFrame:
+        return dated(rows).select(*SALES_KEY, finite_or_zero(F.col("sales_qty")).alias("quantity"))
 
-def _restate(known: DataFrame, restated: DataFrame) -> DataFrame:
-    """Both sides are already partitioned by their unique key, so this join neither shuffles nor skews."""
-    both = known.alias("known").join(restated.alias("restated"), list(PRODUCT_YEAR), "full")
-    return both.selectExpr(
-        *PRODUCT_YEAR,
-        *(f"coalesce(restated.quantity_{slot}, known.quantity_{slot}) AS quantity_{slot}" for slot in SLOTS),
-        "coalesce(known.sales_rows, 0) + coalesce(restated.sales_rows, 0) AS sales_rows",
+    rows, total = quantities(sales), "sum(quantity) FILTER (WHERE slot = {slot})"
+    if restated is not None:
+        marked = quantities(restated).withColumn("restates", F.col("product_id").isNotNull())
+        rows = rows.withColumn("restates", F.lit(False)).unionByName(marked)
+        total = f"coalesce(sum(quantity) FILTER (WHERE restates AND slot = {{slot}}), {total})"
+    return by_product_year(in_slots(rows)).agg(
+        *(F.expr(f"{total.format(slot=slot)} AS quantity_{slot}") for slot in SLOTS), F.count("*").alias("sales_rows")
     )
 
 
@@ -123,9 +117,7 @@ def monthly_series(sales: DataFrame, restated: DataFrame | None = None) -> DataF
     without sales has a null quantity. ``active_months, sales_qty, unique_products`` are their sums over the row, and
     ``sales_rows`` counts the rows that were read for it.
     """
-    per_product = _product_years(sales)
-    if restated is not None:
-        per_product = _restate(per_product, _product_years(restated))
+    per_product = _product_years(sales, restated)
     quantity, products = "sum(quantity_{slot})", "count(quantity_{slot}, product_id)"
     return per_product.groupBy(*SHOP_YEAR).agg(
         per_slot(quantity, "quantities"),

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from shopstrata.operators.features import year_end_features
+from shopstrata.operators.features import eligible_features, year_end_features
+from shopstrata.operators.updates import latest_updates
 from shopstrata.queries import features, features_sql, sales, sales_sql
 from shopstrata.queries.tables import Tables
 from shopstrata.sources import sizing
@@ -32,3 +33,10 @@ def test_the_quality_report_counts_keys_in_sized_partitions(spark, odd_data):
     report = sales.sales_quality_report(spark, odd_data)
     assert len(sized_shuffles(report)) == 1
     assert_matches_sql(report, sales_sql.SALES_QUALITY, odd_data)
+
+
+def test_restating_sales_takes_no_join_beside_the_aggregation(spark, odd_data):
+    tables = Tables(spark, odd_data)
+    restated = eligible_features(tables.sales(), restated=latest_updates(tables.updates()))
+    assert "Join" not in physical_plan(restated)
+    assert_matches_sql(restated, features_sql.UPDATED_FEATURES, odd_data)

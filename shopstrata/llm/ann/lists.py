@@ -44,10 +44,11 @@ class Lists:
         """
         blocks = vertices.blocks_for(self.count, candidates + self.count * width)
         asking, vertex_blocks = self.table.select("owner", "vector", "bar", "neighbours"), vertices.blocks
-        requests = _by_owner(asking, blocks).cogroup(_by_owner(suggestions, blocks)).applyInArrow(
+        routed = _by_owner(asking, blocks).cogroup(_by_owner(suggestions, blocks)).applyInArrow(
             lambda lists, suggested: _requests(lists, suggested, vertex_blocks),
-            extended(asking.drop("neighbours").schema, "candidates array<bigint>, block int"),
+            extended(asking.drop("neighbours").schema, "requests array<struct<candidates: array<bigint>, block: int>>"),
         )
+        requests = routed.selectExpr("owner", "vector", "bar", "inline(requests)")
         return self.absorb(scored_offers(requests, self.count, vertices, width, candidates), width, blocks)
 
     def absorb(self, offers: DataFrame, width: int, blocks: int) -> "Lists":
@@ -142,7 +143,10 @@ def scored_offers(requests: DataFrame, count: int, vertices: Vertices, width: in
 
 
 def _requests(lists: pa.Table, suggestions: pa.Table, blocks: int) -> pa.Table:
-    """``owner, vector, bar, candidates, block``: a vector travels once to each block that holds any new candidate."""
+    """``owner, vector, bar, requests``: the new ``candidates`` for each ``block`` that holds any.
+
+    A vector travels once to each such block. Spark makes these copies row by row, so no task holds them together.
+    """
     lists = lists.sort_by("owner")
     vertex, held = flat(suggestions["candidates"]), flat(lists["neighbours"])
     depth = max(vertex.max(initial=0), held.max(initial=0)) // blocks + 1
@@ -155,9 +159,10 @@ def _requests(lists: pa.Table, suggestions: pa.Table, blocks: int) -> pa.Table:
     new = wanted[~np.isin(wanted, routed(owners(lists["neighbours"]), held), assume_unique=True)]
     route, place = np.divmod(new, depth)
     starts = group_starts(route)
-    asking = lists.select(["owner", "vector", "bar"]).take(route[starts] // blocks)
-    asking = asking.append_column("candidates", as_lists(place * blocks + route % blocks, starts))
-    return asking.append_column("block", pa.array(route[starts] % blocks, pa.int32()))
+    fields = as_lists(place * blocks + route % blocks, starts), pa.array(route[starts] % blocks, pa.int32())
+    requests = pa.StructArray.from_arrays(fields, ["candidates", "block"])
+    per_owner = as_lists(requests, np.searchsorted(route[starts] // blocks, np.arange(len(lists))))
+    return lists.select(["owner", "vector", "bar"]).append_column("requests", per_owner)
 
 
 def _score(block: pa.Table, requests: pa.Table, width: int) -> pa.Table:

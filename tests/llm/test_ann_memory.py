@@ -1,6 +1,7 @@
 """What a task of the neighbour graph holds depends on the block size, not on the table or the beam."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopstrata.llm.ann import descent, lists
@@ -43,3 +44,12 @@ def test_many_candidates_are_shared_among_copies_of_a_block(spark, monkeypatch):
     found = empty.consider(everyone, vertices, 3, 512 * 512).table.orderBy("owner").collect()
     points = np.array([row.vector for row in found])
     assert [row.neighbours for row in found] == np.argsort(-points @ points.T)[:, :3].tolist()
+
+
+def test_a_task_holds_a_vector_once_however_many_blocks_it_goes_to():
+    owner = list(range(50))
+    asking = pa.table({"owner": owner, "vector": [[0.5] * 64] * 50, "bar": [0.0] * 50, "neighbours": [[0]] * 50})
+    routed = lists._requests(asking, pa.table({"owner": owner[1:], "candidates": [list(range(400))] * 49}), 400)
+    assert routed["vector"].nbytes < 2 * asking["vector"].nbytes
+    each = [{"candidates": [block], "block": block} for block in range(1, 400)]
+    assert routed["requests"].to_pylist() == [[]] + [each] * 49

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from shopstrata.operators.density.model import DensityClustering
-from shopstrata.runtime import written
-from tests.comparing import as_vectors
-from tests.point_sets import ids_for
+from shopstrata.operators.spatial import blocks
+from shopstrata.runtime import settled, written
+from tests import brute_force
+from tests.comparing import as_vectors, rows_of
+from tests.point_sets import ids_for, many_dimensions, queries_for
 
 
 @pytest.fixture
@@ -37,3 +39,16 @@ def test_a_fit_leaves_no_copies_of_the_vectors_in_shuffle_files(spark, new_shuff
     fit = DensityClustering(20).fit(written(as_vectors(spark, ids_for(points), points)))
     assert new_shuffle_bytes() < points.nbytes
     assert fit.labels.count() == 4000
+
+
+def test_many_visits_are_made_in_waves_that_change_no_cluster_and_no_score(spark, monkeypatch):
+    waves, points, queries = [], many_dimensions(), queries_for(many_dimensions())
+    monkeypatch.setattr(blocks, "WAVE_COPIES", 0.3)
+    monkeypatch.setattr("shopstrata.operators.density.reachability.SCOUT_RATIO", 1)
+    monkeypatch.setattr(blocks, "settled", lambda rows: waves.append(rows.columns[0]) or settled(rows))
+    clustering = DensityClustering(20, budget=blocks.Budget(block_points=100, wave_visits=1))
+    fit = clustering.fit(as_vectors(spark, ids_for(points), points))
+    expected, scored = brute_force.Hdbscan(points, 20), fit.model.assign(as_vectors(spark, ids_for(queries), queries))
+    assert [label for _, label in rows_of(fit.labels)] == expected.labels.tolist()
+    assert [row[1:] for row in rows_of(scored)] == expected.assign(queries)
+    assert set(waves) == {"point", "left", "ids"}

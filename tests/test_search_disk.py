@@ -1,5 +1,6 @@
 """The large shuffles of a job leave the disk as soon as their step is done."""
 
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -7,9 +8,13 @@ import pytest
 
 from shopstrata.operators.density.model import DensityClustering
 from shopstrata.operators.spatial import blocks
+from shopstrata.plans.features import write_features
+from shopstrata.queries.features_sql import ELIGIBLE_FEATURES
+from shopstrata.queries.tables import Tables
 from shopstrata.runtime import settled, written
+from shopstrata.sources import sizing
 from tests import brute_force
-from tests.comparing import as_vectors, rows_of
+from tests.comparing import as_vectors, assert_matches_sql, rows_of
 from tests.point_sets import ids_for, many_dimensions, queries_for
 
 
@@ -52,3 +57,16 @@ def test_many_visits_are_made_in_waves_that_change_no_cluster_and_no_score(spark
     assert [label for _, label in rows_of(fit.labels)] == expected.labels.tolist()
     assert [row[1:] for row in rows_of(scored)] == expected.assign(queries)
     assert set(waves) == {"point", "left", "ids"}
+
+
+def test_many_sales_leave_the_disk_once_their_features_are_written(
+    spark, odd_data, tmp_path, monkeypatch, new_shuffle_bytes
+):
+    sales = Tables(spark, odd_data).sales()
+    with monkeypatch.context() as patch:
+        patch.setattr(sizing, "SMALL_BYTES", 0)
+        prepared = write_features(sales, str(tmp_path / "many"))
+    assert new_shuffle_bytes() < 2000
+    assert_matches_sql(prepared.features, ELIGIBLE_FEATURES, odd_data)
+    counts = attrgetter("rows_before", "shops_before", "rows_after", "shops_after")
+    assert counts(prepared) == counts(write_features(sales, str(tmp_path / "few")))

@@ -141,3 +141,16 @@ def in_portions(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Tab
         room -= len(batch)
     if room < rows:
         yield pa.Table.from_batches(held)
+
+
+def gathered(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """A stream of equally long arrays, joined field by field whenever they have come to so many elements."""
+    held, length = [], 0
+    for part in parts:
+        held.append(part)
+        length += len(part[0])
+        if length >= size:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, length = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from shopstrata.functions.arrays import (
     as_matrix,
     as_values,
+    gathered,
     group_rows,
     in_portions,
     least_per_group,
@@ -36,7 +37,7 @@ from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget, Grid
 from shopstrata.operators.spatial.extents import Extents
 from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.splits import Boxes
-from shopstrata.operators.spatial.tiles import Tile, TiledBlock, distances, in_slices, screened_as
+from shopstrata.operators.spatial.tiles import HELD_PAIRS, Tile, TiledBlock, distances, in_slices, screened_as
 from shopstrata.runtime import settled
 
 # With so many blocks or points, one point in SCOUT_RATIO searches first, so the rest start from nearly final bounds.
@@ -146,11 +147,18 @@ class _Targets:
                     for some in in_slices(hopeful):
                         yield _closest_in_basin(seekers, visitors[some], limit[some], piece, self.core)
 
-    def lighter_edges(self, probes: pa.Table, search_slack: float) -> pa.Table:
-        """For each pair of basins, the lightest edge from one of these probes to the block, if it beats the draft."""
+    def lighter_edges(self, probes: pa.Table, search_slack: float) -> Iterator[pa.Table]:
+        """Edges from these probes to the block that beat the draft, among them the lightest for each pair of basins.
+
+        Under a poor draft every seeker has candidates in every piece, so they are weighed a bounded number at a time.
+        """
         seekers = _Seekers.of(probes, search_slack)
-        nothing = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
-        seeker, point, limit = map(np.concatenate, zip(nothing, *self._candidate_pairs(seekers), strict=True))
+        for pairs in gathered(self._candidate_pairs(seekers), HELD_PAIRS):
+            yield self._lightest(probes, seekers, *pairs)
+
+    def _lightest(
+        self, probes: pa.Table, seekers: _Seekers, seeker: np.ndarray, point: np.ndarray, limit: np.ndarray
+    ) -> pa.Table:
         distance = distances(seekers.vectors, seeker, self.block.vectors, point)
         weight = np.maximum.reduce([distance, seekers.core[seeker], self.core[point]])
         kept = least_per_group(weight, as_values(probes["basin"])[seeker], self.basin[point])
@@ -171,7 +179,8 @@ def _lighter_edges_in_block(
 ) -> Iterator[pa.Table]:
     if points.num_rows:
         targets = _Targets(points)
-        yield from (targets.lighter_edges(portion, search_slack) for portion in in_portions(probes, PORTION_SEEKERS))
+        for portion in in_portions(probes, PORTION_SEEKERS):
+            yield from targets.lighter_edges(portion, search_slack)
 
 
 def _lighter_edges(basins: Basins, draft: Forest, slack: float, seeking: str) -> DataFrame:

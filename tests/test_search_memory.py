@@ -3,7 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from shopstrata.functions.arrays import matrix_column, pack_rows
+from shopstrata.operators.density.reachability import _lighter_edges_in_block
 from shopstrata.operators.spatial.tiles import NearestScan, TiledBlock
 from tests import brute_force
 
@@ -25,6 +28,12 @@ def assert_nearest_found(pairs, queries, points, k):
         assert found[:k].tolist() == np.argsort(exact, kind="stable")[:k].tolist()
 
 
+def basin(name, size, core, groups_as):
+    vectors = np.random.default_rng(name).uniform(size=(size, 29))
+    columns = {"point": name + np.arange(size), "vector": pack_rows(vectors), "core": np.full(size, core)}
+    return columns | {"basin": np.full(size, name), "groups": groups_as(np.full((size, 1), name))}
+
+
 def test_a_crowd_of_nearly_equal_points_is_not_held_for_every_query():
     random = np.random.default_rng(0)
     points, queries = 1 + random.normal(0, 1e-14, (8000, 5)), random.normal(size=(500, 5))
@@ -32,3 +41,12 @@ def test_a_crowd_of_nearly_equal_points_is_not_held_for_every_query():
     pairs, peak = with_peak_megabytes(lambda: NearestScan(block, queries, np.full(500, np.inf), 100, 0).pairs())
     assert peak < 80
     assert_nearest_found(pairs, queries, points, 100)
+
+
+def test_seekers_do_not_hold_their_edges_into_all_basins_at_once():
+    points = pa.concat_tables(pa.table(basin(name, 2, 0.1, matrix_column)) for name in range(0, 1600, 2))
+    probes = pa.table(basin(4000, 3000, 3.5, pack_rows) | {"limits": pack_rows(np.tile([0.0, 4.0], (3000, 1)))})
+    edges, peak = with_peak_megabytes(lambda: list(_lighter_edges_in_block(points, iter(probes.to_batches()), 0.0)))
+    assert peak < 80
+    found = {(edge["left"], edge["right"], edge["weight"]) for edge in pa.concat_tables(edges).to_pylist()}
+    assert found == {(4000, name, 3.5) for name in range(0, 1600, 2)}

@@ -1,7 +1,11 @@
 """Loading sales exports, and keeping a stored sales table current as figures are restated."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopstrata.operators.sales import OPENS_KEY, marked_in_key_ranges
 from shopstrata.operators.updates import never_updated, superseding, unkeyed
 from shopstrata.runtime import run_concurrently
 from shopstrata.schema import SALES_KEY, sales_schema, updates_schema
@@ -44,6 +48,23 @@ class SalesStore:
         """Apply the messages. Only the winning ones are written; the earlier table stays readable throughout."""
         run_concurrently(
             self.table.spark,
-            lambda: self.table.upsert(superseding(updates, self.table.read())),
+            lambda: self.table.upsert(self._winners(updates)),
             lambda: self.quarantine.upsert(unkeyed(updates).distinct()),
         )
+
+    def _winners(self, updates: DataFrame) -> DataFrame:
+        return superseding(updates, self.table.read())
+
+
+class MarkedSalesStore(SalesStore):
+    """Stored sales that also keep ``OPENS_KEY``, for a job that builds their monthly series again and again."""
+
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint"):
+        super().__init__(spark, path, id_type)
+        self.table = replace(self.table, schema={**self.table.schema, OPENS_KEY: "boolean"})
+
+    def load(self, sales: DataFrame) -> None:
+        self.table.replace(marked_in_key_ranges(never_updated(sales)), in_ranges=True)
+
+    def _winners(self, updates: DataFrame) -> DataFrame:
+        return super()._winners(updates).withColumn(OPENS_KEY, F.lit(True))

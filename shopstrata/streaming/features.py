@@ -11,12 +11,12 @@ from shopstrata.operators.eligibility import (
     eligibility_changes,
     new_periods,
 )
-from shopstrata.operators.joins import restriction_to
+from shopstrata.operators.joins import loose_restriction_to, restriction_to
 from shopstrata.operators.sales import dated
 from shopstrata.operators.updates import keyed, touched_shops
 from shopstrata.plans.feature_store import FeatureStore
-from shopstrata.plans.sales import SalesStore
-from shopstrata.runtime import checkpoint, map_concurrently, run_concurrently
+from shopstrata.plans.sales import MarkedSalesStore
+from shopstrata.runtime import checkpoint, run_concurrently
 from shopstrata.schema import SHOP_ID, SHOP_MONTH, updates_schema
 from shopstrata.sources.keyed_table import KeyedTable
 from shopstrata.streaming.jobs import Sink, StreamJob
@@ -69,20 +69,22 @@ class FeatureRefresh(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rule: EligibilityRule = DEFAULT_RULE, id_type: str = "bigint"):
         super().__init__(spark, folder, updates_schema(id_type))
-        self.sales = SalesStore(spark, folder, id_type)
+        self.sales = MarkedSalesStore(spark, folder, id_type)
         self.features = FeatureStore(spark, f"{folder}/features", rule, id_type)
 
     def begin_with(self, sales: DataFrame) -> None:
         """Store these sales and their features, unless that has been done already."""
-        stores = [(self.sales.table, self.sales.load), (self.features.table, self.features.rebuild)]
-        pending = [store for table, store in stores if not table.exists()]
-        map_concurrently(self.spark, lambda store: store(sales), pending)
+        if not self.sales.table.exists():
+            self.sales.load(sales)
+        if not self.features.table.exists():
+            self.features.rebuild(self.sales.table.read())
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
         return {"updates": Sink(stream, self._refresh)}
 
     def _refresh(self, updates: DataFrame, _: int) -> None:
+        shops = touched_shops(updates).select(F.col(SHOP_ID).cast(self.arriving[SHOP_ID]))
         _, touched = run_concurrently(
-            self.spark, lambda: self.sales.merge(updates), lambda: restriction_to(touched_shops(updates))
+            self.spark, lambda: self.sales.merge(updates), lambda: loose_restriction_to(shops)
         )
         self.features.refresh(touched, self.sales.table.read(touched))

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from shopstrata.functions.arrays import group_rows, ordered_product
+from shopstrata.functions.arrays import gathered, group_rows, ordered_product
 
 # Inside a task, splits and boxes use only the leading principal axes. Distances along them never exceed true distances.
 SPLIT_AXES = 8
@@ -118,6 +118,12 @@ class Boxes:
         rows, nodes = map(np.concatenate, zip(*self._descend(vectors, radius), strict=True))
         return rows, nodes - len(self.tree.cuts)
 
+    def within_in_parts(
+        self, vectors: np.ndarray, radius: Radius, pairs: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``within``, about so many pairs at a time."""
+        return ((rows, nodes - len(self.tree.cuts)) for rows, nodes in gathered(self._descend(vectors, radius), pairs))
+
     def _gaps(self, coords: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The distance from each projected point to its node's box; infinite for an empty box."""
         offset = self.low.take(nodes, axis=0)

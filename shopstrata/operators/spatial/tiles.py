@@ -122,9 +122,9 @@ class NearestScan:
         home = block.tree.locate(block.tree.project(queries))
         self._scan(np.arange(len(queries)), home)
         reach = self.radius() / (1 + slack)
-        rows, leaves = block.boxes.within(queries, lambda rows, _: reach[rows])
-        elsewhere = leaves != home[rows]
-        self._scan(rows[elsewhere], leaves[elsewhere])
+        for rows, leaves in block.boxes.within_in_parts(queries, lambda rows, _: reach[rows], HELD_PAIRS):
+            elsewhere = leaves != home[rows]
+            self._scan(rows[elsewhere], leaves[elsewhere])
 
     def _set_aside(self, tile: Tile, rows: np.ndarray) -> np.ndarray:
         """Keep the candidates of the queries that have only a few in the tile, and return the rows that have more."""

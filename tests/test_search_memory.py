@@ -50,3 +50,11 @@ def test_seekers_do_not_hold_their_edges_into_all_basins_at_once():
     assert peak < 80
     found = {(edge["left"], edge["right"], edge["weight"]) for edge in pa.concat_tables(edges).to_pylist()}
     assert found == {(4000, name, 3.5) for name in range(0, 1600, 2)}
+
+
+def test_queries_that_reach_every_tile_are_paired_with_them_in_parts():
+    points, queries = np.split(np.random.default_rng(0).normal(size=(2048 + 16_000, 29)), [2048])
+    block = TiledBlock(points, 8)
+    pairs, peak = with_peak_megabytes(lambda: NearestScan(block, queries, np.full(16_000, np.inf), 1, 0).pairs())
+    assert peak < 80
+    assert_nearest_found(pairs, queries, points, 1)

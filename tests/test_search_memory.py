@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from shopstrata.functions.arrays import matrix_column, pack_rows
+from shopstrata.functions.arrays import matrix_column, pack_rows, unpack_rows
 from shopstrata.operators.density.reachability import _lighter_edges_in_block
 from shopstrata.operators.spatial.tiles import NearestScan, TiledBlock
 from tests import brute_force
@@ -58,3 +58,14 @@ def test_queries_that_reach_every_tile_are_paired_with_them_in_parts():
     pairs, peak = with_peak_megabytes(lambda: NearestScan(block, queries, np.full(16_000, np.inf), 1, 0).pairs())
     assert peak < 80
     assert_nearest_found(pairs, queries, points, 1)
+
+
+def test_seekers_that_reach_every_tile_are_paired_with_them_in_parts(monkeypatch):
+    monkeypatch.setattr("shopstrata.operators.density.reachability.TiledBlock", lambda rows: TiledBlock(rows, 8))
+    points = pa.table(basin(0, 2048, 0.1, matrix_column))
+    probes = pa.table(basin(4000, 16_000, 0.1, pack_rows) | {"limits": pack_rows(np.tile([0.0, 1.2], (16_000, 1)))})
+    edges, peak = with_peak_megabytes(lambda: list(_lighter_edges_in_block(points, iter(probes.to_batches()), 0.0)))
+    assert peak < 80
+    block = TiledBlock(unpack_rows(points["vector"]))
+    scan = NearestScan(block, unpack_rows(probes["vector"]), np.full(16_000, 1.2), 1, 0)
+    assert min(pa.concat_tables(edges)["weight"].to_pylist()) == scan.pairs()[2].min()

@@ -24,6 +24,8 @@ from shopstrata.operators.shards import SHARD_ROWS, Shards, sharded
 from shopstrata.runtime import small_table
 from shopstrata.schema import SHOP_ID, Schema
 
+VALIDATED_ROWS = 1 << 11
+
 HISTORY_SCHEMA: Schema = {
     "epoch": "int",
     "loss": "double",
@@ -151,8 +153,7 @@ class TrainingSet:
         def summarize(shard: int, shops: np.ndarray) -> np.ndarray:
             sums = np.zeros(5 + learner.state.size)
             if shard >= training_shards:
-                errors = network.errors(shops)
-                sums[:2] = np.square(errors).mean(), np.abs(errors).mean()
+                sums[:2] = _mean_errors(network, shops)
             else:
                 shuffled = np.random.default_rng([settings.seed, epoch, shard]).permutation(shops)
                 after, loss, mae = learner.after(shuffled, settings.batch_size, settings.learning_rate, settings.pace)
@@ -168,6 +169,12 @@ class TrainingSet:
         return validated, Learner(learner.shapes, means[3:].reshape(3, -1), means[2]), tuple(means[:2].tolist())
 
 
+def _mean_errors(network: Network, shops: np.ndarray) -> np.ndarray:
+    """The mean squared and the mean absolute error. The layers are held for ``VALIDATED_ROWS`` shops at a time."""
+    slices = (network.errors(shops[start : start + VALIDATED_ROWS]) for start in range(0, len(shops), VALIDATED_ROWS))
+    return np.sum([(np.square(errors).sum(), np.abs(errors).sum()) for errors in slices], axis=0) / shops.size
+
+
 def _shard_count(shops: int, batch_size: int) -> int:
     """More shards mean fewer consecutive steps, so their number grows slowly until their size demands more."""
     return max(round(math.sqrt(shops / batch_size) / 2), math.ceil(shops / SHARD_ROWS), 1)

@@ -40,6 +40,9 @@ from shopstrata.schema import SHOP_ID, extended
 
 PORTION_QUERIES = 1 << 14
 
+# Finding and ranking a neighbour takes ten times the room of its record, so a portion is scanned so many at a time.
+SCAN_PAIRS = 1 << 16
+
 # By Hoeffding's inequality, so many shops overstate the hits by this margin less than once in ten thousand audits.
 AUDITED_SHOPS = 2000
 AUDIT_MARGIN = 0.05
@@ -50,6 +53,9 @@ Neighbors = np.ndarray
 Summarize = Callable[[pa.Table, Neighbors], dict[str, pa.Array | np.ndarray]]
 """Task code that turns a group of queries and their neighbours into new columns for those queries."""
 
+_Listed = tuple[np.ndarray, np.ndarray]
+"""Query rows, each with the record of a shop."""
+
 _ADDRESS = "home int, portion bigint, slot bigint"
 _REPLY = f"{_ADDRESS}, shortlist binary"
 _STARTED = f"{_ADDRESS}, radius double, blocks array<bigint>"
@@ -83,18 +89,29 @@ class _Steps:
     def _tiled(self, points: pa.Table) -> TiledBlock | None:
         return TiledBlock(unpack_rows(points["vector"]), max(TILE_POINTS, 2 * self.k)) if points.num_rows else None
 
-    def _shortlists(
-        self, points: pa.Table, block: TiledBlock, queries: np.ndarray, radius: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The query rows and records of each query's nearest shops in this block, by query and distance."""
+    def _scanned_together(self, block: TiledBlock, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Groups of queries that lie together and have about ``SCAN_PAIRS`` neighbours at most, as ascending rows."""
+        by_tile = np.argsort(block.tree.locate(block.tree.project(queries)), kind="stable")
+        return map(np.sort, np.array_split(by_tile, math.ceil(len(queries) * min(self.k / SCAN_PAIRS, 1))))
+
+    def _trimmed(self, *parts: _Listed) -> _Listed:
+        """Each query's nearest ``k`` shops, by query and distance."""
+        rows, records = map(np.concatenate, zip(*parts, strict=True))
+        kept = _nearest_first(rows, records["distance"].copy(), records["key"], self.k)
+        return rows[kept], records.take(kept)
+
+    def _candidates(self, points: pa.Table, scan: NearestScan) -> _Listed:
+        """Shops of this block in any order, among them each query's nearest."""
         keys, listed = as_ragged(points["keys"])
-        query, point, distance = NearestScan(block, queries, radius, self.k, self.slack).pairs()
-        kept = _nearest_first(query, distance, point, self.k)
-        query, point, distance = query[kept], point[kept], distance[kept]
-        # A point adds as many of its shops as can still matter after those that are strictly nearer.
-        ahead = np.cumsum(listed[point]) - listed[point]
-        nearer = ahead[run_heads(query, distance)] - ahead[run_heads(query)]
-        taken = np.clip(self.k - nearer, 0, listed[point])
+        query, point, distance = scan.pairs()
+        taken = listed[point]
+        if taken.sum() > len(point) + SCAN_PAIRS // 2:
+            kept = _nearest_first(query, distance, point, self.k)
+            query, point, distance = query[kept], point[kept], distance[kept]
+            # A point adds as many of its shops as can still matter after those that are strictly nearer.
+            ahead = np.cumsum(listed[point]) - listed[point]
+            nearer = ahead[run_heads(query, distance)] - ahead[run_heads(query)]
+            taken = np.clip(self.k - nearer, 0, listed[point])
         query, point, distance = query.repeat(taken), point.repeat(taken), distance.repeat(taken)
         records = np.empty(len(query), self.record)
         records["key"], records["distance"] = keys[(np.cumsum(listed) - listed)[point] + count_up(taken)], distance
@@ -106,7 +123,9 @@ class _Steps:
         probes = probes.sort_by(self.query_columns[0])
         queries, radius = unpack_rows(probes["vector"]), np.full(probes.num_rows, np.inf)
         if block:
-            radius = np.fmin(radius, NearestScan(block, queries, radius, self.k, self.slack).radius())
+            for some in self._scanned_together(block, queries):
+                scan = NearestScan(block, queries[some], radius[some], self.k, self.slack)
+                radius[some] = np.fmin(radius[some], scan.radius())
         rows, blocks = self.grid.blocks_of(*self.grid.cells_with_nearest(queries, radius / (1 + self.slack), self.k))
         abroad = blocks != probes["block"][0].as_py()
         return with_columns(
@@ -138,18 +157,32 @@ class _Steps:
             return
         for portion in in_portions(probes, self._portion_size):
             queries, radius = unpack_rows(portion["vector"]), as_values(portion["radius"])
-            rows, records = self._shortlists(points, block, queries, radius)
-            lengths, addresses = np.bincount(rows, minlength=len(queries)), portion.select(["home", "portion", "slot"])
-            yield with_columns(addresses, shortlist=pack(records, lengths)).filter(lengths > 0)
+            for some in self._scanned_together(block, queries):
+                scan = NearestScan(block, queries[some], radius[some], self.k, self.slack)
+                rows, records = self._trimmed(self._candidates(points, scan))
+                lengths = np.bincount(rows, minlength=len(some))
+                addresses = portion.select(["home", "portion", "slot"]).take(some)
+                yield with_columns(addresses, shortlist=pack(records, lengths)).filter(lengths > 0)
+
+    def _nearest(self, points: pa.Table, block: TiledBlock | None, owners: pa.Table, parts: list[_Listed]) -> Neighbors:
+        """The neighbours of a portion's queries, among the shops of this block and those that others replied."""
+        if not block:
+            return self._trimmed(*parts)[1].reshape(owners.num_rows, -1)
+        queries, nearest, width = unpack_rows(owners["vector"]), np.empty((owners.num_rows, self.k), self.record), 0
+        # Under slack, a search within the radius could skip the very points that gave it.
+        radius = np.full(len(queries), np.inf) if self.slack else as_values(owners["radius"])
+        for some in self._scanned_together(block, queries):
+            scan = NearestScan(block, queries[some], radius[some], self.k, self.slack)
+            rows, own = self._candidates(points, scan)
+            asking = np.bincount(some, minlength=len(queries)) > 0
+            replies = ((slots[asking[slots]], records[asking[slots]]) for slots, records in parts)
+            found = self._trimmed((some[rows], own), *replies)[1]
+            width = len(found) // len(some)
+            nearest[some, :width] = found.reshape(len(some), width)
+        return nearest[:, :width]
 
     def merge(self, points: pa.Table, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Neighbors]]:
         """Fold each portion's shortlists into the nearest ``k``, trimming on the way so that any number fits."""
-
-        def trimmed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-            slots, records = map(np.concatenate, zip(*parts, strict=True))
-            kept = _nearest_first(slots, records["distance"].copy(), records["key"], self.k)
-            return slots[kept], records.take(kept)
-
         block = self._tiled(points)
         for _, batches in runs_of(rows, "portion"):
             owners, parts, untrimmed = [], [], 0
@@ -159,13 +192,9 @@ class _Steps:
                 parts.append((as_values(batch["slot"]).repeat(lengths), records))
                 untrimmed += len(records)
                 if untrimmed > self.portion_pairs:
-                    parts, untrimmed = [trimmed(parts)], 0
+                    parts, untrimmed = [self._trimmed(*parts)], 0
             queries = pa.Table.from_batches(owners).sort_by("slot")
-            if block:
-                # Under slack, a search within the radius could skip the very points that gave it.
-                radius = np.full(queries.num_rows, np.inf) if self.slack else as_values(queries["radius"])
-                parts.append(self._shortlists(points, block, unpack_rows(queries["vector"]), radius))
-            yield queries.select(self.query_columns), trimmed(parts)[1].reshape(queries.num_rows, -1)
+            yield queries.select(self.query_columns), self._nearest(points, block, queries, parts)
 
 
 @dataclass(frozen=True)

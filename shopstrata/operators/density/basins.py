@@ -5,7 +5,7 @@ that. Such edges therefore belong to a minimum spanning tree. Following them ins
 the points that share a peak form a *basin*. Typically a hundred points become one vertex of the remaining graph.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +17,7 @@ from shopstrata.functions.arrays import as_values, follow_to_roots, least_per_gr
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget
 from shopstrata.operators.spatial.index import ShopIndex
 from shopstrata.operators.spatial.neighbors import NearestJoin, Neighbors
-from shopstrata.operators.spatial.tiles import Tile, distances
+from shopstrata.operators.spatial.tiles import Tile, distances, in_slices
 from shopstrata.runtime import checkpoint, settled_measured
 from shopstrata.schema import Schema, ddl
 
@@ -65,15 +65,27 @@ def _form_basins(points: pa.Table, neighbors: Neighbors) -> dict[str, pa.Array |
     by_density = np.argsort(core, kind="stable")
     density_rank = np.argsort(by_density)
 
-    near_row = np.searchsorted(ids, near).clip(max=len(ids) - 1)
-    is_local = ids[near_row] == near
-    uphill = by_density[np.minimum(np.where(is_local, density_rank[near_row], len(ids)).min(axis=1), density_rank)]
+    def slice_by_slice(work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return np.concatenate([work(some) for some in in_slices(rows)])
+
+    def local_rows(some: np.ndarray) -> np.ndarray:
+        keys = near[some]
+        found = np.searchsorted(ids, keys).clip(max=len(ids) - 1)
+        return np.where(ids[found] == keys, found, -1).astype(np.int32)
+
+    # A neighbour that is not among these points has the row -1, which picks the value appended for it.
+    near_row, rank_of = slice_by_slice(local_rows), np.append(density_rank, len(ids))
+    uphill = by_density[np.minimum(slice_by_slice(lambda some: rank_of[near_row[some]].min(axis=1)), density_rank)]
     peak = follow_to_roots(uphill)
+    peak_of = np.append(peak, -1)
 
     # Only the first key at a distance is sure to name a point. The farthest one reaches deepest into another basin.
-    outside = (~is_local | (peak[near_row] != peak[:, None])) & (np.diff(distance, prepend=-1.0) > 0)
+    outside = slice_by_slice(
+        lambda some: (peak_of[near_row[some]] != peak[some, None]) & (np.diff(distance[some], prepend=-1.0) > 0)
+    )
     farthest = rows, -1 - outside[:, ::-1].argmax(axis=1)
-    contact, contact_row, known, offers = (values[farthest] for values in (near, near_row, is_local, outside))
+    contact, contact_row, offers = (values[farthest] for values in (near, near_row, outside))
+    known = contact_row >= 0
     reach = np.where(known, np.maximum(core, core[contact_row]), core)
     offering = np.flatnonzero(offers)
     destination = np.where(known, ids[peak[contact_row]], contact)

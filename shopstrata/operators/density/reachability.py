@@ -46,6 +46,7 @@ SCOUTING_POINTS = 1 << 20
 SCOUT_RATIO = 128
 
 PORTION_SEEKERS = 1 << 14
+WEIGHED_PAIRS = 1 << 16
 
 _KEY_RANGE = np.iinfo(np.int64)
 _PROBE_SCHEMA = (
@@ -157,7 +158,7 @@ class _Targets:
         Under a poor draft every seeker has candidates in every piece, so they are weighed a bounded number at a time.
         """
         seekers = _Seekers.of(probes, search_slack)
-        for pairs in gathered(self._candidate_pairs(seekers), HELD_PAIRS):
+        for pairs in gathered(self._candidate_pairs(seekers), WEIGHED_PAIRS):
             yield self._lightest(probes, seekers, *pairs)
 
     def _lightest(

@@ -9,11 +9,13 @@ import pytest
 from shopstrata.functions.arrays import matrix_column, pack_rows, with_columns
 from shopstrata.operators.autoencoder.network import Network
 from shopstrata.operators.autoencoder.training import TrainingSet, TrainingSettings
+from shopstrata.operators.density.basins import _form_basins
+from shopstrata.operators.density.reachability import _lighter_edges_in_block
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Grid
 from shopstrata.operators.spatial.neighbors import _Steps
 from shopstrata.operators.spatial.splits import SplitTree
 from tests import brute_force
-from tests.test_search_memory import with_peak_megabytes
+from tests.test_search_memory import basin, with_peak_megabytes
 
 RECORD = np.dtype([("key", np.int64), ("distance", np.float64)])
 
@@ -45,3 +47,19 @@ def test_a_shard_is_validated_without_a_copy_of_it():
     assert peak < shops.nbytes / 2e6
     assert run.best.val_loss == pytest.approx(np.square(network.errors(shops)).mean() + network.penalty, rel=1e-12)
     assert run.best.val_mae == pytest.approx(np.abs(network.errors(shops)).mean(), rel=1e-12)
+
+
+def test_basins_form_in_less_room_than_the_neighbours_take():
+    [(points, neighbors)] = merging(np.random.default_rng(0).normal(size=(10_000, 5)), 51)()
+    formed, peak = with_peak_megabytes(lambda: _form_basins(points, neighbors))
+    assert peak < neighbors.nbytes / 1e6
+    densest = np.lexsort((neighbors["key"], formed["core"][neighbors["key"]]))[:, 0]
+    assert formed["uphill"].tolist() == neighbors["key"][np.arange(10_000), densest].tolist()
+
+
+def test_candidate_edges_are_weighed_in_no_more_room_than_a_neighbour_search_takes():
+    points = pa.concat_tables(pa.table(basin(name, 2, 0.1, matrix_column)) for name in range(0, 400, 2))
+    probes = pa.table(basin(4000, 3000, 3.5, pack_rows) | {"limits": pack_rows(np.tile([0.0, 4.0], (3000, 1)))})
+    edges, peak = with_peak_megabytes(lambda: list(_lighter_edges_in_block(points, iter(probes.to_batches()), 0.0)))
+    assert peak < 20
+    assert set(pa.concat_tables(edges)["right"].to_pylist()) == set(range(0, 400, 2))

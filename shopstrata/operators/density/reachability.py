@@ -6,6 +6,7 @@ the contraction paths tell each point how heavy that is for any other point. One
 edges, and spanning the basins again with them gives an exact tree.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -45,6 +46,9 @@ SCOUTING_BLOCKS = 128
 SCOUTING_POINTS = 1 << 20
 SCOUT_RATIO = 128
 
+# So many of a full task's seekers are routed ahead, which tells a block's load to within a few percent.
+SAMPLED_SEEKERS = 1 << 11
+
 PORTION_SEEKERS = 1 << 14
 WEIGHED_PAIRS = 1 << 16
 
@@ -217,7 +221,10 @@ def _lighter_edges(basins: Basins, draft: Forest, slack: float, seeking: str) ->
         return seekers.where(condition).mapInArrow(route, _PROBE_SCHEMA)
 
     def edges(wave: str) -> DataFrame:
-        return targets.meet(probes(wave), basins.point_count).run(kernel, StructType.fromDDL(EDGE_SCHEMA), "point")
+        ratio = math.ceil(targets.budget.task_probes / SAMPLED_SEEKERS)
+        sample = probes(f"{wave} AND pmod(xxhash64(point), {ratio}) = 0")
+        meeting = targets.meet(probes(wave), basins.point_count, sample, ratio)
+        return meeting.run(kernel, StructType.fromDDL(EDGE_SCHEMA), "point")
 
     some = probes(f"pmod(xxhash64(point), {SCOUT_RATIO}) = 0")
     return settled(targets.in_waves(edges, "hash(basin)", basins.point_count, some, SCOUT_RATIO))

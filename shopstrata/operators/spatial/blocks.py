@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from shopstrata.functions.arrays import as_values, count_up, runs_of, unpack_rows
 from shopstrata.operators.joins import lookup_join, restriction_to, table_size
 from shopstrata.operators.spatial.extents import BLOCK_EXTENT, Extents, block_extent
-from shopstrata.operators.spatial.splits import Boxes, SplitTree
+from shopstrata.operators.spatial.splits import SPLIT_AXES, Boxes, SplitTree
 from shopstrata.runtime import checkpoint_counted, checkpoint_measured, dealt, release_shuffles, settled, spread
 from shopstrata.sources.tensors import Tensors
 
@@ -24,6 +24,9 @@ MAX_SAMPLE = 1 << 20
 GRID_AXES = 32
 PARALLEL_CELLS = 32
 
+# In few dimensions boxes alone rule out most of space. More balls a block would cost more to test than they save.
+FEW_BALLS = 128
+
 # With more probes than this, tasks no longer share partitions, whose sort would spill.
 SHARED_PARTITION_PROBES = 1 << 18
 
@@ -203,6 +206,8 @@ class BlockedPoints:
         tree, balls = self.grid.tree, self.budget.grid_balls // self.grid.blocks
         if tree.leaves == 1:
             return self
+        if self.grid.dimensions <= SPLIT_AXES:
+            balls = min(balls, FEW_BALLS)
         blocks = by_task(self.table.selectExpr("point", "block", "vector", "block AS task"), self.grid.blocks)
         outlines = blocks.applyInArrow(lambda points: block_extent(tree, points, balls), BLOCK_EXTENT)
         found = outlines.toArrow().sort_by("block")
@@ -215,16 +220,19 @@ class BlockedPoints:
         points = self.table.withColumn("task", F.col("block").cast("int"))
         return Meeting(points, points, self.grid.blocks, count)
 
-    def meet(self, probes: DataFrame, count: int) -> Meeting:
+    def meet(self, probes: DataFrame, count: int, sample: DataFrame | None = None, ratio: int = 1) -> Meeting:
         """Send each of ``count`` probes to all blocks in its array ``blocks``, adding its ``block`` and ``task`` there.
 
         Probes are read twice if they are more than one task may take, or too few to be worth moving every block.
+        If they are costly, a ``sample`` of one probe in ``ratio`` can tell instead how many tasks each block needs.
         """
         visits = probes.withColumn("block", F.explode("blocks")).drop("blocks")
         points, visits = (rows.withColumn("task", F.col("block")) for rows in (self.table, visits))
         tasks = self.grid.blocks
         if count > self.budget.task_probes:
-            points, visits, tasks = self._with_lanes(points, visits)
+            counted = visits if sample is None else sample.select(F.explode("blocks").alias("block"))
+            loads = counted.groupBy("block").agg((ratio * F.count("*")).alias("visitors"))
+            points, visits, tasks = self._with_lanes(points, visits, loads)
         elif count < self.grid.blocks:
             points = restriction_to(visits.select("block").distinct())(points)
         return Meeting(points, visits.withColumn("task", F.col("task").cast("int")), tasks, count)
@@ -245,9 +253,9 @@ class BlockedPoints:
             return search("true")
         return reduce(DataFrame.union, (settled(search(f"pmod({number}, {waves}) = {wave}")) for wave in range(waves)))
 
-    def _with_lanes(self, points: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    def _with_lanes(self, points: DataFrame, visits: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """Share the visitors of a popular block among several tasks, each with its own copy of the block."""
-        extra = visits.groupBy("block").agg(F.expr(f"(count(*) - 1) div {self.budget.task_probes} AS _extra"))
+        extra = loads.selectExpr("block", f"(visitors - 1) div {self.budget.task_probes} AS _extra")
         popular, found = checkpoint_measured(extra.where("_extra > 0"), blocks="count(*)", lanes="sum(_extra)")
         if not found["blocks"]:
             return points, visits, self.grid.blocks

@@ -34,7 +34,7 @@ from shopstrata.functions.arrays import (
 )
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget, Grid, Meeting, by_task
 from shopstrata.operators.spatial.index import ShopIndex, packed_vectors
-from shopstrata.operators.spatial.tiles import TILE_POINTS, NearestScan, TiledBlock
+from shopstrata.operators.spatial.tiles import TILE_POINTS, NearestScan, RadiusScan, RepeatedScan, TiledBlock
 from shopstrata.runtime import checkpoint, release_shuffles
 from shopstrata.schema import SHOP_ID, extended
 
@@ -124,7 +124,7 @@ class _Steps:
         queries, radius = unpack_rows(probes["vector"]), np.full(probes.num_rows, np.inf)
         if block:
             for some in self._scanned_together(block, queries):
-                scan = NearestScan(block, queries[some], radius[some], self.k, self.slack)
+                scan = RadiusScan(block, queries[some], radius[some], self.k, self.slack)
                 radius[some] = np.fmin(radius[some], scan.radius())
         rows, blocks = self.grid.blocks_of(*self.grid.cells_with_nearest(queries, radius / (1 + self.slack), self.k))
         abroad = blocks != probes["block"][0].as_py()
@@ -172,7 +172,7 @@ class _Steps:
         # Under slack, a search within the radius could skip the very points that gave it.
         radius = np.full(len(queries), np.inf) if self.slack else as_values(owners["radius"])
         for some in self._scanned_together(block, queries):
-            scan = NearestScan(block, queries[some], radius[some], self.k, self.slack)
+            scan = RepeatedScan(block, queries[some], radius[some], self.k, self.slack)
             rows, own = self._candidates(points, scan)
             asking = np.bincount(some, minlength=len(queries)) > 0
             replies = ((slots[asking[slots]], records[asking[slots]]) for slots, records in parts)

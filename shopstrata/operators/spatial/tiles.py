@@ -113,6 +113,8 @@ class NearestScan:
     With a positive ``slack``, tiles are skipped unless they could be nearer by that factor.
     """
 
+    _few_candidates: float = FEW_CANDIDATES
+
     def __init__(self, block: TiledBlock, queries: np.ndarray, radius: np.ndarray, k: int, slack: float):
         self._block, self._queries = block, queries
         self._best = np.repeat(radius[:, None] ** 2 * (1 + ROUNDING), k, axis=1)
@@ -128,12 +130,15 @@ class NearestScan:
 
     def _set_aside(self, tile: Tile, rows: np.ndarray) -> np.ndarray:
         """Keep the candidates of the queries that have only a few in the tile, and return the rows that have more."""
-        passed = tile.sift(self._queries.take(rows, axis=0), self._best[rows, -1])
+        squared_radius = self._best[rows, -1]
+        if np.isinf(squared_radius).all():
+            return rows
+        passed = tile.sift(self._queries.take(rows, axis=0), squared_radius)
         if not self._room[rows].any():
             return rows[passed.any(axis=1)]
         query, point = np.divmod(np.flatnonzero(passed), len(tile.rows))
         counts = np.bincount(query, minlength=len(rows))
-        few = counts <= np.minimum(self._room[rows], FEW_CANDIDATES)
+        few = counts <= np.minimum(self._room[rows], self._few_candidates)
         self._room[rows] -= counts * few
         kept = np.flatnonzero(few[query])
         self._keep(rows[query[kept]], tile.rows[point[kept]], np.zeros(len(kept)))
@@ -148,9 +153,12 @@ class NearestScan:
                 merged = np.hstack([self._best.take(rows, axis=0), upper])
                 merged.partition(k - 1, axis=1)
                 self._best[rows] = merged[:, :k]
-                passed = np.flatnonzero(~(upper > screened_as(merged[:, k - 1], error)[:, None]))
-                query, point = np.divmod(passed, len(tile.rows))
-                self._keep(rows[query], tile.rows[point], at_least(upper.take(passed), error[query]))
+                self._keep_screened(tile, rows, upper, error)
+
+    def _keep_screened(self, tile: Tile, rows: np.ndarray, upper: np.ndarray, error: np.ndarray) -> None:
+        passed = np.flatnonzero(~(upper > screened_as(self._best[rows, -1], error)[:, None]))
+        query, point = np.divmod(passed, len(tile.rows))
+        self._keep(rows[query], tile.rows[point], at_least(upper.take(passed), error[query]))
 
     def _keep(self, query: np.ndarray, point: np.ndarray, lower: np.ndarray) -> None:
         self._found.append((query, point, lower))
@@ -183,3 +191,16 @@ class NearestScan:
         """Query rows, point rows and exact distances. A query may get more than its ``k`` nearest."""
         query, point, _ = self._unbeaten()
         return query, point, self._distances(query, point)
+
+
+class RadiusScan(NearestScan):
+    """A scan that is only asked for its ``radius``, and so does not keep what it ranks."""
+
+    def _keep_screened(self, tile: Tile, rows: np.ndarray, upper: np.ndarray, error: np.ndarray) -> None:
+        pass
+
+
+class RepeatedScan(NearestScan):
+    """A scan within radii that this very block gave. They hold little more than ``k`` points, which need no ranking."""
+
+    _few_candidates = np.inf

@@ -9,7 +9,7 @@ Every step takes its queries in portions, which bounds a task's memory whatever
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -71,6 +71,13 @@ def _nearest_first(query: np.ndarray, distance: np.ndarray, tiebreak: np.ndarray
     return order[np.arange(len(order)) - run_heads(query[order]) < k]
 
 
+def _listed_for(asking: np.ndarray, parts: Iterable[_Listed]) -> Iterator[_Listed]:
+    """What the parts list for the query rows that are marked as asking."""
+    for rows, records in parts:
+        kept = np.flatnonzero(asking[rows])
+        yield rows[kept], records.take(kept)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The task code of the three steps. A query's address is its first task, ``home``, its ``portion`` and ``slot``."""
@@ -100,6 +107,11 @@ class _Steps:
         kept = _nearest_first(rows, records["distance"].copy(), records["key"], self.k)
         return rows[kept], records.take(kept)
 
+    def _thinned(self, parts: list[_Listed]) -> list[_Listed]:
+        """Like ``_trimmed`` for the replies to a portion, which are ranked about ``SCAN_PAIRS`` at a time."""
+        group = np.cumsum(sum(np.bincount(slots, minlength=self._portion_size) for slots, _ in parts)) // SCAN_PAIRS
+        return [self._trimmed(*_listed_for(group == number, parts)) for number in np.unique(group)]
+
     def _candidates(self, points: pa.Table, scan: NearestScan) -> _Listed:
         """Shops of this block in any order, among them each query's nearest."""
         keys, listed = as_ragged(points["keys"])
@@ -167,15 +179,14 @@ class _Steps:
     def _nearest(self, points: pa.Table, block: TiledBlock | None, owners: pa.Table, parts: list[_Listed]) -> Neighbors:
         """The neighbours of a portion's queries, among the shops of this block and those that others replied."""
         if not block:
-            return self._trimmed(*parts)[1].reshape(owners.num_rows, -1)
+            return np.concatenate([records for _, records in self._thinned(parts)]).reshape(owners.num_rows, -1)
         queries, nearest, width = unpack_rows(owners["vector"]), np.empty((owners.num_rows, self.k), self.record), 0
         # Under slack, a search within the radius could skip the very points that gave it.
         radius = np.full(len(queries), np.inf) if self.slack else as_values(owners["radius"])
         for some in self._scanned_together(block, queries):
             scan = RepeatedScan(block, queries[some], radius[some], self.k, self.slack)
             rows, own = self._candidates(points, scan)
-            asking = np.bincount(some, minlength=len(queries)) > 0
-            replies = ((slots[asking[slots]], records[asking[slots]]) for slots, records in parts)
+            replies = _listed_for(np.bincount(some, minlength=self._portion_size) > 0, parts)
             found = self._trimmed((some[rows], own), *replies)[1]
             width = len(found) // len(some)
             nearest[some, :width] = found.reshape(len(some), width)
@@ -186,14 +197,14 @@ class _Steps:
         block = self._tiled(points)
         for _, batches in runs_of(rows, "portion"):
             owners, parts, untrimmed = [], [], 0
-            for batch in batches:
+            for batch in in_portions(batches, math.ceil(self._portion_size / 2)):
                 owners.append(batch.select([*self.query_columns, "slot", "radius"]).filter(batch["vector"].is_valid()))
                 records, lengths = unpack(batch["shortlist"], self.record)
                 parts.append((as_values(batch["slot"]).repeat(lengths), records))
                 untrimmed += len(records)
                 if untrimmed > self.portion_pairs:
-                    parts, untrimmed = [self._trimmed(*parts)], 0
-            queries = pa.Table.from_batches(owners).sort_by("slot")
+                    parts, untrimmed = self._thinned(parts), 0
+            queries = pa.concat_tables(owners).sort_by("slot")
             yield queries.select(self.query_columns), self._nearest(points, block, queries, parts)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopstrata.functions.arrays import matrix_column, pack_rows, with_columns
+from shopstrata.functions.arrays import matrix_column, pack, pack_rows, with_columns
 from shopstrata.operators.autoencoder.network import Network
 from shopstrata.operators.autoencoder.training import TrainingSet, TrainingSettings
 from shopstrata.operators.density.basins import _form_basins
@@ -63,3 +63,25 @@ def test_candidate_edges_are_weighed_in_no_more_room_than_a_neighbour_search_tak
     edges, peak = with_peak_megabytes(lambda: list(_lighter_edges_in_block(points, iter(probes.to_batches()), 0.0)))
     assert peak < 20
     assert set(pa.concat_tables(edges)["right"].to_pylist()) == set(range(0, 400, 2))
+
+
+def test_long_shortlists_from_many_blocks_are_not_ranked_all_at_once():
+    queries, blocks, k = 2500, 8, 201
+    records = np.empty((blocks, queries, k), RECORD)
+    records["key"] = np.arange(records.size).reshape(records.shape)
+    records["distance"] = np.random.default_rng(0).uniform(size=records.shape)
+    slots = np.tile(np.arange(queries), blocks + 1)
+    rows = {
+        "vector": [b""] * queries + [None] * (blocks * queries),
+        "portion": np.zeros_like(slots),
+        "slot": slots,
+        "radius": np.ones(len(slots)),
+        "shortlist": pack(records, np.repeat([0, k], [queries, blocks * queries])),
+    }
+    steps = _Steps(None, k, 0.0, RECORD, ["vector"], DEFAULT_BUDGET.portion_pairs)
+    batches = pa.table(rows).to_batches(10_000)
+    [(_, neighbors)], peak = with_peak_megabytes(lambda: list(steps.merge(pa.table({}), iter(batches))))
+    assert peak < 60
+    nearest = np.sort(np.hstack(records["distance"]))[:, :k]
+    assert np.array_equal(neighbors["distance"], nearest)
+    assert np.array_equal(records["distance"].take(neighbors["key"]), nearest)

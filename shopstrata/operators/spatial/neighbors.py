@@ -35,7 +35,7 @@ from shopstrata.functions.arrays import (
 from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, BlockedPoints, Budget, Grid, Meeting, by_task
 from shopstrata.operators.spatial.index import ShopIndex, packed_vectors
 from shopstrata.operators.spatial.tiles import TILE_POINTS, NearestScan, RadiusScan, RepeatedScan, TiledBlock
-from shopstrata.runtime import checkpoint, release_shuffles
+from shopstrata.runtime import checkpoint, release_shuffles, settled
 from shopstrata.schema import SHOP_ID, extended
 
 PORTION_QUERIES = 1 << 14
@@ -242,8 +242,9 @@ class NearestJoin:
         shops, count, _ = packed_vectors(vectors.select(SHOP_ID, "vector"), grid.dimensions)
         salt = F.expr(f"pmod(hash({SHOP_ID}), {math.isqrt(count) + 1})")
         queries = shops.groupBy("vector", salt).agg(F.collect_list(SHOP_ID).alias("ids")).select("vector", "ids")
-        steps, probes = self._steps(queries), queries.withColumn("blocks", F.array(grid.block_of("vector", "ids")))
-        homes = self._searched.meet(probes, count)
+        # Unless the blocks are stored, Spark works them out again for each filter, with one more Python worker a task.
+        probes = settled(queries.withColumn("blocks", F.array(grid.block_of("vector", "ids"))))
+        steps, homes = self._steps(queries), self._searched.meet(probes, count)
         started = homes.run(steps.start, extended(queries.schema, _STARTED))
         answered = self._finish(steps, homes, started, summarize, added, "vector")
         return answered.select(F.explode("ids").alias(SHOP_ID), "*").drop("ids")

@@ -11,10 +11,12 @@ from shopstrata.operators.autoencoder.network import Network
 from shopstrata.operators.autoencoder.training import TrainingSet, TrainingSettings
 from shopstrata.operators.density.basins import _form_basins
 from shopstrata.operators.density.reachability import _lighter_edges_in_block
-from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Grid
-from shopstrata.operators.spatial.neighbors import _Steps
+from shopstrata.operators.spatial.blocks import DEFAULT_BUDGET, Budget, Grid
+from shopstrata.operators.spatial.neighbors import _Steps, nearest_shops
 from shopstrata.operators.spatial.splits import SplitTree
 from tests import brute_force
+from tests.comparing import as_vectors, physical_plan
+from tests.point_sets import blobs, ids_for
 from tests.test_search_memory import basin, with_peak_megabytes
 
 RECORD = np.dtype([("key", np.int64), ("distance", np.float64)])
@@ -85,3 +87,19 @@ def test_long_shortlists_from_many_blocks_are_not_ranked_all_at_once():
     nearest = np.sort(np.hstack(records["distance"]))[:, :k]
     assert np.array_equal(neighbors["distance"], nearest)
     assert np.array_equal(records["distance"].take(neighbors["key"]), nearest)
+
+
+@pytest.mark.parametrize("budget", [DEFAULT_BUDGET, Budget(task_probes=100)], ids=["few queries", "many queries"])
+def test_placing_new_shops_takes_one_python_worker_a_task(spark, monkeypatch, budget):
+    points, plans = blobs(), []
+    shops = as_vectors(spark, ids_for(points), points)
+    store = type(shops).checkpoint
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(type(shops), "checkpoint", recording)
+    assert nearest_shops(shops, shops, 1, budget).where("distance = 0").count() == len(points)
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+    assert not any("ArrowEvalPython" in plan and "MapInArrow" in plan for plan in plans)
